@@ -1,0 +1,50 @@
+"""Strict JSON reading on Spark's VARIANT type.
+
+``from_json`` forgives too much to validate with: it reads the number 7 as the text "7", accepts
+single quotes, and cannot tell an absent member from a mistyped one. A variant keeps the JSON
+type of every value.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from windvane.functions.rounding import is_finite
+
+_END_MARK = "end of document"
+
+
+def parse_document(text: Column) -> Column:
+    """Parse text that is exactly one JSON value; null otherwise. Read the result with `content`.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first element of an array, and is whole only if an end mark comes second.
+    """
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.filter(F.array(enclosed), lambda x: F.try_variant_get(x, "$[1]", "string") == _END_MARK)
+    return F.get(whole, 0)
+
+
+def content(document: Column, path: str = "", schema: str = "variant") -> Column:
+    """The part of a parsed document at a path like ``.a.b[0]``; null unless it fits the schema."""
+    return F.try_variant_get(document, f"$[0]{path}", schema)
+
+
+def is_object(document: Column) -> Column:
+    """Whether a parsed document is a JSON object. Only objects can be read as structs."""
+    return content(document, schema="struct<any_member: int>").isNotNull()
+
+
+def is_given(value: Column) -> Column:
+    """Whether a variant is neither absent nor the JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def as_text(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_number(value: Column) -> Column:
+    """A variant's value if it is a finite JSON number, else null."""
+    number = value.try_cast("double")
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & is_finite(number), number)

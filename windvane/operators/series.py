@@ -1,0 +1,129 @@
+"""Time-series transforms on irregular readings: resampling, rolling windows and tendencies."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from windvane.functions.clock import DAY, HOUR, floor_div, micros_between, period_number, shifted
+from windvane.functions.rounding import hundredths, mean_of_hundredths, two_places
+from windvane.operators.ordered import Running, Series
+from windvane.operators.periods import measure_series
+from windvane.schemas import STATION, TIME
+
+
+def resample_hourly(readings: DataFrame, longest_gap: int = 6 * HOUR) -> DataFrame:
+    """Each station's temperature on every whole UTC hour, interpolated across short gaps.
+
+    Only the first and last reading of a clock hour can be next to a whole hour. Readings are
+    reduced to those two first, so even the busiest station has one row per hour to sort.
+    """
+    at, value = F.unix_micros(TIME), hundredths("temperature")
+    hours = (
+        measure_series(readings, "temperature")
+        .groupBy(STATION, period_number(TIME, HOUR).alias("hour"))
+        .agg(
+            F.min(at).alias("after_at"),
+            F.min_by(value, at).alias("after_value"),
+            F.max(at).alias("last_at"),
+            F.max_by(value, at).alias("last_value"),
+        )
+    )
+    in_order = Window.partitionBy(STATION).orderBy("hour")
+    spans = hours.withColumns(
+        {
+            "before_at": F.lag("last_at").over(in_order),
+            "before_value": F.lag("last_value").over(in_order),
+        }
+    )
+
+    before_at, after_at = F.col("before_at"), F.col("after_at")
+    hours_in_span = F.when(
+        after_at - before_at <= longest_gap, F.sequence(floor_div(before_at, HOUR) + 1, "hour")
+    ).when(after_at == F.col("hour") * HOUR, F.array("hour"))
+    target = F.col("target_hour") * HOUR
+    on_the_line = mean_of_hundredths(
+        F.col("before_value") * (after_at - target) + F.col("after_value") * (target - before_at),
+        after_at - before_at,
+    )
+    interpolated = target != after_at
+    return spans.withColumn("target_hour", F.explode(hours_in_span)).select(
+        STATION,
+        F.timestamp_micros(target).alias("hour_start"),
+        F.when(interpolated, on_the_line).otherwise(F.col("after_value") / 100).alias("temperature"),
+        interpolated.alias("interpolated"),
+    )
+
+
+def _with_echoes(values: DataFrame, delay: int) -> DataFrame:
+    """Each row twice: as it is, and as an ``echo`` of itself ``delay`` microseconds later.
+
+    Looking back by a fixed time then becomes looking at the neighbouring rows.
+    """
+    doubled = values.withColumn("echo", F.explode(F.lit([False, True])))
+    return doubled.withColumn(TIME, F.when(F.col("echo"), shifted(TIME, delay)).otherwise(F.col(TIME)))
+
+
+def rolling_day(readings: DataFrame) -> DataFrame:
+    """For every temperature, the count, low, high and mean of its station's last 24 hours.
+
+    A sliding frame would cost the square of a station's readings per day. But the 24 hours up
+    to a reading are its own UTC day so far plus the rest of the day before. With the day before
+    echoed into this one, that is a running total forwards and another one backwards.
+    """
+    temperatures = measure_series(readings, "temperature")
+    by_station = Series.by_station(temperatures)
+    # An echo sorts before a reading of the same instant, which leaves it out of that window.
+    rows = _with_echoes(temperatures, DAY).withColumns(
+        {"day": period_number(TIME, DAY), "own": ~F.col("echo")}
+    )
+    series = Series([STATION, "day"], [TIME, "own"], by_station.slices, by_station.busy)
+
+    steps = {}
+    for part, backwards in (("own", False), ("echo", True)):
+        value = F.when(F.col(part), F.col("temperature"))
+        figures = {
+            "count": (F.sum, F.col(part).cast("long")),
+            "total": (F.sum, F.zeroifnull(hundredths(value))),
+            "low": (F.min, value),
+            "high": (F.max, value),
+        }
+        for name, (combine, operand) in figures.items():
+            steps[f"{part}_{name}"] = Running(combine, operand, backwards=backwards)
+
+    count = F.col("own_count") + F.col("echo_count")
+    total = F.col("own_total") + F.col("echo_total")
+    return (
+        series.scan(rows, **steps)
+        .where("own")
+        .select(
+            STATION,
+            TIME,
+            count.alias("readings"),
+            F.least("own_low", "echo_low").alias("min_temperature"),
+            F.greatest("own_high", "echo_high").alias("max_temperature"),
+            mean_of_hundredths(total, count).alias("avg_temperature"),
+        )
+    )
+
+
+def pressure_change(readings: DataFrame, lag: int = 3 * HOUR, tolerance: int = HOUR) -> DataFrame:
+    """Each pressure against the station's latest one that is ``lag`` to ``lag + tolerance`` older.
+
+    This is an as-of join of the series with itself, done as one running maximum over the
+    readings and their echoes instead of pairing rows.
+    """
+    pressures = measure_series(readings, "barometric_pressure")
+    by_station = Series.by_station(pressures)
+    # An echo sorts before a reading of the same instant, so a reading exactly ``lag`` older counts.
+    rows = _with_echoes(pressures, lag).withColumn("own", ~F.col("echo"))
+    series = Series([STATION], [TIME, "own"], by_station.slices, by_station.busy)
+
+    source = F.struct(shifted(TIME, -lag).alias("at"), F.col("barometric_pressure").alias("value"))
+    matched = series.scan(rows, latest=Running(F.max, F.when(F.col("echo"), source))).where("own")
+    earlier = F.when(micros_between("latest.at", TIME) <= lag + tolerance, F.col("latest"))
+    return matched.select(
+        STATION,
+        TIME,
+        "barometric_pressure",
+        earlier["at"].alias("earlier_timestamp"),
+        two_places(F.col("barometric_pressure") - earlier["value"]).alias("pressure_change"),
+    )
