@@ -3,20 +3,11 @@
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
+from tests.builders import TABLES
 from windvane.plans.statements import statement
 
-TABLES = [
-    "stations",
-    "weather_observations",
-    "observation_responses",
-    "station_responses",
-    "observation_documents",
-    "observation_batches",
-    "load_requests",
-]
-
 # Jobs with a free-text column: the statement for the rest, and that column.
 PARTLY_STATED = {
     "load_run_report": ("response_outcomes", "message"),
@@ -28,23 +19,21 @@ APPROXIMATE_COLUMNS = {"distance_km"}
 
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view on each table that the folder has."""
+    """DuckDB with a view on each of a snapshot's tables."""
     database = duckdb.connect()
     for table in TABLES:
-        path = folder / f"{table}.parquet"
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
     return database
 
 
-def assert_matches_statement(name: str, result: DataFrame, folder: Path) -> None:
+def assert_matches_statement(name: str, result: pa.Table, folder: Path) -> None:
     """Both have the same columns, types and rows, in any order of rows."""
     if name in PARTLY_STATED:
         name, free_column = PARTLY_STATED[name]
-        result = result.drop(free_column)
+        result = result.drop_columns(free_column)
     with connect(folder) as database:
         database.execute(f"CREATE TABLE expected AS {statement(name)}")
-        expected, actual = database.table("expected"), database.from_arrow(result.toArrow())
+        expected, actual = database.table("expected"), database.from_arrow(result)
         assert actual.columns == expected.columns
         assert actual.types == expected.types
 

@@ -17,6 +17,11 @@ ISO_INSTANT = (
 )
 
 
+def now() -> datetime:
+    """The real clock."""
+    return datetime.now(UTC)
+
+
 def in_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A datetime without a zone is taken to be in UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

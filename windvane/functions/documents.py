@@ -20,8 +20,21 @@ def parse_document(text: Column) -> Column:
     parsed as the first element of an array, and is whole only if an end mark comes second.
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(enclosed), lambda x: F.try_variant_get(x, "$[1]", "string") == _END_MARK)
-    return F.get(whole, 0)
+
+    def is_whole(array: Column) -> Column:
+        return F.try_variant_get(array, "$[1]", "string") == _END_MARK
+
+    # A filter mentions the parsed text once, where a condition would parse it twice.
+    return F.get(F.filter(F.array(enclosed), is_whole), 0)
+
+
+def computed_once(**columns: Column) -> Column:
+    """Generator: these columns, in a form that Spark will not work out a second time.
+
+    A filter on a plain column is pushed below it by copying the column's whole expression, once
+    for every mention. Filters on the output of a generator stay where they are.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
 def content(document: Column, path: str = "", schema: str = "variant") -> Column:

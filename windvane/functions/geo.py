@@ -22,20 +22,21 @@ def has_position() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def point(latitude: Column, longitude: Column) -> Column:
-    """A struct of ``lat``, ``lon`` and the kilometres ``x``, ``y``, ``z`` from the Earth's centre.
+def position() -> Column:
+    """A struct of ``lat`` and ``lon``, with one spelling for each pole and the 180th meridian."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    spelled = F.when(F.abs(latitude) == 90, 0.0).when(longitude == 180, -180.0).otherwise(longitude)
+    return F.struct(latitude.alias("lat"), spelled.alias("lon"))
 
-    Straight-line geometry needs no special case at the poles or the 180th meridian. Both have
-    several spellings in degrees, which give one point here.
+
+def point(place: Column) -> Column:
+    """A position as the kilometres ``x``, ``y`` and ``z`` from the Earth's centre.
+
+    Straight-line geometry needs no special case at the poles or the 180th meridian.
     """
-    longitude = (
-        F.when(F.abs(latitude) == 90, 0.0).when(longitude == 180, -180.0).otherwise(longitude)
-    )
-    north, east = F.radians(latitude), F.radians(longitude)
+    north, east = F.radians(place["lat"]), F.radians(place["lon"])
     from_axis = F.cos(north) * EARTH_RADIUS_KM
     return F.struct(
-        latitude.alias("lat"),
-        longitude.alias("lon"),
         (from_axis * F.cos(east)).alias("x"),
         (from_axis * F.sin(east)).alias("y"),
         (F.sin(north) * EARTH_RADIUS_KM).alias("z"),
@@ -43,7 +44,7 @@ def point(latitude: Column, longitude: Column) -> Column:
 
 
 def great_circle_km(a: Column, b: Column) -> Column:
-    """Distance along the surface between two points, by the haversine formula."""
+    """Distance along the surface between two positions, by the haversine formula."""
     north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)
     east = F.sin(F.radians(b["lon"] - a["lon"]) / 2)
     narrowing = F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"]))
@@ -66,8 +67,8 @@ def chord_km(surface_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def z_order(position: Column) -> Column:
-    """A point's place on a space-filling curve: points close on it are mostly close on Earth."""
+def z_order(place: Column) -> Column:
+    """A position's number on a space-filling curve: close numbers are mostly close on Earth."""
 
     def spread_bits(share: Column) -> Column:
         bits = F.floor(share * (2**31 - 1))
@@ -75,5 +76,5 @@ def z_order(position: Column) -> Column:
             bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
         return bits
 
-    north, east = (position["lat"] + 90) / 360, (position["lon"] + 180) / 360
+    north, east = (place["lat"] + 90) / 360, (place["lon"] + 180) / 360
     return F.shiftleft(spread_bits(north), 1).bitwiseOR(spread_bits(east))

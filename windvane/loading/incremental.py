@@ -1,9 +1,9 @@
 """The incremental load: fetch what is new for each station, check it, and upsert both tables.
 
-Parquet has no transactions, and the cursors are read off the stored readings. If a load stopped
-halfway and simply began again, the dates already written would move the cursors past the dates
-still missing. So a run first pins all its decisions in its folder, and only then writes to the
-tables. A retry under the same run id finds them there and completes the writes.
+Parquet has no transactions, so a load that stops halfway leaves some dates written and others
+not, and what it was about to do can no longer be told from the tables. A run therefore pins all
+its decisions in its folder first, and only then writes. A retry under the same run id finds them
+there, asks the service nothing again, and completes the writes.
 """
 
 from datetime import datetime
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from windvane.functions.clock import instant
 from windvane.loading import outcomes
 from windvane.operators import worklist
-from windvane.operators.features import flatten_responses
 from windvane.operators.keyed import flag_members, lookup
 from windvane.operators.stations import flatten_stations, latest_attributes
 from windvane.schemas import STATION
+from windvane.session import side_by_side, spread
 from windvane.sources.service import Feed
 from windvane.sources.store import Store
 
@@ -34,11 +34,16 @@ class Load:
         """Do whatever the run has not done yet, and return its report: a row per response."""
         if not self.run.has("report"):
             self.store.create()
-            self.run.pin("quarantine", lambda: outcomes.failed_responses(self.responses, self.verdicts))
-            self.store.upsert_stations(self.stations)
-            self.store.upsert_readings(self.readings)
+            failed = outcomes.failed_responses(self.responses, self.verdicts)
+            readings, *_ = side_by_side(
+                self.store.spark,
+                lambda: self.readings,
+                lambda: self.run.pin("quarantine", failed),
+                lambda: self.store.upsert_stations(self.stations),
+            )
+            self.store.upsert_readings(readings)
         # The report is written last, and so marks the run as finished.
-        return self.run.pin("report", lambda: self.verdicts)
+        return self.run.pin("report", self.verdicts)
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -46,7 +51,7 @@ class Load:
 
         def plan() -> DataFrame:
             ids = self.ids.select("requested_id").distinct()
-            return worklist.plan_windows(ids, self.store.readings(), instant(self.as_of))
+            return worklist.plan_windows(ids, self.store.marks(), instant(self.as_of))
 
         return self.run.pin("windows", plan)
 
@@ -58,24 +63,17 @@ class Load:
     @cached_property
     def features(self) -> DataFrame:
         """All features, and whether each is ``kept``. This is the only step that parses bodies."""
-
-        def parse() -> DataFrame:
-            windowed = lookup(flatten_responses(self.responses), self.windows, "requested_id")
-            return windowed.withColumn("kept", outcomes.is_kept()).drop(
-                "fetched_at", "latest_observation", "window_start", "window_end"
-            )
-
-        return self.run.pin("features", parse)
+        return self.run.pin(
+            "features", lambda: outcomes.windowed_features(spread(self.responses), self.windows)
+        )
 
     @cached_property
     def lookups(self) -> DataFrame:
-        """The flattened station response of each id that delivered something; idle ids cost none."""
-
-        def look_up() -> DataFrame:
-            active = self.features.where("kept").select("requested_id").distinct()
-            return flatten_stations(self.feed.stations(active, self.run))
-
-        return self.run.pin("lookups", look_up)
+        """The flattened station response of each id that delivered something."""
+        active = outcomes.active_ids(self.features)
+        return self.run.pin(
+            "lookups", lambda: flatten_stations(self.feed.stations(active, self.run))
+        )
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -86,21 +84,20 @@ class Load:
     def verdicts(self) -> DataFrame:
         """What becomes of each response, judged against the stations as they will be."""
 
-        def judge() -> DataFrame:
+        def decide() -> DataFrame:
             described = self.lookups.select(STATION).dropna()
             known = self.store.stations().select(STATION).union(described).distinct()
-            classes = self.lookups.select("requested_id", F.col("fetch_class").alias("lookup_class"))
+            lookup_class = F.col("fetch_class").alias("lookup_class")
+            classes = self.lookups.select("requested_id", lookup_class)
             tallies = flag_members(outcomes.tally_features(self.features), known, STATION, "known")
-            return outcomes.judge_responses(lookup(tallies, classes, "requested_id"))
+            return outcomes.decide_outcomes(lookup(tallies, classes, "requested_id"))
 
-        return self.run.pin("verdicts", judge)
+        return self.run.pin("verdicts", decide)
 
     @cached_property
     def readings(self) -> DataFrame:
         """The observation rows to upsert."""
-        return self.run.pin(
-            "readings", lambda: outcomes.loaded_readings(self.features, self.verdicts)
-        )
+        return self.run.pin("readings", outcomes.loaded_readings(self.features, self.verdicts))
 
 
 def load_requests(
@@ -112,9 +109,9 @@ def load_requests(
     run's ``refused_requests``. For a single request see `worklist.single_request`.
     """
     run = store.run(run_id)
-    resolved = run.pin("requests", lambda: worklist.resolve_requests(requests))
+    resolved = run.pin("requests", worklist.resolve_requests(requests))
     refused = resolved.where(F.col("outcome").isin(worklist.REFUSED_OUTCOMES))
-    run.pin("refused_requests", lambda: refused.select("request_id", "outcome"))
+    run.pin("refused_requests", refused.select("request_id", "outcome"))
 
     named = worklist.named_ids(resolved).groupBy("requested_id")
     demand = named.agg(F.count("*").alias("request_count"))

@@ -3,67 +3,73 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import utc_date
 from windvane.operators import batches as batch_checks
 from windvane.operators import features
 from windvane.operators.keyed import flag_members, lookup
 from windvane.operators.stations import flatten_stations, latest_attributes
-from windvane.schemas import DATE, STATION, STATION_ATTRIBUTES, TIME
-from windvane.sources.store import RunFolder, Store
-from windvane.sources.tables import days_of, on_days
+from windvane.schemas import DATE, STATION, STATION_ATTRIBUTES
+from windvane.session import side_by_side
+from windvane.sources.runs import RunFolder
+from windvane.sources.store import Store
+from windvane.sources.tables import days_of, with_date
 
 
-def quarantine_batches(run: RunFolder, batches: DataFrame, stations: DataFrame) -> DataFrame:
-    """Judge every batch, and set all rows of the failed ones aside in the run's ``quarantine``."""
-    verdicts = run.pin("verdicts", lambda: batch_checks.check_batches(batches, stations))
+def _failed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
     reason = F.when(F.col("null_key_rows") > 0, "null_key").otherwise("unknown_station")
     failed = verdicts.where(~F.col("accepted")).select("load_seq", reason.alias("reason"))
-    run.pin("quarantine", lookup(batches, failed, "load_seq", how="inner").distinct)
-    return verdicts
+    return lookup(batches, failed, "load_seq", how="inner").distinct()
 
 
 def _accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted = verdicts.where("accepted").select("load_seq")
-    return lookup(batches, accepted, "load_seq", how="left_semi")
+    failed = verdicts.where(~F.col("accepted")).select("load_seq")
+    return lookup(batches, failed, "load_seq", how="left_anti")
 
 
 def split_batches(run: RunFolder, batches: DataFrame, stations: DataFrame) -> DataFrame:
     """Write each distinct row to the run's ``accepted`` or ``quarantine``; return the verdicts."""
-    verdicts = quarantine_batches(run, batches, stations)
-    run.pin("accepted", _accepted_rows(batches, verdicts).distinct)
+    verdicts = run.pin("verdicts", batch_checks.check_batches(batches, stations))
+    side_by_side(
+        run.spark,
+        lambda: run.pin("accepted", _accepted_rows(batches, verdicts).distinct()),
+        lambda: run.pin("quarantine", _failed_rows(batches, verdicts)),
+    )
     return verdicts
 
 
 def merge_batches(store: Store, run_id: str, batches: DataFrame) -> DataFrame:
     """Upsert the batches that pass whole, and report each one's rows, repeated keys included."""
     run = store.create().run(run_id)
-    verdicts = quarantine_batches(run, batches, store.stations())
-    if not run.has("report"):
-        accepted = _accepted_rows(batches, verdicts)
-        store.upsert_readings(run.pin("readings", lambda: batch_checks.latest_deliveries(accepted)))
+    if run.has("report"):
+        return run.read("report")
+
+    verdicts = run.pin("verdicts", batch_checks.check_batches(batches, store.stations()))
+    winners = batch_checks.latest_deliveries(_accepted_rows(batches, verdicts))
+    side_by_side(
+        run.spark,
+        lambda: store.upsert_readings(run.pin("readings", winners)),
+        lambda: run.pin("quarantine", _failed_rows(batches, verdicts)),
+    )
     upserted = F.when(F.col("accepted"), F.col("row_count")).otherwise(0)
-    return run.pin("report", lambda: verdicts.withColumn("rows_upserted", upserted))
+    return run.pin("report", verdicts.withColumn("rows_upserted", upserted))
 
 
 def merge_stations(store: Store, run_id: str, responses: DataFrame) -> DataFrame:
     """Upsert the latest document of every station, and report each one's ``change_kind``."""
-
-    def compare() -> DataFrame:
-        attributes = F.struct(*STATION_ATTRIBUTES)
-        stored = store.stations().select(STATION, attributes.alias("held"))
-        kind = (
-            F.when(F.isnull("held"), "inserted")
-            .when(F.col("held") == attributes, "unchanged")
-            .otherwise("updated")
-        )
-        incoming = latest_attributes(flatten_stations(responses))
-        return incoming.join(stored, STATION, "left").withColumn("change_kind", kind).drop("held")
-
     run = store.create().run(run_id)
-    changes = run.pin("stations", compare)
-    if not run.has("report"):
-        store.upsert_stations(changes)
-    return run.pin("report", lambda: changes.select(STATION, "change_kind"))
+    if run.has("report"):
+        return run.read("report")
+
+    attributes = F.struct(*STATION_ATTRIBUTES)
+    stored = store.stations().select(STATION, attributes.alias("held"))
+    kind = (
+        F.when(F.isnull("held"), "inserted")
+        .when(F.col("held") == attributes, "unchanged")
+        .otherwise("updated")
+    )
+    compared = latest_attributes(flatten_stations(responses)).join(stored, STATION, "left")
+    changes = run.pin("stations", compared.withColumn("change_kind", kind).drop("held"))
+    store.upsert_stations(changes)
+    return run.pin("report", changes.select(STATION, "change_kind"))
 
 
 def backfill(store: Store, run_id: str, documents: DataFrame) -> DataFrame:
@@ -73,28 +79,29 @@ def backfill(store: Store, run_id: str, documents: DataFrame) -> DataFrame:
     the store already holds unchanged are not written, so a sound date keeps its files.
     """
     run = store.create().run(run_id)
-    flattened = flag_members(features.flatten_documents(documents), store.stations(), STATION, "known")
-    checked = flattened.withColumn(
+    if run.has("report"):
+        return run.read("report")
+
+    flattened = features.flatten_documents(documents)
+    checked = flag_members(flattened, store.stations(), STATION, "known").withColumn(
         "reason", F.coalesce("reason", F.when(~F.col("known"), "unknown_station"))
     )
-    rejected = checked.where(F.isnotnull("reason"))
-    run.pin("quarantine", lambda: rejected.select("document_id", "pos", "feature", "reason"))
-
-    def compare() -> DataFrame:
-        winners = run.pin(
-            "readings",
-            lambda: features.latest_document_readings(checked).withColumn(DATE, utc_date(TIME)),
-        )
-        stored = store.readings().where(on_days(days_of(winners)))
-        return batch_checks.compare_with_stored(winners, stored)
-
-    changes = run.pin("changes", compare)
-    changed = F.col("changed_measures")
-    if not run.has("report"):
-        store.upsert_readings(changes.where(changed.isNull() | (changed > 0)))
-    counts = changes.groupBy(DATE).agg(
-        F.count_if(changed.isNull()).alias("inserted_rows"),
-        F.count_if(changed > 0).alias("updated_rows"),
-        F.count_if(changed == 0).alias("unchanged_rows"),
+    rejected = checked.select("document_id", "pos", "feature", "reason").dropna(subset="reason")
+    winners, _ = side_by_side(
+        run.spark,
+        lambda: run.pin("readings", features.latest_document_readings(checked)),
+        lambda: run.pin("quarantine", rejected),
+    )
+
+    days, changed = days_of(winners), F.col("changed_measures")
+    changes = run.pin("changes", batch_checks.compare_with_stored(winners, store.readings(days)))
+    store.upsert_readings(changes.where(changed.isNull() | (changed > 0)), days)
+    counts = with_date(changes).groupBy(DATE)
+    return run.pin(
+        "report",
+        counts.agg(
+            F.count_if(changed.isNull()).alias("inserted_rows"),
+            F.count_if(changed > 0).alias("updated_rows"),
+            F.count_if(changed == 0).alias("unchanged_rows"),
+        ),
     )
-    return run.pin("report", lambda: counts)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windvane.functions.responses import is_readable
-from windvane.operators.features import is_valid
+from windvane.operators.features import flatten_responses, is_valid
 from windvane.operators.keyed import last_write, lookup
 from windvane.schemas import MEASURES, READING_KEY, STATION, TIME
 
@@ -17,18 +17,30 @@ _RESPONSE = ["response_id", "requested_id", "load_mode", "fetch_class"]
 def is_kept() -> Column:
     """Whether a feature counts for its response: a valid one does only inside the window.
 
-    An invalid feature may have no time to judge it by, so it always counts.
+    An invalid feature may have no time to place it by, so it always counts.
     """
     in_window = F.col(TIME).between(F.col("window_start"), F.col("window_end"))
     return F.col("reason").isNotNull() | (is_valid() & in_window)
 
 
+def windowed_features(responses: DataFrame, windows: DataFrame) -> DataFrame:
+    """The features of the responses whose id has a window, and whether each is ``kept``."""
+    asked_for = lookup(responses, windows.drop("latest_observation"), "requested_id", how="inner")
+    features = flatten_responses(asked_for).withColumn("kept", is_kept())
+    return features.drop("fetched_at", "window_start", "window_end")
+
+
+def active_ids(features: DataFrame) -> DataFrame:
+    """Each ``requested_id`` with a kept feature. Only these have their station refreshed."""
+    return features.where("kept").select("requested_id").distinct()
+
+
 def tally_features(features: DataFrame) -> DataFrame:
     """Per response and station named in it, the number ``kept`` and any ``reason`` against one."""
     return features.groupBy(*_RESPONSE, STATION, "reason").agg(F.count_if("kept").alias("kept"))
 
 
-def judge_responses(tallies: DataFrame) -> DataFrame:
+def decide_outcomes(tallies: DataFrame) -> DataFrame:
     """One report row per response, with the first outcome that applies.
 
     ``tallies`` are those of `tally_features`, with two more columns: whether the station is

@@ -29,17 +29,18 @@ def climate_profiles(readings: DataFrame) -> DataFrame:
 def cluster_stations(readings: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Each station's profile and its k-means ``cluster_id``, found on standardised features."""
     profiles = checkpoint(climate_profiles(readings))
-    scales = profiles.agg(
-        F.count("*").alias("stations"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES),
-    ).first()
-    if not scales.stations:
-        return profiles.withColumn("cluster_id", F.lit(0))
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
+    scales = profiles.agg(*moments).first()
 
     def standardised(name: str) -> Column:
         mean, deviation = scales[name]
-        return (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
+        return (F.col(name) - mean) / deviation if (deviation or 0) > _CONSTANT else F.lit(0.0)
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, FEATURES))))
+    point = F.array(*map(standardised, FEATURES))
+    # MLlib fails if it is asked for more clusters than there are different points.
+    clusters = min(clusters, profiles.select(point).distinct().count())
+    if clusters < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(point))
     means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
     return means.fit(points).transform(points).drop("features")

@@ -34,11 +34,15 @@ def _hour_start() -> Column:
 
 
 def _split(cases: DataFrame, test_from: datetime) -> tuple[DataFrame, DataFrame]:
+    """The hours that end by ``test_from`` and those that start from it, computed once."""
+    cases = checkpoint(cases)
     training = cases.where(F.col("hour") < period_number(instant(test_from), HOUR))
     return training, cases.where(_hour_start() >= instant(test_from))
 
 
-def forecast_temperature(readings: DataFrame, stations: DataFrame, test_from: datetime) -> DataFrame:
+def forecast_temperature(
+    readings: DataFrame, stations: DataFrame, test_from: datetime
+) -> DataFrame:
     """Forecast each test hour's mean temperature, next to the actual and the previous mean.
 
     A regression learns the hour's change from the recent changes, from yesterday's change at
@@ -47,7 +51,10 @@ def forecast_temperature(readings: DataFrame, stations: DataFrame, test_from: da
     hours = (
         measure_series(readings, "temperature")
         .groupBy(STATION, period_number(TIME, HOUR).alias("hour"))
-        .agg(exact_mean("temperature").alias("actual"), F.max_by("temperature", TIME).alias("closing"))
+        .agg(
+            exact_mean("temperature").alias("actual"),
+            F.max_by("temperature", TIME).alias("closing"),
+        )
         .join(stations.where(has_position()).select(STATION, "longitude"), STATION, "left")
     )
     history = hours.withColumns(
@@ -73,9 +80,8 @@ def forecast_temperature(readings: DataFrame, stations: DataFrame, test_from: da
     after_spike = is_jump("back_1", "back_2") & ~is_jump("back_2", "back_3")
     origin = F.when(after_spike, F.col("back_2")).otherwise(F.col("back_1"))
     cases = history.where(F.isnotnull("back_1")).withColumns(features | {"origin": origin})
-    training, test = _split(
-        checkpoint(cases.select(STATION, "hour", "actual", "back_1", "origin", *features)), test_from
-    )
+    cases = cases.select(STATION, "hour", "actual", "back_1", "origin", *features)
+    training, test = _split(cases, test_from)
 
     ordinary = training.where(~is_jump("actual", "origin"))
     expected_change = fit_linear(ordinary, features, F.col("actual") - F.col("origin"))
@@ -116,7 +122,7 @@ def forecast_rain(readings: DataFrame, test_from: datetime) -> DataFrame:
         "pressure_trend": F.zeroifnull(clipped(F.col("pressure"), -300.0, 300.0)),
     }
     cases = history.withColumns(features | {"wet": F.col("amount") > 0})
-    training, test = _split(checkpoint(cases.select(STATION, "hour", "wet", *features)), test_from)
+    training, test = _split(cases.select(STATION, "hour", "wet", *features), test_from)
 
     chance = F.coalesce(fit_logistic(training, features, F.col("wet")), F.col("was_wet"))
     return test.select(

@@ -22,7 +22,8 @@ def _fit(learner: Predictor, training: DataFrame, features: Sequence[str], label
     if training.isEmpty():
         return F.lit(None).cast("double")
     examples = training.select(*features, label.cast("double").alias("label"))
-    model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = learner.fit(assembler.transform(examples))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

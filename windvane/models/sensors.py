@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions.clock import HOUR, in_utc, midnight, period_number, utc_date
 from windvane.operators import periods
-from windvane.operators.keyed import lookup
+from windvane.operators.keyed import lookup, one_row_each
 from windvane.operators.neighbours import nearest_neighbours
 from windvane.schemas import DATE, STATION, TIME
 from windvane.session import checkpoint
@@ -41,8 +41,8 @@ def _resolution() -> Column:
     return by_measure[F.col("measure")]
 
 
-def _sensor_days(readings: DataFrame) -> DataFrame:
-    """Per sensor and date, the ``level`` and log ``variation`` of its up to 24 hourly means."""
+def _station_days(readings: DataFrame) -> DataFrame:
+    """Per station and date, each sensor's ``level`` and log ``variation`` over its hourly means."""
     hours = readings.groupBy(STATION, utc_date(TIME).alias(DATE), period_number(TIME, HOUR)).agg(
         *(F.avg(name).alias(name) for name in RESOLUTIONS)
     )
@@ -50,30 +50,43 @@ def _sensor_days(readings: DataFrame) -> DataFrame:
         *(F.sort_array(F.collect_list(name)).alias(name) for name in RESOLUTIONS)
     )
 
-    def quantile(share: float) -> Column:
-        return F.get("values", F.floor(F.size("values") * share).cast("int"))
+    def summary(name: str) -> Column:
+        low, middle, high = (F.get(name, (F.size(name) * q).cast("int")) for q in (0.25, 0.5, 0.75))
+        variation = F.log(high - low + RESOLUTIONS[name])
+        figures = F.struct(middle.alias("level"), variation.alias("variation"))
+        return F.when(F.size(name) >= MIN_HOURS_PER_DAY, figures)
 
-    variation = F.log(quantile(0.75) - quantile(0.25) + _resolution())
-    return (
-        days.unpivot([STATION, DATE], list(RESOLUTIONS), "measure", "values")
-        .where(F.size("values") >= MIN_HOURS_PER_DAY)
-        .select(STATION, "measure", DATE, quantile(0.5).alias("level"), variation.alias("variation"))
-    )
+    return days.withColumns({name: summary(name) for name in RESOLUTIONS})
 
 
 def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add each day's ``offset`` from the neighbours' median level.
+    """Per sensor and date, its ``variation`` and its ``offset`` from the neighbours' median level.
 
     It takes two neighbours to tell who is wrong. A sensor that mostly lacks them is only held
     against its own variation, since its level alone cannot tell drift from a change of weather.
     """
+
+    def level_around(name: str) -> Column:
+        level = F.col(name)["level"]
+        return F.when(F.count(level) >= 2, F.median(level)).alias(f"{name}_around")
+
     around = (
         neighbours.join(days.withColumnRenamed(STATION, "neighbour_id"), "neighbour_id")
-        .groupBy(STATION, "measure", DATE)
-        .agg(F.when(F.count("*") >= 2, F.median("level")).alias("level_around"))
+        .groupBy(STATION, DATE)
+        .agg(*map(level_around, RESOLUTIONS))
+    )
+    sensors = {
+        name: {
+            "variation": F.col(name)["variation"],
+            "offset": F.col(name)["level"] - F.col(f"{name}_around"),
+        }
+        for name in RESOLUTIONS
+    }
+    return (
+        days.join(around, [STATION, DATE], "left")
+        .select(STATION, DATE, one_row_each("measure", sensors))
+        .where(F.isnotnull("variation"))
     )
-    compared = days.join(around, [STATION, "measure", DATE], "left")
-    return compared.withColumn("offset", F.col("level") - F.col("level_around"))
 
 
 def _behaviour(days: DataFrame, is_recent: Column) -> DataFrame:
@@ -115,7 +128,7 @@ def score_sensors(
     """
     recent_from = (in_utc(as_of) - recent).date()
     period = periods.until(periods.since(readings, midnight(recent_from) - history), as_of)
-    days = checkpoint(_sensor_days(period))
+    days = checkpoint(_station_days(period))
     reporting = checkpoint(stations.join(days.select(STATION).distinct(), STATION))
     compared = _against_neighbours(days, nearest_neighbours(reporting))
     sensors = checkpoint(_behaviour(compared, F.col(DATE) >= recent_from))
@@ -124,13 +137,13 @@ def score_sensors(
         (F.percentile_approx(F.abs("usual_offset"), 0.5) * _MAD_TO_SIGMA).alias("network_scatter")
     )
 
-    def score(deviation: str, scatter: str, least: Column) -> Column:
-        return F.round(F.abs(deviation) / F.greatest(scatter, least), 3)
+    def score(deviation: str, scatter: str, least: Column | float) -> Column:
+        return F.round(F.abs(deviation) / F.greatest(scatter, F.lit(least)), 3)
 
     scores = {
         "drift_score": score("offset_shift", "offset_scatter", _resolution()),
         "bias_score": score("usual_offset", "network_scatter", _resolution()),
-        "variation_score": score("variation_shift", "variation_scatter", F.lit(_MIN_VARIATION_SCATTER)),
+        "variation_score": score("variation_shift", "variation_scatter", _MIN_VARIATION_SCATTER),
     }
     worst = F.col("fault_score")
     finding = (

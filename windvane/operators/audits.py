@@ -67,9 +67,11 @@ def revisions(batches: DataFrame) -> DataFrame:
     versions = batches.where(has_key()).select(*DELIVERY_ORDER, *READING_KEY, *MEASURES)
     slices = [id_block("load_seq"), F.struct("load_seq", id_block("pos"))]
     busy = busy_keys(versions, F.xxhash64(*READING_KEY))
-    compared = Series(READING_KEY, DELIVERY_ORDER, slices, busy).scan(
-        versions.distinct(), before=Previous(F.struct(*MEASURES))
-    )
+    if busy is not None:
+        # A copy never differs from its twin, but very many of them would fill a single slice.
+        versions = versions.distinct()
+    series = Series(READING_KEY, DELIVERY_ORDER, slices, busy)
+    compared = series.scan(versions, before=Previous(F.struct(*MEASURES)))
     values = {
         name: {"old_value": F.col("before")[name], "new_value": F.col(name)} for name in MEASURES
     }

@@ -25,7 +25,8 @@ def _distinct_keys(batches: DataFrame) -> DataFrame:
 def check_rows(batches: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row cannot be stored, null if it can."""
     reason = F.when(~has_key(), "null_key").when(~F.col("known"), "unknown_station")
-    return flag_members(batches, stations, STATION, "known").withColumn("reason", reason).drop("known")
+    flagged = flag_members(batches, stations, STATION, "known")
+    return flagged.withColumn("reason", reason).drop("known")
 
 
 def check_batches(batches: DataFrame, stations: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from windvane.functions.rounding import is_finite, round_measure
 from windvane.operators.keyed import last_write
 from windvane.schemas import MEASURE_MEMBERS, MEASURES, READING_KEY, STATION, TIME
 
-RESPONSE_COLUMNS = ["response_id", "requested_id", "fetched_at", "fetch_class"]
+_RAW_COLUMNS = ["station_url", "timestamp_text", "timestamp_given", "bad_measure", *MEASURES]
 
 # What is read of a feature's properties. Leaves stay variants until their type has been checked.
 PROPERTIES_SCHEMA = "struct<station: variant, timestamp: variant, {}>".format(
@@ -48,10 +48,12 @@ def response_features(responses: DataFrame) -> DataFrame:
     A response without features keeps one row with a null ``pos``, so that one pass over the
     bodies tells what happened to every response. A mistyped member spoils none of its siblings.
     """
+    properties = F.try_variant_get("feature", "$.properties", PROPERTIES_SCHEMA)
     features = (
         open_responses(responses)
-        .select(*RESPONSE_COLUMNS, F.posexplode_outer("features").alias("pos", "feature"))
-        .withColumn("properties", F.try_variant_get("feature", "$.properties", PROPERTIES_SCHEMA))
+        .select("*", F.posexplode_outer("features").alias("pos", "feature"))
+        .drop("http_status", "fetch_error", "body", "features")
+        .select("*", json.computed_once(properties=properties))
     )
     values = {
         "station_url": json.as_text(F.col("properties.station")),
@@ -62,7 +64,8 @@ def response_features(responses: DataFrame) -> DataFrame:
         for measure, member in MEASURE_MEMBERS.items()
     }
     bad_measure = reduce(or_, (_is_mistyped(*names) for names in MEASURE_MEMBERS.items()))
-    return features.withColumns(values).withColumn("bad_measure", bad_measure).drop("properties")
+    checked = features.select("*", json.computed_once(**values))
+    return checked.select("*", json.computed_once(bad_measure=bad_measure)).drop("properties")
 
 
 def _is_mistyped(measure: str, member: str) -> Column:
@@ -78,28 +81,23 @@ def document_features(documents: DataFrame) -> DataFrame:
     properties = F.col("feature.properties")
     values = {measure: properties[member]["value"] for measure, member in MEASURE_MEMBERS.items()}
     not_finite = reduce(or_, (~is_finite(value) for value in values.values()))
-    elements = documents.select(
-        "document_id", "requested_id", F.posexplode("features").alias("pos", "feature")
-    )
-    return elements.withColumns(
-        {
-            "station_url": properties["station"],
-            "timestamp_text": properties["timestamp"],
-            "timestamp_given": properties["timestamp"].isNotNull(),
-            "bad_measure": F.coalesce(not_finite, F.lit(False)),
-        }
-        | {measure: F.when(is_finite(value), value) for measure, value in values.items()}
+    elements = documents.select("document_id", F.posexplode("features").alias("pos", "feature"))
+    raw = json.computed_once(
+        station_url=properties["station"],
+        timestamp_text=properties["timestamp"],
+        timestamp_given=properties["timestamp"].isNotNull(),
+        bad_measure=F.coalesce(not_finite, F.lit(False)),
+        **{measure: F.when(is_finite(value), value) for measure, value in values.items()},
     )
+    return elements.select("*", raw)
 
 
 def to_readings(raw_features: DataFrame) -> DataFrame:
     """Add the stored form's key and, for a feature that cannot be stored, the first ``reason``."""
-    keyed = raw_features.withColumns(
-        {
-            STATION: station_id_from_url(F.col("station_url")),
-            TIME: parse_instant(F.col("timestamp_text")),
-        }
-    )
+    key = {
+        STATION: station_id_from_url(F.col("station_url")),
+        TIME: parse_instant(F.col("timestamp_text")),
+    }
     reason = (
         F.when(F.col("pos").isNull(), None)
         .when(F.col(STATION).isNull(), "no_station")
@@ -107,7 +105,7 @@ def to_readings(raw_features: DataFrame) -> DataFrame:
         .when(F.col(TIME).isNull(), "bad_timestamp")
         .when(F.col("bad_measure"), "bad_measure")
     )
-    return keyed.withColumn("reason", reason)
+    return raw_features.select("*", json.computed_once(**key)).withColumn("reason", reason)
 
 
 def is_valid() -> Column:
@@ -115,20 +113,27 @@ def is_valid() -> Column:
     return F.col("pos").isNotNull() & F.col("reason").isNull()
 
 
-def _stored_columns() -> list[Column | str]:
-    return [*READING_KEY, *(round_measure(F.col(name)).alias(name) for name in MEASURES)]
+def _stored_form(raw_features: DataFrame) -> DataFrame:
+    origin = [name for name in raw_features.columns if name not in _RAW_COLUMNS]
+    rounded = (round_measure(F.col(name)).alias(name) for name in MEASURES)
+    return to_readings(raw_features).select(*origin, *READING_KEY, *rounded, "reason")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """Every feature of every response in the stored form, with its ``reason`` if invalid."""
-    readings = to_readings(response_features(responses))
-    return readings.select(*RESPONSE_COLUMNS, "pos", *_stored_columns(), "reason")
+    return _stored_form(response_features(responses)).drop("feature")
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """Every ``feature`` of every document in the stored form, with its ``reason`` if invalid."""
-    readings = to_readings(document_features(documents))
-    return readings.select("document_id", "pos", *_stored_columns(), "reason", "feature")
+    return _stored_form(document_features(documents))
+
+
+def delivering_ids(responses: DataFrame) -> DataFrame:
+    """Each ``requested_id`` that has a readable response with at least one feature."""
+    by_id = open_responses(responses).groupBy("requested_id")
+    most = by_id.agg(F.max(F.array_size("features")).alias("features"))
+    return most.where(F.col("features") > 0).select("requested_id")
 
 
 def latest_document_readings(flattened: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def reading_weighted_map(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def fill_gaps(cells: DataFrame, reach: int = 3) -> DataFrame:
-    """Grow a map outwards, ring by ring: an empty cell takes the mean of the filled ones it touches.
+    """Grow a map ring by ring: an empty cell takes the mean of the filled ones that it touches.
 
     ``fill_round`` is 0 for the given cells and counts the rings from there. An empty cell can
     only touch the latest ring, so only that ring offers its values, and each ring costs one

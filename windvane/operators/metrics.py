@@ -33,7 +33,8 @@ def temperature_by_week(readings: DataFrame) -> DataFrame:
         .groupBy(STATION, utc_week(TIME).alias("week_start"))
         .agg(F.count("*").alias("readings"), *_temperature_figures())
     )
-    week_before = Window.partitionBy(STATION).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    in_order = Window.partitionBy(STATION).orderBy(F.unix_date("week_start"))
+    week_before = in_order.rangeBetween(-7, -7)
     change = F.col("avg_temperature") - F.first("avg_temperature").over(week_before)
     return weeks.withColumn("change_from_previous", two_places(change))
 

@@ -24,26 +24,25 @@ _MARGIN_KM = 1e-9
 
 
 def located(stations: DataFrame) -> DataFrame:
-    """The ``point`` of each station that has a usable position."""
-    position = geo.point(F.col("latitude"), F.col("longitude"))
-    return stations.where(geo.has_position()).select(STATION, position.alias("point"))
+    """The ``position`` of each station that has a usable one."""
+    return stations.where(geo.has_position()).select(STATION, geo.position().alias("position"))
 
 
-def _search_radii(points: DataFrame, count: int, within_km: float) -> DataFrame:
-    """Per point, a straight-line ``radius`` that holds its answer, and the grid ``level`` for it.
+def _search_radii(positions: DataFrame, count: int, within_km: float) -> DataFrame:
+    """Per position, a straight-line ``radius`` that holds its answer, and a grid ``level`` for it.
 
     Any ``count`` other points give a valid bound, so the curve is cut into even ranges, and
     nothing needs to look across the cuts.
     """
-    along_curve = Window.partitionBy("range").orderBy("curve", "point").rowsBetween(-count, count)
+    along_curve = Window.partitionBy("range").orderBy("curve", "position")
     distances = F.transform("nearby", lambda other: geo.straight_km(F.col("point"), other))
     radius = F.least(F.get(F.sort_array(distances), count), F.lit(geo.chord_km(within_km)))
     return (
-        points.withColumn("curve", geo.z_order(F.col("point")))
-        .repartitionByRange("curve", "point")
-        .withColumn("range", F.spark_partition_id())
-        .withColumn("nearby", F.collect_list("point").over(along_curve))
-        .select("point", (radius + _MARGIN_KM).alias("radius"))
+        positions.withColumn("curve", geo.z_order(F.col("position")))
+        .repartitionByRange("curve", "position")
+        .withColumns({"range": F.spark_partition_id(), "point": geo.point(F.col("position"))})
+        .withColumn("nearby", F.collect_list("point").over(along_curve.rowsBetween(-count, count)))
+        .select("position", "point", (radius + _MARGIN_KM).alias("radius"))
         .withColumn("level", F.ceil(F.log2("radius")))
     )
 
@@ -53,18 +52,20 @@ def _cube_index(coordinate: Column) -> Column:
     return F.floor(coordinate / F.pow(2.0, "level"))
 
 
-def _nearest_to_points(places: DataFrame, count: int, within_km: float) -> DataFrame:
-    """Per distinct point, its ``count + 1`` ``nearest`` stations, those on the point included."""
-    searches = checkpoint(_search_radii(places.select("point").distinct(), count, within_km))
+def _nearest_to_positions(places: DataFrame, count: int, within_km: float) -> DataFrame:
+    """Per distinct position, its ``count + 1`` ``nearest`` stations, those on it included."""
+    searches = checkpoint(_search_radii(places.select("position").distinct(), count, within_km))
     # One level per power of two between the margin and the Earth's diameter: 45 at the most.
     levels = [row.level for row in searches.select("level").distinct().collect()]
 
+    lowest_id_first = Window.partitionBy("position").orderBy(STATION)
     candidates = (
-        places.withColumn("place", F.row_number().over(Window.partitionBy("point").orderBy(STATION)))
+        places.withColumn("place", F.row_number().over(lowest_id_first))
         .where(F.col("place") <= count + 1)
-        .select(F.col(STATION).alias("neighbour_id"), F.col("point").alias("other"))
+        .select(F.col(STATION).alias("neighbour_id"), F.col("position").alias("other_position"))
+        .withColumn("other_point", geo.point(F.col("other_position")))
         .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-        .withColumns({axis: _cube_index(F.col("other")[axis]) for axis in "xyz"})
+        .withColumns({axis: _cube_index(F.col("other_point")[axis]) for axis in "xyz"})
     )
     radius = F.col("radius")
     for axis in "xyz":
@@ -72,14 +73,15 @@ def _nearest_to_points(places: DataFrame, count: int, within_km: float) -> DataF
         reached = F.sequence(_cube_index(centre - radius), _cube_index(centre + radius))
         searches = searches.withColumn(axis, F.explode(reached))
 
-    nearest_first = Window.partitionBy("point").orderBy("distance_km", "neighbour_id")
+    nearest_first = Window.partitionBy("position").orderBy("distance_km", "neighbour_id")
+    # Spark's size estimates leave out the rows that explode adds, so it must not pick a broadcast.
     return (
-        searches.join(candidates, ["level", *"xyz"])
-        .where(geo.straight_km(F.col("point"), F.col("other")) <= radius)
-        .withColumn("distance_km", geo.great_circle_km(F.col("point"), F.col("other")))
+        searches.join(candidates.hint("merge"), ["level", *"xyz"])
+        .where(geo.straight_km(F.col("point"), F.col("other_point")) <= radius)
+        .withColumn("distance_km", geo.great_circle_km(F.col("position"), F.col("other_position")))
         .withColumn("place", F.row_number().over(nearest_first))
         .where((F.col("place") <= count + 1) & (F.col("distance_km") <= within_km))
-        .groupBy("point")
+        .groupBy("position")
         .agg(F.sort_array(F.collect_list(F.struct("distance_km", "neighbour_id"))).alias("nearest"))
     )
 
@@ -89,7 +91,7 @@ def nearest_neighbours(stations: DataFrame, count: int = 5, within_km: float = 5
     places = located(stations)
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col(STATION))
     return (
-        lookup(places, _nearest_to_points(places, count, within_km), "point", how="inner")
+        lookup(places, _nearest_to_positions(places, count, within_km), "position", how="inner")
         .select(STATION, F.posexplode(F.slice(others, 1, count)).alias("place", "found"))
         .select(
             STATION,
@@ -108,7 +110,7 @@ def lower_median(values: Column) -> Column:
 def temperature_against_neighbours(
     readings: DataFrame, stations: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Each located station's weekly mean temperature against the median of its neighbours' means."""
+    """Each located station's weekly mean temperature against its neighbours' median."""
     eligible = checkpoint(
         average_temperature(readings, as_of)
         .join(stations.where(geo.has_position()), STATION)

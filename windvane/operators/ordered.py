@@ -30,19 +30,16 @@ _ID_BLOCK_BITS = 12
 def busy_keys(rows: DataFrame, key: Column) -> Column | None:
     """A filter for the keys that are worth slicing, or None if there are none.
 
-    One counting pass finds the largest keys, four for each shuffle partition. A key outside
-    that list cannot hold more than a quarter of an average task's rows.
+    A key is busy if it holds over a quarter of an average task's rows, and more than a few
+    thousand. So one counting pass finds fewer than four keys per shuffle partition.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    largest = (
-        rows.groupBy(key.alias("key"))
-        .count()
-        .where(F.col("count") > threshold)
-        .orderBy(F.desc("count"))
-        .take(_BUSY_KEYS_PER_PARTITION * shuffle_partitions(spark))
-    )
-    return key.isin([row.key for row in largest]) if largest else None
+    counts = rows.groupBy(key.alias("key")).count()
+    shares = _BUSY_KEYS_PER_PARTITION * shuffle_partitions(spark)
+    fair_share = counts.agg(F.sum("count") / shares).scalar()
+    least = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    busy = counts.where(F.col("count") > F.greatest(fair_share, F.lit(least))).collect()
+    return key.isin([row.key for row in busy]) if busy else None
 
 
 def time_slice(spark: SparkSession, timestamp: str = TIME) -> Column:

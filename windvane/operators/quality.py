@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windvane.functions.clock import HOUR, SECOND, micros_between, utc_week
@@ -97,38 +97,41 @@ def stuck_runs(
 
 
 def _runs_within_slices(values: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The runs of all measures in each slice, from a single shuffle of the readings."""
+    """The runs of all measures in each slice, from a single shuffle of the readings.
+
+    Most values differ from both of their neighbours, and are left out before runs are counted.
+    """
     labels = Series.by_station(values).slice_labels()
     in_order = Window.partitionBy(STATION, *labels).orderBy(TIME)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    opens, numbers, cases = {}, {}, {}
+    def nearest_value(direction: str, measure: str) -> Column:
+        skipping_nulls = (F.col(measure), F.lit(1), F.lit(None), F.lit(True))
+        return F.call_function(direction, *skipping_nulls).over(in_order)
+
+    neighbours, numbers, cases = {}, {}, {}
     for name in measures:
-        repeats = F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(before))
-        opens[f"{name}_opens"] = F.col(name).isNotNull() & ~repeats
-        numbers[f"{name}_run"] = F.count_if(f"{name}_opens").over(so_far)
-        numbers[f"{name}_runs"] = F.count_if(f"{name}_opens").over(whole)
-        cases[name] = {
-            "stuck_value": F.col(name),
-            "run": F.col(f"{name}_run"),
-            "runs": F.col(f"{name}_runs"),
+        neighbours[f"{name}_before"] = nearest_value("lag", name)
+        neighbours[f"{name}_after"] = nearest_value("lead", name)
+        numbers[f"{name}_run"] = F.count_if(F.col(name) != F.col(f"{name}_before")).over(so_far)
+        cases[name] = {"value": F.col(name)} | {
+            part: F.col(f"{name}_{part}") for part in ("before", "after", "run")
         }
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
     return (
         values.withColumns(labels)
-        .withColumns(opens)
+        .withColumns(neighbours)
         .withColumns(numbers)
         .select(*READING_KEY, *labels, one_row_each("measure", cases))
-        .where(F.col("stuck_value").isNotNull())
+        .where((value == F.coalesce(before, value)) | (value == F.coalesce(after, value)))
         .groupBy(STATION, *labels, "measure", "run")
         .agg(
             F.min(TIME).alias("run_start"),
             F.max(TIME).alias("run_end"),
-            F.min("stuck_value").alias("stuck_value"),
+            F.min(value).alias("stuck_value"),
             F.count("*").alias("readings"),
-            (F.col("run") == 1).alias("opens_slice"),
-            (F.col("run") == F.max("runs")).alias("closes_slice"),
+            F.bool_or(before.isNull()).alias("opens_slice"),
+            F.bool_or(after.isNull()).alias("closes_slice"),
         )
     )
 

@@ -45,21 +45,23 @@ def resample_hourly(readings: DataFrame, longest_gap: int = 6 * HOUR) -> DataFra
         after_at - before_at,
     )
     interpolated = target != after_at
+    temperature = F.when(interpolated, on_the_line).otherwise(F.col("after_value") / 100)
     return spans.withColumn("target_hour", F.explode(hours_in_span)).select(
         STATION,
         F.timestamp_micros(target).alias("hour_start"),
-        F.when(interpolated, on_the_line).otherwise(F.col("after_value") / 100).alias("temperature"),
+        temperature.alias("temperature"),
         interpolated.alias("interpolated"),
     )
 
 
 def _with_echoes(values: DataFrame, delay: int) -> DataFrame:
-    """Each row twice: as it is, and as an ``echo`` of itself ``delay`` microseconds later.
+    """Each row twice: at its ``own`` time, and as an ``echo`` so many microseconds later.
 
     Looking back by a fixed time then becomes looking at the neighbouring rows.
     """
     doubled = values.withColumn("echo", F.explode(F.lit([False, True])))
-    return doubled.withColumn(TIME, F.when(F.col("echo"), shifted(TIME, delay)).otherwise(F.col(TIME)))
+    moment = F.when(F.col("echo"), shifted(TIME, delay)).otherwise(F.col(TIME))
+    return doubled.withColumns({TIME: moment, "own": ~F.col("echo")})
 
 
 def rolling_day(readings: DataFrame) -> DataFrame:
@@ -72,9 +74,7 @@ def rolling_day(readings: DataFrame) -> DataFrame:
     temperatures = measure_series(readings, "temperature")
     by_station = Series.by_station(temperatures)
     # An echo sorts before a reading of the same instant, which leaves it out of that window.
-    rows = _with_echoes(temperatures, DAY).withColumns(
-        {"day": period_number(TIME, DAY), "own": ~F.col("echo")}
-    )
+    rows = _with_echoes(temperatures, DAY).withColumn("day", period_number(TIME, DAY))
     series = Series([STATION, "day"], [TIME, "own"], by_station.slices, by_station.busy)
 
     steps = {}
@@ -114,7 +114,7 @@ def pressure_change(readings: DataFrame, lag: int = 3 * HOUR, tolerance: int = H
     pressures = measure_series(readings, "barometric_pressure")
     by_station = Series.by_station(pressures)
     # An echo sorts before a reading of the same instant, so a reading exactly ``lag`` older counts.
-    rows = _with_echoes(pressures, lag).withColumn("own", ~F.col("echo"))
+    rows = _with_echoes(pressures, lag)
     series = Series([STATION], [TIME, "own"], by_station.slices, by_station.busy)
 
     source = F.struct(shifted(TIME, -lag).alias("at"), F.col("barometric_pressure").alias("value"))

@@ -33,7 +33,7 @@ def _cube(edge_km: float, level: int = 0) -> Column:
 
 def _moved(cube: Column, steps: list[tuple[int, ...]], scale: int = 1) -> Column:
     """Generator: the cube's indices times ``scale``, plus each of the steps."""
-    table = F.from_json(F.lit(str([list(step) for step in steps])), "array<array<int>>")
+    table = F.lit([list(step) for step in steps])
     return F.explode(
         F.transform(table, lambda step: F.array(*(cube[i] * scale + step[i] for i in range(3))))
     )
@@ -118,7 +118,7 @@ def group_into_sites(
     reach_km = geo.chord_km(within_km)
     # A cube's diagonal is just under the reach, and the reach is under two of its edges.
     edge_km = reach_km / 1.75
-    places = located(stations)
+    places = located(stations).withColumn("point", geo.point(F.col("position")))
     links = _cube_links(places.select("point").distinct(), edge_km, reach_km, direct_limit)
     members = places.select(F.col(STATION).alias("member"), _cube(edge_km).alias("node"))
     unplaced = stations.where(~F.coalesce(geo.has_position(), F.lit(False)))

@@ -21,8 +21,7 @@ def flatten_stations(responses: DataFrame) -> DataFrame:
     document = F.col("document")
     identifier = json.as_text(json.content(document, ".properties.stationIdentifier"))
     station_id = F.coalesce(F.nullif(identifier, F.lit("")), F.col("requested_id"))
-    # Filters are not pushed through a generator, so none of them parses the body a second time.
-    parsed = responses.withColumn("document", F.explode(F.array(parse_body())))
+    parsed = responses.select("*", json.computed_once(document=parse_body()))
     return parsed.withColumns(
         {
             "fetch_class": fetch_class(json.is_object(document)),
@@ -61,7 +60,7 @@ def metadata_versions(responses: DataFrame) -> DataFrame:
 
     # The answer that opens a version also closes the one before, so it joins both groups.
     version = F.col("version")
-    groups = F.when(opens & (version > 1), F.array(version, version - 1)).otherwise(F.array(version))
+    groups = F.array_compact(F.array(version, F.when(opens & (version > 1), version - 1)))
     belongs = version == F.col("version_number")
     return (
         numbered.withColumn("version_number", F.explode(groups.cast("array<int>")))

@@ -29,14 +29,15 @@ def per_measure(grouped_by: list[Column | str], readings: DataFrame, /, **figure
     A figure is a function from a measure's name to an aggregate. All six measures are aggregated
     side by side and turned into rows afterwards, so the readings are not multiplied.
     """
-    wide = readings.groupBy(*grouped_by).agg(
-        *(
-            F.struct(*(figure(measure).alias(name) for name, figure in figures.items())).alias(measure)
-            for measure in MEASURES
-        )
-    )
+
+    def figures_of(measure: str) -> Column:
+        columns = (figure(measure).alias(name) for name, figure in figures.items())
+        return F.struct(*columns).alias(measure)
+
+    wide = readings.groupBy(*grouped_by).agg(*map(figures_of, MEASURES))
     group = wide.columns[: len(grouped_by)]
-    return wide.unpivot(group, MEASURES, "measure", "figures").select(*group, "measure", "figures.*")
+    long = wide.unpivot(group, MEASURES, "measure", "figures")
+    return long.select(*group, "measure", "figures.*")
 
 
 def measure_rollup(readings: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:

@@ -35,7 +35,7 @@ def single_request(
 
 
 def _listed(selector: Column) -> Column:
-    """A JSON string as a list of one, or a JSON array with null for each element that is no text."""
+    """A JSON string as a list of one, or a JSON array with nulls for whatever is not text."""
     elements = F.transform(selector.try_cast("array<variant>"), as_text)
     single = as_text(selector)
     return F.coalesce(elements, F.when(single.isNotNull(), F.array(single)))
@@ -103,7 +103,7 @@ def with_window(cursors: DataFrame, end: Column) -> DataFrame:
     )
 
 
-def plan_windows(worklist: DataFrame, readings: DataFrame, end: Column) -> DataFrame:
-    """Add to each ``requested_id`` its latest stored reading, and the window that follows it."""
-    marks = high_water_marks(readings).withColumnRenamed(STATION, "requested_id")
-    return with_window(lookup(worklist, marks, "requested_id"), end)
+def plan_windows(worklist: DataFrame, marks: DataFrame, end: Column) -> DataFrame:
+    """Add to each ``requested_id`` its high-water mark, and the window that follows it."""
+    by_id = marks.withColumnRenamed(STATION, "requested_id")
+    return with_window(lookup(worklist, by_id, "requested_id"), end)

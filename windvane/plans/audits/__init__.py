@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from windvane.operators import audits, stations
-from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot, spread
+from windvane.session import spread
+from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
 
 def cursor_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose requested, canonical and reported ids disagree."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.id_mismatches(spread(snapshot.observation_responses()), snapshot.station_responses())
+    polls = spread(snapshot.observation_responses())
+    return audits.id_mismatches(polls, snapshot.station_responses())
 
 
 def station_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def station_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.alias_groups(Snapshot(spark, data_dir).station_responses())
 
 
-def stale_stations(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stale_stations(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each station's load cursor, and whether it is current, stale, blocked or never loaded."""
     snapshot = Snapshot(spark, data_dir)
     return audits.cursor_health(snapshot.stations(), snapshot.readings(), as_of)

@@ -1,7 +1,7 @@
--- uses: flatten_station_documents
+-- uses: flatten_stations
 WITH RECURSIVE links (a, b) AS (
     SELECT DISTINCT unnest([requested_id, station_id]), unnest([station_id, requested_id])
-    FROM flatten_station_documents
+    FROM flatten_stations
     WHERE fetch_class = 'ok'
 ), reached (alias_id, other) AS (
     SELECT a, a FROM links

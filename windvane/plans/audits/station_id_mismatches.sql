@@ -1,7 +1,7 @@
--- uses: checked_features, flatten_station_documents
+-- uses: checked_features, flatten_stations
 WITH canonical AS (
     SELECT requested_id, arg_max(station_id, response_id) AS canonical_id
-    FROM flatten_station_documents
+    FROM flatten_stations
     WHERE fetch_class = 'ok'
     GROUP BY requested_id
 )

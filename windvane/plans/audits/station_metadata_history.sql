@@ -1,4 +1,4 @@
--- uses: flatten_station_documents
+-- uses: flatten_stations
 WITH answers AS (
     SELECT station_id, station_name, station_timezone, latitude, longitude, fetched_at,
            row_number() OVER (PARTITION BY station_id ORDER BY fetched_at, response_id) AS place,
@@ -6,7 +6,7 @@ WITH answers AS (
                PARTITION BY station_id, station_name, station_timezone, latitude, longitude
                ORDER BY fetched_at, response_id
            ) AS place_among_equals
-    FROM flatten_station_documents
+    FROM flatten_stations
     JOIN station_responses USING (response_id)
     WHERE fetch_class = 'ok'
 )

@@ -29,7 +29,7 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a sketch of each day's stations, and estimate how many reported per day and week."""
     snapshot = Snapshot(spark, data_dir)
     daily = sketches.daily_station_sketches(snapshot.readings())
-    return sketches.reporting_stations(new_run(snapshot).pin("sketches", lambda: daily))
+    return sketches.reporting_stations(new_run(snapshot).pin("sketches", daily))
 
 
 def temperature_trend_and_cycle(

@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from windvane.functions.clock import instant
 from windvane.functions.responses import UNAVAILABLE, is_readable
-from windvane.operators import batches, features, worklist
-from windvane.operators.stations import flatten_stations
+from windvane.loading import outcomes
+from windvane.operators import batches, features, stations, worklist
 from windvane.plans.workspace import new_run
-from windvane.schemas import MEASURES, RESPONSES, STATION, STATIONS
+from windvane.schemas import MEASURES, OBSERVATIONS, RESPONSES, STATION, STATIONS
+from windvane.session import spread
 from windvane.sources.landing import LandingFolder
 from windvane.sources.service import RecordedTransport, Service
-from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot, spread
+from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
 
 def _recorded_service(snapshot: Snapshot) -> Service:
-    return Service(RecordedTransport(snapshot.observation_responses(), snapshot.station_responses()))
+    return Service(RecordedTransport(*snapshot.responses()))
+
+
+def _marks(snapshot: Snapshot) -> DataFrame:
+    return worklist.high_water_marks(snapshot.readings())
+
+
+def _windowed_features(snapshot: Snapshot, as_of: datetime) -> DataFrame:
+    responses = snapshot.observation_responses()
+    ids = responses.select("requested_id").distinct()
+    windows = worklist.plan_windows(ids, _marks(snapshot), instant(as_of))
+    return outcomes.windowed_features(spread(responses), new_run(snapshot).pin("windows", windows))
 
 
 def station_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +41,7 @@ def fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time range to fetch for each request and station that it names."""
     snapshot = Snapshot(spark, data_dir)
     named = worklist.named_ids(worklist.resolve_requests(snapshot.load_requests()))
-    windows = worklist.plan_windows(named, snapshot.readings(), F.col("requested_at"))
+    windows = worklist.plan_windows(named, _marks(snapshot), F.col("requested_at"))
     return windows.drop("list_order", "outcome", "requested_at")
 
 
@@ -43,9 +55,7 @@ def fetch_observations(
     snapshot = Snapshot(spark, data_dir)
     service, run = _recorded_service(snapshot), new_run(snapshot)
     ids = snapshot.stations().select(F.col(STATION).alias("requested_id"))
-    windows = run.pin(
-        "windows", lambda: worklist.plan_windows(ids, snapshot.readings(), instant(as_of))
-    )
+    windows = run.pin("windows", worklist.plan_windows(ids, _marks(snapshot), instant(as_of)))
     answers = features.open_responses(spread(service.observations(windows, run))).select(
         "requested_id",
         F.coalesce("http_status", F.lit(UNAVAILABLE)).alias("http_status"),
@@ -69,9 +79,9 @@ def fetch_station_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the recorded service about each id that delivered features, and flatten its answers."""
     snapshot = Snapshot(spark, data_dir)
     run = new_run(snapshot)
-    delivered = features.response_features(spread(snapshot.observation_responses()))
-    active = run.pin("active", delivered.where(F.isnotnull("pos")).select("requested_id").distinct)
-    answers = flatten_stations(_recorded_service(snapshot).stations(active, run))
+    active = features.delivering_ids(spread(snapshot.observation_responses()))
+    landed = _recorded_service(snapshot).stations(run.pin("active", active), run)
+    answers = stations.flatten_stations(landed)
     readable = is_readable().alias("readable")
     return answers.select("requested_id", "http_status", readable, *STATIONS.names)
 
@@ -84,22 +94,22 @@ def scan_landed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land(spread(snapshot.observation_responses()))
 
     columns = ["response_id", "pos", "requested_id", "station_url", "timestamp_text", *MEASURES]
-    scanned = run.pin(
-        "features", lambda: features.response_features(landing.read()).select(*columns, "fetch_class")
-    )
-    unreadable = scanned.where(~is_readable()).withColumnRenamed("fetch_class", "reason")
-    run.pin("quarantine", lambda: unreadable.select("response_id", "requested_id", "reason"))
-    return scanned.where(F.isnotnull("pos")).select(*columns)
+    landed = landing.read()
+    raw = run.pin("features", features.response_features(landed).select(*columns, "fetch_class"))
+    reasons = raw.where(~is_readable()).select("response_id", F.col("fetch_class").alias("reason"))
+    run.pin("quarantine", landed.join(reasons, "response_id"))
+    return raw.where(F.isnotnull("pos")).select(*columns)
 
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the parsed documents in the eight stored columns; none is dropped."""
-    return features.flatten_documents(Snapshot(spark, data_dir).documents()).drop("reason", "feature")
+    documents = Snapshot(spark, data_dir).documents()
+    return features.flatten_documents(documents).drop("reason", "feature")
 
 
-def flatten_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station response in the five stored columns, with the way its fetch ended."""
-    flattened = flatten_stations(Snapshot(spark, data_dir).station_responses())
+    flattened = stations.flatten_stations(Snapshot(spark, data_dir).station_responses())
     return flattened.select("response_id", "requested_id", "fetch_class", *STATIONS.names)
 
 
@@ -107,7 +117,28 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the landed features that cannot be stored, with their JSON, and list the reasons."""
     snapshot = Snapshot(spark, data_dir)
     rejected = features.rejected_features(spread(snapshot.observation_responses()))
-    return new_run(snapshot).pin("quarantine", lambda: rejected).drop("feature")
+    return new_run(snapshot).pin("quarantine", rejected).drop("feature")
+
+
+def incremental_slice(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """A preview of a load: the valid landed readings that lie inside their station's window."""
+    windowed = _windowed_features(Snapshot(spark, data_dir), as_of)
+    new = windowed.where(F.col("kept") & features.is_valid())
+    return new.select("response_id", "pos", "requested_id", *OBSERVATIONS.names)
+
+
+def active_stations(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Per polled id, how many of its features a load would keep, and so whether it is active."""
+    by_id = _windowed_features(Snapshot(spark, data_dir), as_of).groupBy("requested_id")
+    return by_id.agg(
+        F.count("pos").alias("landed_features"),
+        F.count_if("kept").alias("kept_features"),
+        F.bool_or("kept").alias("active"),
+    )
 
 
 def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +154,4 @@ def dedupe_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's load cursor: the time of its latest stored reading."""
-    return worklist.high_water_marks(Snapshot(spark, data_dir).readings())
+    return _marks(Snapshot(spark, data_dir))

@@ -35,12 +35,8 @@ LEFT JOIN (
 """
 
 
-def _landed_feed(snapshot: Snapshot) -> LandedFeed:
-    return LandedFeed(snapshot.observation_responses(), snapshot.station_responses())
-
-
 def _load_of_landed(snapshot: Snapshot, store: Store, as_of: datetime) -> Load:
-    feed = _landed_feed(snapshot)
+    feed = LandedFeed(*snapshot.responses())
     return Load(store, "load", feed, feed.requested_ids(), as_of)
 
 
@@ -60,17 +56,18 @@ def incremental_load(
 def first_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Create a store from nothing, load every station's last seven days, and return them."""
     snapshot = Snapshot(spark, data_dir)
-    store = empty_store(snapshot)
+    store = empty_store(snapshot, namespace=unique_name("weather"))
     _load_of_landed(snapshot, store, as_of).execute()
-    store.register(unique_name("weather"))
     return store.readings().drop(DATE)
 
 
-def requested_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def requested_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Load only the stations that the requests name, and tell how many rows each one got."""
     snapshot = Snapshot(spark, data_dir)
-    requests = snapshot.load_requests()
-    return load_requests(restored_store(snapshot), "load", _landed_feed(snapshot), requests, as_of)
+    feed = LandedFeed(*snapshot.responses())
+    return load_requests(restored_store(snapshot), "load", feed, snapshot.load_requests(), as_of)
 
 
 def station_refresh(
@@ -103,7 +100,7 @@ def load_retry_after_stop(
     store = restored_store(snapshot)
     stopped = _load_of_landed(snapshot, store, as_of)
     counted = store.readings().groupBy(STATION).agg(F.count("*").alias("rows_before"))
-    before = stopped.run.pin("rows_before", lambda: counted)
+    before = stopped.run.pin("rows_before", counted)
 
     middle = stopped.readings.agg(F.percentile_approx(TIME, 0.5, 100).cast("long")).first()[0]
     store.upsert_stations(stopped.stations)
@@ -133,10 +130,7 @@ def live_service_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, data_dir)
     url = spark.conf.get(SERVICE_URL_SETTING, None)
-    if url:
-        transport = HttpTransport(url)
-    else:
-        transport = RecordedTransport(snapshot.observation_responses(), snapshot.station_responses())
+    transport = HttpTransport(url) if url else RecordedTransport(*snapshot.responses())
     service = Service(transport, spark.conf.get(USER_AGENT_SETTING, DEFAULT_USER_AGENT))
     poller = Poller(restored_store(snapshot), service, snapshot.load_requests())
     poller.poll(every=None).awaitTermination()
@@ -145,9 +139,8 @@ def live_service_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both tables, open them to SQL by name, and list what each station holds."""
-    namespace = unique_name("weather")
-    restored_store(Snapshot(spark, data_dir)).register(namespace)
-    return spark.sql(STATION_INVENTORY.format(namespace=namespace))
+    store = restored_store(Snapshot(spark, data_dir), namespace=unique_name("weather"))
+    return spark.sql(STATION_INVENTORY.format(namespace=store.namespace))
 
 
 def quarantine_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

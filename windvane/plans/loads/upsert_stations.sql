@@ -1,7 +1,7 @@
--- uses: flatten_station_documents
+-- uses: flatten_stations
 WITH incoming AS (
     SELECT station_id, station_name, station_timezone, latitude, longitude
-    FROM flatten_station_documents
+    FROM flatten_stations
     WHERE fetch_class = 'ok'
     QUALIFY response_id = max(response_id) OVER (PARTITION BY station_id)
 )

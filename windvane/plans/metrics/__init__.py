@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from windvane.functions.clock import in_utc
-from windvane.operators import metrics, summaries
+from windvane.operators import metrics, periods, summaries
 from windvane.session import new_workspace
 from windvane.sources import exports
 from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
@@ -40,6 +40,22 @@ def ranked_wind_changes(
     return metrics.rank_wind_changes(Snapshot(spark, data_dir).readings(), as_of)
 
 
+def last_full_week(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The temperatures behind the weekly mean, to see what a surprising figure rests on."""
+    week = periods.in_last_full_week(Snapshot(spark, data_dir).readings(), as_of)
+    return periods.measure_series(week, "temperature")
+
+
+def trailing_window(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The wind speeds behind the wind metric, future-dated ones included."""
+    recent = periods.in_trailing_window(Snapshot(spark, data_dir).readings(), as_of)
+    return periods.measure_series(recent, "wind_speed")
+
+
 def weekly_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature metric for every week in the store, with the change from the week before."""
     return metrics.temperature_by_week(Snapshot(spark, data_dir).readings())

@@ -18,7 +18,8 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """Each station's weekly mean temperature against its neighbours', to expose biased sensors."""
     snapshot = Snapshot(spark, data_dir)
-    return neighbours.temperature_against_neighbours(snapshot.readings(), snapshot.stations(), as_of)
+    readings, stations = snapshot.readings(), snapshot.stations()
+    return neighbours.temperature_against_neighbours(readings, stations, as_of)
 
 
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH steps (north, east) AS (
     VALUES (-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)
 ), map_0 AS (
     SELECT observation_date, cell_lat, cell_lon,
-           sign(sum(hundredths)) * ((2 * abs(sum(hundredths)) + count(*)) // (2 * count(*))) AS mean,
+           sign(sum(hundredths)) * ((2 * abs(sum(hundredths)) + count(*)) // (2 * count(*)))
+               AS mean,
            0 AS fill_round
     FROM cell_readings
     GROUP BY 1, 2, 3

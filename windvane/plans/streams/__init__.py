@@ -18,9 +18,8 @@ from windvane.streaming.upserts import UpsertStream
 def hourly_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load responses as they land, each station by its own cursor; return the rows loaded."""
     snapshot = Snapshot(spark, data_dir)
-    responses = snapshot.observation_responses()
-    job = IngestStream(restored_store(snapshot), LandedFeed(responses, snapshot.station_responses()))
-    return replay(job, responses, "response_id")
+    job = IngestStream(restored_store(snapshot), LandedFeed(*snapshot.responses()))
+    return replay(job, snapshot.observation_responses(), "response_id")
 
 
 def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:

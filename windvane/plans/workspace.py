@@ -1,18 +1,19 @@
 """Fresh places for what a job on a snapshot writes."""
 
 from windvane.session import new_workspace
+from windvane.sources.runs import RunFolder
 from windvane.sources.snapshot import Snapshot
-from windvane.sources.store import RunFolder, Store
+from windvane.sources.store import Store
 
 
-def empty_store(snapshot: Snapshot) -> Store:
-    """A store that holds nothing yet."""
-    return Store(snapshot.spark, new_workspace(snapshot.spark, "store"))
+def empty_store(snapshot: Snapshot, namespace: str | None = None) -> Store:
+    """A store that does not exist yet."""
+    return Store(snapshot.spark, new_workspace(snapshot.spark, "store"), namespace)
 
 
-def restored_store(snapshot: Snapshot) -> Store:
+def restored_store(snapshot: Snapshot, namespace: str | None = None) -> Store:
     """A store with the snapshot's stations and observations."""
-    return empty_store(snapshot).fill(snapshot.stations(), snapshot.readings())
+    return empty_store(snapshot, namespace).fill(snapshot.stations(), snapshot.readings())
 
 
 def new_run(snapshot: Snapshot) -> RunFolder:

@@ -51,6 +51,8 @@ STATIONS = record(
 
 OBSERVATIONS = record(**_READING_FIELDS)
 
+MARKS = record(station_id=StringType(), latest_observation=TimestampType())
+
 RESPONSES = record(
     response_id=LongType(),
     requested_id=StringType(),

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,3 +77,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to parse; large scans stay as they are.
+
+    Spark sizes its scan tasks by compressed bytes, and JSON compresses some twenty-five times.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at the same time, and return their results.
+
+    If one fails, its error is raised once all have ended, so that none outlives the call.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -27,6 +27,6 @@ class LandingFolder:
         return self.spark.read.load(self.path, self.file_format, self.schema, **_OPTIONS)
 
     def follow(self, **source_options: str | int) -> DataFrame:
-        """A stream of the rows as they land. Options such as ``maxBytesPerTrigger`` are passed on."""
+        """A stream of the rows as they land, with options such as ``maxBytesPerTrigger``."""
         reader = self.spark.readStream.options(**_OPTIONS, **source_options)
         return reader.load(self.path, self.file_format, self.schema)

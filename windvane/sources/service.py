@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from windvane.functions.clock import format_instant
 from windvane.functions.responses import NOT_FOUND
-from windvane.operators.keyed import lookup
 from windvane.schemas import RESPONSES
-from windvane.sources.snapshot import spread
-from windvane.sources.store import RunFolder
+from windvane.sources.runs import RunFolder
 
 # How long to wait for each endpoint, in seconds.
 TIMEOUTS = {"observations": 30, "station": 10}
@@ -37,7 +35,7 @@ class Feed(Protocol):
     """Where a load gets its responses from. Both methods return stored rows of `RESPONSES`."""
 
     def observations(self, windows: DataFrame, run: RunFolder) -> DataFrame:
-        """The observation responses for each ``requested_id`` and its window."""
+        """Responses for each ``requested_id`` and its window. A load ignores any for other ids."""
 
     def stations(self, ids: DataFrame, run: RunFolder) -> DataFrame:
         """At most one station response for each ``requested_id``."""
@@ -69,7 +67,9 @@ class RecordedTransport:
     def _answer(requests: DataFrame, endpoint: str, recorded: DataFrame) -> DataFrame:
         asked = requests.where(F.col("endpoint") == endpoint).select("requested_id")
         status = F.when(F.col("response_id").isNull(), NOT_FOUND).otherwise(F.col("http_status"))
-        return asked.join(latest_responses(recorded, asked), "requested_id", "left").select(
+        # Compressed bodies look far smaller than they are, and must not be broadcast.
+        answers = latest_responses(recorded, asked).hint("merge")
+        return asked.join(answers, "requested_id", "left").select(
             "requested_id", status.alias("http_status"), "fetch_error", "body"
         )
 
@@ -136,8 +136,7 @@ class LandedFeed:
 
     def observations(self, windows: DataFrame, run: RunFolder) -> DataFrame:
         """See `Feed`."""
-        ids = windows.select("requested_id")
-        return lookup(spread(self.observation_responses), ids, "requested_id", how="left_semi")
+        return self.observation_responses
 
     def stations(self, ids: DataFrame, run: RunFolder) -> DataFrame:
         """See `Feed`."""

@@ -12,15 +12,6 @@ from windvane.session import configure
 SNAPSHOT_TIME = datetime(2024, 3, 13, tzinfo=UTC)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to parse; large scans stay as they are.
-
-    Spark sizes its scan tasks by compressed bytes, and JSON compresses some twenty-five times.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 class Snapshot:
     """Reads each table from ``<folder>/<name>.parquet``, a file or a folder, by declared schema."""
 
@@ -47,6 +38,10 @@ class Snapshot:
         """Landed answers to station lookups."""
         return self._read("station_responses", schemas.RESPONSES)
 
+    def responses(self) -> tuple[DataFrame, DataFrame]:
+        """The observation responses and the station responses."""
+        return self.observation_responses(), self.station_responses()
+
     def documents(self) -> DataFrame:
         """Past periods fetched again, already parsed."""
         return self._read("observation_documents", schemas.DOCUMENTS)

@@ -4,108 +4,129 @@
 
     <root>/stations/                 one row per station
     <root>/weather_observations/     one row per station and instant, by UTC date
+    <root>/marks/                    each station's latest instant
     <root>/runs/<run id>/            a run's pinned decisions, its quarantine and its report
+    <root>/streams/<name>/           a stream's saved progress
 """
 
-import re
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windvane import schemas
+from windvane.operators.keyed import last_write
+from windvane.operators.worklist import high_water_marks
 from windvane.schemas import DATE, READING_KEY, STATION
-from windvane.session import configure
-from windvane.sources.tables import DailyTable, SnapshotTable, exists, is_written, write_once
-
-
-def _plain_name(name: str) -> str:
-    if not re.fullmatch(r"\w[\w-]*", name, re.ASCII):
-        raise ValueError(f"{name!r} may hold only letters, digits, '_' and '-'")
-    return name
-
-
-class RunFolder:
-    """The results of one run's steps. Each is written once, and read back by any retry."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def pin(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored result of a step, built now unless an earlier attempt finished it."""
-        return write_once(self.spark, f"{self.path}/{_plain_name(step)}", build)
-
-    def has(self, step: str) -> bool:
-        """Whether a step has been finished."""
-        return is_written(self.spark, f"{self.path}/{step}")
-
-    def read(self, step: str) -> DataFrame:
-        """The result of a finished step."""
-        return self.spark.read.parquet(f"{self.path}/{step}")
+from windvane.session import configure, side_by_side
+from windvane.sources.runs import RunFolder, plain_name
+from windvane.sources.tables import DailyTable, WholeTable
 
 
 class Store:
-    """The two stored tables under a root folder that all executors can reach."""
+    """The two stored tables under a root folder that all executors can reach.
+
+    With a ``namespace`` they are also kept in the session's catalog, where SQL finds them as
+    ``<namespace>.stations`` and ``<namespace>.weather_observations``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._stations = SnapshotTable(spark, f"{self.root}/stations", schemas.STATIONS)
+        self.namespace = namespace and plain_name(namespace)
+        self._stations = WholeTable(spark, f"{self.root}/stations", schemas.STATIONS)
         self._readings = DailyTable(
             spark, f"{self.root}/weather_observations", schemas.OBSERVATIONS, READING_KEY
         )
+        self._marks = WholeTable(spark, f"{self.root}/marks", schemas.MARKS)
 
     def create(self) -> "Store":
-        """Create whichever table is absent, empty. Stored rows are left alone."""
-        if not exists(self.spark, self._stations.data_path):
-            self.stations().write.mode("ignore").parquet(self._stations.data_path)
-        if not exists(self.spark, self._readings.path):
-            self.readings().write.mode("ignore").partitionBy(DATE).parquet(self._readings.path)
+        """Create the tables and the namespace where they are absent. Stored rows are left alone."""
+        self._stations.create()
+        self._readings.create()
+        if self.namespace:
+            self._register()
         return self
 
     def stations(self) -> DataFrame:
         """The stations as they are now. Read again after a write."""
         return self._stations.read()
 
-    def readings(self) -> DataFrame:
-        """The observations as they are now, with their ``observation_date``."""
-        return self._readings.read()
+    def readings(self, days: set[int] | None = None) -> DataFrame:
+        """The observations as they are now; see `DailyTable.read`."""
+        return self._readings.read(days)
+
+    def marks(self) -> DataFrame:
+        """Each station's ``latest_observation``, from which its next load starts.
+
+        The first call works them out from all readings. From then on every upsert moves them,
+        so that an hourly load does not scan the whole history.
+        """
+        if not self._marks.exists():
+            self._marks.replace(high_water_marks(self.readings()))
+            self._marks.create()
+        return self._marks.read()
 
     def upsert_stations(self, stations: DataFrame) -> None:
         """Insert stations, one row each, or replace all their attributes, nulls included."""
-        stations = stations.select(*schemas.STATIONS.names)
-        kept = self.stations().join(stations, STATION, "left_anti")
-        self._stations.replace(kept.unionByName(stations))
-
-    def upsert_readings(self, readings: DataFrame) -> None:
-        """Insert readings, one row each, or replace all their measures, nulls included."""
-        self._readings.upsert(readings)
+        incoming = stations.select(*schemas.STATIONS.names, F.lit(True).alias("is_new"))
+        both = self.stations().withColumn("is_new", F.lit(False)).union(incoming)
+        self._stations.replace(last_write(both, [STATION], ["is_new"]))
+        self._refresh_catalog()
+
+    def upsert_readings(self, readings: DataFrame, days: set[int] | None = None) -> None:
+        """Insert readings, one row each, or replace all their measures; see `DailyTable.upsert`."""
+        self._readings.upsert(readings, days)
+        # The marks move last, so that they are never ahead of a reading that is still missing.
+        if self._marks.exists():
+            times = readings.select(*READING_KEY).union(self._marks.read())
+            self._marks.replace(high_water_marks(times))
+        self._refresh_catalog()
 
     def fill(self, stations: DataFrame, readings: DataFrame) -> "Store":
-        """Take over both tables from elsewhere, such as a snapshot."""
-        self.upsert_stations(stations)
-        self.upsert_readings(readings)
+        """Take over both tables from elsewhere, such as a snapshot or a database."""
+        files = Store(self.spark, self.root)
+        side_by_side(
+            self.spark,
+            lambda: files.upsert_stations(stations),
+            lambda: files.upsert_readings(readings),
+        )
         return self.create()
 
+    def compact(self, first: date, last: date) -> None:
+        """Rewrite a range of dates, to merge the small files that hourly loads have appended."""
+        self._readings.replace_dates(self.readings().where(F.col(DATE).between(first, last)))
+        self._refresh_catalog()
+
     def run(self, run_id: str) -> RunFolder:
         """The folder of a run. Using an id again resumes that run."""
-        return RunFolder(self.spark, f"{self.root}/runs/{_plain_name(run_id)}")
+        return RunFolder(self.spark, f"{self.root}/runs/{plain_name(run_id)}")
 
-    def register(self, namespace: str) -> None:
-        """Open the tables to SQL as ``<namespace>.stations`` and ``.weather_observations``.
+    def stream_folder(self, name: str) -> str:
+        """Where a stream that writes to the store keeps its progress."""
+        return f"{self.root}/streams/{plain_name(name)}"
 
-        Call it again after a load, to make new dates and files known to the catalog.
-        """
-        self.create()
-        prefix = f"`{_plain_name(namespace)}`"
-        stations, readings = f"{prefix}.stations", f"{prefix}.weather_observations"
-        statements = {
-            f"CREATE DATABASE IF NOT EXISTS {prefix}": self.root,
-            f"CREATE TABLE IF NOT EXISTS {stations} ({self._stations.schema.toDDL()}) "
-            "USING parquet": self._stations.data_path,
-            f"CREATE TABLE IF NOT EXISTS {readings} ({self._readings.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({DATE})": self._readings.path,
-        }
-        for statement, location in statements.items():
-            self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
-        self.spark.catalog.recoverPartitions(readings)
+    def _refresh_catalog(self) -> None:
+        if self.namespace:
+            self.create()
+
+    def _register(self) -> None:
+        """Make the catalog know both tables, with all their current dates and files."""
+        stations = f"`{self.namespace}`.stations"
+        readings = f"`{self.namespace}`.weather_observations"
+
+        def declare(what: str, location: str) -> None:
+            self.spark.sql(f"CREATE {what} LOCATION :location", args={"location": location})
+
+        declare(f"DATABASE IF NOT EXISTS `{self.namespace}`", self.root)
+        declare(
+            f"TABLE IF NOT EXISTS {stations} ({self._stations.schema.toDDL()}) USING parquet",
+            self._stations.data_path,
+        )
+        declare(
+            f"TABLE IF NOT EXISTS {readings} ({self._readings.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({DATE})",
+            self._readings.path,
+        )
         self.spark.catalog.refreshTable(stations)
+        self.spark.catalog.recoverPartitions(readings)

@@ -1,8 +1,9 @@
 """Parquet tables that can be written again after a failure. Each expects one writer at a time."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -17,29 +18,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark job has finished writing a folder."""
-    return exists(spark, f"{path}/_SUCCESS")
+def day_number(day: date) -> int:
+    """Days since 1970-01-01. Dates are passed around so, as Spark's calendar outruns Python's."""
+    return (day - date(1970, 1, 1)).days
 
 
-def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The rows of a folder, which are built and written first unless an earlier attempt did so.
+def with_date(rows: DataFrame) -> DataFrame:
+    """Add ``observation_date``, the UTC date of each row's timestamp, unless it is there."""
+    return rows if DATE in rows.columns else rows.withColumn(DATE, utc_date(TIME))
 
-    This is how a run pins what it has decided: a retry reads the same rows, even if the tables
-    that they were worked out from have changed since.
-    """
-    if is_written(spark, path):
-        return spark.read.parquet(path)
-    rows = build()
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
+def days_of(rows: DataFrame) -> set[int]:
+    """The day numbers of the dates that rows fall on. The calendar bounds how many there are."""
+    days = with_date(rows).select(F.unix_date(DATE).alias("day")).distinct()
+    return {row.day for row in days.collect()}
+
+
+def _on_days(days: Collection[int]) -> Column:
+    return F.unix_date(DATE).isin(sorted(days))
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """The limit tells the optimiser that there is nothing to scan."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -48,7 +49,7 @@ def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     writer.partitionBy(column).parquet(path)
 
 
-class SnapshotTable:
+class WholeTable:
     """A table that is replaced as a whole, possibly by rows worked out from itself.
 
     It is kept as the only partition of a folder. A plain overwrite would clear the old rows
@@ -59,9 +60,20 @@ class SnapshotTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.data_path = f"{path}/edition=current"
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return exists(self.spark, self.data_path)
+
+    def create(self) -> None:
+        """Write the table without rows, unless it exists."""
+        if not self.exists():
+            self.read().write.parquet(self.data_path)
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return _read_or_empty(self.spark, self.data_path, self.schema)
+        if not self.exists():
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.data_path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's rows. No rows at all leave it as it is."""
@@ -70,73 +82,77 @@ class SnapshotTable:
 
 
 class DailyTable:
-    """A keyed table with one partition per UTC date, and files sorted by key.
-
-    Dates are handled as day numbers, since Spark's calendar is longer than Python's.
-    """
+    """A keyed table with one partition per UTC date, and files sorted by key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.spark, self.path, self.key = spark, path, list(key)
         fields = [field for field in schema if field.name != DATE]
         self.schema = StructType([*fields, StructField(DATE, DateType())])
 
-    def read(self) -> DataFrame:
-        """All rows, with their ``observation_date``; none before the first write."""
-        return _read_or_empty(self.spark, self.path, self.schema)
+    def create(self) -> None:
+        """Write the table without rows, unless it exists."""
+        if not exists(self.spark, self.path):
+            self.append(self.read())
 
-    def append(self, rows: DataFrame) -> set[int]:
-        """Add rows without looking at those already there, and return their day numbers."""
-        rows = self._dated(rows)
-        self._append(rows)
-        return days_of(rows)
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """All rows with their ``observation_date``, or those of some day numbers.
 
-    def _append(self, rows: DataFrame) -> None:
+        Other dates are then not even listed, so the cost does not grow with the table's history.
+        """
+        folders = [self.path] if days is None else map(self._folder_of, days)
+        folders = [folder for folder in folders if exists(self.spark, folder)]
+        if not folders:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at those already there."""
         self._laid_out(rows).write.mode("append").partitionBy(DATE).parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make these the only rows of the dates that they fall on."""
-        _replace_partitions(self._laid_out(self._dated(rows)), self.path, DATE)
+        _replace_partitions(self._laid_out(rows), self.path, DATE)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, or replace the stored ones with the same key. Repeating it changes nothing.
+    def upsert(self, rows: DataFrame, days: set[int] | None = None) -> None:
+        """Insert rows, or replace the stored ones with the same key. Repeating it writes nothing.
 
         ``rows`` has one row per key and is read several times, so it should be stored already.
-        Only dates on which a key is taken are rewritten. On all others the rows are appended,
-        and so a load of new readings writes no more than it brings.
+        ``days``, if the caller knows them, include all that the rows fall on.
+
+        Only dates on which a stored row changes are rewritten. Elsewhere the new rows are
+        appended, so a load of new readings writes no more than it brings.
         """
-        rows, stored = self._dated(rows), self.read()
-        if not stored.inputFiles():
-            self._append(rows)
+        rows = with_date(rows).select(*self.schema.names)
+        if not exists(self.spark, self.path):
+            self.append(rows)
             return
 
-        touched = days_of(rows)
-        clashing = days_of(stored.where(on_days(touched)).join(rows, self.key, "left_semi"))
-        if clashing:
-            kept = stored.where(on_days(clashing)).join(rows, self.key, "left_anti")
-            self.replace_dates(kept.unionByName(rows.where(on_days(clashing))))
-        if touched - clashing:
-            self._append(rows.where(on_days(touched - clashing)))
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        if DATE not in rows.columns:
-            rows = rows.withColumn(DATE, utc_date(TIME))
-        return rows.select(*self.schema.names)
+        days = days_of(rows) if days is None else days
+        by_day = self._matches(self.read(days), rows).groupBy(F.unix_date(DATE))
+        has_changes = dict(by_day.agg(F.bool_or("differs")).collect())
+        changed = {day for day in has_changes if has_changes[day]}
+
+        if days - changed:
+            new = rows.where(_on_days(days - changed))
+            if repeated := has_changes.keys() - changed:
+                new = new.join(self._matches(self.read(repeated), new), self.key, "left_anti")
+            self.append(new)
+        if changed:
+            kept = self.read(changed).join(rows, self.key, "left_anti")
+            self.replace_dates(kept.unionByName(rows.where(_on_days(changed))))
+
+    def _folder_of(self, day: int) -> str:
+        """A date's partition, as Spark spells it: a year of five digits gets a plus sign."""
+        sign = "+" if day > day_number(date.max) else ""
+        return f"{self.path}/{DATE}={sign}{np.datetime64(day, 'D')}"
+
+    def _matches(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``rows``, and whether that row ``differs``."""
+        values = F.struct(*(name for name in self.schema.names if name not in (*self.key, DATE)))
+        offered = rows.select(*self.key, values.alias("offered"))
+        return stored.join(offered, self.key).withColumn("differs", values != F.col("offered"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet date one file, and splits a large one over many tasks."""
+        rows = with_date(rows).select(*self.schema.names)
         return rows.hint("rebalance", DATE).sortWithinPartitions(DATE, *self.key)
-
-
-def day_number(day: date) -> int:
-    """Days since 1970-01-01."""
-    return (day - date(1970, 1, 1)).days
-
-
-def days_of(rows: DataFrame) -> set[int]:
-    """The day numbers of the dates that occur in rows. The calendar bounds how many there are."""
-    return {row.day for row in rows.select(F.unix_date(DATE).alias("day")).distinct().collect()}
-
-
-def on_days(days: Collection[int]) -> Column:
-    """A filter for some day numbers, which keeps a `DailyTable` from opening other dates."""
-    return F.unix_date(DATE).isin(sorted(days))

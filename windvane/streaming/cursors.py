@@ -37,16 +37,17 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk sorted offers, holding nothing but the current stretch's cursor."""
     stretch = cursor = None
     for batch in batches:
-        moves = batch.to_pylist()
-        for move in moves:
-            if stretch != (move["requested_id"], move["entry"]):
-                stretch, cursor = (move["requested_id"], move["entry"]), move["entry"]
-            start = move["fetched"] - FIRST_LOAD_LOOKBACK if cursor is None else cursor + CURSOR_STEP
-            has_news = move["own"] is not None and move["own"] >= start
-            is_spoilt = move["stranger"] is not None and move["stranger"] >= start
-            move["before"] = cursor
-            move["after"] = cursor = move["own"] if has_news and not is_spoilt else cursor
-        yield pa.RecordBatch.from_pylist(moves, _MOVE)
+        offers = batch.select(["requested_id", "entry", "fetched", "own", "stranger"])
+        before, after = [], []
+        for requested_id, entry, fetched, own, stranger in zip(*offers.to_pydict().values()):
+            if stretch != (requested_id, entry):
+                stretch, cursor = (requested_id, entry), entry
+            before.append(cursor)
+            start = fetched - FIRST_LOAD_LOOKBACK if cursor is None else cursor + CURSOR_STEP
+            if own is not None and own >= start and (stranger is None or stranger < start):
+                cursor = own
+            after.append(cursor)
+        yield pa.record_batch([batch["response_id"], batch["requested_id"], before, after], _MOVE)
 
 
 def advance_cursors(offers: DataFrame, marks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ combined from digests alone.
 
 from abc import abstractmethod
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from windvane.operators import metrics, periods
 from windvane.operators.batches import DELIVERY_ORDER, has_key, latest_deliveries
 from windvane.operators.ordered import Series, busy_keys, time_slice
 from windvane.schemas import DATE, STATION, TIME
-from windvane.session import configure
-from windvane.sources.store import RunFolder
-from windvane.sources.tables import DailyTable, SnapshotTable, day_number, on_days
+from windvane.session import side_by_side
+from windvane.sources.runs import RunFolder
+from windvane.sources.tables import DailyTable, WholeTable, day_number, days_of, with_date
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
 
@@ -35,8 +35,7 @@ class DigestStream(StreamJob):
     digest_columns: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.spark = configure(spark)
+        super().__init__(spark, folder)
         self.log = DeliveryLog(spark, f"{self.folder}/log", DELIVERY_ORDER)
         schema = StructType.fromDDL(f"{STATION} string, {self.digest_columns}")
         self.digests = DailyTable(spark, f"{self.folder}/digests", schema, STATION_DAY)
@@ -45,10 +44,12 @@ class DigestStream(StreamJob):
         return rows.where(has_key())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.append(latest_deliveries(batch))
-        touched = batch.select(STATION, clock.utc_date(TIME).alias(DATE)).distinct()
+        days, _ = side_by_side(
+            self.spark, lambda: days_of(batch), lambda: self.log.append(latest_deliveries(batch))
+        )
+        readings = self.log.latest(days, among=with_date(batch).select(*STATION_DAY).distinct())
         run = RunFolder(self.spark, f"{self.folder}/runs/{batch_id}")
-        self.digests.upsert(run.pin("digests", lambda: self.digest(self.log.latest(days, touched))))
+        self.digests.upsert(run.pin("digests", lambda: self.digest(readings)), days)
         self.publish(days)
 
     @abstractmethod
@@ -92,7 +93,7 @@ class WeeklyTemperature(DigestStream):
     def publish(self, days: set[int]) -> None:
         # Day 0 was a Thursday, three days into its week.
         whole_weeks = {day - (day + 3) % 7 + offset for day in days for offset in range(7)}
-        self.weeks.replace_dates(self._combine(self.digests.read().where(on_days(whole_weeks))))
+        self.weeks.replace_dates(self._combine(self.digests.read(whole_weeks)))
 
     def result(self) -> DataFrame:
         """A week whose temperatures were all withdrawn stays in the table, with no readings."""
@@ -109,13 +110,11 @@ class LargestWindChange(DigestStream):
         "last_observation: timestamp>"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, now: Callable[[], datetime] = lambda: datetime.now(UTC)
-    ):
+    def __init__(self, spark: SparkSession, folder: str, now: Callable[[], datetime] = clock.now):
         super().__init__(spark, folder)
         self.now = now
         schema = metrics.best_record(self.digests.read(), STATION).schema
-        self.records = SnapshotTable(spark, f"{self.folder}/result", schema)
+        self.records = WholeTable(spark, f"{self.folder}/result", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(periods.in_trailing_window(batch, self.now()), batch_id)
@@ -147,7 +146,8 @@ class LargestWindChange(DigestStream):
         if start == clock.midnight(start.date()):
             return self.digests.read().where(F.col(DATE) >= start.date())
         cut_day = periods.since(self.log.latest({day_number(start.date())}), start)
-        return self.digests.read().where(F.col(DATE) > start.date()).unionByName(self.digest(cut_day))
+        whole_days = self.digests.read().where(F.col(DATE) > start.date())
+        return whole_days.unionByName(self.digest(cut_day))
 
     def publish(self, days: set[int]) -> None:
         by_day = Window.partitionBy(STATION).orderBy(DATE)
@@ -161,9 +161,10 @@ class LargestWindChange(DigestStream):
             .withColumns(overnight)
             .withColumn("record", F.least("record", metrics.change_record()))
         )
+        best = metrics.best_record(contenders, STATION)
         # A station that has lost its last pair keeps an empty row, which replaces its record.
         holders = self.records.read().select(STATION)
-        self.records.replace(holders.join(metrics.best_record(contenders, STATION), STATION, "full"))
+        self.records.replace(holders.join(best, STATION, "full"))
 
     def result(self) -> DataFrame:
         return self.records.read().where(F.isnotnull("max_wind_speed_change"))

@@ -9,13 +9,12 @@ from windvane.operators.features import flatten_responses, is_valid
 from windvane.operators.keyed import flag_members, lookup
 from windvane.operators.stations import flatten_stations, latest_attributes
 from windvane.schemas import OBSERVATIONS, STATION, TIME
+from windvane.session import side_by_side, spread
 from windvane.sources.service import Feed
-from windvane.sources.snapshot import spread
-from windvane.sources.store import RunFolder, Store
+from windvane.sources.store import Store
 from windvane.streaming.cursors import advance_cursors
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
-from windvane.streaming.upserts import merge_deliveries
 
 
 class IngestStream(StreamJob):
@@ -25,62 +24,101 @@ class IngestStream(StreamJob):
     depend on the clock, nor on how the stream is cut. Its readings may name the stations that the
     store held when the stream began, or the one that its own id stands for.
 
-    Every micro-batch is a run of the store, which hands its cursors on to the next.
+    Every micro-batch is a run of the store, ``<name>-<batch id>``, with a quarantine and a report.
     """
 
     def __init__(self, store: Store, feed: Feed, name: str = "ingest"):
-        super().__init__(f"{store.root}/streams/{name}")
+        super().__init__(store.spark, store.stream_folder(name))
         self.store, self.feed, self.name = store.create(), feed, name
-        self.origin = store.run(f"{name}-origin")
-        self.log = DeliveryLog(store.spark, f"{self.folder}/log", outcomes.RESPONSE_ORDER)
+        self.log = DeliveryLog(self.spark, f"{self.folder}/log", outcomes.RESPONSE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run = self.store.run(f"{self.name}-{batch_id}")
-        if run.has("report"):
-            return
-        previous = self.store.run(f"{self.name}-{batch_id - 1}") if batch_id else self.origin
-        marks = previous.read("marks") if batch_id else self._starting_marks()
+        if not self.store.run(f"{self.name}-{batch_id}").has("report"):
+            _BatchLoad(self, batch, batch_id).write()
 
-        features = run.pin("features", lambda: flatten_responses(spread(batch)))
-        delivering = features.where(F.isnotnull("pos")).select("requested_id").distinct()
-        lookups = run.pin("lookups", lambda: flatten_stations(self.feed.stations(delivering, run)))
-        offers = run.pin("offers", lambda: self._offers(features, lookups))
-        cursors = run.pin("cursors", lambda: advance_cursors(offers, marks))
+    def result(self) -> DataFrame:
+        """The stored row of every station and instant that the stream has loaded."""
+        return self.log.stored_rows(self.store).select(*OBSERVATIONS.names)
 
-        windowed = worklist.with_window(
-            lookup(features, cursors.drop("requested_id"), "response_id"), F.col("fetched_at")
-        ).withColumn("kept", outcomes.is_kept())
-        tallies = self._identified(outcomes.tally_features(windowed), lookups)
-        verdicts = run.pin("verdicts", lambda: outcomes.judge_responses(tallies))
-        delivered = run.pin("delivered", lambda: outcomes.loaded_readings(windowed, verdicts))
 
-        run.pin("quarantine", lambda: outcomes.failed_responses(batch, verdicts))
-        run.pin("marks", lambda: _moved_marks(marks, cursors))
-        self.store.upsert_stations(run.pin("stations", lambda: _described(previous, lookups, windowed)))
-        merge_deliveries(self.store, self.log, run, delivered)
-        run.pin("report", lambda: verdicts)
+class _BatchLoad:
+    """One micro-batch. Making it pins each response's window; `write` then changes the store.
 
-    def result(self) -> DataFrame:
-        """The stored row of every station and instant that the stream has loaded."""
-        return self.log.stored_rows(self.store.readings()).select(*OBSERVATIONS.names)
+    A run starts from the cursors that the run before it pinned, not from the stored readings,
+    so a replay chooses the same windows however much of the first attempt reached the tables.
+    """
 
-    def _starting_marks(self) -> DataFrame:
-        marks = worklist.high_water_marks(self.store.readings())
-        return self.origin.pin("marks", lambda: marks.withColumnRenamed(STATION, "requested_id"))
+    def __init__(self, stream: IngestStream, responses: DataFrame, batch_id: int):
+        self.stream, self.store, self.responses = stream, stream.store, responses
+        origin = self.store.run(f"{stream.name}-origin")
+        self.run = self.store.run(f"{stream.name}-{batch_id}")
+        self.previous = self.store.run(f"{stream.name}-{batch_id - 1}") if batch_id else origin
+
+        features, self.original, _ = side_by_side(
+            stream.spark,
+            lambda: self.run.pin("features", flatten_responses(spread(responses))),
+            lambda: origin.pin("known", lambda: self.store.stations().select(STATION)),
+            lambda: origin.pin("marks", self._stored_marks),
+        )
+        self.marks = self.previous.read("marks")
+        delivering = features.where(F.isnotnull("pos")).select("requested_id").distinct()
+        self.lookups = self.run.pin(
+            "lookups", lambda: flatten_stations(stream.feed.stations(delivering, self.run))
+        )
+        offers = self.run.pin("offers", self._offers(features))
+        self.cursors = self.run.pin("cursors", lambda: advance_cursors(offers, self.marks))
+        cursor_before = self.cursors.select("response_id", "latest_observation")
+        self.features = worklist.with_window(
+            lookup(features, cursor_before, "response_id"), F.col("fetched_at")
+        ).withColumn("kept", outcomes.is_kept())
 
-    def _identified(self, rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    def write(self) -> None:
+        """Upsert the stations, then the readings. The report comes last and marks the run done."""
+        tallies = self._identified(outcomes.tally_features(self.features))
+        verdicts, *_ = side_by_side(
+            self.stream.spark,
+            lambda: self.run.pin("verdicts", outcomes.decide_outcomes(tallies)),
+            lambda: self.run.pin("marks", self._moved_marks),
+            lambda: self.store.upsert_stations(self.run.pin("stations", self._described_stations)),
+        )
+        loaded = outcomes.loaded_readings(self.features, verdicts)
+        failed = outcomes.failed_responses(self.responses, verdicts)
+        side_by_side(
+            self.stream.spark,
+            lambda: self.stream.log.merge_into(self.store, self.run.pin("readings", loaded)),
+            lambda: self.run.pin("quarantine", failed),
+        )
+        self.run.pin("report", verdicts)
+
+    def _stored_marks(self) -> DataFrame:
+        return self.store.marks().withColumnRenamed(STATION, "requested_id")
+
+    def _moved_marks(self) -> DataFrame:
+        candidates = self.marks.union(self.cursors.select("requested_id", "next_mark").dropna())
+        latest = F.max("latest_observation").alias("latest_observation")
+        return candidates.groupBy("requested_id").agg(latest)
+
+    def _described_stations(self) -> DataFrame:
+        """The latest document of every station that was active in this or any earlier batch."""
+        active = outcomes.active_ids(self.features)
+        documents = self.lookups.join(active, "requested_id", "left_semi")
+        if self.previous.has("stations"):
+            earlier = self.previous.read("stations")
+            documents = documents.unionByName(earlier, allowMissingColumns=True)
+        return latest_attributes(documents)
+
+    def _identified(self, rows: DataFrame) -> DataFrame:
         """Add the requested id's ``lookup_class``, and whether the row's station is ``known``."""
-        original = self.origin.pin("known", lambda: self.store.stations().select(STATION))
-        answers = lookups.select(
+        answers = self.lookups.select(
             "requested_id",
             F.col("fetch_class").alias("lookup_class"),
             F.col(STATION).alias("canonical_id"),
         )
-        flagged = flag_members(lookup(rows, answers, "requested_id"), original, STATION, "known")
+        rows = flag_members(lookup(rows, answers, "requested_id"), self.original, STATION, "known")
         is_own = F.col(STATION).eqNullSafe(F.col("canonical_id"))
-        return flagged.withColumn("known", F.col("known") | is_own)
+        return rows.withColumn("known", F.col("known") | is_own)
 
-    def _offers(self, features: DataFrame, lookups: DataFrame) -> DataFrame:
+    def _offers(self, features: DataFrame) -> DataFrame:
         """What each response could do to its cursor; see `advance_cursors`."""
         response = ["response_id", "requested_id", "fetched_at"]
         is_due = is_valid() & (F.col(TIME) <= F.col("fetched_at"))
@@ -90,25 +128,10 @@ class IngestStream(StreamJob):
         can_load = F.bool_and((F.col("invalid") == 0) & F.col("lookup_class").eqNullSafe("ok"))
         own_latest = F.max(F.when(F.col(STATION) == F.col("requested_id"), F.col("latest")))
         return (
-            self._identified(per_station, lookups)
+            self._identified(per_station)
             .groupBy(*response)
             .agg(
                 F.when(can_load, own_latest).alias("own_latest"),
                 F.max(F.when(~F.col("known"), F.col("latest"))).alias("stranger_latest"),
             )
         )
-
-
-def _moved_marks(marks: DataFrame, cursors: DataFrame) -> DataFrame:
-    candidates = marks.union(cursors.select("requested_id", "next_mark").dropna())
-    latest = F.max("latest_observation").alias("latest_observation")
-    return candidates.groupBy("requested_id").agg(latest)
-
-
-def _described(previous: RunFolder, lookups: DataFrame, features: DataFrame) -> DataFrame:
-    """The latest document of every station that has been active in this or any earlier run."""
-    active = features.where("kept").select("requested_id").distinct()
-    documents = lookups.join(active, "requested_id", "left_semi")
-    if previous.has("stations"):
-        documents = documents.unionByName(previous.read("stations"), allowMissingColumns=True)
-    return latest_attributes(documents)

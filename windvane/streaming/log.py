@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from windvane.operators.keyed import last_write, lookup
 from windvane.schemas import DATE, OBSERVATIONS, READING_KEY
-from windvane.sources.tables import DailyTable, days_of, on_days
+from windvane.session import checkpoint, side_by_side
+from windvane.sources.store import Store
+from windvane.sources.tables import DailyTable, days_of, with_date
 
 
 class DeliveryLog(DailyTable):
@@ -24,13 +27,40 @@ class DeliveryLog(DailyTable):
 
     def latest(self, days: set[int], among: DataFrame | None = None) -> DataFrame:
         """The current version of the readings on some days, or of those that match ``among``."""
-        versions = self.read().where(on_days(days))
+        versions = self.read(days)
         if among is not None:
             versions = lookup(versions, among, *among.columns, how="left_semi")
         return last_write(versions, READING_KEY, self.version)
 
-    def stored_rows(self, readings: DataFrame) -> DataFrame:
-        """The rows of a stored table whose key was delivered, each with its winning version."""
-        versions = self.read().select(*READING_KEY, DATE, *self.version)
-        winners = last_write(versions.drop(DATE), READING_KEY, self.version)
-        return readings.where(on_days(days_of(versions))).drop(DATE).join(winners, READING_KEY)
+    def merge_into(self, store: Store, delivered: DataFrame) -> None:
+        """Log deliveries, one per key, and upsert those that no logged version has overtaken.
+
+        Only versions from the oldest of these deliveries on can overtake one. While a stream runs
+        in order there are none, which the statistics of the log's files show without a scan.
+        """
+        delivery = F.col(self.version[0])
+        by_day = with_date(delivered).groupBy(F.unix_date(DATE))
+        oldest = dict(by_day.agg(F.min(delivery)).collect())
+        if not oldest:
+            return
+        rivals = self.read(oldest.keys()).where(delivery >= min(oldest.values()))
+        current = self._not_overtaken(delivered, rivals)
+        side_by_side(
+            self.spark,
+            lambda: self.append(delivered),
+            lambda: store.upsert_readings(current, set(oldest)),
+        )
+
+    def _not_overtaken(self, delivered: DataFrame, rivals: DataFrame) -> DataFrame:
+        if rivals.isEmpty():
+            return delivered
+        version = F.struct(*self.version)
+        highest = rivals.groupBy(*READING_KEY).agg(F.max(version).alias("rival"))
+        compared = delivered.join(highest, READING_KEY, "left")
+        return checkpoint(compared.where(F.isnull("rival") | (version >= F.col("rival"))))
+
+    def stored_rows(self, store: Store) -> DataFrame:
+        """The stored readings whose key was delivered, each with its winning version."""
+        logged = self.read()
+        winners = last_write(logged.select(*READING_KEY, *self.version), READING_KEY, self.version)
+        return store.readings(days_of(logged)).drop(DATE).join(winners, READING_KEY)

@@ -8,26 +8,26 @@ from windvane.functions.responses import succeeded
 from windvane.operators.batches import DELIVERY_ORDER, has_key
 from windvane.operators.keyed import last_write
 from windvane.schemas import STATION, TIME
-from windvane.session import configure
-from windvane.sources.tables import SnapshotTable, write_once
+from windvane.sources.runs import RunFolder
+from windvane.sources.tables import WholeTable
 from windvane.streaming.job import StreamJob
 
 _SHOWN = ["temperature", "wind_speed"]
 
 
 class StationMarks(StreamJob):
-    """Each station's newest reading: that of the stored table, moved on by a stream of batch rows."""
+    """Each station's newest reading: the stored one, moved on by a stream of batch rows."""
 
     output_mode = "complete"
 
     def __init__(self, stored: DataFrame, folder: str):
-        super().__init__(folder)
-        self.stored, self.spark = stored, configure(stored.sparkSession)
+        super().__init__(stored.sparkSession, folder)
+        self.stored = stored
         schema = StructType.fromDDL(
             f"{STATION} string, latest_observation timestamp, temperature double, "
             "wind_speed double, advanced boolean"
         )
-        self.marks = SnapshotTable(self.spark, f"{self.folder}/result", schema)
+        self.marks = WholeTable(self.spark, f"{self.folder}/result", schema)
 
     def _starting_marks(self) -> DataFrame:
         """The stored table is scanned once, however often the stream restarts."""
@@ -36,7 +36,7 @@ class StationMarks(StreamJob):
             *(F.max_by(name, TIME).alias(name) for name in _SHOWN),
             F.lit(False).alias("advanced"),
         )
-        return write_once(self.spark, f"{self.folder}/starting_marks", lambda: newest)
+        return RunFolder(self.spark, self.folder).pin("starting_marks", newest)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(has_key()).select(STATION, TIME, *DELIVERY_ORDER, *_SHOWN)
@@ -44,20 +44,18 @@ class StationMarks(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reading = F.struct("latest_observation", *_SHOWN)
+        streamed = batch.withColumnRenamed(TIME, "latest_observation")
         held = self._starting_marks().select(STATION, reading.alias("held"))
-        new = batch.withColumnRenamed(TIME, "latest_observation").select(STATION, reading.alias("new"))
+        both = held.join(streamed.select(STATION, reading.alias("new")), STATION, "full")
+
         held_at, new_at = F.col("held.latest_observation"), F.col("new.latest_observation")
-        newest = F.when(held_at.isNull() | (new_at >= held_at), F.col("new")).otherwise(F.col("held"))
-        self.marks.replace(
-            held.join(new, STATION, "full")
-            .select(STATION, held_at.alias("held_at"), newest.alias("newest"))
-            .select("*", "newest.*")
-            .withColumn("advanced", ~F.col("latest_observation").eqNullSafe(F.col("held_at")))
-        )
+        newest = F.coalesce(F.when(new_at >= held_at, F.col("new")), "held", "new")
+        advanced = F.coalesce(new_at > held_at, held_at.isNull())
+        marks = both.withColumns({"newest": newest, "advanced": advanced})
+        self.marks.replace(marks.select(STATION, "newest.*", "advanced"))
 
     def result(self) -> DataFrame:
-        marks = self.marks.read()
-        return marks if marks.inputFiles() else self._starting_marks()
+        return self.marks.read() if self.marks.exists() else self._starting_marks()
 
 
 class FetchHealth(StreamJob):
@@ -66,12 +64,12 @@ class FetchHealth(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         schema = StructType.fromDDL(
             "window_start timestamp, response_count long, failed_count long, "
             "unreachable_count long, failure_rate double"
         )
-        self.windows = SnapshotTable(configure(spark), f"{self.folder}/result", schema)
+        self.windows = WholeTable(spark, f"{self.folder}/result", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return (

@@ -3,16 +3,17 @@
 import logging
 import time
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from windvane.functions import clock
 from windvane.loading.incremental import load_requests
 from windvane.sources.service import Feed
 from windvane.sources.store import Store
-from windvane.sources.tables import SnapshotTable
+from windvane.sources.tables import WholeTable
 from windvane.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -25,9 +26,8 @@ RETRY_DELAY = timedelta(minutes=5)
 class Poller(StreamJob):
     """Runs the load for a table of requests at every tick.
 
-    Missed ticks are not made up for, since the next load starts at each station's cursor anyway.
-    A load that fails is retried once. If it fails again, the next tick finishes it before it
-    starts its own, so that no half-written run can move a cursor past missing readings.
+    A load that fails is retried once. Ticks that are missed or fail twice are not made up for,
+    since the next load starts at each station's cursor anyway.
     """
 
     def __init__(
@@ -37,9 +37,9 @@ class Poller(StreamJob):
         requests: DataFrame,
         name: str = "poll",
         retry_delay: timedelta = RETRY_DELAY,
-        now: Callable[[], datetime] = lambda: datetime.now(UTC),
+        now: Callable[[], datetime] = clock.now,
     ):
-        super().__init__(f"{store.root}/streams/{name}")
+        super().__init__(store.spark, store.stream_folder(name))
         self.store, self.feed, self.requests, self.name = store, feed, requests, name
         self.retry_delay, self.now = retry_delay, now
         self.recurring = False
@@ -47,12 +47,12 @@ class Poller(StreamJob):
             "requested_id string, load_mode string, outcome string, rows_upserted long, "
             "message string"
         )
-        self.report = SnapshotTable(store.spark, f"{self.folder}/result", schema)
+        self.report = WholeTable(store.spark, f"{self.folder}/result", schema)
 
     def poll(self, every: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Start polling at an interval, or just once if it is None."""
         self.recurring = every is not None
-        ticks = self.store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
         return self.start(ticks.load(), every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +61,7 @@ class Poller(StreamJob):
         except Exception:
             if not self.recurring:
                 raise
-            logger.exception("Load %d failed twice; the next one will finish it", batch_id)
+            logger.exception("Load %d failed twice; waiting for the next tick", batch_id)
 
     def result(self) -> DataFrame:
         """The report of the latest finished load, one row per id."""
@@ -76,17 +76,6 @@ class Poller(StreamJob):
             self._load(tick)
 
     def _load(self, tick: int) -> None:
-        for number in (*self._unfinished(tick), tick):
-            load_requests(self.store, self._run_id(number), self.feed, self.requests, self.now())
-        self.report.replace(self.store.run(self._run_id(tick)).read("report"))
-
-    def _unfinished(self, tick: int) -> list[int]:
-        """The latest earlier tick that began a run, if it did not finish it."""
-        for number in reversed(range(tick)):
-            run = self.store.run(self._run_id(number))
-            if run.has("requests"):
-                return [] if run.has("report") else [number]
-        return []
-
-    def _run_id(self, tick: int) -> str:
-        return f"{self.name}-{tick}"
+        run_id = f"{self.name}-{tick}"
+        load_requests(self.store, run_id, self.feed, self.requests, self.now())
+        self.report.replace(self.store.run(run_id).read("report"))

@@ -4,36 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windvane.operators.batches import DELIVERY_ORDER, check_rows, latest_deliveries
-from windvane.schemas import READING_KEY
-from windvane.sources.store import RunFolder, Store
+from windvane.session import side_by_side
+from windvane.sources.store import Store
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
 
 
-def merge_deliveries(store: Store, log: DeliveryLog, run: RunFolder, delivered: DataFrame) -> None:
-    """Log deliveries, then upsert for each of their keys the highest version seen so far."""
-
-    def winners() -> DataFrame:
-        return log.latest(log.append(delivered), among=delivered.select(*READING_KEY))
-
-    store.upsert_readings(run.pin("readings", winners))
-
-
 class UpsertStream(StreamJob):
     """Merges a stream of batch rows into the store; unusable rows are quarantined singly."""
 
     def __init__(self, store: Store, name: str = "deliveries"):
-        super().__init__(f"{store.root}/streams/{name}")
-        self.store, self.name = store, name
-        self.log = DeliveryLog(store.spark, f"{self.folder}/log", DELIVERY_ORDER)
+        super().__init__(store.spark, store.stream_folder(name))
+        self.store, self.name = store.create(), name
+        self.log = DeliveryLog(self.spark, f"{self.folder}/log", DELIVERY_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run = self.store.run(f"{self.name}-{batch_id}")
         checked = check_rows(batch, self.store.stations())
-        run.pin("quarantine", lambda: checked.where(F.isnotnull("reason")))
-        delivered = run.pin("delivered", lambda: latest_deliveries(checked.where(F.isnull("reason"))))
-        merge_deliveries(self.store, self.log, run, delivered)
+        delivered, _ = side_by_side(
+            self.spark,
+            lambda: run.pin("delivered", latest_deliveries(checked.where(F.isnull("reason")))),
+            lambda: run.pin("quarantine", checked.where(F.isnotnull("reason"))),
+        )
+        self.log.merge_into(self.store, delivered)
 
     def result(self) -> DataFrame:
         """The stored row of every key that was delivered, with the version that won."""
-        return self.log.stored_rows(self.store.readings())
+        return self.log.stored_rows(self.store)
