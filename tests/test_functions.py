@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tests.builders import at, frame, values
-from windvane.functions import clock, documents, rounding
+from windvane.functions import clock, rounding, variants
 from windvane.functions.responses import station_id_from_url
 from windvane.schemas import record
 
@@ -116,7 +116,7 @@ def test_a_document_is_exactly_one_json_value(spark):
     others = ["", "[]", "null", '"{}"', "{} x", "{}{}", "{},{}", "{}]", '{"a": 1', '{"a": NaN}']
 
     def is_object(text):
-        return documents.is_object(documents.parse_document(text))
+        return variants.is_object(variants.parse_document(text))
 
     assert set(apply(spark, is_object, objects)) == {True}
     assert set(apply(spark, is_object, [*others, None])) == {False}
@@ -126,7 +126,7 @@ def test_numbers_and_text_are_not_taken_for_each_other(spark):
     texts = ["12.5", '"12.5"', "7", "1E2", "1e999", "true", "null", "[1]", '""']
 
     def read_as(reader):
-        return apply(spark, lambda t: reader(documents.content(documents.parse_document(t))), texts)
+        return apply(spark, lambda t: reader(variants.content(variants.parse_document(t))), texts)
 
-    assert read_as(documents.as_number) == [12.5, None, 7.0, 100.0, None, None, None, None, None]
-    assert read_as(documents.as_text) == [None, "12.5", None, None, None, None, None, None, ""]
+    assert read_as(variants.as_number) == [12.5, None, 7.0, 100.0, None, None, None, None, None]
+    assert read_as(variants.as_text) == [None, "12.5", None, None, None, None, None, None, ""]

@@ -1,5 +1,6 @@
 """The stored tables and run folders."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -22,7 +23,8 @@ def store(spark, tmp_path) -> Store:
 
 
 def files(store: Store, day: str = "*") -> set[Path]:
-    return set(Path(store.root).glob(f"weather_observations/observation_date=*{day}/*.parquet"))
+    root = Path(store.root.removeprefix("file:"))
+    return set(root.glob(f"weather_observations/observation_date=*{day}/*.parquet"))
 
 
 def test_an_upsert_replaces_whole_rows_and_rewrites_only_dates_that_change(spark, store):
@@ -104,13 +106,19 @@ def test_sql_sees_the_tables_by_name_and_follows_upserts(spark, store):
     assert spark.sql(count).first()[0] == 4
 
 
-def test_a_new_store_has_empty_typed_tables(spark, tmp_path):
-    store = Store(spark, tmp_path, namespace="fresh").create()
+def test_a_new_store_has_empty_typed_tables_under_a_relative_path_too(spark, tmp_path):
+    store = Store(spark, os.path.relpath(tmp_path), namespace="fresh").create()
     assert store.stations().schema == STATIONS and store.stations().isEmpty()
     stored = spark.table("fresh.weather_observations")
     assert stored.drop("observation_date").schema == OBSERVATIONS and stored.isEmpty()
 
 
+def test_a_namespace_cannot_serve_two_stores(spark, tmp_path):
+    Store(spark, tmp_path / "first", namespace="taken").create()
+    with pytest.raises(ValueError, match="does not belong"):
+        Store(spark, tmp_path / "second", namespace="taken").create()
+
+
 @pytest.mark.parametrize("name", ["", "../elsewhere", "a b", "a`b"])
 def test_names_cannot_reach_outside_the_store(spark, tmp_path, name):
     with pytest.raises(ValueError, match="may hold only"):

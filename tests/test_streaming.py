@@ -175,13 +175,14 @@ def test_cursors_move_as_a_plain_walk_would_with_readings_under_a_second_apart(s
     marks = {"marked": NOW + 5 * SECOND, "also marked": NOW - 30 * DAY}
     offers, expected, cursors = [], [], dict(marks)
     for number in range(1200):
+        response_id = number * 500 + number // 400 * 2**30
         asked = chance.choice([*marks, "new", f"rare {number % 60}"])
         near = [NOW + (number // 4 + chance.randint(-5, 3)) * SECOND * 0.4 for _ in range(2)]
         own = chance.choice([near[0]] * 6 + [None, NOW - 8 * DAY])
         stranger = chance.choice([None] * 6 + [near[1], NOW - 8 * DAY])
         offers.append(
             {
-                "response_id": number * 500,
+                "response_id": response_id,
                 "requested_id": asked,
                 "fetched_at": NOW + HOUR,
                 "own_latest": own,
@@ -192,7 +193,7 @@ def test_cursors_move_as_a_plain_walk_would_with_readings_under_a_second_apart(s
         start = before + SECOND if before else NOW + HOUR - 7 * DAY
         if own and own >= start and not (stranger and stranger >= start):
             cursors[asked] = own
-        expected.append((number * 500, asked, before, cursors.get(asked)))
+        expected.append((response_id, asked, before, cursors.get(asked)))
 
     instants = dict.fromkeys(["fetched_at", "own_latest", "stranger_latest"], TimestampType())
     moved = advance_cursors(

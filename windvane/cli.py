@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windvane.functions.clock import in_utc, now
-from windvane.loading.incremental import load_requests
+from windvane.functions.clock import now
+from windvane.loading.incremental import load_stations
 from windvane.operators.worklist import single_request
 from windvane.plans.catalogue import JOBS
 from windvane.schemas import RESPONSES
@@ -28,21 +28,19 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
     return Service(RecordedTransport(*Snapshot(spark, args.recorded).responses()), args.user_agent)
 
 
-def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return single_request(spark, now(), args.stations, args.default_stations)
-
-
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load what is new for some stations, once."""
     store = Store(spark, args.store)
-    run_id = args.run_id or f"load-{in_utc(args.as_of):%Y%m%dT%H%M%S}"
-    load_requests(store, run_id, _service(spark, args), _request(spark, args), args.as_of)
+    run_id = args.run_id or f"load-{now():%Y%m%dT%H%M%S}"
+    service = _service(spark, args)
+    load_stations(store, run_id, service, args.stations, args.default_stations, args.as_of)
     return store.run(run_id).read("report").drop("response_id")
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep loading some stations at an interval."""
-    poller = Poller(Store(spark, args.store), _service(spark, args), _request(spark, args))
+    request = single_request(spark, now(), args.stations, args.default_stations)
+    poller = Poller(Store(spark, args.store), _service(spark, args), request)
     poller.poll(args.every).awaitTermination()
     return poller.result()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windvane.functions.documents import parse_document
+from windvane.functions.variants import parse_document
 
 NOT_FOUND = 404
 UNAVAILABLE = 503

@@ -28,15 +28,6 @@ def parse_document(text: Column) -> Column:
     return F.get(F.filter(F.array(enclosed), is_whole), 0)
 
 
-def computed_once(**columns: Column) -> Column:
-    """Generator: these columns, in a form that Spark will not work out a second time.
-
-    A filter on a plain column is pushed below it by copying the column's whole expression, once
-    for every mention. Filters on the output of a generator stay where they are.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def content(document: Column, path: str = "", schema: str = "variant") -> Column:
     """The part of a parsed document at a path like ``.a.b[0]``; null unless it fits the schema."""
     return F.try_variant_get(document, f"$[0]{path}", schema)

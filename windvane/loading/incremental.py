@@ -6,13 +6,14 @@ its decisions in its folder first, and only then writes. A retry under the same
 there, asks the service nothing again, and completes the writes.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import instant
+from windvane.functions.clock import instant, now
 from windvane.loading import outcomes
 from windvane.operators import worklist
 from windvane.operators.keyed import flag_members, lookup
@@ -106,7 +107,7 @@ def load_requests(
     """Serve a table of load requests in one run, and tell per id how many rows were upserted.
 
     Requests that are malformed, or that rely on a default and have none, are listed in the
-    run's ``refused_requests``. For a single request see `worklist.single_request`.
+    run's ``refused_requests``.
     """
     run = store.run(run_id)
     resolved = run.pin("requests", worklist.resolve_requests(requests))
@@ -118,3 +119,17 @@ def load_requests(
     report = Load(store, run_id, feed, demand, as_of).execute()
     upserted = report.groupBy("requested_id").agg(F.sum("rows_upserted").alias("rows_upserted"))
     return demand.join(upserted, "requested_id", "left").fillna(0)
+
+
+def load_stations(
+    store: Store,
+    run_id: str,
+    feed: Feed,
+    station_ids: str | Sequence[str] | None = None,
+    default_selector: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Load one id, a list, or else the configured default, up to now; see `load_requests`."""
+    as_of = as_of or now()
+    request = worklist.single_request(store.spark, as_of, station_ids, default_selector)
+    return load_requests(store, run_id, feed, request, as_of)

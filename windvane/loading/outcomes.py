@@ -24,10 +24,13 @@ def is_kept() -> Column:
 
 
 def windowed_features(responses: DataFrame, windows: DataFrame) -> DataFrame:
-    """The features of the responses whose id has a window, and whether each is ``kept``."""
-    asked_for = lookup(responses, windows.drop("latest_observation"), "requested_id", how="inner")
-    features = flatten_responses(asked_for).withColumn("kept", is_kept())
-    return features.drop("fetched_at", "window_start", "window_end")
+    """The features of the responses whose id has a window, and whether each is ``kept``.
+
+    Bodies are parsed before the join, which would gather those of a busy id in few tasks.
+    """
+    features = lookup(flatten_responses(responses), windows, "requested_id", how="inner")
+    bounds = ["fetched_at", "latest_observation", "window_start", "window_end"]
+    return features.withColumn("kept", is_kept()).drop(*bounds)
 
 
 def active_ids(features: DataFrame) -> DataFrame:

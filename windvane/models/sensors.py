@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windvane.functions.clock import HOUR, in_utc, midnight, period_number, utc_date
+from windvane.functions.generators import one_row_each
 from windvane.operators import periods
-from windvane.operators.keyed import lookup, one_row_each
+from windvane.operators.keyed import lookup
 from windvane.operators.neighbours import nearest_neighbours
 from windvane.schemas import DATE, STATION, TIME
 from windvane.session import checkpoint

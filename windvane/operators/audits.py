@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.functions import documents as json
+from windvane.functions import variants
 from windvane.functions.clock import SECOND, floor_div, instant, micros_between, shifted, utc_hour
+from windvane.functions.generators import one_row_each
 from windvane.operators import features
 from windvane.operators.batches import DELIVERY_ORDER, compare_with_stored, has_key
-from windvane.operators.keyed import lookup, one_row_each, with_percentiles
-from windvane.operators.ordered import Previous, Running, Series, busy_keys, id_block, time_slice
+from windvane.operators.keyed import lookup, with_percentiles
+from windvane.operators.ordered import Previous, Running, Series, busy_keys, id_blocks, time_slice
 from windvane.operators.stations import flatten_stations, readable_stations
 from windvane.operators.worklist import CURSOR_STEP, high_water_marks
 from windvane.schemas import MEASURE_MEMBERS, MEASURES, READING_KEY, STATION, TIME
@@ -65,7 +66,7 @@ def missed_readings(documents: DataFrame, readings: DataFrame) -> DataFrame:
 def revisions(batches: DataFrame) -> DataFrame:
     """Every value that a later delivery of the same reading changed, withdrew or filled in."""
     versions = batches.where(has_key()).select(*DELIVERY_ORDER, *READING_KEY, *MEASURES)
-    slices = [id_block("load_seq"), F.struct("load_seq", id_block("pos"))]
+    slices = [*id_blocks("load_seq"), F.struct("load_seq", *id_blocks("pos"))]
     busy = busy_keys(versions, F.xxhash64(*READING_KEY))
     if busy is not None:
         # A copy never differs from its twin, but very many of them would fill a single slice.
@@ -92,7 +93,7 @@ def arrival_delays(batches: DataFrame) -> DataFrame:
         .select(*READING_KEY, "first.load_seq", "first.received_at")
     )
     # Within a batch, rows are taken in time order, so only earlier batches can hold newer ones.
-    slices = [id_block("load_seq"), F.struct("load_seq", time_slice(batches.sparkSession))]
+    slices = [*id_blocks("load_seq"), F.struct("load_seq", time_slice(batches.sparkSession))]
     series = Series([STATION], ["load_seq", TIME], slices, busy_keys(keyed, F.col(STATION)))
     histogram = (
         series.scan(first_deliveries, newest=Running(F.max, F.col(TIME)))
@@ -185,7 +186,7 @@ def units_and_flags(responses: DataFrame) -> DataFrame:
         for measure, member in MEASURE_MEMBERS.items()
     }
     unit, flag = (
-        F.coalesce(json.as_text(F.col("labels")[name]), F.lit(""))
+        F.coalesce(variants.as_text(F.col("labels")[name]), F.lit(""))
         for name in ("unitCode", "qualityControl")
     )
     counts = (

@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions import documents as json
+from windvane.functions import variants
 from windvane.functions.clock import parse_instant
+from windvane.functions.generators import computed_once
 from windvane.functions.responses import fetch_class, parse_body, station_id_from_url
 from windvane.functions.rounding import is_finite, round_measure
 from windvane.operators.keyed import last_write
@@ -35,10 +36,10 @@ def open_responses(responses: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     parsed = responses.withColumn("document", parse_body()).withColumn(
-        "features", json.content(document, ".features", "array<variant>")
+        "features", variants.content(document, ".features", "array<variant>")
     )
-    has_none = json.is_object(document) & ~json.is_given(json.content(document, ".features"))
-    readable = F.col("features").isNotNull() | has_none
+    has_member = variants.is_given(variants.content(document, ".features"))
+    readable = F.col("features").isNotNull() | (variants.is_object(document) & ~has_member)
     return parsed.withColumn("fetch_class", fetch_class(readable)).drop("document")
 
 
@@ -53,27 +54,27 @@ def response_features(responses: DataFrame) -> DataFrame:
         open_responses(responses)
         .select("*", F.posexplode_outer("features").alias("pos", "feature"))
         .drop("http_status", "fetch_error", "body", "features")
-        .select("*", json.computed_once(properties=properties))
+        .select("*", computed_once(properties=properties))
     )
     values = {
-        "station_url": json.as_text(F.col("properties.station")),
-        "timestamp_text": json.as_text(F.col("properties.timestamp")),
-        "timestamp_given": json.is_given(F.col("properties.timestamp")),
+        "station_url": variants.as_text(F.col("properties.station")),
+        "timestamp_text": variants.as_text(F.col("properties.timestamp")),
+        "timestamp_given": variants.is_given(F.col("properties.timestamp")),
     } | {
-        measure: json.as_number(F.col(f"properties.{member}.value"))
+        measure: variants.as_number(F.col(f"properties.{member}.value"))
         for measure, member in MEASURE_MEMBERS.items()
     }
     bad_measure = reduce(or_, (_is_mistyped(*names) for names in MEASURE_MEMBERS.items()))
-    checked = features.select("*", json.computed_once(**values))
-    return checked.select("*", json.computed_once(bad_measure=bad_measure)).drop("properties")
+    checked = features.select("*", computed_once(**values))
+    return checked.select("*", computed_once(bad_measure=bad_measure)).drop("properties")
 
 
 def _is_mistyped(measure: str, member: str) -> Column:
     """Whether a measure's member is no object, or its value no finite number, though given."""
     parsed = F.col(f"properties.{member}")
-    member_given = json.is_given(F.try_variant_get("feature", f"$.properties.{member}", "variant"))
-    value_unusable = F.col(measure).isNull() & json.is_given(parsed["value"])
-    return F.when(parsed.isNull(), member_given).otherwise(value_unusable)
+    as_sent = F.try_variant_get("feature", f"$.properties.{member}", "variant")
+    value_unusable = F.col(measure).isNull() & variants.is_given(parsed["value"])
+    return F.when(parsed.isNull(), variants.is_given(as_sent)).otherwise(value_unusable)
 
 
 def document_features(documents: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def document_features(documents: DataFrame) -> DataFrame:
     values = {measure: properties[member]["value"] for measure, member in MEASURE_MEMBERS.items()}
     not_finite = reduce(or_, (~is_finite(value) for value in values.values()))
     elements = documents.select("document_id", F.posexplode("features").alias("pos", "feature"))
-    raw = json.computed_once(
+    raw = computed_once(
         station_url=properties["station"],
         timestamp_text=properties["timestamp"],
         timestamp_given=properties["timestamp"].isNotNull(),
@@ -105,7 +106,7 @@ def to_readings(raw_features: DataFrame) -> DataFrame:
         .when(F.col(TIME).isNull(), "bad_timestamp")
         .when(F.col("bad_measure"), "bad_measure")
     )
-    return raw_features.select("*", json.computed_once(**key)).withColumn("reason", reason)
+    return raw_features.select("*", computed_once(**key)).withColumn("reason", reason)
 
 
 def is_valid() -> Column:

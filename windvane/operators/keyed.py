@@ -1,6 +1,6 @@
 """Building blocks for keyed tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -42,15 +42,6 @@ def count_differences(pairs: Iterable[tuple[Column, Column]]) -> Column:
     return reduce(add, ((~old.eqNullSafe(new)).cast("int") for old, new in pairs))
 
 
-def one_row_each(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
-    """Generator: a row per case, with the case's name in ``label`` and then its own columns."""
-    rows = [
-        F.struct(F.lit(case).alias(label), *(value.alias(name) for name, value in fields.items()))
-        for case, fields in cases.items()
-    ]
-    return F.inline(F.array(*rows))
-
-
 def with_percentiles(
     histogram: DataFrame, group: Sequence[str], value: str, **percents: int
 ) -> DataFrame:

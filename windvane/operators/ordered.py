@@ -24,7 +24,6 @@ from windvane.session import shuffle_partitions
 BUSY_ROWS_SETTING = "spark.windvane.busyKeyRows"
 DEFAULT_BUSY_ROWS = 5_000
 _BUSY_KEYS_PER_PARTITION = 4
-_ID_BLOCK_BITS = 12
 
 
 def busy_keys(rows: DataFrame, key: Column) -> Column | None:
@@ -47,9 +46,9 @@ def time_slice(spark: SparkSession, timestamp: str = TIME) -> Column:
     return period_number(timestamp, DAY // max(shuffle_partitions(spark), 24))
 
 
-def id_block(identifier: str) -> Column:
-    """A block of a few thousand consecutive values of an integer id."""
-    return F.shiftright(identifier, _ID_BLOCK_BITS)
+def id_blocks(identifier: str) -> list[Column]:
+    """Slices of an integer id: blocks of 4,096 consecutive values, in groups of 65,536 blocks."""
+    return [F.shiftright(identifier, 28), F.shiftright(identifier, 12)]
 
 
 @dataclass(frozen=True)

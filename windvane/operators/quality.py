@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windvane.functions.clock import HOUR, SECOND, micros_between, utc_week
+from windvane.functions.generators import one_row_each
 from windvane.functions.rounding import hundredths
-from windvane.operators.keyed import lookup, one_row_each, with_percentiles
+from windvane.operators.keyed import lookup, with_percentiles
 from windvane.operators.ordered import Previous, Series
 from windvane.operators.periods import measure_series
 from windvane.schemas import READING_KEY, STATION, TIME

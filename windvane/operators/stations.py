@@ -1,13 +1,16 @@
 """Station documents: flattening them, and what their sequence tells about a station."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions import documents as json
+from windvane.functions import variants
+from windvane.functions.generators import computed_once
 from windvane.functions.responses import fetch_class, is_readable, parse_body
 from windvane.operators.components import label_groups
 from windvane.operators.keyed import last_write
-from windvane.operators.ordered import Previous, Running, Series, busy_keys, time_slice
+from windvane.operators.ordered import Previous, Running, Series, busy_keys, id_blocks, time_slice
 from windvane.schemas import STATION, STATION_ATTRIBUTES
 from windvane.session import checkpoint
 
@@ -19,17 +22,18 @@ def flatten_stations(responses: DataFrame) -> DataFrame:
     mistyped members are null, and so are all five columns of an unreadable response.
     """
     document = F.col("document")
-    identifier = json.as_text(json.content(document, ".properties.stationIdentifier"))
+    member = partial(variants.content, document)
+    identifier = variants.as_text(member(".properties.stationIdentifier"))
     station_id = F.coalesce(F.nullif(identifier, F.lit("")), F.col("requested_id"))
-    parsed = responses.select("*", json.computed_once(document=parse_body()))
+    parsed = responses.select("*", computed_once(document=parse_body()))
     return parsed.withColumns(
         {
-            "fetch_class": fetch_class(json.is_object(document)),
-            STATION: F.when(json.is_object(document), station_id),
-            "station_name": json.as_text(json.content(document, ".properties.name")),
-            "station_timezone": json.as_text(json.content(document, ".properties.timeZone")),
-            "latitude": json.as_number(json.content(document, ".geometry.coordinates[1]")),
-            "longitude": json.as_number(json.content(document, ".geometry.coordinates[0]")),
+            "fetch_class": fetch_class(variants.is_object(document)),
+            STATION: F.when(variants.is_object(document), station_id),
+            "station_name": variants.as_text(member(".properties.name")),
+            "station_timezone": variants.as_text(member(".properties.timeZone")),
+            "latitude": variants.as_number(member(".geometry.coordinates[1]")),
+            "longitude": variants.as_number(member(".geometry.coordinates[0]")),
         }
     ).drop("document", "body")
 
@@ -51,7 +55,10 @@ def metadata_versions(responses: DataFrame) -> DataFrame:
     order = ["fetched_at", "response_id"]
     attributes = F.struct(*STATION_ATTRIBUTES).alias("attributes")
     answers = checkpoint(readable_stations(responses).select(STATION, *order, attributes))
-    slices = [time_slice(answers.sparkSession, "fetched_at")]
+    slices = [
+        time_slice(answers.sparkSession, "fetched_at"),
+        F.struct("fetched_at", *id_blocks("response_id")),
+    ]
     series = Series([STATION], order, slices, busy_keys(answers, F.col(STATION)))
 
     compared = series.scan(answers, before=Previous(F.col("attributes")))

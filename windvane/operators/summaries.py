@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windvane.functions import clock
+from windvane.functions.generators import one_row_each
 from windvane.functions.rounding import exact_mean, hundredths, mean_of_hundredths
 from windvane.operators import periods
-from windvane.operators.keyed import lookup, one_row_each
+from windvane.operators.keyed import lookup
 from windvane.schemas import DATE, MEASURES, STATION, TIME
 
 # Category, the measure it ranks, and the sign that sorts its most extreme value first.

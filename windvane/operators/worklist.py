@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.functions.clock import DAY, SECOND, instant, shifted
-from windvane.functions.documents import as_text, content, is_given, is_object, parse_document
+from windvane.functions.variants import as_text, content, is_given, is_object, parse_document
 from windvane.operators.keyed import lookup
 from windvane.schemas import STATION, TIME
 

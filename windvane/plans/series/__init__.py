@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windvane.operators import series
+from windvane.operators import timeseries
 from windvane.sources.snapshot import Snapshot
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature on every whole hour, bridging gaps of up to six hours."""
-    return series.resample_hourly(Snapshot(spark, data_dir).readings())
+    return timeseries.resample_hourly(Snapshot(spark, data_dir).readings())
 
 
 def rolling_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every temperature, the low, high and mean of its station's last 24 hours."""
-    return series.rolling_day(Snapshot(spark, data_dir).readings())
+    return timeseries.rolling_day(Snapshot(spark, data_dir).readings())
 
 
 def pressure_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour pressure change at every reading."""
-    return series.pressure_change(Snapshot(spark, data_dir).readings())
+    return timeseries.pressure_change(Snapshot(spark, data_dir).readings())

@@ -35,6 +35,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One load compiles more classes than the default 100, and the next load needs the same.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("windvane").config(map=defaults | (settings or {}))
     if master:
@@ -93,6 +95,6 @@ def side_by_side(spark: SparkSession, *actions: Callable) -> list:
 
     If one fails, its error is raised once all have ended, so that none outlives the call.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

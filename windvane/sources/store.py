@@ -20,7 +20,7 @@ from windvane.operators.worklist import high_water_marks
 from windvane.schemas import DATE, READING_KEY, STATION
 from windvane.session import configure, side_by_side
 from windvane.sources.runs import RunFolder, plain_name
-from windvane.sources.tables import DailyTable, WholeTable
+from windvane.sources.tables import DailyTable, WholeTable, qualified
 
 
 class Store:
@@ -32,7 +32,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = configure(spark)
-        self.root = str(root).rstrip("/")
+        self.root = qualified(spark, str(root))
         self.namespace = namespace and plain_name(namespace)
         self._stations = WholeTable(spark, f"{self.root}/stations", schemas.STATIONS)
         self._readings = DailyTable(
@@ -114,9 +114,11 @@ class Store:
         """Make the catalog know both tables, with all their current dates and files."""
         stations = f"`{self.namespace}`.stations"
         readings = f"`{self.namespace}`.weather_observations"
+        owner = f"Kept by the store at {self.root}"
 
         def declare(what: str, location: str) -> None:
-            self.spark.sql(f"CREATE {what} LOCATION :location", args={"location": location})
+            details = {"owner": owner, "location": location}
+            self.spark.sql(f"CREATE {what} COMMENT :owner LOCATION :location", args=details)
 
         declare(f"DATABASE IF NOT EXISTS `{self.namespace}`", self.root)
         declare(
@@ -128,5 +130,8 @@ class Store:
             f"PARTITIONED BY ({DATE})",
             self._readings.path,
         )
+        for table in (stations, readings):
+            if self.spark.catalog.getTable(table).description != owner:
+                raise ValueError(f"{table} exists, but does not belong to the store at {self.root}")
         self.spark.catalog.refreshTable(stations)
         self.spark.catalog.recoverPartitions(readings)

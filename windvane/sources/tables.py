@@ -10,12 +10,24 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from windvane.functions.clock import utc_date
 from windvane.schemas import DATE, TIME
+from windvane.session import side_by_side
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme. The catalog would look for a relative one elsewhere."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def day_number(day: date) -> int:
@@ -132,15 +144,19 @@ class DailyTable:
         has_changes = dict(by_day.agg(F.bool_or("differs")).collect())
         changed = {day for day in has_changes if has_changes[day]}
 
-        if days - changed:
+        def append_new_rows() -> None:
             new = rows.where(_on_days(days - changed))
             if repeated := has_changes.keys() - changed:
                 new = new.join(self._matches(self.read(repeated), new), self.key, "left_anti")
             self.append(new)
-        if changed:
+
+        def rewrite_changed_dates() -> None:
             kept = self.read(changed).join(rows, self.key, "left_anti")
             self.replace_dates(kept.unionByName(rows.where(_on_days(changed))))
 
+        work = {append_new_rows: days - changed, rewrite_changed_dates: changed}
+        side_by_side(self.spark, *(write for write, its_days in work.items() if its_days))
+
     def _folder_of(self, day: int) -> str:
         """A date's partition, as Spark spells it: a year of five digits gets a plus sign."""
         sign = "+" if day > day_number(date.max) else ""

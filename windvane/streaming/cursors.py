@@ -1,10 +1,10 @@
 """Moving each station's cursor through the several responses that one micro-batch holds for it.
 
 What a response loads depends on the cursor, and the cursor on what the responses before it
-loaded, so in principle they must be walked in order. Two things keep that walk small. It sees
-only an *offer* of three instants per response, never the features. And most responses move the
-cursor to their newest reading whatever came before them; the walk starts afresh after each such
-response, so even one station's responses fall into many short, independent stretches.
+loaded, so in principle they must be walked one by one. But running maxima settle nearly all of
+them: a response is either sure to move the cursor to its newest reading, or sure not to. Doubt
+remains only where readings are under a second apart or an unknown station is named. Just those
+responses are walked, as three instants each, and the walk starts afresh after every sure move.
 """
 
 import sys
@@ -14,40 +14,52 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from windvane.operators.keyed import lookup
-from windvane.operators.ordered import Running, Series, busy_keys, id_block
+from windvane.operators.ordered import Running, Series, busy_keys, id_blocks
 from windvane.operators.worklist import CURSOR_STEP, FIRST_LOAD_LOOKBACK
+from windvane.session import checkpoint
 
 # Executors receive this module with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MOVE = pa.schema(
-    {
-        "response_id": pa.int64(),
-        "requested_id": pa.string(),
-        "before": pa.int64(),
-        "after": pa.int64(),
-    }
-)
+
+def _settle(offers: DataFrame, series: Series) -> DataFrame:
+    """Add whether each offer ``moves`` the cursor, null if in doubt, and the ``last_sure`` cursor.
+
+    The cursor never passes the newest reading offered so far. And after an offer that nothing
+    can spoil, it is less than a step behind that one.
+    """
+    own, stranger, stored = F.col("own"), F.col("stranger"), F.col("stored")
+    first_start = F.coalesce(stored + CURSOR_STEP, F.col("fetched") - FIRST_LOAD_LOOKBACK)
+    is_safe = stranger.isNull() & (own >= first_start)
+    bounded = series.scan(
+        offers,
+        newest=Running(F.max, own, with_current=False),
+        newest_safe=Running(F.max, F.when(is_safe, own), with_current=False),
+    )
+    cannot = own.isNull() | (own <= F.greatest("newest_safe", stored, stranger))
+    must = is_safe & (F.isnull("newest") | (own >= F.col("newest") + CURSOR_STEP))
+    settled = bounded.withColumn("moves", F.when(cannot, False).when(must, True))
+    sure = F.greatest(stored, F.when(F.col("moves"), own))
+    return series.scan(settled, last_sure=Running(F.max, sure)).drop("newest", "newest_safe")
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted offers, holding nothing but the current stretch's cursor."""
+    """Fill in ``moves`` for sorted offers in doubt, holding nothing but the current cursor."""
     stretch = cursor = None
     for batch in batches:
-        offers = batch.select(["requested_id", "entry", "fetched", "own", "stranger"])
-        before, after = [], []
-        for requested_id, entry, fetched, own, stranger in zip(*offers.to_pydict().values()):
-            if stretch != (requested_id, entry):
-                stretch, cursor = (requested_id, entry), entry
-            before.append(cursor)
+        offers = batch.select(["requested_id", "last_sure", "fetched", "own", "stranger"])
+        moves = []
+        for requested_id, last_sure, fetched, own, stranger in zip(*offers.to_pydict().values()):
+            if stretch != (requested_id, last_sure):
+                stretch, cursor = (requested_id, last_sure), last_sure
             start = fetched - FIRST_LOAD_LOOKBACK if cursor is None else cursor + CURSOR_STEP
-            if own is not None and own >= start and (stranger is None or stranger < start):
+            moves.append(own >= start and (stranger is None or stranger < start))
+            if moves[-1]:
                 cursor = own
-            after.append(cursor)
-        yield pa.record_batch([batch["response_id"], batch["requested_id"], before, after], _MOVE)
+        place = batch.schema.get_field_index("moves")
+        yield batch.set_column(place, "moves", pa.array(moves, pa.bool_()))
 
 
 def advance_cursors(offers: DataFrame, marks: DataFrame) -> DataFrame:
@@ -58,13 +70,8 @@ def advance_cursors(offers: DataFrame, marks: DataFrame) -> DataFrame:
     response fails whatever its window; and ``stranger_latest``, the newest reading of an unknown
     station. ``marks`` has the ``latest_observation`` of each ``requested_id`` so far.
     """
-    own, stored = F.col("own"), F.col("stored")
-    series = Series(
-        ["requested_id"],
-        ["response_id"],
-        [id_block("response_id")],
-        busy_keys(offers, F.col("requested_id")),
-    )
+    busy = busy_keys(offers, F.col("requested_id"))
+    series = Series(["requested_id"], ["response_id"], id_blocks("response_id"), busy)
     in_micros = lookup(offers, marks, "requested_id").select(
         "response_id",
         "requested_id",
@@ -73,22 +80,18 @@ def advance_cursors(offers: DataFrame, marks: DataFrame) -> DataFrame:
         F.unix_micros("stranger_latest").alias("stranger"),
         F.unix_micros("latest_observation").alias("stored"),
     )
-    bounded = series.scan(in_micros, offered=Running(F.max, own, with_current=False))
-    latest_possible_start = F.greatest(
-        F.col("offered") + CURSOR_STEP,
-        F.coalesce(stored + CURSOR_STEP, F.col("fetched") - FIRST_LOAD_LOOKBACK),
+    settled = checkpoint(_settle(in_micros, series))
+    walked = (
+        settled.where(F.isnull("moves"))
+        .repartition("requested_id", "last_sure")
+        .sortWithinPartitions("requested_id", "last_sure", "response_id")
+        .mapInArrow(_walk, settled.schema)
     )
-    certain_move = F.when(F.isnull("stranger") & (own >= latest_possible_start), own)
-    return (
-        series.scan(bounded, entry=Running(F.max, certain_move, with_current=False))
-        .withColumn("entry", F.coalesce("entry", stored))
-        .repartition("requested_id", "entry")
-        .sortWithinPartitions("requested_id", "entry", "response_id")
-        .mapInArrow(_walk, from_arrow_schema(_MOVE))
-        .select(
-            "response_id",
-            "requested_id",
-            F.timestamp_micros("before").alias("latest_observation"),
-            F.timestamp_micros("after").alias("next_mark"),
-        )
+    move = F.when(F.col("moves"), F.col("own"))
+    decided = settled.where(F.isnotnull("moves")).union(walked)
+    return series.scan(decided, moved_to=Running(F.max, move, with_current=False)).select(
+        "response_id",
+        "requested_id",
+        F.timestamp_micros(F.greatest("stored", "moved_to")).alias("latest_observation"),
+        F.timestamp_micros(F.greatest("stored", "moved_to", move)).alias("next_mark"),
     )
