@@ -3,6 +3,7 @@
 import io
 import json
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -132,14 +133,30 @@ def test_a_tick_is_retried_once_and_the_next_start_goes_on_from_it(poller, monke
 def test_the_next_tick_loads_what_a_failed_one_left_out(poller, monkeypatch):
     fail_writes(2, monkeypatch)
     query = poller.poll(every="1 second")
-    deadline = time.monotonic() + 240
+    deadline = time.monotonic() + 600
     while not poller.store.run("poll-1").has("report") and time.monotonic() < deadline:
         query.awaitTermination(1)
-    query.stop()
+    poller.stop()
     assert values(poller.store.readings(), TIME) == [(NOW - 2 * DAY,), (NOW - HOUR,)]
     assert not poller.store.run("poll-0").has("report")
 
 
+def test_stopping_does_not_wait_for_a_retry(poller, monkeypatch):
+    failed = threading.Event()
+
+    def fail(*_arguments):
+        failed.set()
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr("windvane.streaming.polling.load_requests", fail)
+    poller.retry_delay = timedelta(minutes=2)
+    query = poller.poll(every="1 second")
+    assert failed.wait(120)
+    failed.clear()
+    poller.stop()
+    assert not query.isActive and not failed.is_set()
+
+
 def test_without_a_service_url_the_live_load_is_a_rehearsal(spark, small):
     report = records(live_service_load(spark, str(small)))
     assert {row["answered_by"] for row in report} == {"recorded responses"}

@@ -42,7 +42,11 @@ def busy_keys(rows: DataFrame, key: Column) -> Column | None:
 
 
 def time_slice(spark: SparkSession, timestamp: str = TIME) -> Column:
-    """A stretch of an hour at most, and so short that one day reaches every shuffle partition."""
+    """A stretch of an hour at most, and so short that one day reaches every shuffle partition.
+
+    With 20,000 partitions it lasts four seconds, and holds at most four million readings of a
+    station even if that station reports every microsecond.
+    """
     return period_number(timestamp, DAY // max(shuffle_partitions(spark), 24))
 
 

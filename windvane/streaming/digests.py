@@ -98,7 +98,8 @@ class WeeklyTemperature(DigestStream):
     def result(self) -> DataFrame:
         """A week whose temperatures were all withdrawn stays in the table, with no readings."""
         weeks = self.weeks.read().where(F.col("readings") > 0)
-        return weeks.select(STATION, F.col(DATE).alias("week_start"), *weeks.columns[1:-1])
+        figures = ["readings", "avg_temperature", "first_observation", "last_observation"]
+        return weeks.select(STATION, F.col(DATE).alias("week_start"), *figures)
 
 
 class LargestWindChange(DigestStream):

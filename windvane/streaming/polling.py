@@ -1,7 +1,7 @@
 """Polling the service on the real clock, with Spark's own trigger as the timer."""
 
 import logging
-import time
+import threading
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -42,7 +42,7 @@ class Poller(StreamJob):
         super().__init__(store.spark, store.stream_folder(name))
         self.store, self.feed, self.requests, self.name = store, feed, requests, name
         self.retry_delay, self.now = retry_delay, now
-        self.recurring = False
+        self._recurring, self._query, self._stopping = False, None, threading.Event()
         schema = StructType.fromDDL(
             "requested_id string, load_mode string, outcome string, rows_upserted long, "
             "message string"
@@ -51,15 +51,23 @@ class Poller(StreamJob):
 
     def poll(self, every: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Start polling at an interval, or just once if it is None."""
-        self.recurring = every is not None
+        self._recurring = every is not None
+        self._stopping.clear()
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-        return self.start(ticks.load(), every)
+        self._query = self.start(ticks.load(), every)
+        return self._query
+
+    def stop(self) -> None:
+        """Stop polling. A load that this cuts short is not retried until polling starts again."""
+        self._stopping.set()
+        if self._query:
+            self._query.stop()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         try:
             self._load_with_retry(batch_id)
         except Exception:
-            if not self.recurring:
+            if self._stopping.is_set() or not self._recurring:
                 raise
             logger.exception("Load %d failed twice; waiting for the next tick", batch_id)
 
@@ -72,7 +80,8 @@ class Poller(StreamJob):
             self._load(tick)
         except Exception:
             logger.exception("Load %d failed; retrying in %s", tick, self.retry_delay)
-            time.sleep(self.retry_delay.total_seconds())
+            if self._stopping.wait(self.retry_delay.total_seconds()):
+                raise
             self._load(tick)
 
     def _load(self, tick: int) -> None:
