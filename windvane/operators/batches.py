@@ -76,8 +76,9 @@ def compare_with_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``changed_measures``: how many differ from the stored reading, null if there is none."""
     held = stored.select(*READING_KEY, F.struct(*MEASURES).alias("held"))
     changed = count_differences((F.col("held")[name], F.col(name)) for name in MEASURES)
+    # Stored readings take ten times their file size in memory, so they are never broadcast.
     return (
-        incoming.join(held, READING_KEY, "left")
+        incoming.join(held.hint("merge"), READING_KEY, "left")
         .withColumn("changed_measures", F.when(F.col("held").isNotNull(), changed))
         .drop("held")
     )
