@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "3g",
-        # The quick compiler alone suits thousands of tiny queries best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A half-hour zone with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -192,12 +192,16 @@ def test_planted_sensor_faults_are_found_and_a_cold_spell_is_not_one(spark):
         "S19": ("flat", lambda value, days: value if days < -7 else 2.0),
         "S27": ("noisy", lambda value, days: value if days < -7 else 2 + (value - 2) * 5),
     }
+    # Two stations report only at their warmest hour. One of them drifts as well.
+    once_a_day, faults["S30"] = {"S30", "S35"}, faults["S03"]
+    # One is biased from its first day, only three days ago.
+    first_hours, faults["S14"] = {"S14": -3 * 24}, faults["S11"]
     stations = [station(f"S{n:02}", 45 + n // 6 * 0.1, 7 + n % 6 * 0.13) for n in range(36)]
     rows = [reading("newcomer", NOW - n * HOUR, temperature=5.0) for n in range(30)]
     for name in (row[STATION] for row in stations):
         site_offset = chance.gauss(0, 0.3)
         distort = faults[name][1] if name in faults else lambda value, days: value
-        for hour in range(-28 * 24, 0):
+        for hour in range(first_hours.get(name, 6 - 28 * 24), 0, 24 if name in once_a_day else 1):
             weather = (10 if hour < -7 * 24 else 2) + 4 * math.sin(math.tau * hour / 24)
             value = distort(weather, hour / 24) + site_offset + chance.gauss(0, 0.1)
             rows.append(reading(name, NOW + hour * HOUR, temperature=round(value, 2)))

@@ -29,7 +29,7 @@ RESOLUTIONS = {
 }
 ALARM_SCORE = 4.0
 MIN_HOURS_PER_DAY = 4
-MIN_HISTORY_DAYS, MIN_RECENT_DAYS = 5, 2
+MIN_DAYS, MIN_HISTORY_DAYS = 2, 5
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -53,9 +53,8 @@ def _station_days(readings: DataFrame) -> DataFrame:
 
     def summary(name: str) -> Column:
         low, middle, high = (F.get(name, (F.size(name) * q).cast("int")) for q in (0.25, 0.5, 0.75))
-        variation = F.log(high - low + RESOLUTIONS[name])
-        figures = F.struct(middle.alias("level"), variation.alias("variation"))
-        return F.when(F.size(name) >= MIN_HOURS_PER_DAY, figures)
+        variation = F.when(F.size(name) >= MIN_HOURS_PER_DAY, F.log(high - low + RESOLUTIONS[name]))
+        return F.struct(middle.alias("level"), variation.alias("variation"))
 
     return days.withColumns({name: summary(name) for name in RESOLUTIONS})
 
@@ -78,6 +77,7 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
     sensors = {
         name: {
+            "level": F.col(name)["level"],
             "variation": F.col(name)["variation"],
             "offset": F.col(name)["level"] - F.col(f"{name}_around"),
         }
@@ -86,31 +86,34 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     return (
         days.join(around, [STATION, DATE], "left")
         .select(STATION, DATE, one_row_each("measure", sensors))
-        .where(F.isnotnull("variation"))
+        .where(F.isnotnull("level"))
     )
 
 
 def _behaviour(days: DataFrame, is_recent: Column) -> DataFrame:
-    """Per sensor, the usual value, scatter and recent shift of its offset and its variation."""
+    """Per sensor, its usual offset, and the scatter and recent shift of offset and variation."""
     sensor = Window.partitionBy(STATION, "measure")
     traits = ["offset", "variation"]
     days = days.withColumns(
-        {f"usual_{name}": F.median(F.when(~is_recent, F.col(name))).over(sensor) for name in traits}
+        {f"past_{name}": F.median(F.when(~is_recent, F.col(name))).over(sensor) for name in traits}
     )
-    figures = []
+    changes = []
     for name in traits:
-        deviation = F.col(name) - F.col(f"usual_{name}")
+        deviation = F.col(name) - F.col(f"past_{name}")
         before, lately = F.when(~is_recent, deviation), F.when(is_recent, deviation)
-        enough = (F.count(before) >= MIN_HISTORY_DAYS) & (F.count(lately) >= MIN_RECENT_DAYS)
-        figures += [
-            F.when(enough, F.max(f"usual_{name}")).alias(f"usual_{name}"),
+        enough = (F.count(before) >= MIN_HISTORY_DAYS) & (F.count(lately) >= MIN_DAYS)
+        changes += [
             F.when(enough, F.median(lately)).alias(f"{name}_shift"),
             (F.median(F.abs(before)) * _MAD_TO_SIGMA).alias(f"{name}_scatter"),
         ]
+    # A day with one or two readings is offset by their hour of the day, which is no fault.
+    full_day_offset = F.when(F.isnotnull("variation"), F.col("offset"))
+    usual_offset = F.when(F.count(full_day_offset) >= MIN_DAYS, F.median(full_day_offset))
     return days.groupBy(STATION, "measure").agg(
         F.count_if(~is_recent).alias("history_days"),
         F.count_if(is_recent).alias("recent_days"),
-        *figures,
+        usual_offset.alias("usual_offset"),
+        *changes,
     )
 
 
