@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.operators.keyed import lookup
 from windvane.session import new_workspace, shuffle_partitions
 
 
@@ -72,22 +71,3 @@ def with_start(rows: DataFrame, group: Sequence[str], amount: Column, *ties: str
         .withColumn("start", F.col("start") + F.col("earlier"))
         .drop("slice", "earlier")
     )
-
-
-def bounded_sample(
-    rows: DataFrame, max_rows: int, seed: int, balance: str | None = None
-) -> DataFrame:
-    """At most ``max_rows`` rows to fit a model on, chosen by a hash of ``doc_id``.
-
-    With ``balance``, each value of that column gets about the same number of rows, as far as it
-    has them. Rows are thinned before they are ranked, so the ranking task gets a bounded input.
-    """
-    chance = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
-    if balance:
-        sizes = rows.groupBy(balance).agg(F.count("*").alias("peers"))
-        counted = lookup(rows, sizes, balance)
-    else:
-        counted = rows.withColumn("peers", F.lit(rows.count()))
-    ranked = counted.withColumn("rank", chance * F.col("peers"))
-    likely = ranked.where(F.col("rank") <= max_rows)
-    return likely.orderBy("rank", *rows.columns).limit(max_rows).select(*rows.columns)

@@ -1,10 +1,21 @@
 """Ready-made jobs on a corpus folder, each a function of a session and that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windvane.llm import mixing, quality_rules, recipe, sharding, token_files
-from windvane.llm.corpus import Corpus
+from windvane.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    recipe,
+    rule_ensemble,
+    sharding,
+    token_files,
+    toxicity,
+)
+from windvane.llm.corpus import Corpus, in_fold
 from windvane.llm.tokenizing import token_count
 from windvane.session import new_workspace
 
@@ -54,3 +65,48 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(described, sharding.Ring(recipe.SHARDS), key="text_hash")
     return sharded.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= recipe.DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter is held out from learning, for testing.
+
+    Labels of 0 serve only to estimate the share of toxic documents; no text is learned as harmless.
+    """
+    corpus, held_out = Corpus(spark, data_dir), in_fold(2, 4)
+    documents, labels = corpus.documents(), corpus.labels().where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.fit_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    return _predictions(documents.select("doc_id", model.score().alias("score")), held_out)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    return near_duplicates.find_groups(Corpus(spark, data_dir).documents())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A fifth is held out from learning, for testing."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(0, 5)
+    labels = corpus.labels().where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    documents = corpus.documents().select("doc_id", "text")
+    model = rule_ensemble.fit_rule_ensemble(documents, labels)
+    return _predictions(model.score(documents), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language. A third is held out from learning, for testing."""
+    documents, held_out = Corpus(spark, data_dir).documents(), in_fold(1, 3)
+    network = language.fit_language_model(documents.where(~held_out))
+    identified = language.identify_languages(documents.select("doc_id", "text"), network)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a test item, and the one it copies most closely."""
+    corpus = Corpus(spark, data_dir)
+    return decontamination.screen_documents(corpus.documents(), corpus.benchmark())

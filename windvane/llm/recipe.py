@@ -10,6 +10,9 @@ TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 # A document's size in a shard is that of its text and this many bytes for its id and length.
 SHARDS, RECORD_OVERHEAD = 40, 16
 
+# The classifiers answer 1 from this score up.
+DECISION_SCORE = 0.3
+
 # The sources of the curated domains. All other sources count as web.
 DOMAIN_SOURCES = {
     "news": ("src10", "src11", "src12", "src13", "src14"),
