@@ -4,6 +4,9 @@ A word is a run of anything but ASCII white space. All work stays inside the row
 shuffled, and it takes time in proportion to the text but for one sort.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,18 +36,23 @@ def ratio(name: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-def _windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words, as one string."""
-    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    places = range(REPEAT_WINDOW)
-    runs = F.arrays_zip(*(F.slice(words, place + 1, count).alias(f"w{place}") for place in places))
-    return F.transform(runs, lambda run: F.concat_ws(" ", *(run[f"w{p}"] for p in places)))
+def _each_window(items: Column, combine: Callable[[list[Column], Column], Column]) -> Column:
+    """``combine(items, place)`` for every run of ``REPEAT_WINDOW`` items of an array."""
+    firsts = F.slice(items, 1, F.greatest(F.size(items) - (REPEAT_WINDOW - 1), F.lit(0)))
+    later = range(1, REPEAT_WINDOW)
+    return F.transform(firsts, lambda first, i: combine([first, *(items[i + k] for k in later)], i))
 
 
-def _sorted_if_repeated(windows: Column) -> Column:
-    """The windows with their places, sorted. Null for the many texts that repeat none."""
-    placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("place")))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
+def _sorted_windows(words: Column, hashes: Column) -> Column:
+    """The windows with their places, sorted; null if their hashes show that none is repeated."""
+    digests = _each_window(
+        hashes, lambda run, _: reduce(lambda so_far, x: F.shiftleft(so_far, 1).bitwiseXOR(x), run)
+    )
+    placed = _each_window(
+        words, lambda run, i: F.struct(F.concat_ws(" ", *run).alias("window"), i.alias("place"))
+    )
+    may_repeat = F.size(F.array_distinct(digests)) <= F.size(words) - REPEAT_WINDOW
+    return F.when(may_repeat, F.sort_array(placed))
 
 
 def _repeated_places(ordered: Column) -> Column:
@@ -83,9 +91,10 @@ def count_text(documents: DataFrame, **carried: Column) -> DataFrame:
         ),
     )
     words, lines = F.col("words"), F.col("lines")
-    rows = rows.select("*", computed_once(ink=F.array_join(words, ""), windows=_windows(words)))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    rows = rows.select("*", computed_once(ink=F.array_join(words, ""), hashes=hashes))
     marks = F.regexp_replace("ink", r"\p{L}+", "")
-    ordered = _sorted_if_repeated(F.col("windows"))
+    ordered = _sorted_windows(words, F.col("hashes"))
     rows = rows.select("*", computed_once(marks=marks, ordered=ordered))
     rows = rows.select("*", computed_once(places=_repeated_places(F.col("ordered"))))
     counts = {

@@ -94,7 +94,8 @@ def minimise_risk(
         known, mixed = (sigmoid(_margins(each, weights, bias[0])) for each in (positive, unlabelled))
         harmless_risk = per_mixed * (mixed @ mixed) - per_known * (known @ known)
         if harmless_risk >= 0:
-            on_known, on_mixed = -per_known * ((1 - known) + known), per_mixed * mixed
+            # A confirmed text's loss as toxic, less its loss as harmless, is 1 - 2 * its chance.
+            on_known, on_mixed = -per_known, per_mixed * mixed
         else:
             on_known, on_mixed = per_known * known, -per_mixed * mixed
         on_known *= 2 * known * (1 - known)
