@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from windvane.llm.frames import whole_text
-from windvane.llm.words import bounds_of, chunks, is_ascii_letter, utf8_bytes
+from windvane.llm.words import STEP, bounds_of, chunks, is_ascii_letter, mix, ranges, utf8_bytes
 
-# A worker remembers the ids of this many pieces of text, each of at most so many characters.
-REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 32
-
-ENCODING_BYTES = 2 << 20
+ENCODING_BYTES = 1 << 18
 _PIECES_PER_CALL = 2048
 
 
@@ -36,17 +34,55 @@ def _piece_bounds(data: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _PieceCache:
+    """The ids of short pieces of text, in a table of fixed size: about 100 MB once it is full.
+
+    A piece can lie in one slot only, and takes it over from whatever lay there. Its key is its
+    own bytes, so a hit is never wrong.
+    """
+
+    SLOT_BITS, KEY_BYTES, MOST_IDS = 21, 24, 12
+
+    def __init__(self, highest_id: int):
+        slots = 1 << self.SLOT_BITS
+        self.keys = np.zeros((slots, self.KEY_BYTES // 8), np.uint64)
+        self.counts = np.zeros(slots, np.uint8)
+        self.ids = np.zeros(slots * self.MOST_IDS, np.min_scalar_type(highest_id))
+        # Keys are filled up with the byte FF, which UTF-8 never uses.
+        fillers = np.triu(np.full((self.KEY_BYTES + 1, self.KEY_BYTES), 0xFF, np.uint8))
+        self._fillers = fillers.view(np.uint64)
+
+    def find(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each piece's key, its slot, and whether the slot holds it."""
+        sizes = np.minimum(np.diff(cuts), self.KEY_BYTES)
+        extended = np.concatenate((data, np.zeros(self.KEY_BYTES, np.uint8)))
+        anywhere = np.ndarray(len(data), f"V{self.KEY_BYTES}", extended, strides=(1,))
+        keys = anywhere[cuts[:-1], None].view(np.uint64) | self._fillers.take(sizes, axis=0)
+        hashes = mix(reduce(lambda so_far, part: so_far * STEP + part, keys.T))
+        slots = (hashes >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+        differences = reduce(np.bitwise_or, (self.keys.take(slots, axis=0) ^ keys).T)
+        return keys, slots, (differences == 0) & (sizes < self.KEY_BYTES)
+
+    def store(self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, bounds: np.ndarray):
+        """Remember the pieces that have few enough ids, one for each slot."""
+        counts = np.diff(bounds)
+        chosen = np.flatnonzero(counts <= self.MOST_IDS)
+        chosen = chosen[np.unique(slots[chosen], return_index=True)[1]]
+        slots, counts = slots[chosen], counts[chosen]
+        self.keys[slots], self.counts[slots] = keys[chosen], counts
+        self.ids[ranges(slots * self.MOST_IDS, counts)] = ids[ranges(bounds[chosen], counts)]
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
     The string of a special token inside a text is ordinary text. Most of a corpus is the same
     words over and over, so for a plain byte-level tokenizer the texts are cut where it would cut
-    them itself, and each distinct piece is encoded once. Other tokenizers get whole texts.
+    them itself, and it only sees pieces that are not remembered. Others get whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> "Encoder":
@@ -83,32 +119,41 @@ class Encoder:
         """The highest id in the vocabulary."""
         return max(self._tokenizer.get_vocab().values())
 
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece, as the bytes of unsigned 32-bit integers."""
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            new = [pieces[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, piece, encoding in zip(places, new, encodings):
-                found[place] = np.array(encoding.ids, np.uint32).tobytes()
-                if len(piece) <= LONGEST_REMEMBERED:
-                    self._known[piece] = found[place]
-        return found
+    @cached_property
+    def _cache(self) -> _PieceCache:
+        return _PieceCache(self.highest_id)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found: list[list[int]] = []
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[first : first + _PIECES_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found += [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(found), np.uint32), bounds_of([*map(len, found)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one text after the other, and their bounds."""
+        if not self._cuts_at_words:
+            return self._encode_each(texts)
         data, limits = utf8_bytes(texts)
-        cuts = _piece_bounds(data, limits) if self._cuts_at_words else np.unique(limits)
-        pieces = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-        distinct = pa.array(self._piece_ids(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids, bounds = utf8_bytes(distinct.take(pieces.indices))
-        return ids.view(np.uint32), bounds[np.searchsorted(cuts, limits)] // 4
+        cache, cuts = self._cache, _piece_bounds(data, limits)
+        keys, slots, known = cache.find(data, cuts)
+
+        missing = np.flatnonzero(~known)
+        pieces = pa.LargeStringArray.from_buffers(len(keys), pa.py_buffer(cuts), pa.py_buffer(data))
+        new = pieces.take(missing).dictionary_encode()
+        new_ids, new_bounds = self._encode_each(new.dictionary)
+        entries = new.indices.to_numpy()
+
+        counts = cache.counts[slots].astype(np.int64)
+        counts[missing] = new_counts = np.diff(new_bounds)[entries]
+        bounds = bounds_of(counts)
+        ids = cache.ids.take(ranges(slots * cache.MOST_IDS, counts), mode="clip").astype(np.uint32)
+        ids[ranges(bounds[missing], new_counts)] = new_ids[ranges(new_bounds[entries], new_counts)]
+
+        firsts = missing[np.unique(entries, return_index=True)[1]]
+        cache.store(keys[firsts], slots[firsts], new_ids, new_bounds)
+        return ids, bounds[np.searchsorted(cuts, limits)]
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode``, with ``end_id`` after each text."""
