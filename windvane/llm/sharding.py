@@ -12,6 +12,7 @@ whose number depends on the ring alone, and each row then only needs its rank am
 import math
 from collections import deque
 from collections.abc import Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -57,20 +58,22 @@ class Ring:
     def routes(self, queues: Mapping[int, int], slack: float) -> list[tuple[int, ...]]:
         """Where the rows of each queue go, as tuples of ``_ROUTE_COLUMNS``.
 
-        A queue starts at the node whose number is its own, modulo the number of nodes. Queues take
-        turns in ascending order, a node at a time, so rows that overflow displace no others.
+        A queue's number is its turn times the number of nodes, plus the node it starts at. The
+        queues of one turn advance a node at a time, so those that overflow displace none of them.
         """
         capacities, loads = self.capacities(sum(queues.values()), slack), [0] * self.shards
-        waiting, routes = deque((queue, queue, 0) for queue in sorted(queues)), []
-        while waiting:
-            queue, node, placed = waiting.popleft()
-            shard = self.owners[node % len(self.owners)]
-            taken = min(queues[queue] - placed, capacities[shard] - loads[shard])
-            if taken:
-                routes.append((queue, placed, taken, shard, loads[shard]))
-                loads[shard] += taken
-            if placed + taken < queues[queue]:
-                waiting.append((queue, node + 1, placed + taken))
+        nodes, routes = len(self.owners), []
+        for _, of_turn in groupby(sorted(queues), key=lambda queue: queue // nodes):
+            waiting = deque((queue, queue, 0) for queue in of_turn)
+            while waiting:
+                queue, node, placed = waiting.popleft()
+                shard = self.owners[node % nodes]
+                taken = min(queues[queue] - placed, capacities[shard] - loads[shard])
+                if taken:
+                    routes.append((queue, placed, taken, shard, loads[shard]))
+                    loads[shard] += taken
+                if placed + taken < queues[queue]:
+                    waiting.append((queue, node + 1, placed + taken))
         return routes
 
 
