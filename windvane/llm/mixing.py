@@ -102,14 +102,16 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     capacity = F.floor(F.col("supply") * float(mixture.max_epochs))
     usable = leaves.where(wanted & (capacity > 0))
 
-    total = F.sum("supply") if mixture.tokens is None else F.lit(mixture.tokens).cast("long")
-    budgets = leaves.agg(total.alias("budget")).withColumn("path", F.array().cast("array<string>"))
+    total = leaves.agg(F.sum("supply")).scalar() if mixture.tokens is None else F.lit(mixture.tokens)
     for depth, level in levels:
         nodes = usable.groupBy(F.slice("path", 1, depth).alias("path"))
         children = nodes.agg(F.sum(capacity).alias("capacity")).withColumns(
             {"parent": F.slice("path", 1, depth - 1), "weight": level.weight(F.col("path"))}
         )
-        budgets = _share_out(children.join(budgets.withColumnRenamed("path", "parent"), "parent"))
+        if depth == 1:
+            budgets = _share_out(children.withColumn("budget", total))
+        else:
+            budgets = _share_out(children.join(budgets.toDF("parent", "budget"), "parent"))
     return leaves.join(budgets, "path")
 
 
