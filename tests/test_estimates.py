@@ -212,3 +212,35 @@ def test_planted_sensor_faults_are_found_and_a_cold_spell_is_not_one(spark):
     assert dict(values(scores.where("finding != 'sound'"), STATION, "finding")) == {
         name: finding for name, (finding, _) in faults.items()
     } | {"newcomer": "too_few_days"}
+
+
+def test_history_counts_however_old_it_is(spark):
+    def hours(first_day: int, days: int) -> list:
+        return [NOW + first_day * DAY + hour * HOUR for hour in range(0, 24 * days, 3)]
+
+    rows = [reading(name, m, temperature=float(m.hour)) for name in "AB" for m in hours(-400, 30)]
+    rows += [reading("A", moment, temperature=2.0) for moment in hours(-7, 7)]
+    stations = frame(spark, STATIONS, [station("A"), station("B")])
+    scores = sensors.score_sensors(frame(spark, OBSERVATIONS, rows), stations, NOW)
+    assert values(scores, STATION, "history_days", "recent_days", "finding") == [
+        ("A", 30, 7, "flat"),
+        ("B", 30, 0, "too_few_days"),
+    ]
+
+
+def test_a_blocked_and_a_leaking_rain_gauge_stand_out_among_showers(spark):
+    chance, rows = random.Random(5), []
+    stations = [station(f"S{n:02}", 45 + n // 4 * 0.1, 7 + n % 4 * 0.13) for n in range(16)]
+    for name in (row[STATION] for row in stations):
+        for hour in range(-28 * 24, 0, 2):
+            amount = chance.uniform(0.5, 2) if hour % 72 in (4, 6, 8) else 0.0
+            if name == "S05" and hour >= -7 * 24:
+                amount = 0.0
+            amount = round(amount + (0.3 if name == "S10" else 0), 2)
+            rows.append(reading(name, NOW + hour * HOUR, precipitation_last_hour=amount))
+
+    readings = frame(spark, OBSERVATIONS, rows)
+    scores = sensors.score_sensors(readings, frame(spark, STATIONS, stations), NOW)
+    assert scores.count() == 16 and set(sensors.RESOLUTIONS) == set(MEASURES)
+    found = values(scores.where("finding != 'sound'"), STATION, "finding")
+    assert found == [("S05", "drifting"), ("S10", "biased")]

@@ -4,6 +4,9 @@ Weather moves neighbouring stations together, so a sound sensor keeps a steady o
 neighbours and a steady amount of variation within a day. Both are learnt from the sensor's own
 history, and its recent days are held against them. Medians are used throughout, so that neither
 a spike nor one bad neighbour raises an alarm.
+
+Rain comes in bursts, so a gauge is judged by the logarithm of its daily amounts, only on days that
+are wet for it or its neighbours, and not by its variation.
 """
 
 from datetime import datetime, timedelta
@@ -11,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import HOUR, in_utc, midnight, period_number, utc_date
+from windvane.functions.clock import HOUR, in_utc, period_number, utc_date
 from windvane.functions.generators import one_row_each
 from windvane.operators import periods
 from windvane.operators.keyed import lookup
@@ -19,13 +22,16 @@ from windvane.operators.neighbours import nearest_neighbours
 from windvane.schemas import DATE, STATION, TIME
 from windvane.session import checkpoint
 
-# The sensors that are scored, each with the smallest difference that means anything for it.
+RAIN = "precipitation_last_hour"
+
+# The sensors, each with the smallest difference that means anything for it.
 RESOLUTIONS = {
     "temperature": 0.3,
     "dewpoint": 0.3,
     "wind_speed": 1.0,
     "barometric_pressure": 30.0,
     "relative_humidity": 2.0,
+    RAIN: 0.25,
 }
 ALARM_SCORE = 4.0
 MIN_HOURS_PER_DAY = 4
@@ -53,8 +59,12 @@ def _station_days(readings: DataFrame) -> DataFrame:
 
     def summary(name: str) -> Column:
         low, middle, high = (F.get(name, (F.size(name) * q).cast("int")) for q in (0.25, 0.5, 0.75))
-        variation = F.when(F.size(name) >= MIN_HOURS_PER_DAY, F.log(high - low + RESOLUTIONS[name]))
-        return F.struct(middle.alias("level"), variation.alias("variation"))
+        level, variation = middle, F.log(high - low + RESOLUTIONS[name])
+        if name == RAIN:
+            amount = F.aggregate(name, F.lit(0.0), lambda total, hour: total + F.abs(hour))
+            level, variation = F.log1p(F.try_divide(24 * amount, F.size(name))), F.lit(0.0)
+        is_full_day = F.size(name) >= MIN_HOURS_PER_DAY
+        return F.struct(level.alias("level"), F.when(is_full_day, variation).alias("variation"))
 
     return days.withColumns({name: summary(name) for name in RESOLUTIONS})
 
@@ -70,6 +80,10 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
         level = F.col(name)["level"]
         return F.when(F.count(level) >= 2, F.median(level)).alias(f"{name}_around")
 
+    def offset(name: str) -> Column:
+        own, theirs = F.col(name)["level"], F.col(f"{name}_around")
+        return F.when(own + theirs > 0, own - theirs) if name == RAIN else own - theirs
+
     around = (
         neighbours.join(days.withColumnRenamed(STATION, "neighbour_id"), "neighbour_id")
         .groupBy(STATION, DATE)
@@ -79,7 +93,7 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
         name: {
             "level": F.col(name)["level"],
             "variation": F.col(name)["variation"],
-            "offset": F.col(name)["level"] - F.col(f"{name}_around"),
+            "offset": offset(name),
         }
         for name in RESOLUTIONS
     }
@@ -122,17 +136,17 @@ def score_sensors(
     stations: DataFrame,
     as_of: datetime,
     recent: timedelta = timedelta(days=7),
-    history: timedelta = timedelta(days=90),
 ) -> DataFrame:
     """One row per sensor with its scores, in robust standard deviations, and a ``finding``.
 
     ``drift_score`` measures how far its offset from its neighbours has moved, ``bias_score`` how
     unusual that offset is in the network, and ``variation_score`` how much flatter or noisier
     its days have become. ``fault_score`` is the largest. A score is null without enough days.
+
+    All readings up to ``as_of`` count, however old, and every sensor that has one gets a row.
     """
     recent_from = (in_utc(as_of) - recent).date()
-    period = periods.until(periods.since(readings, midnight(recent_from) - history), as_of)
-    days = checkpoint(_station_days(period))
+    days = checkpoint(_station_days(periods.until(readings, as_of)))
     reporting = checkpoint(stations.join(days.select(STATION).distinct(), STATION))
     compared = _against_neighbours(days, nearest_neighbours(reporting))
     sensors = checkpoint(_behaviour(compared, F.col(DATE) >= recent_from))
