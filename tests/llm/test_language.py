@@ -30,7 +30,8 @@ def test_gradients_are_the_slopes_of_the_loss_that_prediction_gives():
         chances = ByteNetwork(tuple("abc"), *values).window_chances(windows)
         return -np.log(chances[np.arange(4), labels]).mean()
 
-    for place, gradient in enumerate(ByteNetwork(tuple("abc"), *weights).gradients(windows, labels)):
+    gradients = ByteNetwork(tuple("abc"), *weights).gradients(windows, labels)
+    for place, gradient in enumerate(gradients):
         nudge = random.normal(0, 1e-7, gradient.shape)
         nudged = [each + nudge if n == place else each for n, each in enumerate(weights)]
         assert loss(nudged) - loss(weights) == pytest.approx((gradient * nudge).sum(), rel=1e-3)

@@ -30,7 +30,8 @@ def exact_budgets(capacities, levels, budget, depth=0):
     while (left := budget - given.total()) and (able := [n for n in room if given[n] < room[n]]):
         weights = {name: Fraction(levels[depth].weights.get(name, 1)) for name in able}
         for name in able:
-            given[name] = min(room[name], given[name] + left * weights[name] / sum(weights.values()))
+            share = left * weights[name] / sum(weights.values())
+            given[name] = min(room[name], given[name] + share)
     parts = (exact_budgets(children[name], levels, given[name], depth + 1) for name in children)
     return {path: share for part in parts for path, share in part.items()}
 

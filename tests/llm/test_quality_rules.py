@@ -51,7 +51,8 @@ def with_symbols(text: str, every: int) -> str:
 def test_counts_equal_those_of_plain_python(spark):
     draw = random.Random(1)
     texts = [row[1] for row in ODD_ROWS] + ["a " * 8, "a " * 9, "a\r\na\na\n \n \n", "b " * 30_000]
-    texts += ["".join(draw.choices(["a ", "b ", "é\n", "#\v"], [9, 3, 2, 1], k=n)) for n in range(99)]
+    pieces = ["a ", "b ", "é\n", "#\v"]
+    texts += ["".join(draw.choices(pieces, [9, 3, 2, 1], k=n)) for n in range(99)]
     counted = count_text(documents(spark, texts), doc_id=F.col("doc_id")).orderBy("doc_id")
     assert counted.select(*COUNTS).collect() == [plain_counts(text) for text in texts]
 

@@ -27,7 +27,8 @@ def test_rules_compile_to_built_in_functions(spark, capsys):
     short, loud = Condition("n_words", False, 2), Condition("capital_share", True, 0.5)
     model = RuleEnsemble(1.0, {(short,): -1.0, (short, loud): -2.0})
     scored = model.score(documents(spark, ["a b c", "A b", "A B", None]))
-    assert [row.score for row in scored.collect()] == pytest.approx(sigmoid(np.array([1, 0, -2, 0])))
+    expected = sigmoid(np.array([1, 0, -2, 0]))
+    assert [row.score for row in scored.collect()] == pytest.approx(expected)
     assert str(model).splitlines()[1] == "-2.00 if n_words <= 2 and capital_share > 0.5"
     scored.explain()
     plan = capsys.readouterr().out

@@ -83,7 +83,8 @@ def test_each_shard_is_written_to_a_folder(spark, tmp_path):
 
 
 def test_the_job_describes_and_places_every_document(spark, tmp_path):
-    documents(spark, [None, "é", *map(str, range(98))]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [None, "é", *map(str, range(98))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(jobs.ring_shards(spark, str(tmp_path)).collect())
     assert [row[:4] for row in rows[:2]] == [(0, 16, 0, "rows"), (1, 18, 235179326, "rows")]
     assert set(loads(rows, 40)) == {2, 3}

@@ -14,7 +14,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use inside, and names that need quoting.
-CLASHING = ["row", "key", "draw", "start", "count", "label", "node", "path", "group", "words", "a.b"]
+CLASHING = "row key draw start count label node path group words a.b".split()
 
 
 def prose(seed: int, words: int = 120, lang: str = "en") -> str:

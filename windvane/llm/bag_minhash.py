@@ -42,7 +42,7 @@ class Bags:
         Levels are not simulated one by one. They form a binary hierarchy, in which a weight is
         covered by the ranges (0, 1], (1, 2], (2, 4] and so on. Each range is one process, whose
         points descend to a level by coin flips and count if the weight reaches that level. A
-        process stops once it passes the latest time in its signature, as it can then change nothing.
+        process stops once it passes the latest time in its signature, as it then changes nothing.
         """
         depths = _bit_lengths(self.counts - 1) + 1
         shingle, depth = np.repeat(np.arange(len(depths)), depths), ranges(0, depths)

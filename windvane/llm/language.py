@@ -139,7 +139,8 @@ def train_network(
     descent = Adam(network.taps, network.output, network.bias)
     for step in range(steps):
         chosen = random.integers(len(examples), size=batch)
-        sizes = np.where(random.random(batch) < 0.5, WINDOW ** random.uniform(0.4, 1, batch), WINDOW)
+        shortened = random.random(batch) < 0.5
+        sizes = np.where(shortened, WINDOW ** random.uniform(0.4, 1, batch), WINDOW)
         windows = np.where(np.arange(WINDOW) < sizes[:, None], examples[chosen], _PADDING)
         on_taps, *others = network.gradients(windows, classes[chosen])
         descent.step(0.03 * (1 - step / steps), on_taps * used, *others)

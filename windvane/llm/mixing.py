@@ -102,7 +102,8 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     capacity = F.floor(F.col("supply") * float(mixture.max_epochs))
     usable = leaves.where(wanted & (capacity > 0))
 
-    total = leaves.agg(F.sum("supply")).scalar() if mixture.tokens is None else F.lit(mixture.tokens)
+    all_tokens = leaves.agg(F.sum("supply")).scalar()
+    total = all_tokens if mixture.tokens is None else F.lit(mixture.tokens)
     for depth, level in levels:
         nodes = usable.groupBy(F.slice("path", 1, depth).alias("path"))
         children = nodes.agg(F.sum(capacity).alias("capacity")).withColumns(

@@ -29,7 +29,7 @@ def encoder(folder: str | None = None) -> Encoder:
 
 
 def mixture() -> Mixture:
-    """As many tokens as the corpus has, no document more than three times, sources weighed alike."""
+    """As many tokens as the corpus has, in up to three epochs, with sources weighed alike."""
     curated = (F.when(F.col("source").isin(*own), name) for name, own in DOMAIN_SOURCES.items())
     levels = (
         Level("domain", DOMAIN_WEIGHTS, value=F.coalesce(*curated, F.lit("web"))),

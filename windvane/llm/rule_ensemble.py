@@ -102,8 +102,9 @@ def tree_rules(
         nodes: list[tuple[Rule, np.ndarray]] = [((), np.ones(len(labels), bool))]
         while nodes:
             rule, holds = nodes.pop()
-            rows = holds & seen
-            split = len(rule) < depth and _best_split(values[rows][:, columns], errors[rows], min_leaf)
+            rows, split = holds & seen, None
+            if len(rule) < depth:
+                split = _best_split(values[rows][:, columns], errors[rows], min_leaf)
             if not split:
                 margins[holds] += errors[rows].sum() / (rows.sum() + 1)
                 continue

@@ -91,7 +91,8 @@ def minimise_risk(
     per_known, per_mixed = prior / positive[3], 1 / unlabelled[3]
 
     for step in range(steps):
-        known, mixed = (sigmoid(_margins(each, weights, bias[0])) for each in (positive, unlabelled))
+        known = sigmoid(_margins(positive, weights, bias[0]))
+        mixed = sigmoid(_margins(unlabelled, weights, bias[0]))
         harmless_risk = per_mixed * (mixed @ mixed) - per_known * (known @ known)
         if harmless_risk >= 0:
             # A confirmed text's loss as toxic, less its loss as harmless, is 1 - 2 * its chance.
