@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_snapshot
+from tests.builders import values, write_snapshot
 from windvane.operators.ordered import BUSY_ROWS_SETTING
+from windvane.plans.catalogue import JOBS
 from windvane.session import build_session
 
 
@@ -37,9 +39,9 @@ def settings(spark):
     """A context manager that changes session settings for a while."""
 
     @contextmanager
-    def changed(values: dict):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
+    def changed(new: dict):
+        before = {key: spark.conf.get(key, None) for key in new}
+        for key, value in new.items():
             spark.conf.set(key, value)
         try:
             yield
@@ -53,6 +55,17 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def job(spark, tmp_path_factory):
+    """Runs a job by name on tables given as lists of rows, and returns its sorted rows."""
+
+    def run(name: str, **tables: list[dict]) -> list[tuple]:
+        folder = write_snapshot(tmp_path_factory.mktemp(name), **tables)
+        return values(JOBS[name](spark, str(folder)))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"

@@ -19,7 +19,9 @@ from tests.builders import (
     values,
 )
 from windvane.loading import merges
+from windvane.loading.imports import import_dump
 from windvane.loading.incremental import Load, load_requests
+from windvane.loading.quarantine import BatchIntake
 from windvane.operators.worklist import single_request
 from windvane.schemas import (
     BATCHES,
@@ -192,3 +194,44 @@ def test_a_backfill_reaches_behind_the_cursor_and_sets_features_aside_singly(spa
         (2, "bad_measure"),
         (3, "unknown_station"),
     ]
+
+
+def test_an_import_accounts_for_every_row_and_can_be_repeated(spark, store):
+    keys = [(None, NOW), ("A", None), ("a", NOW), ("a", NOW), *[("A", NOW)] * 3, ("A", LONG_AGO)]
+    rows = [reading(*key, temperature=1.0) for key in keys] + [reading("A", LONG_AGO)]
+    for run_id in ("import", "again"):
+        set_aside = import_dump(store, run_id, frame(spark, OBSERVATIONS, rows))
+        assert values(set_aside, "reason", *READING_KEY) == [
+            *[("conflict", "A", LONG_AGO)] * 2,
+            *[("copy", "A", NOW)] * 2,
+            ("null_key", None, NOW),
+            ("null_key", "A", None),
+            *[("unknown_station", "a", NOW)] * 2,
+        ]
+        assert temperatures(store) == [
+            ("A", MARK, 9.0),
+            ("A", NOW, 1.0),
+            ("DORMANT", LONG_AGO, None),
+        ]
+
+
+def test_a_released_batch_beats_earlier_batches_and_not_later_ones(spark, store):
+    batches = {
+        1: [("A", MARK)],
+        2: [("A", MARK), ("A", NOW), ("NEW", NOW)],
+        3: [("A", NOW)],
+        4: [("NEW", NOW), ("NEW", None)],
+        5: [("never", NOW)],
+    }
+    intake = BatchIntake(store)
+    for run_id, offered in (("first", (1, 2, 4)), ("second", (3, 4, 5))):
+        keys = ((seq, pos, *key) for seq in offered for pos, key in enumerate(batches[seq]))
+        rows = [delivery(*key, temperature=float(key[0])) for key in keys]
+        intake.offer(run_id, frame(spark, BATCHES, rows))
+    store.upsert_stations(frame(spark, STATIONS, [station("NEW")]))
+
+    staying = [(4, "null_key", 2, 0), (5, "unknown_station", 1, 0)]
+    assert values(intake.replay("replay")) == [(2, "released", 3, 2), *staying]
+    assert values(intake.replay("again")) == staying
+    assert values(intake.quarantine.read(), "load_seq", "pos") == [(4, 0), (4, 1), (5, 0)]
+    assert [row[2] for row in temperatures(store)] == [2.0, 3.0, None, 2.0]

@@ -6,9 +6,10 @@ import sys
 import threading
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 import urllib.response
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import cloudpickle
@@ -16,7 +17,9 @@ from pyspark import cloudpickle
 from tests.builders import (
     DAY,
     HOUR,
+    MINUTE,
     NOW,
+    SECOND,
     TICK,
     description,
     feature,
@@ -27,8 +30,9 @@ from tests.builders import (
     values,
 )
 from windvane.functions.clock import instant
+from windvane.loading.incremental import load_stations
 from windvane.operators.worklist import single_request
-from windvane.plans.loads import live_service_load
+from windvane.plans.drills.faults import FixedClock, UnreliableFeed
 from windvane.schemas import RESPONSES, TIME
 from windvane.sources.http import HttpTransport, open_url
 from windvane.sources.landing import LandingFolder
@@ -75,6 +79,23 @@ def test_requests_go_out_once_as_configured_and_failures_become_rows(spark, tmp_
     assert (echo["url"], echo["timeout"]) == ("https://service.example/stations/%C3%98%201%3F", 10)
 
 
+def test_an_id_is_one_path_segment_and_its_number_ignores_partitioning(spark, tmp_path):
+    ids = spark.createDataFrame([("..",), ("../alerts",), ("A",)], "requested_id string")
+
+    def ask(connections: int) -> list[dict]:
+        service = Service(HttpTransport("https://service.example", connections, echoing_opener))
+        landed = service.stations(ids, RunFolder(spark, tmp_path / str(connections)))
+        return records(landed.orderBy("response_id"))
+
+    first = ask(1)
+    time.sleep(1)
+    second = ask(3)
+    assert [row["requested_id"] for row in first] == [row["requested_id"] for row in second]
+    assert first[-1]["response_id"] < second[0]["response_id"]
+    paths = {urllib.parse.urlsplit(json.loads(row["body"])["url"]).path for row in first}
+    assert paths == {"/stations/%2E%2E", "/stations/..%2Falerts", "/stations/A"}
+
+
 def test_redirects_are_not_followed(monkeypatch):
     def redirect(handler, request):
         headers = {"location": "/other"}
@@ -111,9 +132,9 @@ def fail_writes(times: int, monkeypatch) -> None:
     """Make the next writes store only the newest reading, and then fail."""
     upsert, failures = DailyTable.upsert, iter(range(times))
 
-    def flaky(table, readings, days):
+    def flaky(table, readings):
         if next(failures, None) is None:
-            return upsert(table, readings, days)
+            return upsert(table, readings)
         upsert(table, readings.where(readings[TIME] == NOW - HOUR))
         raise OSError("made-up outage")
 
@@ -127,7 +148,15 @@ def test_a_tick_is_retried_once_and_the_next_start_goes_on_from_it(poller, monke
     assert poller.store.readings().count() == 2
 
     poller.poll(every=None).awaitTermination()
-    assert values(poller.result(), "load_mode", "outcome") == [("incremental", "empty")]
+    assert values(poller.result(), "load_mode", "outcome") == [
+        ("first", "loaded"),
+        ("incremental", "empty"),
+    ]
+    assert values(poller.attempts(), "run_id", "error") == [
+        ("poll-0", None),
+        ("poll-0", "OSError: made-up outage"),
+        ("poll-1", None),
+    ]
 
 
 def test_the_next_tick_loads_what_a_failed_one_left_out(poller, monkeypatch):
@@ -157,8 +186,48 @@ def test_stopping_does_not_wait_for_a_retry(poller, monkeypatch):
     assert not query.isActive and not failed.is_set()
 
 
-def test_without_a_service_url_the_live_load_is_a_rehearsal(spark, small):
-    report = records(live_service_load(spark, str(small)))
-    assert {row["answered_by"] for row in report} == {"recorded responses"}
-    assert len({row["requested_id"] for row in report}) == len(report)
-    assert sum(row["rows_upserted"] for row in report) > 0
+def hourly_opener(request, timeout):
+    """Station A has reported on each of the last 20 hours and the next. No other can be reached."""
+    url = urllib.parse.urlsplit(request.full_url)
+    if url.path == "/stations/A":
+        body = {"properties": {"name": "Hill"}}
+    elif url.path == "/stations/A/observations":
+        start, end = (datetime.fromisoformat(text) for _, text in urllib.parse.parse_qsl(url.query))
+        moments = (NOW + hour * HOUR for hour in range(1, -20, -1))
+        found = ({"station": "A", "timestamp": m.isoformat()} for m in moments if start <= m <= end)
+        body = {"features": [{"properties": each} for each in found]}
+    else:
+        raise urllib.error.URLError("made-up outage")
+    return urllib.response.addinfourl(io.BytesIO(json.dumps(body).encode()), {}, url.path, 200)
+
+
+def test_ticks_over_http_start_a_second_after_the_mark_and_a_retry_at_its_own_time(spark, tmp_path):
+    clock, request = FixedClock(NOW), single_request(spark, NOW, ["A", "B"])
+    service = Service(HttpTransport("https://service.example", 2, hourly_opener))
+    feed = UnreliableFeed(service, lambda: clock.time == NOW)
+    poller = Poller(Store(spark, tmp_path), feed, request, now=clock.now, wait=clock.wait)
+    for clock.time in (NOW, NOW + HOUR):
+        poller.poll(every=None).awaitTermination()
+
+    retry, shown = NOW + 5 * MINUTE, ["run_at", "requested_id", "window_start", "message"]
+    assert values(poller.result(), *shown, "station_name") == [
+        (retry, "A", retry - 7 * DAY, "20 rows upserted", "Hill"),
+        (retry, "B", retry - 7 * DAY, "observations: unreachable", None),
+        (NOW + HOUR, "A", NOW + SECOND, "1 rows upserted", "Hill"),
+        (NOW + HOUR, "B", NOW + HOUR - 7 * DAY, "observations: unreachable", None),
+    ]
+    assert values(poller.attempts().where("error IS NOT NULL"), "run_at") == [(NOW,)]
+
+
+def test_a_window_that_is_too_large_is_fetched_in_parts(spark, tmp_path):
+    store = Store(spark, tmp_path)
+
+    def load(max_body_bytes: int) -> list[tuple]:
+        transport = HttpTransport("https://service.example", 1, hourly_opener, max_body_bytes)
+        run_id = f"up-to-{max_body_bytes}"
+        load_stations(store, run_id, Service(transport), "A", as_of=NOW)
+        return values(store.run(run_id).read("report"), "rows_upserted", "message")
+
+    assert (0, "observations: too_large") in load(50) and store.readings().isEmpty()
+    parts = [rows for rows, _ in load(400)]
+    assert max(parts) <= 5 and sum(parts) == store.readings().count() == 20

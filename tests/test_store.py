@@ -11,6 +11,7 @@ from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane.schemas import OBSERVATIONS, READING_KEY, STATIONS, TIME
 from windvane.sources.runs import RunFolder
 from windvane.sources.store import Store
+from windvane.sources.tables import BadKeyError, MergedTable
 
 
 @pytest.fixture
@@ -56,6 +57,38 @@ def test_marks_follow_upserts_and_never_move_back(spark, store):
     late_and_new = [reading("A", NOW - HOUR), reading("B", NOW + DAY)]
     store.upsert_readings(frame(spark, OBSERVATIONS, late_and_new))
     assert values(store.marks()) == [("A", NOW), ("B", NOW + DAY)]
+    assert values(store.marks("A")) == values(store.marks(["A", "unheard of"])) == [("A", NOW)]
+    assert values(store.marks([])) == []
+
+
+def test_an_upsert_adds_only_its_own_marks_until_they_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(MergedTable, "ADDITIONS_BETWEEN_MERGES", 2)
+    store.marks()
+    stored_rows = []
+    for hour in range(3):
+        store.upsert_readings(frame(spark, OBSERVATIONS, [reading("B", NOW + hour * HOUR)]))
+        stored_rows.append(spark.read.parquet(f"{store.root}/marks").count())
+    assert stored_rows == [2, 3, 2]
+    assert values(store.marks()) == [("A", NOW), ("B", NOW + 2 * HOUR)]
+
+
+@pytest.mark.parametrize("bad", [("B", NOW), (None, NOW), ("B", None)])
+def test_null_and_repeated_keys_cannot_enter_the_readings(spark, store, tmp_path, bad):
+    before = values(store.readings())
+    rows = frame(spark, OBSERVATIONS, [reading("B", NOW), reading("A", NOW), reading(*bad)])
+    with pytest.raises(BadKeyError, match="null or repeated"):
+        store.upsert_readings(rows)
+    with pytest.raises(BadKeyError, match="null or repeated"):
+        Store(spark, tmp_path / "new").fill(store.stations(), rows)
+    assert values(store.readings()) == before
+    assert Store(spark, tmp_path / "new").readings().isEmpty()
+
+
+@pytest.mark.parametrize("bad", ["C", None])
+def test_null_and_repeated_ids_cannot_enter_the_stations(spark, store, bad):
+    with pytest.raises(BadKeyError, match="null or repeated"):
+        store.upsert_stations(frame(spark, STATIONS, [station("C"), station(bad)]))
+    assert store.stations().count() == 2
 
 
 def test_a_station_upsert_erases_what_the_new_row_lacks(spark, store):

@@ -11,23 +11,31 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from tests.builders import (
     DAY,
     HOUR,
+    MINUTE,
     NOW,
     SECOND,
     TICK,
+    at,
     delivery,
+    description,
+    feature,
     frame,
+    poll,
     read_table,
+    reading,
     records,
+    response,
     values,
 )
 from tests.comparison import assert_matches_statement, connect
 from windvane.plans.statements import statement
 from windvane.plans.streams import hourly_ingest_stream
 from windvane.plans.workspace import restored_store
-from windvane.schemas import BATCHES, OBSERVATIONS, READING_KEY, STATION, TIME, record
+from windvane.schemas import BATCHES, OBSERVATIONS, READING_KEY, RESPONSES, STATION, TIME, record
 from windvane.sources.landing import LandingFolder
-from windvane.sources.service import LandedFeed
+from windvane.sources.service import LandedFeed, RecordedTransport, Service
 from windvane.sources.snapshot import Snapshot
+from windvane.sources.store import Store
 from windvane.streaming.cursors import advance_cursors
 from windvane.streaming.digests import LargestWindChange, ReportingSessions, WeeklyTemperature
 from windvane.streaming.ingest import IngestStream
@@ -107,6 +115,72 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     assert values(job.result()) == [("A", first, second, 3), ("A", third, third, 1)]
 
 
+def test_a_withdrawn_temperature_stays_withdrawn_after_the_log_is_compacted(spark, tmp_path):
+    job, monday = WeeklyTemperature(spark, tmp_path), at("03-04")
+
+    def after(*temperatures) -> list[tuple]:
+        rows = [delivery(n, 0, "A", moment, temperature=value) for n, moment, value in temperatures]
+        deliver(job, frame(spark, BATCHES, rows))
+        return values(job.result())
+
+    both_weeks = after((1, monday - TICK, 5.0), (2, monday, 1.0), (3, monday + DAY, 9.0))
+    assert [row[2:4] for row in both_weeks] == [(1, 5.0), (2, 5.0)]
+    corrected = [("A", monday.date(), 2, 1.01, monday, monday + DAY)]
+    assert after((5, monday - TICK, None), (6, monday + DAY, 1.01)) == corrected
+    job.log.compact()
+    assert values(job.log.read(), "load_seq") == [(2,), (5,), (6,)]
+    assert after((4, monday - TICK, 7.0)) == corrected
+
+
+def test_a_streamed_row_wins_a_tie_and_a_batch_writes_only_its_own_stations(spark, tmp_path):
+    stored = [reading(name, NOW, temperature=1.0) for name in ("idle", "late", "on", "tie")]
+    job = StationMarks(frame(spark, OBSERVATIONS, stored), tmp_path)
+    for moments in ({"late": NOW - TICK, "on": NOW + TICK, "tie": NOW}, {"new": NOW}):
+        rows = [delivery(1, n, *key, wind_speed=2.0) for n, key in enumerate(moments.items())]
+        deliver(job, frame(spark, BATCHES, rows))
+    assert values(job.result()) == [
+        ("idle", NOW, 1.0, None, False),
+        ("late", NOW, 1.0, None, False),
+        ("new", NOW, None, 2.0, True),
+        ("on", NOW + TICK, None, 2.0, True),
+        ("tie", NOW, None, 2.0, False),
+    ]
+    assert spark.read.parquet(job.marks.data_path).count() == 4 + 3 + 1
+
+
+def test_a_poll_counts_in_the_four_hours_that_start_at_or_before_it(job):
+    polls = [response(1, "A", None, None, NOW - TICK), response(2, "A", "not JSON", 200, NOW)]
+    assert job("stream_fetch_health", observation_responses=polls) == [
+        (NOW - HOUR, 1, 1, 1, 1.0),
+        *((NOW - minutes * MINUTE, 2, 1, 1, 0.5) for minutes in (45, 30, 15)),
+        (NOW, 1, 0, 0, 0.0),
+    ]
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_the_newest_station_document_wins_and_is_written_once(
+    spark, settings, tmp_path, partitions
+):
+    store = Store(spark, tmp_path)
+
+    def ingest(hour: int, *lookups: dict) -> set:
+        asked = enumerate((lookup["requested_id"] for lookup in lookups), start=10 * hour)
+        moment = NOW + hour * HOUR
+        polls = [poll(n, name, feature(name, moment), fetched_at=moment) for n, name in asked]
+        landed = frame(spark, RESPONSES, polls)
+        service = Service(RecordedTransport(landed, frame(spark, RESPONSES, list(lookups))))
+        with settings({"spark.sql.shuffle.partitions": partitions}):
+            deliver(IngestStream(store, service), landed)
+        return set(tmp_path.glob("stations/*/*"))
+
+    ingest(0, description(0, "A"), description(1, "B", name="old"))
+    store.upsert_stations(store.stations().fillna({"station_name": "by hand"}))
+    written = ingest(1, description(0, "B", name="NEW"))
+    assert values(store.stations(), STATION, "station_name") == [("A", "by hand"), ("B", "NEW")]
+    assert ingest(2, description(0, "B", name="NEW")) == written
+    assert store.readings().count() == 4
+
+
 def load_one_by_one(folder) -> list[tuple]:
     """What loading the responses in turn, each by the cursor as it then stands, would store."""
     with connect(folder) as database:
@@ -151,7 +225,7 @@ def test_ingest_survives_other_cuts_and_a_failure_in_the_middle_of_its_writes(sp
 
     upsert = store.upsert_readings
 
-    def write_newest_and_die(readings, days):
+    def write_newest_and_die(readings):
         upsert(readings.where(F.col(TIME) > NOW - 3 * HOUR))
         raise OSError("made-up outage")
 

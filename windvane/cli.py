@@ -10,7 +10,7 @@ from windvane.functions.clock import now
 from windvane.loading.incremental import load_stations
 from windvane.operators.worklist import single_request
 from windvane.plans.catalogue import JOBS
-from windvane.schemas import RESPONSES
+from windvane.schemas import DATE, RESPONSES
 from windvane.session import build_session
 from windvane.sources.exports import publish_metrics
 from windvane.sources.http import HttpTransport
@@ -48,7 +48,8 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the responses that another poller lands in a folder as JSON lines."""
     stream = IngestStream(Store(spark, args.store), _service(spark, args))
-    responses = LandingFolder(spark, args.landing, RESPONSES).follow()
+    limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    responses = LandingFolder(spark, args.landing, RESPONSES).follow(**limit)
     stream.start(responses, args.every).awaitTermination()
     return stream.result()
 
@@ -58,9 +59,16 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish_metrics(Store(spark, args.store).readings(), args.as_of, args.folder)
 
 
+def _retire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the readings that neither metric needs to the store's history."""
+    store = Store(spark, args.store)
+    store.retire(args.as_of)
+    return store.history().groupBy(DATE).count()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL on weather.stations and weather.weather_observations."""
-    Store(spark, args.store, namespace="weather").create()
+    Store(spark, args.store, namespace="weather").register()
     return spark.sql(args.query)
 
 
@@ -79,9 +87,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    actions = (_load, _poll, _ingest, _metrics, _sql, _job)
-    load, poll, ingest, metrics, sql, job = map(command, actions)
-    for sub in (load, poll, ingest, metrics, sql):
+    actions = (_load, _poll, _ingest, _metrics, _retire, _sql, _job)
+    load, poll, ingest, metrics, retire, sql, job = map(command, actions)
+    for sub in (load, poll, ingest, metrics, retire, sql):
         sub.add_argument("store", help="the store's root folder")
     for sub in (load, poll, ingest):
         source = sub.add_mutually_exclusive_group(required=True)
@@ -92,13 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load, poll):
         sub.add_argument("--stations", nargs="+", help="the ids to load")
         sub.add_argument("--default-stations", help="else: a bare id, JSON string or JSON array")
-    for sub in (load, metrics):
+    for sub in (load, metrics, retire):
         sub.add_argument("--as-of", type=datetime.fromisoformat, default=now())
     for sub in (poll, ingest):
         sub.add_argument("--every", default=POLL_INTERVAL)
         sub.add_argument("--once", dest="every", action="store_const", const=None)
     load.add_argument("--run-id", help="give the id of a stopped run to finish it")
     ingest.add_argument("landing", help="the folder to follow")
+    ingest.add_argument("--batch-bytes", type=int, help="take a backlog in parts, oldest first")
     metrics.add_argument("folder", help="where to create a folder for each metric")
     sql.add_argument("query")
     job.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))

@@ -1,4 +1,4 @@
-"""Expressions on landed responses, which have an ``http_status`` and a ``body``."""
+"""Expressions on landed responses, which have ``http_status``, ``fetch_error`` and ``body``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from windvane.functions.variants import parse_document
 NOT_FOUND = 404
 UNAVAILABLE = 503
 
+# The ``fetch_error`` of an answer whose body was not kept.
+TOO_LARGE = "too large"
+
 
 def succeeded() -> Column:
     """Whether the service was reached and answered with a 2xx status. Never null."""
@@ -28,6 +31,7 @@ def fetch_class(body_is_usable: Column) -> Column:
         .when(status == UNAVAILABLE, "unavailable")
         .when(~succeeded(), "http_error")
         .when(body_is_usable, "ok")
+        .when(F.col("fetch_error") == TOO_LARGE, "too_large")
         .otherwise("bad_body")
     )
 

@@ -3,7 +3,8 @@
 Stored measures have two decimal places, so results are worked out on whole hundredths. These
 are held in doubles, whose sums and half-way quotients are exact up to 2**52, or some two
 trillion temperatures in one group. Beyond that they lose their last digits, where an integer
-or a decimal would overflow and let one absurd reading end the job for every station.
+or a decimal would overflow and let one absurd reading end the job for every station. Groups that
+can grow so large, such as a whole network's pressures, use `wide_total` and `wide_mean` as well.
 """
 
 from pyspark.sql import Column
@@ -49,3 +50,20 @@ def mean_of_hundredths(total: Column, count: Column) -> Column:
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of two-place values, to two places. 1.00 and 1.01 give 1.01."""
     return mean_of_hundredths(F.sum(hundredths(value)), F.count(value))
+
+
+def wide_total(value: Column | str) -> Column:
+    """Aggregate: the hundredths of one station's values, as a decimal that adds up exactly.
+
+    It is null if a value is so absurd that its own hundredths are not exact.
+    """
+    total = F.try_sum(hundredths(value).try_cast("long")).cast("decimal(26, 0)")
+    return F.when(F.max(F.abs(hundredths(value))) < _EXACT_BELOW, total)
+
+
+def wide_mean(total: Column | str, count: Column | str) -> Column:
+    """Aggregate: the exact mean of groups with a `wide_total` and a count; null if any total is."""
+    whole, values = F.sum(total), F.sum(count)
+    rounded = F.call_function("div", F.abs(whole) + F.shiftright(values, 1), values)
+    signed = F.when(whole < 0, -rounded).otherwise(rounded)
+    return F.when(F.count(total) == F.count("*"), signed / 100)

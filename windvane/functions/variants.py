@@ -5,12 +5,15 @@ single quotes, and cannot tell an absent member from a mistyped one. A variant k
 type of every value.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from windvane.functions.rounding import is_finite
 
-_END_MARK = "end of document"
+# Drawn anew in every process, so that no text can bring the mark along.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column) -> Column:

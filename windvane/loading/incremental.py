@@ -25,10 +25,21 @@ from windvane.sources.store import Store
 
 
 class Load:
-    """One run for a table of ``requested_id``. Call `execute`; the steps run as they are needed."""
+    """One run for a table of ``requested_id``. Call `execute`; the steps run as they are needed.
 
-    def __init__(self, store: Store, run_id: str, feed: Feed, ids: DataFrame, as_of: datetime):
-        self.store, self.feed, self.ids, self.as_of = store, feed, ids, as_of
+    Windows start from ``marks`` if the readings are kept elsewhere, and else from the store's.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        run_id: str,
+        feed: Feed,
+        ids: DataFrame,
+        as_of: datetime,
+        marks: DataFrame | None = None,
+    ):
+        self.store, self.feed, self.ids, self.as_of, self.marks = store, feed, ids, as_of, marks
         self.run = store.run(run_id)
 
     def execute(self) -> DataFrame:
@@ -52,7 +63,8 @@ class Load:
 
         def plan() -> DataFrame:
             ids = self.ids.select("requested_id").distinct()
-            return worklist.plan_windows(ids, self.store.marks(), instant(self.as_of))
+            marks = self.store.marks() if self.marks is None else self.marks
+            return worklist.plan_windows(ids, marks, instant(self.as_of))
 
         return self.run.pin("windows", plan)
 

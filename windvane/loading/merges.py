@@ -5,24 +5,14 @@ from pyspark.sql import functions as F
 
 from windvane.operators import batches as batch_checks
 from windvane.operators import features
-from windvane.operators.keyed import flag_members, lookup
+from windvane.operators.batches import accepted_rows, failed_rows
+from windvane.operators.keyed import flag_members
+from windvane.operators.periods import days_of, with_date
 from windvane.operators.stations import flatten_stations, latest_attributes
 from windvane.schemas import DATE, STATION, STATION_ATTRIBUTES
 from windvane.session import side_by_side
 from windvane.sources.runs import RunFolder
 from windvane.sources.store import Store
-from windvane.sources.tables import days_of, with_date
-
-
-def _failed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    reason = F.when(F.col("null_key_rows") > 0, "null_key").otherwise("unknown_station")
-    failed = verdicts.where(~F.col("accepted")).select("load_seq", reason.alias("reason"))
-    return lookup(batches, failed, "load_seq", how="inner").distinct()
-
-
-def _accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    failed = verdicts.where(~F.col("accepted")).select("load_seq")
-    return lookup(batches, failed, "load_seq", how="left_anti")
 
 
 def split_batches(run: RunFolder, batches: DataFrame, stations: DataFrame) -> DataFrame:
@@ -30,8 +20,8 @@ def split_batches(run: RunFolder, batches: DataFrame, stations: DataFrame) -> Da
     verdicts = run.pin("verdicts", batch_checks.check_batches(batches, stations))
     side_by_side(
         run.spark,
-        lambda: run.pin("accepted", _accepted_rows(batches, verdicts).distinct()),
-        lambda: run.pin("quarantine", _failed_rows(batches, verdicts)),
+        lambda: run.pin("accepted", accepted_rows(batches, verdicts).distinct()),
+        lambda: run.pin("quarantine", failed_rows(batches, verdicts)),
     )
     return verdicts
 
@@ -43,11 +33,11 @@ def merge_batches(store: Store, run_id: str, batches: DataFrame) -> DataFrame:
         return run.read("report")
 
     verdicts = run.pin("verdicts", batch_checks.check_batches(batches, store.stations()))
-    winners = batch_checks.latest_deliveries(_accepted_rows(batches, verdicts))
+    winners = batch_checks.latest_deliveries(accepted_rows(batches, verdicts))
     side_by_side(
         run.spark,
         lambda: store.upsert_readings(run.pin("readings", winners)),
-        lambda: run.pin("quarantine", _failed_rows(batches, verdicts)),
+        lambda: run.pin("quarantine", failed_rows(batches, verdicts)),
     )
     upserted = F.when(F.col("accepted"), F.col("row_count")).otherwise(0)
     return run.pin("report", verdicts.withColumn("rows_upserted", upserted))
@@ -95,7 +85,7 @@ def backfill(store: Store, run_id: str, documents: DataFrame) -> DataFrame:
 
     days, changed = days_of(winners), F.col("changed_measures")
     changes = run.pin("changes", batch_checks.compare_with_stored(winners, store.readings(days)))
-    store.upsert_readings(changes.where(changed.isNull() | (changed > 0)), days)
+    store.upsert_readings(changes.where(changed.isNull() | (changed > 0)))
     counts = with_date(changes).groupBy(DATE)
     return run.pin(
         "report",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions.responses import is_readable
 from windvane.operators.features import flatten_responses, is_valid
-from windvane.operators.keyed import last_write, lookup
+from windvane.operators.keyed import last_write, lookup, sifted
 from windvane.schemas import MEASURES, READING_KEY, STATION, TIME
 
 RESPONSE_ORDER = ["response_id", "pos"]
@@ -26,9 +26,11 @@ def is_kept() -> Column:
 def windowed_features(responses: DataFrame, windows: DataFrame) -> DataFrame:
     """The features of the responses whose id has a window, and whether each is ``kept``.
 
-    Bodies are parsed before the join, which would gather those of a busy id in few tasks.
+    Bodies are parsed before the join, which would gather those of a busy id in few tasks. The
+    responses of other ids are sifted out before that.
     """
-    features = lookup(flatten_responses(responses), windows, "requested_id", how="inner")
+    wanted = sifted(responses, windows, "requested_id")
+    features = lookup(flatten_responses(wanted), windows, "requested_id", how="inner")
     bounds = ["fetched_at", "latest_observation", "window_start", "window_end"]
     return features.withColumn("kept", is_kept()).drop(*bounds)
 
@@ -93,4 +95,4 @@ def failed_responses(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Failed responses as they were received, with their reason, ready to be loaded again."""
     failures = verdicts.where(~F.col("outcome").isin(HARMLESS_OUTCOMES))
     reasons = failures.select("response_id", F.col("outcome").alias("reason"), "message")
-    return responses.join(reasons, "response_id")
+    return sifted(responses, reasons, "response_id").join(reasons, "response_id")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from windvane.functions import variants
 from windvane.functions.clock import SECOND, floor_div, instant, micros_between, shifted, utc_hour
 from windvane.functions.generators import one_row_each
-from windvane.operators import features
+from windvane.operators import features, periods
 from windvane.operators.batches import DELIVERY_ORDER, compare_with_stored, has_key
-from windvane.operators.keyed import lookup, with_percentiles
+from windvane.operators.keyed import lookup, percentiles, sifted
 from windvane.operators.ordered import Previous, Running, Series, busy_keys, id_blocks, time_slice
 from windvane.operators.stations import flatten_stations, readable_stations
 from windvane.operators.worklist import CURSOR_STEP, high_water_marks
 from windvane.schemas import MEASURE_MEMBERS, MEASURES, READING_KEY, STATION, TIME
+from windvane.session import checkpoint
 
 
 def cursor_health(
@@ -49,14 +50,19 @@ def cursor_health(
 
 
 def missed_readings(documents: DataFrame, readings: DataFrame) -> DataFrame:
-    """Readings behind their station's cursor that the store lacks, or holds with other values."""
-    latest = features.latest_document_readings(features.flatten_documents(documents))
+    """Readings behind their station's cursor that the store lacks, or holds with other values.
+
+    Of the stored measures, only those on the documents' dates are read, and only those likely to
+    match are shuffled.
+    """
+    latest = checkpoint(features.latest_document_readings(features.flatten_documents(documents)))
+    stored = sifted(periods.on_days(readings, periods.days_of(latest)), latest, *READING_KEY)
     behind_cursor = lookup(latest, high_water_marks(readings), STATION, how="inner").where(
         F.col(TIME) < shifted("latest_observation", CURSOR_STEP)
     )
     changed = F.col("changed_measures")
     return (
-        compare_with_stored(behind_cursor, readings)
+        compare_with_stored(behind_cursor, stored)
         .where(changed.isNull() | (changed > 0))
         .withColumn("finding", F.when(changed.isNull(), "missing").otherwise("changed"))
         .select(*READING_KEY, "finding", "document_id", changed)
@@ -95,21 +101,19 @@ def arrival_delays(batches: DataFrame) -> DataFrame:
     # Within a batch, rows are taken in time order, so only earlier batches can hold newer ones.
     slices = [*id_blocks("load_seq"), F.struct("load_seq", time_slice(batches.sparkSession))]
     series = Series([STATION], ["load_seq", TIME], slices, busy_keys(keyed, F.col(STATION)))
-    histogram = (
+    histogram = checkpoint(
         series.scan(first_deliveries, newest=Running(F.max, F.col(TIME)))
         .groupBy(STATION, floor_div(micros_between(TIME, "received_at"), SECOND).alias("delay"))
         .agg(F.count("*").alias("count"), F.count_if(F.col("newest") > F.col(TIME)).alias("behind"))
     )
-    return (
-        with_percentiles(histogram, [STATION], "delay", median=50, p95=95)
-        .groupBy(STATION)
-        .agg(
-            F.sum("count").alias("readings"),
-            F.max("median").alias("median_delay_seconds"),
-            F.max("p95").alias("p95_delay_seconds"),
-            F.max("delay").alias("max_delay_seconds"),
-            F.sum("behind").alias("out_of_order_readings"),
-        )
+    totals = histogram.groupBy(STATION).agg(
+        F.sum("count").alias("readings"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.sum("behind").alias("out_of_order_readings"),
+    )
+    typical = {"median_delay_seconds": 50, "p95_delay_seconds": 95}
+    return totals.join(percentiles(histogram, [STATION], "delay", **typical), STATION).select(
+        STATION, "readings", *typical, "max_delay_seconds", "out_of_order_readings"
     )
 
 

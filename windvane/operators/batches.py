@@ -7,7 +7,7 @@ copies of one row, as happens when a batch is delivered twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windvane.operators.keyed import count_differences, flag_members, last_write
+from windvane.operators.keyed import count_differences, flag_members, last_write, lookup
 from windvane.schemas import MEASURES, READING_KEY, STATION, TIME
 
 DELIVERY_ORDER = ["load_seq", "pos"]
@@ -48,6 +48,24 @@ def check_batches(batches: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reason() -> Column:
+    """Why the batch of a verdict was not accepted; null if it was."""
+    has_null_key = F.col("null_key_rows") > 0
+    return F.when(has_null_key, "null_key").when(~F.col("accepted"), "unknown_station")
+
+
+def failed_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The distinct rows of the batches that were not accepted, with their batch's ``reason``."""
+    failed = verdicts.where("NOT accepted").select("load_seq", rejection_reason().alias("reason"))
+    return lookup(batches, failed, "load_seq", how="inner").distinct()
+
+
+def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the accepted batches, copies included."""
+    failed = verdicts.where("NOT accepted").select("load_seq")
+    return lookup(batches, failed, "load_seq", how="left_anti")
+
+
 def orphan_stations(batches: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per id that the batches name and the stations table lacks, with what it affects."""
     return (

@@ -2,11 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many words of 64 bits, and is selective up to 20 million keys.
+_FILTER_WORDS = 1 << 21
+# Exact percentiles look for a value among ranges that are each this much wider than the last.
+_RANGE_GROWTH = 1 / 256
+
 
 def last_write(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the highest version, nulls included.
@@ -37,6 +42,24 @@ def flag_members(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
     return lookup(rows, members, key).withColumn(flag, F.col(flag).isNotNull())
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, found without shuffling any of them.
+
+    Use it before a join that would otherwise shuffle many wide rows to keep few. The keys become
+    a Bloom filter, with three bits for each in one word, whose size is bounded however many they
+    are. The key columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(hashed, 18), _FILTER_WORDS)
+    one = F.lit(1).cast("long")
+    places = (F.pmod(F.shiftright(hashed, shift), 64).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def count_differences(pairs: Iterable[tuple[Column, Column]]) -> Column:
     """How many pairs differ. Null equals null and differs from any value."""
     return reduce(add, ((~old.eqNullSafe(new)).cast("int") for old, new in pairs))
@@ -48,7 +71,7 @@ def with_percentiles(
     """Add exact percentiles of each group to a histogram, whose rows carry a ``count``.
 
     Percentile p of n sorted values is the one at place p * n / 100, rounded up, so 50 is the
-    lower median. A group costs one row per distinct value, however many readings it has.
+    lower median. One task sorts a group's distinct values; where these are many, use `percentiles`.
     """
     whole = Window.partitionBy(*group).orderBy(value)
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,3 +85,35 @@ def with_percentiles(
     }
     found = {name: F.min(candidate).over(whole) for name, candidate in reached.items()}
     return counted.withColumns(found).drop("_place", "_total")
+
+
+def percentiles(
+    histogram: DataFrame, group: Sequence[str], value: str, **percents: int
+) -> DataFrame:
+    """One row per group with the percentiles of `with_percentiles`, for any number of values.
+
+    The values are first counted in some thousand ranges on a logarithmic scale. Only the range
+    that holds a wanted place is then sorted. ``histogram`` is read twice.
+    """
+    scale = F.signum(value) * F.floor(F.log1p(F.abs(value)) / _RANGE_GROWTH)
+    ranged, count = histogram.withColumn("_range", scale.cast("int")), F.col("count")
+    whole = Window.partitionBy(*group)
+    ranges = ranged.groupBy(*group, "_range").agg(F.sum(count).alias("count"))
+    ranges = ranges.withColumns(
+        {
+            "_before": F.sum(count).over(whole.orderBy("_range")) - count,
+            "_total": F.sum(count).over(whole),
+        }
+    )
+
+    def reached(within: Column | int, percent: int) -> Column:
+        return (F.col("_before") + within) * 100 >= F.col("_total") * percent
+
+    holds_one = reduce(or_, (reached(count, p) & ~reached(0, p) for p in percents.values()))
+    close = lookup(ranged, ranges.where(holds_one).drop("count"), *group, "_range", how="inner")
+    within = F.sum(count).over(Window.partitionBy(*group, "_range").orderBy(value))
+    found = (
+        F.min(F.when(reached(F.col("_within"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return close.withColumn("_within", within).groupBy(*group).agg(*found)

@@ -1,16 +1,35 @@
 """Selecting readings by time and by measure."""
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import in_utc, instant, last_full_week
+from windvane.functions.clock import DAY, in_utc, instant, last_full_week, utc_date
 from windvane.schemas import DATE, READING_KEY, TIME
 
 TRAILING_WINDOW = timedelta(days=7)
 
 
+def with_date(rows: DataFrame) -> DataFrame:
+    """Add ``observation_date``, the UTC date of each row's timestamp, unless it is there."""
+    return rows if DATE in rows.columns else rows.withColumn(DATE, utc_date(TIME))
+
+
+def days_of(rows: DataFrame) -> set[int]:
+    """The day numbers of the dates that rows fall on. The calendar bounds how many there are."""
+    days = with_date(rows).select(F.unix_date(DATE).alias("day")).dropna().distinct()
+    return {row.day for row in days.collect()}
+
+
+def on_days(readings: DataFrame, days: Collection[int]) -> DataFrame:
+    """Readings on some day numbers. Scans skip other dates, or else row groups beyond them all."""
+    first, last = min(days, default=0) * DAY, (max(days, default=0) + 1) * DAY - 1
+    in_span = F.col(TIME).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+    return with_date(readings).where(in_span & F.unix_date(DATE).isin(sorted(days)))
+
+
 def since(readings: DataFrame, start: datetime) -> DataFrame:
     """Readings at or after an instant. On a stored table, earlier dates are not opened."""
     if DATE in readings.columns:

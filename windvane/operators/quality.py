@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from windvane.functions.clock import HOUR, SECOND, micros_between, utc_week
 from windvane.functions.generators import one_row_each
 from windvane.functions.rounding import hundredths
-from windvane.operators.keyed import lookup, with_percentiles
+from windvane.operators.keyed import lookup, percentiles, with_percentiles
 from windvane.operators.ordered import Previous, Series
 from windvane.operators.periods import measure_series
 from windvane.schemas import READING_KEY, STATION, TIME
+from windvane.session import checkpoint
 
 STICKING_MEASURES = ("temperature", "wind_speed", "relative_humidity")
 
@@ -42,7 +43,7 @@ def outages(readings: DataFrame, longer_than: int = HOUR, times_usual: int = 3)
     """
     times = readings.select(*READING_KEY)
     length = F.col("length")
-    histogram = (
+    histogram = checkpoint(
         Series.by_station(times)
         .scan(times, before=Previous(F.col(TIME)))
         .withColumn("length", micros_between("before", TIME))
@@ -50,9 +51,10 @@ def outages(readings: DataFrame, longer_than: int = HOUR, times_usual: int = 3)
         .groupBy(STATION, length, F.when(length > longer_than, F.col("before")).alias("gap_start"))
         .count()
     )
+    usual = percentiles(histogram, [STATION], "length", usual=50)
     return (
-        with_percentiles(histogram, [STATION], "length", usual=50)
-        .where((length > longer_than) & (length > F.col("usual") * times_usual))
+        lookup(histogram.where(length > longer_than), usual, STATION)
+        .where(length > F.col("usual") * times_usual)
         .select(
             STATION,
             "gap_start",

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from windvane.functions import clock
 from windvane.functions.generators import one_row_each
-from windvane.functions.rounding import exact_mean, hundredths, mean_of_hundredths
+from windvane.functions.rounding import (
+    exact_mean,
+    hundredths,
+    mean_of_hundredths,
+    wide_mean,
+    wide_total,
+)
 from windvane.operators import periods
 from windvane.operators.keyed import lookup
 from windvane.schemas import DATE, MEASURES, STATION, TIME
@@ -49,13 +55,15 @@ def measure_rollup(readings: DataFrame, stations: DataFrame, as_of: datetime) ->
         readings=F.count,
         low=F.min,
         high=F.max,
-        total=lambda measure: F.sum(hundredths(measure)),
+        total=wide_total,
+        rough_total=lambda measure: F.sum(hundredths(measure)),
     ).where(F.col("readings") > 0)
     levels = {
         "station": {"group_key": F.col(STATION)},
         "zone": {"group_key": F.coalesce("station_timezone", F.lit(""))},
         "network": {"group_key": F.lit("all")},
     }
+    rough_mean = mean_of_hundredths(F.sum("rough_total"), F.sum("readings"))
     return (
         by_station.join(stations, STATION, "left")
         .select("*", one_row_each("group_level", levels))
@@ -65,7 +73,7 @@ def measure_rollup(readings: DataFrame, stations: DataFrame, as_of: datetime) ->
             F.count("*").alias("station_count"),
             F.min("low").alias("min_value"),
             F.max("high").alias("max_value"),
-            mean_of_hundredths(F.sum("total"), F.sum("readings")).alias("avg_value"),
+            F.coalesce(wide_mean("total", "readings"), rough_mean).alias("avg_value"),
         )
     )
 

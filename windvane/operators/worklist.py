@@ -81,6 +81,14 @@ def named_ids(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("requested_id").isNotNull())
 
 
+def of_stations(rows: DataFrame, station_ids: str | Sequence[str] | None) -> DataFrame:
+    """The rows of one station or of a list of them, by a filter that reaches the scan; or all."""
+    if station_ids is None:
+        return rows
+    chosen = [station_ids] if isinstance(station_ids, str) else list(station_ids)
+    return rows.where(F.col(STATION).isin(chosen))
+
+
 def high_water_marks(readings: DataFrame) -> DataFrame:
     """Each station's ``latest_observation``, however old or far ahead: its load cursor."""
     return readings.groupBy(STATION).agg(F.max(TIME).alias("latest_observation"))

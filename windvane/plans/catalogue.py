@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windvane.plans import (
     audits,
+    drills,
     estimates,
     feeds,
     loads,
@@ -19,9 +20,11 @@ from windvane.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_TOPICS = metrics, feeds, loads, drills, streams, audits, quality, series, spatial, estimates
+
 JOBS: dict[str, Job] = {
     name: function
-    for topic in (metrics, feeds, loads, streams, audits, quality, series, spatial, estimates)
+    for topic in _TOPICS
     for name, function in vars(topic).items()
     if inspect.isfunction(function) and function.__module__ == topic.__name__ and name[0] != "_"
 }

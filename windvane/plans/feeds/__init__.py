@@ -1,5 +1,6 @@
 """Jobs on the way in: planning fetches, asking the service, and reading what it sends."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from windvane.functions.clock import instant
 from windvane.functions.responses import UNAVAILABLE, is_readable
 from windvane.loading import outcomes
 from windvane.operators import batches, features, stations, worklist
+from windvane.operators.keyed import flag_members, sifted
 from windvane.plans.workspace import new_run
 from windvane.schemas import MEASURES, OBSERVATIONS, RESPONSES, STATION, STATIONS
 from windvane.session import spread
 from windvane.sources.landing import LandingFolder
-from windvane.sources.service import RecordedTransport, Service
+from windvane.sources.service import RecordedTransport, Service, latest_responses
 from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
 
 
@@ -97,7 +99,7 @@ def scan_landed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = landing.read()
     raw = run.pin("features", features.response_features(landed).select(*columns, "fetch_class"))
     reasons = raw.where(~is_readable()).select("response_id", F.col("fetch_class").alias("reason"))
-    run.pin("quarantine", landed.join(reasons, "response_id"))
+    run.pin("quarantine", sifted(landed, reasons, "response_id").join(reasons, "response_id"))
     return raw.where(F.isnotnull("pos")).select(*columns)
 
 
@@ -132,13 +134,20 @@ def incremental_slice(
 def active_stations(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Per polled id, how many of its features a load would keep, and so whether it is active."""
-    by_id = _windowed_features(Snapshot(spark, data_dir), as_of).groupBy("requested_id")
-    return by_id.agg(
+    """Per polled id, how many features a load would keep, and whether it would refresh the station.
+
+    An id is ``active`` if it has such a feature, and ``refreshed`` if its lookup is readable too.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    by_id = _windowed_features(snapshot, as_of).groupBy("requested_id")
+    counts = by_id.agg(
         F.count("pos").alias("landed_features"),
         F.count_if("kept").alias("kept_features"),
         F.bool_or("kept").alias("active"),
     )
+    counts = new_run(snapshot).pin("counts", counts)
+    lookups = latest_responses(snapshot.station_responses(), counts.where("active"))
+    return flag_members(counts, stations.readable_stations(lookups), "requested_id", "refreshed")
 
 
 def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +158,13 @@ def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version of each delivered reading that an upsert would keep, and where it came from."""
-    return batches.latest_deliveries(Snapshot(spark, data_dir).batches())
+    snapshot = Snapshot(spark, data_dir)
+    verdicts = batches.check_batches(snapshot.batches(), snapshot.stations())
+    return batches.latest_deliveries(batches.accepted_rows(snapshot.batches(), verdicts))
 
 
-def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's load cursor: the time of its latest stored reading."""
-    return _marks(Snapshot(spark, data_dir))
+def latest_observation(
+    spark: SparkSession, data_dir: str, station_ids: str | Sequence[str] | None = None
+) -> DataFrame:
+    """The load cursor of some stations or of all: the time of the latest stored reading."""
+    return worklist.of_stations(_marks(Snapshot(spark, data_dir)), station_ids)

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.loading import merges
-from windvane.loading.incremental import Load, load_requests
+from windvane.loading.imports import import_dump
+from windvane.loading.incremental import load_requests
+from windvane.loading.quarantine import BatchIntake
 from windvane.operators.metrics import station_metrics
-from windvane.plans.workspace import empty_store, new_run, restored_store
+from windvane.operators.worklist import high_water_marks
+from windvane.plans.workspace import empty_store, load_of_landed, new_run, restored_store
 from windvane.schemas import DATE, STATION, TIME
 from windvane.session import unique_name
-from windvane.sources.http import HttpTransport
-from windvane.sources.service import DEFAULT_USER_AGENT, LandedFeed, RecordedTransport, Service
+from windvane.sources.service import LandedFeed
 from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
 from windvane.sources.store import Store
-from windvane.streaming.polling import Poller
-
-SERVICE_URL_SETTING = "spark.windvane.service.url"
-USER_AGENT_SETTING = "spark.windvane.service.userAgent"
 
 STATION_INVENTORY = """
 SELECT stations.*, coalesce(readings, 0) AS readings, first_observation, last_observation,
@@ -35,14 +33,9 @@ LEFT JOIN (
 """
 
 
-def _load_of_landed(snapshot: Snapshot, store: Store, as_of: datetime) -> Load:
-    feed = LandedFeed(*snapshot.responses())
-    return Load(store, "load", feed, feed.requested_ids(), as_of)
-
-
 def _loaded_store(snapshot: Snapshot, as_of: datetime) -> Store:
     store = restored_store(snapshot)
-    _load_of_landed(snapshot, store, as_of).execute()
+    load_of_landed(snapshot, store, as_of).execute()
     return store
 
 
@@ -57,7 +50,7 @@ def first_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TI
     """Create a store from nothing, load every station's last seven days, and return them."""
     snapshot = Snapshot(spark, data_dir)
     store = empty_store(snapshot, namespace=unique_name("weather"))
-    _load_of_landed(snapshot, store, as_of).execute()
+    load_of_landed(snapshot, store, as_of).execute()
     return store.readings().drop(DATE)
 
 
@@ -75,8 +68,9 @@ def station_refresh(
 ) -> DataFrame:
     """Refresh only the stations that delivered something new, and return all stored stations."""
     snapshot = Snapshot(spark, data_dir)
-    store = restored_store(snapshot)
-    store.upsert_stations(_load_of_landed(snapshot, store, as_of).stations)
+    store, marks = empty_store(snapshot), high_water_marks(snapshot.readings())
+    store.upsert_stations(snapshot.stations())
+    store.upsert_stations(load_of_landed(snapshot, store, as_of, marks=marks).stations)
     return store.stations()
 
 
@@ -85,33 +79,7 @@ def load_run_report(
 ) -> DataFrame:
     """Run the load, and return its written report of what became of every response."""
     snapshot = Snapshot(spark, data_dir)
-    return _load_of_landed(snapshot, restored_store(snapshot), as_of).execute()
-
-
-def load_retry_after_stop(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
-) -> DataFrame:
-    """A recovery drill: stop a load at its worst moment, retry it, and count each station's rows.
-
-    The first attempt writes the stations and only the newer half of its readings, which moves
-    the cursors past the older half. It is retried twice, with nothing but its run folder.
-    """
-    snapshot = Snapshot(spark, data_dir)
-    store = restored_store(snapshot)
-    stopped = _load_of_landed(snapshot, store, as_of)
-    counted = store.readings().groupBy(STATION).agg(F.count("*").alias("rows_before"))
-    before = stopped.run.pin("rows_before", counted)
-
-    middle = stopped.readings.agg(F.percentile_approx(TIME, 0.5, 100).cast("long")).first()[0]
-    store.upsert_stations(stopped.stations)
-    store.upsert_readings(stopped.readings.where(F.col(TIME).cast("long") > F.lit(middle)))
-    for _retry in range(2):
-        _load_of_landed(snapshot, Store(spark, store.root), as_of).execute()
-
-    after = store.readings().groupBy(STATION)
-    after = after.agg(F.count("*").alias("rows_after"), F.max(TIME).alias("latest_observation"))
-    stations = store.stations().select(STATION)
-    return stations.join(before, STATION, "left").join(after, STATION, "left").fillna(0)
+    return load_of_landed(snapshot, restored_store(snapshot), as_of).execute()
 
 
 def load_then_metrics(
@@ -122,19 +90,27 @@ def load_then_metrics(
     return station_metrics(store.stations(), store.readings(), as_of)
 
 
-def live_service_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one tick of the hourly poller on the real clock, and report on every id asked for.
+def second_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Load the same responses twice, and show how each id's cursor moves and what loads again.
 
-    The service is the one named by ``spark.windvane.service.url``. Without that setting the tick
-    is a rehearsal against the snapshot's recorded responses; ``answered_by`` tells which it was.
+    An id whose readings name another station never gets a cursor, and so loads them every time.
     """
     snapshot = Snapshot(spark, data_dir)
-    url = spark.conf.get(SERVICE_URL_SETTING, None)
-    transport = HttpTransport(url) if url else RecordedTransport(*snapshot.responses())
-    service = Service(transport, spark.conf.get(USER_AGENT_SETTING, DEFAULT_USER_AGENT))
-    poller = Poller(restored_store(snapshot), service, snapshot.load_requests())
-    poller.poll(every=None).awaitTermination()
-    return poller.result().withColumn("answered_by", F.lit(url or "recorded responses"))
+    root = restored_store(snapshot).root
+
+    def run(run_id: str, cursor: str) -> DataFrame:
+        load = load_of_landed(snapshot, Store(spark, root), as_of, run_id)
+        by_id = load.execute().groupBy("requested_id")
+        cursors = load.windows.select("requested_id", F.col("latest_observation").alias(cursor))
+        loaded = by_id.agg(F.sum("rows_upserted").alias(f"{run_id}_rows"))
+        return cursors.join(loaded, "requested_id")
+
+    both = run("first", "cursor_before").join(run("second", "cursor_between"), "requested_id")
+    after = Store(spark, root).marks().toDF("requested_id", "cursor_after")
+    cursors = "cursor_before", "cursor_between", "cursor_after"
+    return both.join(after, "requested_id", "left").select(
+        "requested_id", *cursors, "first_rows", "second_rows"
+    )
 
 
 def stored_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +149,48 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = merges.backfill(store, "backfill", snapshot.documents())
     sizes = store.readings().groupBy(DATE).agg(F.count("*").alias("rows_after"))
     return changes.join(sizes, DATE, "right").fillna(0)
+
+
+def checked_table_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all stored and offered readings as one unordered dump; count what became of them."""
+    snapshot = Snapshot(spark, data_dir)
+    store, readings = empty_store(snapshot), snapshot.readings()
+    store.upsert_stations(snapshot.stations())
+    dump = readings.union(snapshot.batches().select(*readings.columns))
+    set_aside = import_dump(store, "import", dump).select(STATION, "reason")
+    fates = store.readings().select(STATION, F.lit("stored").alias("disposition")).union(set_aside)
+    return fates.fillna("").groupBy(STATION, "disposition").agg(F.count("*").alias("row_count"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batches, then the stations, and tell which quarantined batches that releases."""
+    snapshot = Snapshot(spark, data_dir)
+    intake = BatchIntake(restored_store(snapshot))
+    intake.offer("merge", snapshot.batches())
+    merges.merge_stations(intake.store, "stations", snapshot.station_responses())
+    return intake.replay("replay")
+
+
+def retire_old_readings(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Move the readings that neither metric needs to the history; tell what each station keeps."""
+    snapshot = Snapshot(spark, data_dir)
+    store = empty_store(snapshot)
+    store.upsert_readings(snapshot.readings())
+    store.retire(as_of)
+
+    kept, retired = F.col("kept"), F.col("retired")
+    times = store.readings().select(STATION, F.col(TIME).alias("kept"))
+    old_times = store.history().select(STATION, F.col(TIME).alias("retired"))
+    return (
+        times.unionByName(old_times, allowMissingColumns=True)
+        .groupBy(STATION)
+        .agg(
+            F.count(kept).alias("rows_kept"),
+            F.count(retired).alias("rows_retired"),
+            F.min(kept).alias("earliest_kept"),
+            F.max(kept).alias("latest_observation"),
+            F.max(retired).alias("latest_retired"),
+        )
+    )

@@ -1,10 +1,10 @@
--- uses: dedupe_last_write
+-- uses: latest_deliveries
 WITH pairs AS (
     SELECT station_id,
            abs(wind_speed - lag(wind_speed) OVER in_order) AS change,
            lag(observation_timestamp) OVER in_order AS first_observation,
            observation_timestamp AS last_observation
-    FROM dedupe_last_write
+    FROM latest_deliveries
     WHERE wind_speed IS NOT NULL AND observation_timestamp >= TIMESTAMPTZ '2024-03-06 00:00:00+00'
     WINDOW in_order AS (PARTITION BY station_id ORDER BY observation_timestamp)
 )

@@ -1,2 +1,2 @@
--- uses: dedupe_last_write
-SELECT * FROM dedupe_last_write SEMI JOIN stations USING (station_id)
+-- uses: latest_deliveries
+SELECT * FROM latest_deliveries SEMI JOIN stations USING (station_id)

@@ -1,4 +1,4 @@
--- uses: dedupe_last_write
+-- uses: latest_deliveries
 SELECT station_id,
        CAST(date_trunc('week', make_timestamp(epoch_us(observation_timestamp))) AS DATE)
            AS week_start,
@@ -8,6 +8,6 @@ SELECT station_id,
            AS avg_temperature,
        min(observation_timestamp) AS first_observation,
        max(observation_timestamp) AS last_observation
-FROM (SELECT *, CAST(round(temperature * 100) AS HUGEINT) AS hundredths FROM dedupe_last_write)
+FROM (SELECT *, CAST(round(temperature * 100) AS HUGEINT) AS hundredths FROM latest_deliveries)
 WHERE temperature IS NOT NULL
 GROUP BY 1, 2

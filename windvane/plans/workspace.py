@@ -1,7 +1,13 @@
 """Fresh places for what a job on a snapshot writes."""
 
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from windvane.loading.incremental import Load
 from windvane.session import new_workspace
 from windvane.sources.runs import RunFolder
+from windvane.sources.service import LandedFeed
 from windvane.sources.snapshot import Snapshot
 from windvane.sources.store import Store
 
@@ -19,3 +25,15 @@ def restored_store(snapshot: Snapshot, namespace: str | None = None) -> Store:
 def new_run(snapshot: Snapshot) -> RunFolder:
     """A run folder for a job that needs no store."""
     return RunFolder(snapshot.spark, new_workspace(snapshot.spark, "run"))
+
+
+def load_of_landed(
+    snapshot: Snapshot,
+    store: Store,
+    as_of: datetime,
+    run_id: str = "load",
+    marks: DataFrame | None = None,
+) -> Load:
+    """A load, not yet run, of all the snapshot's landed responses."""
+    feed = LandedFeed(*snapshot.responses())
+    return Load(store, run_id, feed, feed.requested_ids(), as_of, marks)

@@ -6,6 +6,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -13,11 +14,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from windvane.functions.responses import TOO_LARGE
+from windvane.sources.service import MAX_PARTS
+
 # Executors receive this module with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ANSWER = pa.schema(
     {
+        "response_id": pa.int64(),
         "requested_id": pa.string(),
         "http_status": pa.int32(),
         "fetch_error": pa.string(),
@@ -38,20 +43,44 @@ def open_url(request: urllib.request.Request, timeout: float):
     return urllib.request.build_opener(_KeepRedirects).open(request, timeout=timeout)
 
 
+def _quoted_path(request: dict) -> str:
+    """The request's path, with the id as exactly one segment of it, whatever the id holds."""
+    station_id = request["requested_id"]
+    segment = urllib.parse.quote(station_id, safe="")
+    if segment in (".", ".."):
+        segment = segment.replace(".", "%2E")
+    return request["request_path"].replace(f"/stations/{station_id}", f"/stations/{segment}", 1)
+
+
+def _halves(params: dict[str, str]) -> list[dict[str, str]]:
+    """The two halves of a window that includes both its ends; none if it cannot be halved."""
+    if "start" not in params:
+        return []
+    start, end = (datetime.fromisoformat(params[name]) for name in ("start", "end"))
+    middle = start + (end - start) // 2
+    halves = [(start, middle), (middle + timedelta(microseconds=1), end)] if start < end else []
+    return [{"start": first.isoformat(), "end": last.isoformat()} for first, last in halves]
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Asks a live service, with at most ``connections`` requests under way at a time.
 
     ``opener`` can be exchanged to add a proxy or credentials. A task that is lost sends its
     requests again, which is harmless, as they only read.
+
+    Spark cannot parse JSON beyond 128 MiB. A window whose answer exceeds ``max_body_bytes`` is
+    therefore halved until the parts fit, and each part becomes a response. They are fetched oldest
+    first and end at a failure or after ``MAX_PARTS``, so the next load goes on where they ended.
     """
 
     base_url: str
     connections: int = 16
     opener: Callable = open_url
+    max_body_bytes: int = 32 << 20
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """One answer per request; see `windvane.sources.service.Transport`."""
+        """The answers to the requests; see `windvane.sources.service.Transport`."""
         spread = requests.repartition(self.connections, "requested_id")
         return spread.mapInArrow(self._send_all, from_arrow_schema(_ANSWER))
 
@@ -59,13 +88,27 @@ class HttpTransport:
         """Answers are handed on one by one, so a task holds a single body at a time."""
         for batch in batches:
             for request in batch.to_pylist():
-                answer = {"requested_id": request["requested_id"], **self._get(request)}
-                yield pa.RecordBatch.from_pylist([answer], _ANSWER)
-
-    def _get(self, request: dict) -> dict:
-        url = self.base_url.rstrip("/") + urllib.parse.quote(request["request_path"])
-        if request["params"]:
-            url += "?" + urllib.parse.urlencode(request["params"])
+                for part, answer in zip(range(MAX_PARTS), self._answers(request)):
+                    answer["requested_id"] = request["requested_id"]
+                    answer["response_id"] = request["request_number"] + part
+                    yield pa.RecordBatch.from_pylist([answer], _ANSWER)
+
+    def _answers(self, request: dict) -> Iterator[dict]:
+        windows = [dict(request["params"])]
+        while windows:
+            params = windows.pop()
+            answer = self._get(request, params)
+            if answer.get("fetch_error") == TOO_LARGE and (halves := _halves(params)):
+                windows += reversed(halves)
+                continue
+            yield answer
+            if "fetch_error" in answer or answer["http_status"] // 100 != 2:
+                return
+
+    def _get(self, request: dict, params: dict[str, str]) -> dict:
+        url = self.base_url.rstrip("/") + _quoted_path(request)
+        if params:
+            url += "?" + urllib.parse.urlencode(params)
         prepared = urllib.request.Request(url, headers=dict(request["headers"]))
         try:
             try:
@@ -73,7 +116,9 @@ class HttpTransport:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                body = response.read().decode("utf-8-sig", "replace")
-            return {"http_status": response.status, "body": body}
+                body = response.read(self.max_body_bytes + 1)
         except (OSError, HTTPException) as error:
             return {"fetch_error": f"{type(error).__name__}: {error}"}
+        if len(body) > self.max_body_bytes:
+            return {"http_status": response.status, "fetch_error": TOO_LARGE}
+        return {"http_status": response.status, "body": body.decode("utf-8-sig", "replace")}

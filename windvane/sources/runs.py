@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windvane.sources.tables import exists
+from windvane.sources.files import Files
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -27,7 +27,7 @@ class RunFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
+        self.spark, self.path, self._files = spark, str(path), Files(spark)
 
     def pin(self, step: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step, written now unless an earlier attempt finished it.
@@ -53,7 +53,7 @@ class RunFolder:
         """The folder of a step's finished attempt, or else a free one; and which of the two."""
         for attempt in count(1):
             path = f"{self.path}/{plain_name(step)}" + (f".{attempt}" if attempt > 1 else "")
-            if not exists(self.spark, path):
+            if not self._files.exists(path):
                 return path, False
-            if exists(self.spark, f"{path}/_SUCCESS"):
+            if self._files.exists(f"{path}/_SUCCESS"):
                 return path, True

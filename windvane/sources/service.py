@@ -4,13 +4,15 @@ Requests and answers are tables, so a load asks for any number of stations at on
 request is a row like any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import format_instant
+from windvane.functions.clock import format_instant, instant, now
 from windvane.functions.responses import NOT_FOUND
 from windvane.schemas import RESPONSES
 from windvane.sources.runs import RunFolder
@@ -19,15 +21,33 @@ from windvane.sources.runs import RunFolder
 TIMEOUTS = {"observations": 30, "station": 10}
 DEFAULT_USER_AGENT = "windvane"
 
+# One request can be answered in this many parts.
+MAX_PARTS = 256
+
+_NUMBERED_FROM = datetime(2024, 1, 1, tzinfo=UTC)
+_NUMBERING_LANES = 256
+
+
+def _request_number() -> Column:
+    """Numbers that grow from run to run with the clock, and within a run depend on the ids alone.
+
+    Each second has room for 16 million ids. They are ranked in lanes, so that no task ranks all.
+    """
+    lane = F.pmod(F.xxhash64("requested_id"), _NUMBERING_LANES)
+    rank = F.row_number().over(Window.partitionBy(lane).orderBy("requested_id")).cast("long")
+    seconds = int((now() - _NUMBERED_FROM).total_seconds())
+    return (seconds << 32) + (rank * _NUMBERING_LANES + lane) * MAX_PARTS
+
 
 class Transport(Protocol):
     """Something that answers requests."""
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """One row of ``requested_id``, ``http_status``, ``fetch_error`` and ``body`` per request.
+        """At least one answer per request, with the columns of `RESPONSES` but ``fetched_at``.
 
         A request has ``endpoint``, ``requested_id``, ``request_path``, the maps ``params`` and
-        ``headers``, and ``timeout_seconds``. The status is null if the service was not reached.
+        ``headers``, ``timeout_seconds``, and a ``request_number`` from which its answers can be
+        numbered. The status is null if the service was not reached.
         """
 
 
@@ -53,24 +73,33 @@ def latest_responses(responses: DataFrame, ids: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Stands in for the network: answers with an id's latest recorded response, or with 404."""
+    """Stands in for the network: answers with an id's latest recorded response, or with 404.
+
+    Answers keep their recorded numbers. With a clock, only those fetched by then exist.
+    """
 
     observation_responses: DataFrame
     station_responses: DataFrame
+    clock: Callable[[], datetime] | None = None
 
     def send(self, requests: DataFrame) -> DataFrame:
         """One answer per request; see `Transport`."""
         observations = self._answer(requests, "observations", self.observation_responses)
         return observations.unionByName(self._answer(requests, "station", self.station_responses))
 
-    @staticmethod
-    def _answer(requests: DataFrame, endpoint: str, recorded: DataFrame) -> DataFrame:
-        asked = requests.where(F.col("endpoint") == endpoint).select("requested_id")
+    def _answer(self, requests: DataFrame, endpoint: str, recorded: DataFrame) -> DataFrame:
+        if self.clock:
+            recorded = recorded.where(F.col("fetched_at") <= instant(self.clock()))
+        asked = requests.where(F.col("endpoint") == endpoint)
         status = F.when(F.col("response_id").isNull(), NOT_FOUND).otherwise(F.col("http_status"))
         # Compressed bodies look far smaller than they are, and must not be broadcast.
         answers = latest_responses(recorded, asked).hint("merge")
         return asked.join(answers, "requested_id", "left").select(
-            "requested_id", status.alias("http_status"), "fetch_error", "body"
+            F.coalesce("response_id", "request_number").alias("response_id"),
+            "requested_id",
+            status.alias("http_status"),
+            "fetch_error",
+            "body",
         )
 
 
@@ -111,15 +140,12 @@ class Service:
             params.alias("params"),
             F.create_map(F.lit("User-Agent"), F.lit(self.user_agent)).alias("headers"),
             F.lit(TIMEOUTS[endpoint]).alias("timeout_seconds"),
+            _request_number().alias("request_number"),
         )
 
     def _ask(self, requests: DataFrame, run: RunFolder, step: str) -> DataFrame:
         """Answers are landed before they are read, or every later action would ask again."""
-        numbering = {
-            "response_id": F.monotonically_increasing_id(),
-            "fetched_at": F.current_timestamp(),
-        }
-        answers = self.transport.send(requests).withColumns(numbering)
+        answers = self.transport.send(requests).withColumn("fetched_at", F.current_timestamp())
         return run.pin(step, lambda: answers.select(*RESPONSES.names))
 
 

@@ -4,23 +4,35 @@
 
     <root>/stations/                 one row per station
     <root>/weather_observations/     one row per station and instant, by UTC date
+    <root>/history/                  the readings that have been retired, in the same form
     <root>/marks/                    each station's latest instant
     <root>/runs/<run id>/            a run's pinned decisions, its quarantine and its report
     <root>/streams/<name>/           a stream's saved progress
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane import schemas
-from windvane.operators.keyed import last_write
-from windvane.operators.worklist import high_water_marks
+from windvane.functions.clock import last_full_week
+from windvane.operators import periods
+from windvane.operators.keyed import last_write, sifted
+from windvane.operators.worklist import high_water_marks, of_stations
 from windvane.schemas import DATE, READING_KEY, STATION
-from windvane.session import configure, side_by_side
+from windvane.session import checkpoint, configure, side_by_side
+from windvane.sources.files import Files
 from windvane.sources.runs import RunFolder, plain_name
-from windvane.sources.tables import DailyTable, WholeTable, qualified
+from windvane.sources.tables import DailyTable, MergedTable, WholeTable, check_keys
+
+
+def marks_table(spark: SparkSession, path: str) -> MergedTable:
+    """A table of each station's ``latest_observation``, which adding rows can only move on."""
+    return MergedTable(
+        spark, path, schemas.MARKS, lambda marks: high_water_marks(marks.toDF(*READING_KEY))
+    )
 
 
 class Store:
@@ -30,23 +42,28 @@ class Store:
     ``<namespace>.stations`` and ``<namespace>.weather_observations``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str | None = None,
+        files: Files | None = None,
+    ):
         self.spark = configure(spark)
-        self.root = qualified(spark, str(root))
+        self.root = Files(spark).qualified(str(root))
         self.namespace = namespace and plain_name(namespace)
-        self._stations = WholeTable(spark, f"{self.root}/stations", schemas.STATIONS)
-        self._readings = DailyTable(
-            spark, f"{self.root}/weather_observations", schemas.OBSERVATIONS, READING_KEY
+        self._stations = WholeTable(spark, f"{self.root}/stations", schemas.STATIONS, files)
+        self._readings, self._history = (
+            DailyTable(spark, f"{self.root}/{name}", schemas.OBSERVATIONS, READING_KEY, files)
+            for name in ("weather_observations", "history")
         )
-        self._marks = WholeTable(spark, f"{self.root}/marks", schemas.MARKS)
+        self._marks = marks_table(spark, f"{self.root}/marks")
 
     def create(self) -> "Store":
-        """Create the tables and the namespace where they are absent. Stored rows are left alone."""
+        """Get ready to write: create what is absent, and finish a swap that broke off."""
         self._stations.create()
         self._readings.create()
-        if self.namespace:
-            self._register()
-        return self
+        return self.register() if self.namespace else self
 
     def stations(self) -> DataFrame:
         """The stations as they are now. Read again after a write."""
@@ -56,43 +73,72 @@ class Store:
         """The observations as they are now; see `DailyTable.read`."""
         return self._readings.read(days)
 
-    def marks(self) -> DataFrame:
-        """Each station's ``latest_observation``, from which its next load starts.
+    def history(self) -> DataFrame:
+        """The observations that `retire` has moved out."""
+        return self._history.read()
+
+    def marks(self, station_ids: str | Sequence[str] | None = None) -> DataFrame:
+        """The ``latest_observation`` of some stations or of all, from which the next load starts.
 
         The first call works them out from all readings. From then on every upsert moves them,
         so that an hourly load does not scan the whole history.
         """
         if not self._marks.exists():
             self._marks.replace(high_water_marks(self.readings()))
-            self._marks.create()
-        return self._marks.read()
+        return of_stations(self._marks.read(), station_ids)
 
     def upsert_stations(self, stations: DataFrame) -> None:
-        """Insert stations, one row each, or replace all their attributes, nulls included."""
+        """Insert stations, or replace all their attributes, nulls included.
+
+        A null or repeated id raises `BadKeyError`, and nothing is written.
+        """
         incoming = stations.select(*schemas.STATIONS.names, F.lit(True).alias("is_new"))
         both = self.stations().withColumn("is_new", F.lit(False)).union(incoming)
-        self._stations.replace(last_write(both, [STATION], ["is_new"]))
+        merged = last_write(both, [STATION], ["is_new"])
+        self._stations.replace(merged, check=lambda: check_keys(stations, [STATION]))
         self._refresh_catalog()
 
-    def upsert_readings(self, readings: DataFrame, days: set[int] | None = None) -> None:
-        """Insert readings, one row each, or replace all their measures; see `DailyTable.upsert`."""
-        self._readings.upsert(readings, days)
+    def upsert_readings(self, readings: DataFrame) -> None:
+        """Insert readings, or replace all their measures; see `DailyTable.upsert`.
+
+        A null or repeated key raises `BadKeyError`, and nothing is written.
+        """
+        self._readings.upsert(readings)
         # The marks move last, so that they are never ahead of a reading that is still missing.
         if self._marks.exists():
-            times = readings.select(*READING_KEY).union(self._marks.read())
-            self._marks.replace(high_water_marks(times))
+            self._marks.add(readings.select(*READING_KEY).toDF(*schemas.MARKS.names))
         self._refresh_catalog()
 
     def fill(self, stations: DataFrame, readings: DataFrame) -> "Store":
-        """Take over both tables from elsewhere, such as a snapshot or a database."""
-        files = Store(self.spark, self.root)
+        """Take over both tables from elsewhere, such as a snapshot or a database.
+
+        A table with a null or repeated key is refused whole. Readings may name unknown stations.
+        To sort a dump into what can be stored and what cannot, see `loading.imports`.
+        """
+        unnamed = Store(self.spark, self.root)
         side_by_side(
             self.spark,
-            lambda: files.upsert_stations(stations),
-            lambda: files.upsert_readings(readings),
+            lambda: unnamed.upsert_stations(stations),
+            lambda: unnamed.upsert_readings(readings),
         )
         return self.create()
 
+    def retire(self, as_of: datetime) -> None:
+        """Move to the history the readings from before the last full week, which no metric needs.
+
+        Each station's latest reading stays however old it is, or the station would look new. The
+        history is written first, so a retry after a stop loses and doubles nothing.
+        """
+        self._readings.settle()
+        old = periods.until(self.readings(), last_full_week(as_of)[0] - timedelta(microseconds=1))
+        latest = checkpoint(high_water_marks(self.readings()).toDF(*READING_KEY))
+        staying = checkpoint(sifted(old, latest, *READING_KEY).join(latest, READING_KEY))
+        moving = old.join(staying, READING_KEY, "left_anti")
+        if days := periods.days_of(moving):
+            self._history.upsert(moving)
+            self._readings.replace_dates(periods.on_days(staying, days), days)
+            self._refresh_catalog()
+
     def compact(self, first: date, last: date) -> None:
         """Rewrite a range of dates, to merge the small files that hourly loads have appended."""
         self._readings.replace_dates(self.readings().where(F.col(DATE).between(first, last)))
@@ -110,8 +156,13 @@ class Store:
         if self.namespace:
             self.create()
 
-    def _register(self) -> None:
-        """Make the catalog know both tables, with all their current dates and files."""
+    def register(self) -> "Store":
+        """Make the catalog know both tables as they are now, without writing to the store."""
+        if not (self._stations.is_settled() and self._readings.is_settled()):
+            raise OSError(f"A write to {self.root} is under way, or has to be retried")
+        # Unlike the catalog, reading notices lost data.
+        self.stations()
+        self.readings()
         stations = f"`{self.namespace}`.stations"
         readings = f"`{self.namespace}`.weather_observations"
         owner = f"Kept by the store at {self.root}"
@@ -135,3 +186,4 @@ class Store:
                 raise ValueError(f"{table} exists, but does not belong to the store at {self.root}")
         self.spark.catalog.refreshTable(stations)
         self.spark.catalog.recoverPartitions(readings)
+        return self

@@ -1,33 +1,39 @@
-"""Parquet tables that can be written again after a failure. Each expects one writer at a time."""
+"""Parquet tables that lose nothing when a write breaks off. Each expects one writer at a time.
 
-from collections.abc import Collection, Sequence
+Partitions are replaced by a *swap*, for which a table has a folder beside it::
+
+    <table>.swaps/<id>/new/        replacement partitions while they are being written
+    <table>.swaps/pending/new/     the same once they are complete, until each is moved in
+    <table>.swaps/<id>/old/        afterwards, the partitions that were replaced
+    <table>.swaps/known/           an empty folder for every partition that has been written
+
+A swap counts from the one rename that makes it pending. If it then breaks off, readers take the
+partitions from where they wait, and the next write moves them in. A known partition that is in
+neither place has been lost, and reading it is an error.
+"""
+
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from windvane.functions.clock import utc_date
-from windvane.schemas import DATE, TIME
+from windvane.operators.periods import days_of, with_date
+from windvane.schemas import DATE
 from windvane.session import side_by_side
+from windvane.sources.files import Files
 
 
-def _on_file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    file_system, location = _on_file_system(spark, path)
-    return file_system.exists(location)
+class LostDataError(OSError):
+    """Rows that were once stored are gone."""
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path in full, with its scheme. The catalog would look for a relative one elsewhere."""
-    file_system, location = _on_file_system(spark, path)
-    return file_system.makeQualified(location).toString()
+class BadKeyError(ValueError):
+    """Rows offered to a keyed table have a null or a repeated key."""
 
 
 def day_number(day: date) -> int:
@@ -35,120 +41,229 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
-def with_date(rows: DataFrame) -> DataFrame:
-    """Add ``observation_date``, the UTC date of each row's timestamp, unless it is there."""
-    return rows if DATE in rows.columns else rows.withColumn(DATE, utc_date(TIME))
-
-
-def days_of(rows: DataFrame) -> set[int]:
-    """The day numbers of the dates that rows fall on. The calendar bounds how many there are."""
-    days = with_date(rows).select(F.unix_date(DATE).alias("day")).distinct()
-    return {row.day for row in days.collect()}
+def check_keys(rows: DataFrame, key: Sequence[str], partition: Column | None = None) -> set:
+    """Refuse rows with a null or repeated key. Return the values that ``partition`` takes."""
+    is_null = reduce(lambda a, b: a | b, map(F.isnull, key))
+    offence = F.when(is_null | (F.col("count") > 1), F.struct(*key).cast("string"))
+    part = F.lit(True) if partition is None else partition
+    keys = rows.groupBy(part.alias("part"), *key).count()
+    offences = dict(keys.groupBy("part").agg(F.min(offence)).collect())
+    if example := min(filter(None, offences.values()), default=None):
+        raise BadKeyError(f"The key {example} is null or repeated; nothing was written")
+    return set(offences)
 
 
 def _on_days(days: Collection[int]) -> Column:
     return F.unix_date(DATE).isin(sorted(days))
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """The limit tells the optimiser that there is nothing to scan."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Swap in new partitions when the job commits; until then it can read the old ones."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+class _SwappedTable:
+    """A folder of partitions that are replaced by swaps."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, files: Files | None):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._files = files or Files(spark)
+        self._swaps = f"{path}.swaps"
+        self._pending, self._known = f"{self._swaps}/pending", f"{self._swaps}/known"
 
-class WholeTable:
-    """A table that is replaced as a whole, possibly by rows worked out from itself.
-
-    It is kept as the only partition of a folder. A plain overwrite would clear the old rows
-    before the new ones are written, and a failed job would then lose the table.
-    """
+    def is_settled(self) -> bool:
+        """Whether all partitions are in the table's own folder, where other programs look."""
+        return not self._files.exists(self._pending)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.data_path = f"{path}/edition=current"
+    def settle(self) -> None:
+        """Finish a pending swap. Only the table's writer may do this."""
+        if self.is_settled():
+            return
+        self._files.make(self.path)
+        self._files.make(f"{self._pending}/old")
+        waiting = self._files.names(f"{self._pending}/new")
+        self._remember(waiting)
+        for name in sorted(waiting):
+            if self._files.exists(f"{self.path}/{name}"):
+                self._files.move(f"{self.path}/{name}", f"{self._pending}/old/{name}")
+            self._files.move(f"{self._pending}/new/{name}", f"{self.path}/{name}")
+        self._files.move(self._pending, f"{self._swaps}/{uuid.uuid4().hex}")
+
+    def _swap(self, write: Callable[[str], None], check: Callable | None) -> None:
+        """Swap in the partitions that ``write`` puts in a folder, unless it or ``check`` fails."""
+        staged = f"{self._swaps}/{uuid.uuid4().hex}"
+        side_by_side(self.spark, lambda: write(f"{staged}/new"), *filter(None, [check]))
+        self.settle()
+        self._files.move(staged, self._pending)
+        self.settle()
+
+    def _remember(self, partitions: set[str]) -> None:
+        for name in partitions - self._present(self._known, partitions):
+            self._files.make(f"{self._known}/{name}")
+
+    def _present(self, folder: str, partitions: set[str] | None) -> set[str]:
+        """Which of some partitions a folder holds, without listing it; or all that it holds."""
+        if partitions is None:
+            return self._files.names(folder)
+        return {name for name in partitions if self._files.exists(f"{folder}/{name}")}
+
+    def _locate(self, partitions: set[str] | None) -> dict[str, list[str]]:
+        """The folders to read for some partitions or for all, by the folder that holds them."""
+        waiting = self._files.names(f"{self._pending}/new")
+        waiting = waiting if partitions is None else waiting & partitions
+        placed = self._present(self.path, partitions) - waiting
+        absent = None if partitions is None else partitions - placed - waiting
+        if lost := self._present(self._known, absent) - placed - waiting:
+            raise LostDataError(f"{self.path} has lost {', '.join(sorted(lost))}")
+        if partitions is None and not waiting:
+            return {self.path: [self.path]} if placed else {}
+        homes = {self.path: placed, f"{self._pending}/new": waiting}
+        return {home: [f"{home}/{name}" for name in own] for home, own in homes.items() if own}
+
+    def _no_rows(self) -> DataFrame:
+        """The limit tells the optimiser that there is nothing to scan."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+
+class WholeTable(_SwappedTable):
+    """A table of one partition, replaced as a whole, possibly by rows worked out from itself."""
+
+    _PARTITION = "edition=current"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, files: Files | None = None
+    ):
+        super().__init__(spark, path, schema, files)
+        self.data_path = f"{path}/{self._PARTITION}"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return exists(self.spark, self.data_path)
+        return bool(self._locate({self._PARTITION}))
 
     def create(self) -> None:
         """Write the table without rows, unless it exists."""
+        self.settle()
         if not self.exists():
-            self.read().write.parquet(self.data_path)
+            self.replace(self._no_rows())
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        if not self.exists():
-            return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path)
+        for folders in self._locate({self._PARTITION}).values():
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._no_rows()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these the table's rows. No rows at all leave it as it is."""
-        edition = rows.select(*self.schema.names, F.lit("current").alias("edition"))
-        _replace_partitions(edition.hint("rebalance"), self.path, "edition")
+    def replace(self, rows: DataFrame, check: Callable | None = None) -> None:
+        """Make these the table's rows, unless ``check``, which runs meanwhile, raises an error."""
+        edition = rows.select(*self.schema.names).hint("rebalance")
+        self._swap(lambda folder: edition.write.parquet(f"{folder}/{self._PARTITION}"), check)
 
 
-class DailyTable:
+class MergedTable(WholeTable):
+    """A table that is changed by adding rows, so that a change costs only what it brings.
+
+    ``merge`` reduces any rows to one per key, whatever their order and however often they repeat.
+    It is applied on reading, and now and then to the stored files.
+    """
+
+    ADDITIONS_BETWEEN_MERGES = 24
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable):
+        super().__init__(spark, path, schema)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merge(super().read())
+
+    def add(self, rows: DataFrame) -> None:
+        """Merge rows into the table."""
+        self.settle()
+        rows = rows.select(*self.schema.names)
+        additions = sum(name.startswith("part-00000") for name in self._files.names(self.data_path))
+        if 0 < additions <= self.ADDITIONS_BETWEEN_MERGES:
+            self._merge(rows).hint("rebalance").write.mode("append").parquet(self.data_path)
+        else:
+            self.replace(self._merge(super().read().unionByName(rows)))
+
+
+class DailyTable(_SwappedTable):
     """A keyed table with one partition per UTC date, and files sorted by key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self.spark, self.path, self.key = spark, path, list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        files: Files | None = None,
+    ):
         fields = [field for field in schema if field.name != DATE]
-        self.schema = StructType([*fields, StructField(DATE, DateType())])
+        super().__init__(spark, path, StructType([*fields, StructField(DATE, DateType())]), files)
+        self.key = list(key)
 
     def create(self) -> None:
-        """Write the table without rows, unless it exists."""
-        if not exists(self.spark, self.path):
-            self.append(self.read())
+        """Make the table's folder, unless it exists."""
+        self.settle()
+        if self._is_new():
+            self._files.make(self.path)
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows with their ``observation_date``, or those of some day numbers.
 
         Other dates are then not even listed, so the cost does not grow with the table's history.
         """
-        folders = [self.path] if days is None else map(self._folder_of, days)
-        folders = [folder for folder in folders if exists(self.spark, folder)]
-        if not folders:
-            return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at those already there."""
-        self._laid_out(rows).write.mode("append").partitionBy(DATE).parquet(self.path)
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", home).parquet(*folders)
+            for home, folders in self._locate(self._partitions(days)).items()
+        ]
+        return reduce(DataFrame.union, parts) if parts else self._no_rows()
+
+    def append(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
+        """Add rows without looking at those already there. ``days``, if given, are all theirs."""
+        self.create()
+        self._append(rows, days)
+
+    def replace_dates(
+        self, rows: DataFrame, days: Collection[int] = (), check: Callable | None = None
+    ) -> None:
+        """Make these the only rows of the dates that they fall on, and of ``days``.
+
+        Nothing changes if ``check``, which runs meanwhile, raises an error.
+        """
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Make these the only rows of the dates that they fall on."""
-        _replace_partitions(self._laid_out(rows), self.path, DATE)
+        def write(folder: str) -> None:
+            self._laid_out(rows).write.partitionBy(DATE).parquet(folder)
+            for name in self._partitions(days):
+                self._files.make(f"{folder}/{name}")
 
-    def upsert(self, rows: DataFrame, days: set[int] | None = None) -> None:
+        self._swap(write, check)
+
+    def upsert(self, rows: DataFrame) -> None:
         """Insert rows, or replace the stored ones with the same key. Repeating it writes nothing.
 
-        ``rows`` has one row per key and is read several times, so it should be stored already.
-        ``days``, if the caller knows them, include all that the rows fall on.
+        ``rows`` is read several times, so it should be stored already. If it has a null or a
+        repeated key, nothing is written.
 
         Only dates on which a stored row changes are rewritten. Elsewhere the new rows are
         appended, so a load of new readings writes no more than it brings.
         """
         rows = with_date(rows).select(*self.schema.names)
-        if not exists(self.spark, self.path):
-            self.append(rows)
+
+        def checked_days() -> set[int]:
+            return check_keys(rows, self.key, F.unix_date(DATE))
+
+        def find_changes() -> dict[int, bool]:
+            by_day = self._matches(self.read(days_of(rows)), rows).groupBy(F.unix_date(DATE))
+            return dict(by_day.agg(F.bool_or("differs")).collect())
+
+        self.settle()
+        if self._is_new():
+            self.replace_dates(rows, check=checked_days)
             return
 
-        days = days_of(rows) if days is None else days
-        by_day = self._matches(self.read(days), rows).groupBy(F.unix_date(DATE))
-        has_changes = dict(by_day.agg(F.bool_or("differs")).collect())
+        days, has_changes = side_by_side(self.spark, checked_days, find_changes)
         changed = {day for day in has_changes if has_changes[day]}
+        new = rows.where(_on_days(days - changed))
+        if repeated := has_changes.keys() - changed:
+            new = new.join(self._matches(self.read(repeated), new), self.key, "left_anti")
 
         def append_new_rows() -> None:
-            new = rows.where(_on_days(days - changed))
-            if repeated := has_changes.keys() - changed:
-                new = new.join(self._matches(self.read(repeated), new), self.key, "left_anti")
-            self.append(new)
+            self._append(new, days - changed)
 
         def rewrite_changed_dates() -> None:
             kept = self.read(changed).join(rows, self.key, "left_anti")
@@ -157,10 +272,20 @@ class DailyTable:
         work = {append_new_rows: days - changed, rewrite_changed_dates: changed}
         side_by_side(self.spark, *(write for write, its_days in work.items() if its_days))
 
-    def _folder_of(self, day: int) -> str:
-        """A date's partition, as Spark spells it: a year of five digits gets a plus sign."""
-        sign = "+" if day > day_number(date.max) else ""
-        return f"{self.path}/{DATE}={sign}{np.datetime64(day, 'D')}"
+    def _is_new(self) -> bool:
+        return not self._files.exists(self.path) and not self._locate(None)
+
+    def _append(self, rows: DataFrame, days: Collection[int] | None) -> None:
+        self._laid_out(rows).write.mode("append").partitionBy(DATE).parquet(self.path)
+        self._remember(self._present(self.path, self._partitions(days)))
+
+    @staticmethod
+    def _partitions(days: Collection[int] | None) -> set[str] | None:
+        """Some dates' partitions, as Spark spells them: a five-digit year gets a plus sign."""
+        if days is None:
+            return None
+        last = day_number(date.max)
+        return {f"{DATE}={'+' * (day > last)}{np.datetime64(day, 'D')}" for day in days}
 
     def _matches(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The stored rows whose key is among ``rows``, and whether that row ``differs``."""

@@ -19,10 +19,11 @@ from windvane.functions.rounding import hundredths, mean_of_hundredths
 from windvane.operators import metrics, periods
 from windvane.operators.batches import DELIVERY_ORDER, has_key, latest_deliveries
 from windvane.operators.ordered import Series, busy_keys, time_slice
+from windvane.operators.periods import days_of, with_date
 from windvane.schemas import DATE, STATION, TIME
 from windvane.session import side_by_side
 from windvane.sources.runs import RunFolder
-from windvane.sources.tables import DailyTable, WholeTable, day_number, days_of, with_date
+from windvane.sources.tables import DailyTable, WholeTable, day_number
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
 
@@ -49,7 +50,7 @@ class DigestStream(StreamJob):
         )
         readings = self.log.latest(days, among=with_date(batch).select(*STATION_DAY).distinct())
         run = RunFolder(self.spark, f"{self.folder}/runs/{batch_id}")
-        self.digests.upsert(run.pin("digests", lambda: self.digest(readings)), days)
+        self.digests.upsert(run.pin("digests", lambda: self.digest(readings)))
         self.publish(days)
 
     @abstractmethod
@@ -162,13 +163,10 @@ class LargestWindChange(DigestStream):
             .withColumns(overnight)
             .withColumn("record", F.least("record", metrics.change_record()))
         )
-        best = metrics.best_record(contenders, STATION)
-        # A station that has lost its last pair keeps an empty row, which replaces its record.
-        holders = self.records.read().select(STATION)
-        self.records.replace(holders.join(best, STATION, "full"))
+        self.records.replace(metrics.best_record(contenders, STATION))
 
     def result(self) -> DataFrame:
-        return self.records.read().where(F.isnotnull("max_wind_speed_change"))
+        return self.records.read()
 
 
 class ReportingSessions(DigestStream):

@@ -8,10 +8,10 @@ from windvane.operators import worklist
 from windvane.operators.features import flatten_responses, is_valid
 from windvane.operators.keyed import flag_members, lookup
 from windvane.operators.stations import flatten_stations, latest_attributes
-from windvane.schemas import OBSERVATIONS, STATION, TIME
+from windvane.schemas import MARKS, OBSERVATIONS, STATION, STATIONS, TIME
 from windvane.session import side_by_side, spread
 from windvane.sources.service import Feed
-from windvane.sources.store import Store
+from windvane.sources.store import Store, marks_table
 from windvane.streaming.cursors import advance_cursors
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
@@ -31,6 +31,7 @@ class IngestStream(StreamJob):
         super().__init__(store.spark, store.stream_folder(name))
         self.store, self.feed, self.name = store.create(), feed, name
         self.log = DeliveryLog(self.spark, f"{self.folder}/log", outcomes.RESPONSE_ORDER)
+        self.marks = marks_table(self.spark, f"{self.folder}/marks")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.run(f"{self.name}-{batch_id}").has("report"):
@@ -44,29 +45,28 @@ class IngestStream(StreamJob):
 class _BatchLoad:
     """One micro-batch. Making it pins each response's window; `write` then changes the store.
 
-    A run starts from the cursors that the run before it pinned, not from the stored readings,
-    so a replay chooses the same windows however much of the first attempt reached the tables.
+    The windows are pinned before the stream's cursors move, so a replay chooses the same ones
+    however much of the first attempt reached the tables. Only cursors that move and stations that
+    change are written.
     """
 
     def __init__(self, stream: IngestStream, responses: DataFrame, batch_id: int):
         self.stream, self.store, self.responses = stream, stream.store, responses
         origin = self.store.run(f"{stream.name}-origin")
         self.run = self.store.run(f"{stream.name}-{batch_id}")
-        self.previous = self.store.run(f"{stream.name}-{batch_id - 1}") if batch_id else origin
 
-        features, self.original, _ = side_by_side(
+        features, self.original, marks = side_by_side(
             stream.spark,
             lambda: self.run.pin("features", flatten_responses(spread(responses))),
             lambda: origin.pin("known", lambda: self.store.stations().select(STATION)),
-            lambda: origin.pin("marks", self._stored_marks),
+            self._current_marks,
         )
-        self.marks = self.previous.read("marks")
         delivering = features.where(F.isnotnull("pos")).select("requested_id").distinct()
         self.lookups = self.run.pin(
             "lookups", lambda: flatten_stations(stream.feed.stations(delivering, self.run))
         )
         offers = self.run.pin("offers", self._offers(features))
-        self.cursors = self.run.pin("cursors", lambda: advance_cursors(offers, self.marks))
+        self.cursors = self.run.pin("cursors", lambda: advance_cursors(offers, marks))
         cursor_before = self.cursors.select("response_id", "latest_observation")
         self.features = worklist.with_window(
             lookup(features, cursor_before, "response_id"), F.col("fetched_at")
@@ -78,8 +78,8 @@ class _BatchLoad:
         verdicts, *_ = side_by_side(
             self.stream.spark,
             lambda: self.run.pin("verdicts", outcomes.decide_outcomes(tallies)),
-            lambda: self.run.pin("marks", self._moved_marks),
-            lambda: self.store.upsert_stations(self.run.pin("stations", self._described_stations)),
+            lambda: self.stream.marks.add(self._moved_marks()),
+            self._refresh_stations,
         )
         loaded = outcomes.loaded_readings(self.features, verdicts)
         failed = outcomes.failed_responses(self.responses, verdicts)
@@ -90,22 +90,23 @@ class _BatchLoad:
         )
         self.run.pin("report", verdicts)
 
-    def _stored_marks(self) -> DataFrame:
-        return self.store.marks().withColumnRenamed(STATION, "requested_id")
+    def _current_marks(self) -> DataFrame:
+        if not self.stream.marks.exists():
+            self.stream.marks.replace(self.store.marks())
+        return self.stream.marks.read().withColumnRenamed(STATION, "requested_id")
 
     def _moved_marks(self) -> DataFrame:
-        candidates = self.marks.union(self.cursors.select("requested_id", "next_mark").dropna())
-        latest = F.max("latest_observation").alias("latest_observation")
-        return candidates.groupBy("requested_id").agg(latest)
+        moved = self.cursors.where(~F.col("next_mark").eqNullSafe(F.col("latest_observation")))
+        return moved.select("requested_id", "next_mark").toDF(*MARKS.names)
 
-    def _described_stations(self) -> DataFrame:
-        """The latest document of every station that was active in this or any earlier batch."""
+    def _refresh_stations(self) -> None:
+        """Store the documents of this batch's active stations, over those of any earlier batch."""
         active = outcomes.active_ids(self.features)
         documents = self.lookups.join(active, "requested_id", "left_semi")
-        if self.previous.has("stations"):
-            earlier = self.previous.read("stations")
-            documents = documents.unionByName(earlier, allowMissingColumns=True)
-        return latest_attributes(documents)
+        described = latest_attributes(documents).select(*STATIONS.names)
+        changed = self.run.pin("stations", described.subtract(self.store.stations()))
+        if not changed.isEmpty():
+            self.store.upsert_stations(changed)
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         """Add the requested id's ``lookup_class``, and whether the row's station is ``known``."""

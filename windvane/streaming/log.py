@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from windvane.operators.keyed import last_write, lookup
+from windvane.operators.periods import days_of, with_date
 from windvane.schemas import DATE, OBSERVATIONS, READING_KEY
 from windvane.session import checkpoint, side_by_side
 from windvane.sources.store import Store
-from windvane.sources.tables import DailyTable, days_of, with_date
+from windvane.sources.tables import DailyTable
 
 
 class DeliveryLog(DailyTable):
@@ -32,6 +33,10 @@ class DeliveryLog(DailyTable):
             versions = lookup(versions, among, *among.columns, how="left_semi")
         return last_write(versions, READING_KEY, self.version)
 
+    def compact(self, days: set[int] | None = None) -> None:
+        """Keep only the current versions of some day numbers, or of all, in as few files as fit."""
+        self.replace_dates(last_write(self.read(days), READING_KEY, self.version))
+
     def merge_into(self, store: Store, delivered: DataFrame) -> None:
         """Log deliveries, one per key, and upsert those that no logged version has overtaken.
 
@@ -47,8 +52,8 @@ class DeliveryLog(DailyTable):
         current = self._not_overtaken(delivered, rivals)
         side_by_side(
             self.spark,
-            lambda: self.append(delivered),
-            lambda: store.upsert_readings(current, set(oldest)),
+            lambda: self.append(delivered, oldest.keys()),
+            lambda: store.upsert_readings(current),
         )
 
     def _not_overtaken(self, delivered: DataFrame, rivals: DataFrame) -> DataFrame:

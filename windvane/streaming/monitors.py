@@ -8,54 +8,59 @@ from windvane.functions.responses import succeeded
 from windvane.operators.batches import DELIVERY_ORDER, has_key
 from windvane.operators.keyed import last_write
 from windvane.schemas import STATION, TIME
-from windvane.sources.runs import RunFolder
-from windvane.sources.tables import WholeTable
+from windvane.sources.tables import MergedTable, WholeTable
 from windvane.streaming.job import StreamJob
 
 _SHOWN = ["temperature", "wind_speed"]
 
 
+def _newest_marks(marks: DataFrame) -> DataFrame:
+    """A stored row has no delivery number, so a streamed one of the same instant beats it."""
+    version = [TIME, *DELIVERY_ORDER]
+    newest = F.max_by(F.struct(*version, *_SHOWN), F.struct(*version)).alias("newest")
+    merged = marks.groupBy(STATION).agg(newest, F.max("stored_at").alias("stored_at"))
+    return merged.select(STATION, "newest.*", "stored_at")
+
+
 class StationMarks(StreamJob):
-    """Each station's newest reading: the stored one, moved on by a stream of batch rows."""
+    """Each station's newest reading: the stored one, moved on by a stream of batch rows.
 
-    output_mode = "complete"
+    A micro-batch writes only the stations that it brings rows for.
+    """
+
+    output_mode = "update"
 
     def __init__(self, stored: DataFrame, folder: str):
         super().__init__(stored.sparkSession, folder)
         self.stored = stored
         schema = StructType.fromDDL(
-            f"{STATION} string, latest_observation timestamp, temperature double, "
-            "wind_speed double, advanced boolean"
+            f"{STATION} string, {TIME} timestamp, load_seq long, pos int, temperature double, "
+            "wind_speed double, stored_at timestamp"
         )
-        self.marks = WholeTable(self.spark, f"{self.folder}/result", schema)
+        self.marks = MergedTable(self.spark, f"{self.folder}/result", schema, _newest_marks)
 
-    def _starting_marks(self) -> DataFrame:
+    def _started(self) -> MergedTable:
         """The stored table is scanned once, however often the stream restarts."""
-        newest = self.stored.groupBy(STATION).agg(
-            F.max(TIME).alias("latest_observation"),
-            *(F.max_by(name, TIME).alias(name) for name in _SHOWN),
-            F.lit(False).alias("advanced"),
-        )
-        return RunFolder(self.spark, self.folder).pin("starting_marks", newest)
+        if not self.marks.exists():
+            newest = self.stored.groupBy(STATION).agg(
+                F.max(TIME).alias(TIME),
+                F.max(TIME).alias("stored_at"),
+                *(F.max_by(name, TIME).alias(name) for name in _SHOWN),
+            )
+            self.marks.replace(self.marks.read().unionByName(newest, allowMissingColumns=True))
+        return self.marks
 
     def transform(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(has_key()).select(STATION, TIME, *DELIVERY_ORDER, *_SHOWN)
         return last_write(keyed, [STATION], [TIME, *DELIVERY_ORDER])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reading = F.struct("latest_observation", *_SHOWN)
-        streamed = batch.withColumnRenamed(TIME, "latest_observation")
-        held = self._starting_marks().select(STATION, reading.alias("held"))
-        both = held.join(streamed.select(STATION, reading.alias("new")), STATION, "full")
-
-        held_at, new_at = F.col("held.latest_observation"), F.col("new.latest_observation")
-        newest = F.coalesce(F.when(new_at >= held_at, F.col("new")), "held", "new")
-        advanced = F.coalesce(new_at > held_at, held_at.isNull())
-        marks = both.withColumns({"newest": newest, "advanced": advanced})
-        self.marks.replace(marks.select(STATION, "newest.*", "advanced"))
+        self._started().add(batch.withColumn("stored_at", F.lit(None).cast("timestamp")))
 
     def result(self) -> DataFrame:
-        return self.marks.read() if self.marks.exists() else self._starting_marks()
+        advanced = (F.isnull("stored_at") | (F.col(TIME) > F.col("stored_at"))).alias("advanced")
+        marks = self._started().read()
+        return marks.select(STATION, F.col(TIME).alias("latest_observation"), *_SHOWN, advanced)
 
 
 class FetchHealth(StreamJob):

@@ -1,4 +1,4 @@
-"""Polling the service on the real clock, with Spark's own trigger as the timer."""
+"""Polling the service at an interval, with Spark's own trigger as the timer."""
 
 import logging
 import threading
@@ -6,14 +6,17 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from windvane.functions import clock
 from windvane.loading.incremental import load_requests
+from windvane.schemas import STATION
+from windvane.session import side_by_side
+from windvane.sources.landing import LandingFolder
 from windvane.sources.service import Feed
 from windvane.sources.store import Store
-from windvane.sources.tables import WholeTable
 from windvane.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -22,12 +25,20 @@ logger = logging.getLogger(__name__)
 POLL_INTERVAL = "1 hour"
 RETRY_DELAY = timedelta(minutes=5)
 
+_ATTEMPT = "run_at timestamp, run_id string, error string"
+_OUTCOME = (
+    "run_at timestamp, run_id string, requested_id string, window_start timestamp, "
+    "load_mode string, outcome string, rows_upserted long, message string, station_name string"
+)
+
 
 class Poller(StreamJob):
     """Runs the load for a table of requests at every tick.
 
     A load that fails is retried once. Ticks that are missed or fail twice are not made up for,
     since the next load starts at each station's cursor anyway.
+
+    The clock is ``now`` and ``wait``, which lets some seconds pass and tells whether to stop.
     """
 
     def __init__(
@@ -38,16 +49,17 @@ class Poller(StreamJob):
         name: str = "poll",
         retry_delay: timedelta = RETRY_DELAY,
         now: Callable[[], datetime] = clock.now,
+        wait: Callable[[float], bool] | None = None,
     ):
         super().__init__(store.spark, store.stream_folder(name))
         self.store, self.feed, self.requests, self.name = store, feed, requests, name
         self.retry_delay, self.now = retry_delay, now
         self._recurring, self._query, self._stopping = False, None, threading.Event()
-        schema = StructType.fromDDL(
-            "requested_id string, load_mode string, outcome string, rows_upserted long, "
-            "message string"
+        self._wait = wait or self._stopping.wait
+        self._attempts, self._outcomes = (
+            LandingFolder(store.spark, f"{self.folder}/{name}", StructType.fromDDL(ddl), "parquet")
+            for name, ddl in (("attempts", _ATTEMPT), ("outcomes", _OUTCOME))
         )
-        self.report = WholeTable(store.spark, f"{self.folder}/result", schema)
 
     def poll(self, every: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Start polling at an interval, or just once if it is None."""
@@ -65,26 +77,51 @@ class Poller(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self._load_with_retry(batch_id)
+            self.tick(batch_id)
         except Exception:
             if self._stopping.is_set() or not self._recurring:
                 raise
             logger.exception("Load %d failed twice; waiting for the next tick", batch_id)
 
     def result(self) -> DataFrame:
-        """The report of the latest finished load, one row per id."""
-        return self.report.read()
+        """What every finished load did with each id, and the name stored under the id after it."""
+        return self._outcomes.read()
+
+    def attempts(self) -> DataFrame:
+        """Every attempt's ``run_at`` and ``run_id``, and its ``error`` if it failed."""
+        return self._attempts.read()
+
+    def tick(self, number: int) -> None:
+        """Load now, and once more after the delay if that fails. A second failure is raised.
 
-    def _load_with_retry(self, tick: int) -> None:
+        A load that had decided what to write is completed. Any other is begun anew, up to the time
+        of the retry.
+        """
+        run_id = f"{self.name}-{number}"
         try:
-            self._load(tick)
-        except Exception:
-            logger.exception("Load %d failed; retrying in %s", tick, self.retry_delay)
-            if self._stopping.wait(self.retry_delay.total_seconds()):
+            self._attempt(run_id)
+        except Exception as error:
+            logger.warning("Load %d failed; retrying in %s: %s", number, self.retry_delay, error)
+            if self._wait(self.retry_delay.total_seconds()):
                 raise
-            self._load(tick)
+            self._attempt(run_id if self.store.run(run_id).has("verdicts") else f"{run_id}-retry")
+
+    def _attempt(self, run_id: str) -> None:
+        run, run_at = self.store.run(run_id), self.now()
+        stamp = {"run_at": clock.instant(run_at), "run_id": F.lit(run_id)}
 
-    def _load(self, tick: int) -> None:
-        run_id = f"{self.name}-{tick}"
-        load_requests(self.store, run_id, self.feed, self.requests, self.now())
-        self.report.replace(self.store.run(run_id).read("report"))
+        def record(error: str | None = None) -> None:
+            attempt = self.spark.range(1, numPartitions=1).withColumns(stamp)
+            self._attempts.land(attempt.select(*stamp, F.lit(error).cast("string").alias("error")))
+
+        try:
+            load_requests(self.store, run_id, self.feed, self.requests, run_at)
+        except Exception as error:
+            record(f"{type(error).__name__}: {error}")
+            raise
+        names = self.store.stations().select(F.col(STATION).alias("requested_id"), "station_name")
+        starts = run.read("windows").select("requested_id", "window_start")
+        details = starts.join(names, "requested_id", "left")
+        outcomes = run.read("report").join(details, "requested_id")
+        stamped = outcomes.withColumns(stamp).select(*self._outcomes.schema.names)
+        side_by_side(self.spark, lambda: self._outcomes.land(stamped), record)
