@@ -2,11 +2,13 @@
 
 1. Identical texts become one node, so that copies cost nothing further.
 2. Nodes whose signatures agree in a whole band share a bucket.
-3. Buckets are dealt into blocks of bounded size. Each node proposes one link, to its most
-   promising partner in any of its blocks. Links that pass the exact check merge their groups.
-   This takes linear time, and settles a group of near copies of any size in a few rounds.
+3. Buckets are dealt into blocks of bounded size. Of its possible partners in all its blocks, each
+   node proposes two: the most promising, and that of the lowest group. Links that pass the exact
+   check merge their groups. This takes linear time, and settles a group of near copies of any size
+   in a few rounds.
 4. Where a bucket still holds several groups, every pair across them is ruled out by its bitmaps or
-   checked exactly, tile by tile. So no bucket is capped, and no link inside one is lost.
+   checked exactly, tile by tile. So no bucket is capped, and no link inside one is lost. A tile
+   with many such pairs first offers two per node, which mostly makes the others needless.
 
 Documents that merely share a passage can crowd a bucket without being linked. Before step 4, such
 buckets lose the members with too many shingles of their own to have any partner there.
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from windvane.llm.bag_minhash import Bags, possible_partners
 from windvane.llm.frames import packed, pin, unpacked, whole_text
@@ -27,6 +30,9 @@ from windvane.llm.words import bounds_of, chunks, owners_of
 from windvane.operators.components import connected_components
 from windvane.operators.keyed import lookup
 
+_END = pa.struct({"label": pa.int64(), "node": pa.int64()})
+_OFFERS = pa.schema({"a": _END, "b": _END, "promise": pa.float64(), "partial": pa.bool_()})
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -92,8 +98,20 @@ def _with_bitmaps(texts: DataFrame, matching: Matching) -> DataFrame:
     return texts.mapInArrow(describe, "node long, text string, size long, bitmap binary")
 
 
-def _tile_pairs(tile: pa.StructArray, least: float, best_only: bool) -> pa.RecordBatch:
-    """A tile's possible links. With ``best_only``, the most promising one of each node."""
+def _lowest_of_each(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each owner, the place of its first lowest value."""
+    lowest = np.full(owners.max() + 1, values.max())
+    np.minimum.at(lowest, owners, values)
+    places = np.flatnonzero(values == lowest[owners])
+    return places[np.unique(owners[places], return_index=True)[1]]
+
+
+def _tile_offers(tile: pa.StructArray, least: float, sparing: bool) -> pa.RecordBatch:
+    """A tile's possible links, as ``_OFFERS``.
+
+    If it is ``sparing`` and has more than two per node, each node offers only those to its most
+    promising partner and to the lowest label, and the offers are marked as ``partial``.
+    """
     sizes, labels, nodes = (tile.field(name).to_numpy() for name in ("size", "label", "node"))
     none = np.empty(0, np.int64)
     found = [(none, none, np.empty(0))] + [
@@ -103,15 +121,13 @@ def _tile_pairs(tile: pa.StructArray, least: float, best_only: bool) -> pa.Recor
         )
     ]
     a, b, promise = map(np.concatenate, zip(*found))
-    if best_only:
-        a, b, promise = np.append(a, b), np.append(b, a), np.append(promise, promise)
-        highest = np.zeros(len(nodes))
-        np.maximum.at(highest, a, promise)
-        best = np.flatnonzero(promise == highest[a])
-        best = best[np.argsort(labels[b[best]], kind="stable")]
-        best = best[np.unique(a[best], return_index=True)[1]]
-        a, b, promise = a[best], b[best], promise[best]
-    return pa.record_batch({"a": nodes[a], "b": nodes[b], "promise": promise})
+    partial = sparing and len(a) > 2 * len(nodes)
+    a, b, promise = np.append(a, b), np.append(b, a), np.append(promise, promise)
+    if partial:
+        chosen = np.union1d(_lowest_of_each(a, -promise), _lowest_of_each(a, labels[b]))
+        a, b, promise = a[chosen], b[chosen], promise[chosen]
+    ends = (pa.StructArray.from_arrays([labels[n], nodes[n]], ["label", "node"]) for n in (a, b))
+    return pa.record_batch([*ends, promise, np.full(len(a), partial)], _OFFERS)
 
 
 class _Linker:
@@ -121,18 +137,18 @@ class _Linker:
         self._texts, self._matching = texts, matching
         self.labels = texts.select("node", F.col("node").alias("label"))
 
-    def _possible_links(self, tiled: DataFrame, best_only: bool) -> DataFrame:
+    def _offers(self, tiled: DataFrame, sparing: bool) -> DataFrame:
         least = self._matching.threshold
 
         def compare(batches: Iterator[pa.RecordBatch]):
             for batch in batches:
-                pairs = [_tile_pairs(tile.values, least, best_only) for tile in batch["tile"]]
-                yield pa.concat_batches(pairs)
+                offers = [_tile_offers(tile.values, least, sparing) for tile in batch["tile"]]
+                yield pa.concat_batches(offers)
 
         described = tiled.join(self._texts.drop("text"), "node")
         members = F.sort_array(F.collect_list(F.struct("size", "label", "node", "bitmap")))
         tiles = described.groupBy("bucket", "place").agg(members.alias("tile"))
-        return tiles.select("tile").mapInArrow(compare, "a long, b long, promise double")
+        return tiles.select("tile").mapInArrow(compare, from_arrow_schema(_OFFERS))
 
     def _merge(self, pairs: DataFrame) -> bool:
         """Check pairs of nodes exactly, merge the groups of those that pass, and say if any did."""
@@ -143,17 +159,15 @@ class _Linker:
                 first, second = (Bags(batch[side], shingle_words) for side in ("text_a", "text_b"))
                 yield batch.select(["a", "b"]).filter(first.similarities(second) >= least)
 
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        texts, rows = self._texts.select("node", "text"), pairs.distinct()
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        rows = pairs.select(*ends).select("a.*", "b.*").toDF("a", "node_a", "b", "node_b").distinct()
         for side in "ab":
-            rows = lookup(rows, texts.toDF(side, f"text_{side}"), side, how="inner")
+            texts = self._texts.select("node", "text").toDF(f"node_{side}", f"text_{side}")
+            rows = rows.join(texts, f"node_{side}")
         links = pin(rows.mapInArrow(verify, "a long, b long"), "links")
         if links.isEmpty():
             return False
-        for side in "ab":
-            links = lookup(links, self.labels.toDF(side, f"label_{side}"), side, how="inner")
-        moves = connected_components(links.select("label_a", "label_b").toDF("a", "b"))
-        moved = lookup(self.labels, moves.toDF("label", "target"), "label")
+        moved = lookup(self.labels, connected_components(links).toDF("label", "target"), "label")
         label = F.coalesce("target", "label").alias("label")
         self.labels = pin(moved.select("node", label), "labels")
         return True
@@ -162,14 +176,25 @@ class _Linker:
         return F.ceil(nodes / self._matching.block)
 
     def link_best(self, members: DataFrame, seed: int) -> bool:
-        """Try one link per node, and say if any held."""
+        """Try two links per node, and say if any held."""
         place = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), self._blocks(F.col("members")))
-        offers = self._possible_links(members.withColumn("place", place), best_only=True)
-        best = F.min_by("b", F.struct(-F.col("promise"), "b"))
-        return self._merge(offers.groupBy("a").agg(best.alias("b")))
+        offers = self._offers(members.withColumn("place", place), sparing=True)
+        partners = F.array(F.min_by("b", F.struct(-F.col("promise"), "b")), F.min("b"))
+        chosen = offers.groupBy("a").agg(partners.alias("partners"))
+        return self._merge(chosen.withColumn("b", F.explode("partners")))
 
     def link_rest(self, members: DataFrame) -> None:
-        """Try all pairs across groups. Blocks of a bucket's largest group skip each other."""
+        """Try all pairs across groups. Offers are sparing for as long as that merges any."""
+        sparing = True
+        while not members.isEmpty():
+            offers = pin(self._offers(self._tiled(members), sparing), "offers")
+            sparing = self._merge(offers)
+            if offers.where("partial").isEmpty():
+                return
+            members = self.unsettled(members)
+
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        """A ``place`` for each pair of a bucket's blocks, but those within its largest group."""
         outer = self._blocks(F.col("outsiders"))
         inner = self._blocks(F.col("members") - F.col("outsiders"))
         inside, draw = F.col("label") == F.col("largest"), F.xxhash64("node")
@@ -178,8 +203,7 @@ class _Linker:
         # A bucket of two blocks is a single tile.
         others = F.when(outer + inner == 2, F.array(1 - own)).otherwise(others)
         place = F.struct(F.least(own, "other"), F.greatest(own, "other"))
-        tiled = members.withColumn("other", F.explode(others)).withColumn("place", place)
-        self._merge(self._possible_links(tiled, best_only=False))
+        return members.withColumn("other", F.explode(others)).withColumn("place", place)
 
     def unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several groups, with ``largest`` and ``outsiders``."""
