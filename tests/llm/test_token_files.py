@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_ROWS, documents, no_documents, odd_documents, prose
@@ -81,7 +82,8 @@ def read_back(spark, folder):
 
 def test_odd_rows_come_back_in_order(spark, encoder, whole_ids, tmp_path):
     manifest = write_tokens(odd_documents(spark), str(tmp_path), encoder, 0, file_tokens=100)
-    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ties = dict(odd_documents(spark).fillna("").select("text", F.xxhash64("text")).collect())
+    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], ties[row[1] or ""]))
     expected = [(row[0], [*whole_ids(row[1]), 0]) for row in ordered]
     assert read_back(spark, tmp_path) == expected
     assert sum(row.n_documents for row in manifest.collect()) == len(ODD_ROWS)

@@ -70,8 +70,8 @@ def write_tokens(
     vocabulary and ``end_id`` need.
 
     A null or empty text is written as ``end_id`` alone. Null ids come first. Rows with one id are
-    all written, in the order of their texts. An empty table gives an empty manifest and no file.
-    Other columns are ignored.
+    all written, ordered and spread over tasks by a hash of their texts. An empty table gives an
+    empty manifest and no file. Other columns are ignored.
     """
     spark = documents.sparkSession
     bits = max(encoder.highest_id, end_id, 1).bit_length()
@@ -81,7 +81,8 @@ def write_tokens(
         return _write_files(_blocks(batches, shared.value, end_id), folder, bits, file_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    tied = texts.withColumn("tie", F.xxhash64("text"))
+    ordered = tied.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     written = pin(ordered.mapInArrow(write, from_arrow_schema(_WRITTEN_FILE)), "token_files")
 
     # One row per file, and names sort in the order of the documents.
