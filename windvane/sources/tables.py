@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,14 +44,14 @@ def day_number(day: date) -> int:
 
 def check_keys(rows: DataFrame, key: Sequence[str], partition: Column | None = None) -> set:
     """Refuse rows with a null or repeated key. Return the values that ``partition`` takes."""
-    is_null = reduce(lambda a, b: a | b, map(F.isnull, key))
-    offence = F.when(is_null | (F.col("count") > 1), F.struct(*key).cast("string"))
+    is_bad = reduce(or_, map(F.isnull, key), F.col("count") > 1)
     part = F.lit(True) if partition is None else partition
     keys = rows.groupBy(part.alias("part"), *key).count()
-    offences = dict(keys.groupBy("part").agg(F.min(offence)).collect())
-    if example := min(filter(None, offences.values()), default=None):
-        raise BadKeyError(f"The key {example} is null or repeated; nothing was written")
-    return set(offences)
+    has_bad = dict(keys.groupBy("part").agg(F.bool_or(is_bad)).collect())
+    if any(has_bad.values()):
+        example = keys.where(is_bad).select(F.struct(*key).cast("string")).first()[0]
+        raise BadKeyError(f"The key {example} is null or repeated; the table is unchanged")
+    return set(has_bad)
 
 
 def _on_days(days: Collection[int]) -> Column:
