@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -127,3 +128,14 @@ def test_the_job_keeps_good_documents_and_rejects_bad_ones(spark, medium):
     labelled = verdicts.merge(pq.read_table(medium / "labels.parquet").to_pandas())
     assert labelled.query("quality == 1 and not base_failed").kept.mean() > 0.99
     assert labelled.query("quality == 0").kept.mean() < 0.02
+
+
+def test_the_job_matches_its_statement(spark, medium, tmp_path):
+    corpus = spark.read.parquet(str(medium / "documents.parquet")).drop("n_chars")
+    odd = [(-n, *row[1:]) for n, row in enumerate(ODD_ROWS, start=1)]
+    corpus = corpus.union(spark.createDataFrame(odd, DOCUMENTS))
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        expected = database.sql(jobs.quality_verdicts_statement()).fetchall()
+    assert sorted(jobs.quality_verdicts(spark, str(tmp_path)).collect()) == sorted(expected)

@@ -1,5 +1,7 @@
 """Ready-made jobs on a corpus folder, each a function of a session and that folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason")
 
 
+def quality_verdicts_statement() -> str:
+    """A DuckDB statement of what `quality_verdicts` returns, over a table ``documents``."""
+    return Path(__file__).with_name("quality_verdicts.sql").read_text(encoding="utf-8")
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with equal texts together as far as even counts allow.
 
