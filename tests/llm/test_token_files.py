@@ -108,6 +108,13 @@ def test_an_empty_table_gives_no_file(spark, encoder, tmp_path):
     assert read_back(spark, tmp_path) == [] == list(tmp_path.glob("*.bin"))
 
 
+def test_a_path_means_what_it_means_to_spark(spark, encoder, tmp_path):
+    folder = os.path.relpath(tmp_path / "é 100% #1")
+    write_tokens(documents(spark, [""]), folder, encoder, 7)
+    assert read_back(spark, folder) == [(0, [7])]
+    assert len(list(tmp_path.glob("é 100% #1/*.bin"))) == 1
+
+
 def test_the_job_gives_each_documents_place_and_checksum(spark, small, whole_ids):
     expected, start = [], 0
     for row in pq.read_table(small / "documents.parquet").sort_by("doc_id").to_pylist():

@@ -21,6 +21,8 @@ from windvane.llm.corpus import Corpus, in_fold
 from windvane.llm.tokenizing import token_count
 from windvane.session import new_workspace
 
+TOKENS_SETTING = "spark.windvane.tokenFolder"
+
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document for the recipe's mixture of domains, languages and sources."""
@@ -29,9 +31,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_and_audit_tokens(documents: DataFrame) -> DataFrame:
-    """Write token files to the shared folder, and describe each document as read back from them."""
+    """Write token files, and describe each document as read back from them.
+
+    They go to the new folder named by ``TOKENS_SETTING``, or else to one in the shared folder.
+    """
     spark = documents.sparkSession
-    folder = new_workspace(spark, "tokens")
+    folder = spark.conf.get(TOKENS_SETTING, None) or new_workspace(spark, "tokens")
     token_files.write_tokens(documents, folder, recipe.encoder(), recipe.END_ID)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

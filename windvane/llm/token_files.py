@@ -5,6 +5,8 @@ lists them in order. Every task attempt writes files under names of its own, and
 successful attempts reach the manifest, so a lost executor can neither spoil nor double a file.
 """
 
+import re
+import urllib.parse
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -22,6 +24,7 @@ from windvane.llm.frames import pin, whole_text
 from windvane.llm.tokenizing import ENCODING_BYTES, Encoder
 from windvane.llm.words import portions, utf8_bytes
 from windvane.session import shuffle_partitions
+from windvane.sources.files import Files
 
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -36,15 +39,21 @@ _WRITTEN_FILE = pa.schema(
 )
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder that Spark means by a path. Arrow would take one without a scheme for local."""
+    full = re.sub(r"^s3[an]:", "s3:", Files(spark).qualified(folder))
+    return urllib.parse.quote(full, safe="/:@")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple]:
     for batch in batches:
         for run in portions(np.diff(utf8_bytes(batch["text"])[1]), ENCODING_BYTES):
             yield batch["doc_id"][run], *encoder.encode_documents(batch["text"][run], end_id)
 
 
-def _write_files(blocks: Iterator[tuple], folder: str, bits: int, file_tokens: int):
+def _write_files(blocks: Iterator[tuple], uri: str, bits: int, file_tokens: int):
     """Write one task's blocks to as many files as they need, and describe each file."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(uri)
     files.create_dir(root)
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     for number, first in enumerate(blocks):
@@ -65,8 +74,8 @@ def write_tokens(
 ) -> DataFrame:
     """Write each document's ids and then ``end_id``, by ascending ``doc_id``; return the manifest.
 
-    ``folder`` is a new absolute path or URI that both Spark and Arrow can reach. A file is closed
-    once it holds ``file_tokens`` ids, and no document spans two. Ids take the bits that the
+    ``folder`` is a new one, on a file system that both Spark and Arrow can reach. A file is
+    closed once it holds ``file_tokens`` ids, and no document spans two. Ids take the bits that the
     vocabulary and ``end_id`` need.
 
     A null or empty text is written as ``end_id`` alone. Null ids come first. Rows with one id are
@@ -75,10 +84,10 @@ def write_tokens(
     """
     spark = documents.sparkSession
     bits = max(encoder.highest_id, end_id, 1).bit_length()
-    shared = spark.sparkContext.broadcast(encoder)
+    shared, uri = spark.sparkContext.broadcast(encoder), _arrow_uri(spark, folder)
 
     def write(batches):
-        return _write_files(_blocks(batches, shared.value, end_id), folder, bits, file_tokens)
+        return _write_files(_blocks(batches, shared.value, end_id), uri, bits, file_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     tied = texts.withColumn("tie", F.xxhash64("text"))
@@ -117,9 +126,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned
     32-bit integers, ready for ``numpy.frombuffer``.
     """
+    uri = _arrow_uri(spark, folder)
 
     def read(batches):
-        files, root = FileSystem.from_uri(folder)
+        files, root = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{entry['file']}") as stream:
                 yield from _read_file(TokenReader(stream), entry["start"])
