@@ -20,7 +20,7 @@ def configure_for_text(spark: SparkSession) -> SparkSession:
     """
     configure(spark).conf.set(BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
         folders = dict.fromkeys(filter(None, [*known, str(Path(__file__).resolve().parents[2])]))
         context.environment["PYTHONPATH"] = os.pathsep.join(folders)
