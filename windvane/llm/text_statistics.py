@@ -1,12 +1,10 @@
 """Counts and ratios that describe a whole text, from Spark's built-in functions alone.
 
 A word is a run of anything but ASCII white space. All work stays inside the row, so nothing is
-shuffled, and it takes time in proportion to the text but for one sort.
+shuffled, and it takes time in proportion to the text but for one sort. Spark interprets lambdas on
+arrays, so as few as possible run for every word.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,21 @@ from windvane.functions.generators import computed_once
 from windvane.llm.frames import whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+NO_SYMBOLS = r"[^#*$%&|<>]+"
 REPEAT_WINDOW = 8
 
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_non_letters",
+    "n_capitals",
+    "n_lines",
+    "n_dup_lines",
+    "n_echo_words",
+    "n_repeat_words",
+)
+
 # Each ratio's numerator and denominator.
 RATIOS = {
     "word_length": ("word_chars", "n_words"),
@@ -36,23 +46,44 @@ def ratio(name: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-def _each_window(items: Column, combine: Callable[[list[Column], Column], Column]) -> Column:
-    """``combine(items, place)`` for every run of ``REPEAT_WINDOW`` items of an array."""
-    firsts = F.slice(items, 1, F.greatest(F.size(items) - (REPEAT_WINDOW - 1), F.lit(0)))
-    later = range(1, REPEAT_WINDOW)
-    return F.transform(firsts, lambda first, i: combine([first, *(items[i + k] for k in later)], i))
+def _pair_hashes(hashes: Column) -> Column:
+    """A hash of each word with the next, which is 0 where the two are equal."""
+    return F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: a.bitwiseXOR(b))
 
 
-def _sorted_windows(words: Column, hashes: Column) -> Column:
-    """The windows with their places, sorted; null if their hashes show that none is repeated."""
-    digests = _each_window(
-        hashes, lambda run, _: reduce(lambda so_far, x: F.shiftleft(so_far, 1).bitwiseXOR(x), run)
-    )
-    placed = _each_window(
-        words, lambda run, i: F.struct(F.concat_ws(" ", *run).alias("window"), i.alias("place"))
-    )
-    may_repeat = F.size(F.array_distinct(digests)) <= F.size(words) - REPEAT_WINDOW
-    return F.when(may_repeat, F.sort_array(placed))
+def _window_hashes(pairs: Column) -> Column:
+    """A hash of the first six words of each window, which is enough to tell most apart."""
+    firsts = F.slice(pairs, 1, F.greatest(F.size(pairs) - (REPEAT_WINDOW - 1), F.lit(0)))
+
+    def combined(first: Column, place: Column) -> Column:
+        second, third = F.shiftleft(pairs[place + 2], 1), F.shiftleft(pairs[place + 4], 2)
+        return first.bitwiseXOR(second).bitwiseXOR(third)
+
+    return F.transform(firsts, combined)
+
+
+def _sorted_by_hash(hashes: Column) -> Column:
+    """Each window's place below 32 bits of its hash, sorted. Null if no hash is repeated."""
+    # Spark sorts an array much faster if it knows that there is no null in it.
+    keys = F.transform(hashes, lambda hashed, place: F.zeroifnull(F.shiftleft(hashed, 32) + place))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(keys))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The windows that share their hash with another, spelled out with their places and sorted."""
+
+    def is_shared(key: Column, rank: Column) -> Column:
+        own, before, after = (
+            F.shiftright(each, 32) for each in (key, F.get(keys, rank - 1), F.get(keys, rank + 1))
+        )
+        return (own == before) | (own == after)
+
+    def spelled_out(key: Column) -> Column:
+        place = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(words[place + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(keys, is_shared), spelled_out))
 
 
 def _repeated_places(ordered: Column) -> Column:
@@ -83,6 +114,35 @@ def count_text(documents: DataFrame, **carried: Column) -> DataFrame:
     - ``n_repeat_words``: words inside any eight-word window that occurs more than once.
     """
     text = whole_text()
+    words, lines, pairs, keys = map(F.col, ("words", "lines", "pairs", "keys"))
+    steps = [
+        {
+            "n_words": F.size(words),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "words": words,
+            "ink": F.array_join(words, ""),
+            "hashes": F.transform(words, lambda word: F.xxhash64(word)),
+        },
+        {
+            "word_chars": F.length("ink"),
+            "n_capitals": F.length(F.regexp_replace("ink", r"\P{Lu}+", "")),
+            "words": words,
+            "marks": F.regexp_replace("ink", r"\p{L}+", ""),
+            "pairs": _pair_hashes(F.col("hashes")),
+        },
+        {
+            "n_non_letters": F.length("marks"),
+            "n_symbols": F.length(F.regexp_replace("marks", NO_SYMBOLS, "")),
+            "n_echo_words": F.size(pairs) - F.size(F.array_remove(pairs, 0)),
+            "words": words,
+            "windows": _window_hashes(pairs),
+        },
+        {"words": words, "keys": _sorted_by_hash(F.col("windows"))},
+        {"suspects": _suspect_windows(words, keys)},
+        {"places": _repeated_places(F.col("suspects"))},
+        {"n_repeat_words": _covered_words(F.col("places"))},
+    ]
     rows = documents.select(
         *(column.alias(name) for name, column in carried.items()),
         computed_once(
@@ -90,22 +150,8 @@ def count_text(documents: DataFrame, **carried: Column) -> DataFrame:
             lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         ),
     )
-    words, lines = F.col("words"), F.col("lines")
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    rows = rows.select("*", computed_once(ink=F.array_join(words, ""), hashes=hashes))
-    marks = F.regexp_replace("ink", r"\p{L}+", "")
-    ordered = _sorted_windows(words, F.col("hashes"))
-    rows = rows.select("*", computed_once(marks=marks, ordered=ordered))
-    rows = rows.select("*", computed_once(places=_repeated_places(F.col("ordered"))))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length("ink"),
-        "n_symbols": F.regexp_count("marks", F.lit(SYMBOL)),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _covered_words(F.col("places")),
-        "n_lines": F.size(lines),
-        "n_non_letters": F.length("marks"),
-        "n_capitals": F.length(F.regexp_replace("ink", r"\P{Lu}+", "")),
-        "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
-    }
-    return rows.select(*carried, *(c.cast("long").alias(name) for name, c in counts.items()))
+    # Each step hands on only what the next one needs, since every row is copied between them.
+    for columns in steps:
+        finished = [name for name in rows.columns if name in (*carried, *COUNTS)]
+        rows = rows.select(*finished, computed_once(**columns))
+    return rows.select(*carried, *(F.col(name).cast("long") for name in COUNTS))
