@@ -158,11 +158,8 @@ class Store:
 
     def register(self) -> "Store":
         """Make the catalog know both tables as they are now, without writing to the store."""
-        if not (self._stations.is_settled() and self._readings.is_settled()):
-            raise OSError(f"A write to {self.root} is under way, or has to be retried")
-        # Unlike the catalog, reading notices lost data.
-        self.stations()
-        self.readings()
+        self._stations.require_whole()
+        self._readings.require_whole()
         stations = f"`{self.namespace}`.stations"
         readings = f"`{self.namespace}`.weather_observations"
         owner = f"Kept by the store at {self.root}"

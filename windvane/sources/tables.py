@@ -67,13 +67,15 @@ class _SwappedTable:
         self._swaps = f"{path}.swaps"
         self._pending, self._known = f"{self._swaps}/pending", f"{self._swaps}/known"
 
-    def is_settled(self) -> bool:
-        """Whether all partitions are in the table's own folder, where other programs look."""
-        return not self._files.exists(self._pending)
+    def require_whole(self) -> None:
+        """Raise an error unless all partitions are in the table's own folder, where others look."""
+        if self._files.exists(self._pending):
+            raise OSError(f"A write to {self.path} is under way, or has to be retried")
+        self._locate(None)
 
     def settle(self) -> None:
         """Finish a pending swap. Only the table's writer may do this."""
-        if self.is_settled():
+        if not self._files.exists(self._pending):
             return
         self._files.make(self.path)
         self._files.make(f"{self._pending}/old")
