@@ -5,8 +5,9 @@ and the links are rewritten between the nodes moved to. The graph shrinks by a c
 each time, so a chain of any length takes a logarithmic number of passes. See Bögeholz, Brand
 and Todor, "In-database connected component analysis" (ICDE 2020).
 
-In every other pass, a node with a single link moves along it whatever the hashes. A star, the usual
-shape of copies and aliases, then takes two passes at any size.
+Stars are the usual shape of copies and aliases, and would shrink slowly by hashes alone. So the
+first pass goes by the lowest id instead, and in every other pass a node with a single link moves
+along it. A star then takes two passes at any size.
 """
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,9 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _moves(links: DataFrame, seed: int) -> DataFrame:
     """The ``target`` that each ``node`` moves to. As an aggregate, it is safe for hubs."""
     ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+    lowest = F.least(*ranked) if seed else F.struct(F.least("a", "b").alias("id"))
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba"))
-    offers = links.select(F.inline(F.array(*ends)), F.least(*ranked).alias("lowest"))
+    offers = links.select(F.inline(F.array(*ends)), lowest.alias("lowest"))
     is_leaf = (F.count("*") == 1) & F.lit(seed % 2 == 0)
     target = F.when(is_leaf, F.min("other")).otherwise(F.min("lowest")["id"])
     return checkpoint(offers.groupBy("node").agg(target.alias("target")))
