@@ -160,7 +160,8 @@ class _Linker:
                 yield batch.select(["a", "b"]).filter(first.similarities(second) >= least)
 
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        rows = pairs.select(*ends).select("a.*", "b.*").toDF("a", "node_a", "b", "node_b").distinct()
+        distinct = pairs.select(*ends).select("a.*", "b.*").distinct()
+        rows = distinct.toDF("a", "node_a", "b", "node_b")
         for side in "ab":
             texts = self._texts.select("node", "text").toDF(f"node_{side}", f"text_{side}")
             rows = rows.join(texts, f"node_{side}")
