@@ -16,7 +16,7 @@ from windvane.llm.frames import whole_text
 from windvane.llm.words import STEP, bounds_of, chunks, is_ascii_letter, mix, ranges, utf8_bytes
 
 ENCODING_BYTES = 1 << 18
-_PIECES_PER_CALL = 2048
+_PIECES_PER_SEQUENCE = 256
 
 
 def _piece_bounds(data: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -123,18 +123,36 @@ class Encoder:
     def _cache(self) -> _PieceCache:
         return _PieceCache(self.highest_id)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found: list[list[int]] = []
-        for first in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[first : first + _PIECES_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found += [encoding.ids for encoding in encodings]
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for; a byte-level token has one character for each."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(self.highest_id + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
+    def _encode_each(self, inputs: list, **options) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+        found = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(found), np.uint32), bounds_of([*map(len, found)])
 
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many pieces to a sequence, and tell their ids apart by the bytes these cover.
+
+        Where the vocabulary drops bytes or marks word ends, they are encoded one by one instead.
+        """
+        listed, limits, step = pieces.to_pylist(), utf8_bytes(pieces)[1], _PIECES_PER_SEQUENCE
+        sequences = [listed[first : first + step] for first in range(0, len(listed), step)]
+        ids, _ = self._encode_each(sequences, is_pretokenized=True)
+        covered = bounds_of(self._token_bytes[ids])
+        if covered[-1] != limits[-1]:
+            return self._encode_each(listed)
+        return ids, np.searchsorted(covered, limits)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one text after the other, and their bounds."""
         if not self._cuts_at_words:
-            return self._encode_each(texts)
+            return self._encode_each(texts.to_pylist())
         data, limits = utf8_bytes(texts)
         cache, cuts = self._cache, _piece_bounds(data, limits)
         keys, slots, known = cache.find(data, cuts)
@@ -142,7 +160,7 @@ class Encoder:
         missing = np.flatnonzero(~known)
         pieces = pa.LargeStringArray.from_buffers(len(keys), pa.py_buffer(cuts), pa.py_buffer(data))
         new = pieces.take(missing).dictionary_encode()
-        new_ids, new_bounds = self._encode_each(new.dictionary)
+        new_ids, new_bounds = self._encode_pieces(new.dictionary)
         entries = new.indices.to_numpy()
 
         counts = cache.counts[slots].astype(np.int64)
