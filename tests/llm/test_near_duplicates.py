@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents, edited, ids_of, no_documents, odd_documents, prose
-from windvane.llm import jobs
+from windvane.llm import jobs, near_duplicates
 from windvane.llm.bag_minhash import Bags, possible_partners
 from windvane.llm.near_duplicates import Matching, drop_near_duplicates, find_groups
 
@@ -91,6 +91,34 @@ def test_groups_equal_those_from_all_pairs_whatever_the_block_size(spark, block)
     assert sorted(find_groups(documents(spark, texts), Matching(block=block)).collect()) == expected
 
 
+def filled_in_forms(own_words):
+    """Texts that are one long passage, and then so many words of their own."""
+    tails = (" ".join(f"w{n}x{k}" for k in range(size)) for n, size in enumerate(own_words))
+    return [f"{prose(1, 124)} {tail}" for tail in tails]
+
+
+def test_forms_too_unlike_each_other_are_still_linked_to_a_plainer_one(spark):
+    # With 120 shingles in common, two forms are linked if they have 30 words of their own at most.
+    texts = filled_in_forms([12, 15, 15, *[16, 17, 18, 19, 24, 30, 31] * 8])
+    groups = plain_groups(texts)
+    assert groups.count(0) == 27
+    found = find_groups(documents(spark, texts), Matching(block=2)).orderBy("doc_id")
+    assert [row.group_id for row in found.collect()] == groups
+
+
+def test_a_crowd_of_forms_that_cannot_be_linked_is_not_compared_in_pairs(spark, monkeypatch):
+    matching, tile, crowded = Matching(block=8), near_duplicates._Linker._tiled, []
+
+    def watched(linker, members):
+        crowded.append(members.where(matching.is_crowded()).count())
+        return tile(linker, members)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_tiled", watched)
+    found = find_groups(documents(spark, filled_in_forms([15, 15] + [18] * 300)), matching)
+    assert ids_of(found.where("group_size > 1")) == [0, 1]
+    assert not any(crowded)
+
+
 def test_counts_matter_and_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(200)]
     texts = [words[:54], words[:44], words[100:154], words[100:143], ["a"] * 50, ["a"] * 200]

@@ -11,7 +11,8 @@
    with many such pairs first offers two per node, which mostly makes the others needless.
 
 Documents that merely share a passage can crowd a bucket without being linked. Before step 4, such
-buckets lose the members with too many shingles of their own to have any partner there.
+buckets lose the members with too many shingles of their own to have any partner there. Those with
+about half as many are *aloof*: no two of them can be linked, so they need no tiles of their own.
 """
 
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ class Matching:
             raise ValueError("The threshold must be above 0 and at most 1")
 
     def is_crowded(self) -> Column:
-        """Whether a bucket has too many nodes outside its largest group to be tiled right away."""
+        """Whether a bucket has too many nodes outside its core to be tiled right away."""
         return F.col("outsiders") > 4 * self.block
 
 
@@ -195,10 +196,10 @@ class _Linker:
             members = self.unsettled(members)
 
     def _tiled(self, members: DataFrame) -> DataFrame:
-        """A ``place`` for each pair of a bucket's blocks, but those within its largest group."""
+        """A ``place`` for each pair of a bucket's blocks, but those within its core."""
         outer = self._blocks(F.col("outsiders"))
         inner = self._blocks(F.col("members") - F.col("outsiders"))
-        inside, draw = F.col("label") == F.col("largest"), F.xxhash64("node")
+        inside, draw = F.col("in_core"), F.xxhash64("node")
         own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
         # A bucket of two blocks is a single tile.
@@ -207,19 +208,32 @@ class _Linker:
         return members.withColumn("other", F.explode(others)).withColumn("place", place)
 
     def unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several groups, with ``largest`` and ``outsiders``."""
-        labelled = members.select("bucket", "node").join(self.labels, "node")
-        groups = labelled.groupBy("bucket", "label").count()
+        """The members of buckets that may hold another link, with ``in_core`` and ``outsiders``.
+
+        A bucket's *core* is a set of nodes that need no comparing with each other: its largest
+        group, or its aloof nodes if they are more.
+        """
+        labelled = members.select("bucket", "node", "aloof").join(self.labels, "node")
+        groups = labelled.groupBy("bucket", "label").agg(
+            F.count("*").alias("count"), F.count_if("aloof").alias("n_aloof")
+        )
         buckets = groups.groupBy("bucket").agg(
             F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+            (F.sum("count") - F.greatest(F.max("count"), F.sum("n_aloof"))).alias("outsiders"),
             F.max_by("label", F.struct("count", "label")).alias("largest"),
+            (F.sum("n_aloof") > F.max("count")).alias("aloof_core"),
         )
-        mixed = buckets.where(F.col("outsiders") > 0)
-        return pin(lookup(labelled, mixed, "bucket", how="inner"), "unsettled")
+        rest = lookup(labelled, buckets.where(F.col("outsiders") > 0), "bucket", how="inner")
+        in_largest = F.col("label") == F.col("largest")
+        in_core = F.when(F.col("aloof_core"), F.col("aloof")).otherwise(in_largest)
+        return pin(rest.withColumn("in_core", in_core).drop("largest", "aloof_core"), "unsettled")
 
     def without_loners(self, members: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the nodes that share too little with all others in them."""
+        """Take out of crowded buckets the nodes that share too little with all others in them.
+
+        A pair of similarity t has 2t / (1 + t) of its mean size in common, so at least one of the
+        two shares that much of itself. Those that stay with less are marked as ``aloof``.
+        """
         matching = self._matching
 
         def list_shingles(batches: Iterator[pa.RecordBatch]):
@@ -236,15 +250,19 @@ class _Linker:
             F.count("*").alias("nodes"), F.min("node").alias("node"), F.sum("weight").alias("own")
         )
         private = holders.where(F.col("nodes") == 1).groupBy("node").agg(F.sum("own").alias("own"))
-        shareable = (F.col("size") - F.col("own")) / F.col("size")
-        loners = private.join(self._texts, "node").where(shareable < matching.threshold)
-        rest = members.where(~matching.is_crowded())
-        return self.unsettled(crowded.join(loners, "node", "left_anti").unionByName(rest))
+        shares = private.join(self._texts, "node").select(
+            "node", ((F.col("size") - F.col("own")) / F.col("size")).alias("shared")
+        )
+        shared, least = F.coalesce("shared", F.lit(1.0)), matching.threshold
+        staying = crowded.join(shares, "node", "left").where(shared >= least)
+        marked = staying.withColumn("aloof", shared < 2 * least / (1 + least) - 1e-9).drop("shared")
+        return self.unsettled(marked.unionByName(members.where(~matching.is_crowded())))
 
 
 def _labels(documents: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
     """The group ``label`` of every ``node`` that shares a bucket."""
-    members = pin(_shared_buckets(nodes), "buckets").withColumn("label", F.col("node"))
+    members = pin(_shared_buckets(nodes), "buckets")
+    members = members.withColumns({"label": F.col("node"), "aloof": F.lit(False)})
     wanted = nodes.select("key", "node").join(members, "node", "left_semi")
     texts = documents.select(_key().alias("key"), whole_text().alias("text")).join(wanted, "key")
     texts = _with_bitmaps(texts.dropDuplicates(["key"]).select("node", "text"), matching)
