@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, documents, edited, ids_of, no_documents, odd_documents, prose
 from windvane.llm import jobs
@@ -88,6 +89,22 @@ def test_stock_phrases_flag_nothing_and_widely_leaked_items_are_still_found(spar
     assert found == [(False, None)] * 40 + [(True, 0)] * 40 + [(True, 1)] * 40 + [(True, 0)]
 
 
+def test_a_repetitive_item_is_found_in_a_long_repetitive_text(spark):
+    tests = benchmark(spark, [(1, "la " * 1_500)])
+    leaks = find_leaks(documents(spark, [inside(0, "la " * 100_000), prose(2)]), tests)
+    assert leaks.collect() == [(0, 1, 1.0, 50 + 100_000 - 1_500, 1_500)]
+
+
+def test_copies_of_an_item_are_counted_without_pairing_them_with_documents(spark):
+    item = prose(900, 40, "de")
+    copies = spark.range(5, 50_005).select(F.col("id").alias("item_id"), F.lit(item).alias("text"))
+    leaked = documents(spark, [inside(2 * n, item) for n in range(200)])
+    screened = screen_documents(leaked, copies).drop("doc_id")
+    assert screened.collect() == [(True, 50_000, 5, 1.0)] * 200
+    leaks = find_leaks(leaked.where("doc_id = 0"), copies.where("item_id < 8"))
+    assert sorted(leaks.collect()) == [(0, n, 1.0, 50, 40) for n in (5, 6, 7)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd, ending = odd_documents(spark), " ".join(prose(6, 60_000).split()[-20:])
     items = [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (None, prose(10))]

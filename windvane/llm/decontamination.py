@@ -6,7 +6,8 @@ cuts out the passage in which the item would lie, and aligns the two by Smith-Wa
 punctuation and spacing are ignored.
 
 Both scans join on the map side, so no text is shuffled. For that the benchmark is taken in blocks
-of bounded size; a larger one costs more scans and no more memory.
+of bounded size; a larger one costs more scans and no more memory. Items with the same text are one
+*wording*, which is aligned once however many they are.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from windvane.llm.alignment import MATCH, align
 from windvane.llm.frames import pin, row_key, whole_text, without
 from windvane.llm.words import HashIndex, Words, ngrams, owners_of, portions, ranges, utf8_bytes
+from windvane.operators.keyed import lookup
 
 _SCAN_BYTES, _ALIGNED_WORDS = 1 << 20, 1 << 16
 
@@ -54,7 +56,7 @@ class _Items:
     """A block of the benchmark: its words, and its seeds by hash."""
 
     def __init__(self, table: pa.Table, screening: Screening):
-        self.ids = table["item_id"].combine_chunks()
+        self.wordings = table["wording"].combine_chunks()
         words = Words(table["text"].combine_chunks())
         self.words, self.starts, self.sizes = words.hashes(), words.bounds, np.diff(words.bounds)
         self._screening = screening
@@ -66,7 +68,9 @@ class _Items:
             places = {"item": owners_of(bounds), "offset": ranges(0, np.diff(bounds))}
             return pd.DataFrame({"gram": grams, **places, "long": size == screening.long_seed})
 
-        self._use(pd.concat(map(seeds, self._seed_sizes())).sort_values("gram", kind="stable"))
+        # One entry per item and n-gram, or a repetitive text and item would pair all their places.
+        offsets = pd.concat(map(seeds, self._seed_sizes())).groupby(["gram", "item", "long"])
+        self._use(offsets["offset"].agg(earliest="min", latest="max").reset_index())
 
     def _seed_sizes(self) -> set[int]:
         return {self._screening.short_seed, self._screening.long_seed}
@@ -108,13 +112,14 @@ class _Items:
         repeats = self._entries[slot + 1] - self._entries[slot]
         entry = ranges(self._entries[slot], repeats)
         text, item = np.repeat(text, repeats), self._seeds["item"].to_numpy()[entry]
-        origin = np.repeat(place, repeats) - self._seeds["offset"].to_numpy()[entry]
-        order = np.lexsort((origin, item, text))
-        text, item, origin = text[order], item[order], origin[order]
-
-        size = self.sizes[item]
-        first = np.maximum(origin - size // 2, 0)
-        end = np.minimum(origin + size + size // 2, np.diff(bounds)[text])
+        place, size = np.repeat(place, repeats), self.sizes[item]
+        earliest, latest = (self._seeds[name].to_numpy()[entry] for name in ("earliest", "latest"))
+        first = np.maximum(place - latest - size // 2, 0)
+        end = np.minimum(place - earliest + size + size // 2, np.diff(bounds)[text])
+
+        # Starts and ends are sorted apart. A gap lies where as many passages have ended as begun.
+        end, order = end[np.lexsort((end, item, text))], np.lexsort((first, item, text))
+        text, item, first = text[order], item[order], first[order]
         new = np.ones(len(text) + 1, bool)
         new[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (first[1:] > end[:-1])
         opens, closes = new[:-1], new[1:]
@@ -163,7 +168,7 @@ def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
                 )
                 columns = {
                     "key": rows["key"].take(text),
-                    "item_id": known.ids.take(item),
+                    "wording": known.wordings.take(item),
                     "score": points / (MATCH * known.sizes[item]),
                     "first_word": first + start,
                     "n_words": end - start,
@@ -171,20 +176,27 @@ def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
                 yield pa.record_batch(columns).filter(points >= known.needed[item])
 
     key = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key}, item_id long, score double, first_word long, n_words long"
+    schema = f"key {key}, wording long, score double, first_word long, n_words long"
     leaks = pin(texts.mapInArrow(align_passages, schema), "leaks")
     shared.unpersist()
     return leaks
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with the hash of its ``wording``."""
+    wording = F.xxhash64(whole_text()).alias("wording")
+    return benchmark.select(F.col("item_id").cast("long"), wording).distinct()
+
+
 def _all_leaks(documents: DataFrame, benchmark: DataFrame, screening: Screening) -> DataFrame:
     texts = documents.select(row_key("text").alias("key"), whole_text().alias("text"))
-    tests = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    tests = benchmark.select(whole_text().alias("text")).distinct()
+    tests = tests.withColumn("wording", F.xxhash64("text"))
     size = tests.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     blocks, n_documents = math.ceil(size / screening.block_bytes), documents.count()
 
     def screen(block: int) -> DataFrame:
-        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        own = F.pmod("wording", F.lit(blocks)) == block
         items = _Items(tests.where(own).toArrow(), screening)
         items.keep_rare_seeds(_frequencies(texts, items), n_documents)
         return _leaks(texts, items)
@@ -198,13 +210,14 @@ def find_leaks(
     """Each passage that copies a test item, from a table with ``item_id`` and ``text``.
 
     The columns are ``doc_id``, ``item_id``, ``score`` (1 for the whole item verbatim), and the
-    passage's ``first_word``, from 0, and ``n_words``.
+    passage's ``first_word``, from 0, and ``n_words``. Of equal alignments in it, the last counts.
 
     Null and empty texts hold no leak, and items shorter than a seed are never found. A score
     exactly on the limit is a leak. Repeated documents each get their rows; repeated items count
     once. If either table is empty there are no rows. Other columns are ignored.
     """
-    return _all_leaks(documents, benchmark, screening).select("key.doc_id", "*").drop("key")
+    leaks = _all_leaks(documents, benchmark, screening).join(_distinct_items(benchmark), "wording")
+    return leaks.select("key.doc_id", "item_id", "score", "first_word", "n_words")
 
 
 def screen_documents(
@@ -212,13 +225,16 @@ def screen_documents(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, and a summary of ``find_leaks``.
 
-    ``n_items`` counts the items it holds. ``item_id`` and ``score`` are those of its best
-    alignment, the lowest item on a tie; for a clean document they are null and 0.
+    ``n_items`` counts the items it holds, which differ in id or text. ``item_id`` and ``score`` are
+    those of its best alignment, the lowest item on a tie; for a clean document they are null and 0.
     """
     leaks = _all_leaks(documents, benchmark, screening)
-    by_item = leaks.groupBy("key", "item_id").agg(F.max("score").alias("score"))
-    summary = by_item.groupBy("key").agg(
-        F.count("*").alias("n_items"),
+    items = _distinct_items(benchmark).groupBy("wording")
+    wordings = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+    best = leaks.groupBy("key", "wording").agg(F.max("score").alias("score"))
+    held = lookup(best, wordings, "wording")
+    summary = held.groupBy("key").agg(
+        F.sum("copies").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("score"), "item_id")).alias("item_id"),
         F.max("score").alias("score"),
     )
