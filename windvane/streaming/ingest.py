@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windvane.loading import outcomes
 from windvane.operators import worklist
 from windvane.operators.features import flatten_responses, is_valid
-from windvane.operators.keyed import flag_members, lookup
+from windvane.operators.keyed import flag_members, lookup, sifted
 from windvane.operators.stations import flatten_stations, latest_attributes
-from windvane.schemas import MARKS, OBSERVATIONS, STATION, STATIONS, TIME
+from windvane.schemas import MARKS, OBSERVATIONS, RESPONSES, STATION, STATIONS, TIME
 from windvane.session import side_by_side, spread
 from windvane.sources.service import Feed
 from windvane.sources.store import Store, marks_table
+from windvane.sources.tables import MergedTable
 from windvane.streaming.cursors import advance_cursors
 from windvane.streaming.job import StreamJob
 from windvane.streaming.log import DeliveryLog
 
+_POSITIONS = StructType([RESPONSES["requested_id"], RESPONSES["response_id"]])
+
+
+def _furthest(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("requested_id").agg(F.max("response_id").alias("response_id"))
+
 
 class IngestStream(StreamJob):
     """Loads a stream of observation responses, and looks their stations up in a feed.
@@ -25,6 +33,8 @@ class IngestStream(StreamJob):
     store held when the stream began, or the one that its own id stands for.
 
     Every micro-batch is a run of the store, ``<name>-<batch id>``, with a quarantine and a report.
+    A response that comes in a later batch than a higher-numbered one of its id may find the cursor
+    past its readings. It is therefore also kept in the run's ``overtaken``, ready for a replay.
     """
 
     def __init__(self, store: Store, feed: Feed, name: str = "ingest"):
@@ -32,6 +42,7 @@ class IngestStream(StreamJob):
         self.store, self.feed, self.name = store.create(), feed, name
         self.log = DeliveryLog(self.spark, f"{self.folder}/log", outcomes.RESPONSE_ORDER)
         self.marks = marks_table(self.spark, f"{self.folder}/marks")
+        self.positions = MergedTable(self.spark, f"{self.folder}/positions", _POSITIONS, _furthest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.run(f"{self.name}-{batch_id}").has("report"):
@@ -80,6 +91,7 @@ class _BatchLoad:
             lambda: self.run.pin("verdicts", outcomes.decide_outcomes(tallies)),
             lambda: self.stream.marks.add(self._moved_marks()),
             self._refresh_stations,
+            self._keep_overtaken,
         )
         loaded = outcomes.loaded_readings(self.features, verdicts)
         failed = outcomes.failed_responses(self.responses, verdicts)
@@ -99,6 +111,16 @@ class _BatchLoad:
         moved = self.cursors.where(~F.col("next_mark").eqNullSafe(F.col("latest_observation")))
         return moved.select("requested_id", "next_mark").toDF(*MARKS.names)
 
+    def _keep_overtaken(self) -> None:
+        """Pin the responses that lie behind their id's position, and only then move it on."""
+        arrived = self.cursors.select(*_POSITIONS.names)
+        reached = self.stream.positions.read().withColumnRenamed("response_id", "reached")
+        placed = lookup(arrived, reached, "requested_id", how="inner")
+        late = placed.where(F.col("response_id") < F.col("reached")).select("response_id")
+        whole = sifted(self.responses, late, "response_id").join(late, "response_id", "left_semi")
+        self.run.pin("overtaken", whole)
+        self.stream.positions.add(arrived)
+
     def _refresh_stations(self) -> None:
         """Store the documents of this batch's active stations, over those of any earlier batch."""
         active = outcomes.active_ids(self.features)
