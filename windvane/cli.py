@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windvane.functions.clock import now
 from windvane.loading.incremental import load_stations
+from windvane.loading.replays import replay_responses
 from windvane.operators.worklist import single_request
 from windvane.plans.catalogue import JOBS
 from windvane.schemas import DATE, RESPONSES
@@ -54,6 +55,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream.result()
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill gaps from the responses that an earlier run set aside."""
+    store = Store(spark, args.store)
+    run_id = args.run_id or f"replay-{now():%Y%m%dT%H%M%S}"
+    return replay_responses(store, run_id, store.run(args.earlier_run).read(args.part), args.as_of)
+
+
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish both metrics of a store as JSON lines."""
     return publish_metrics(Store(spark, args.store).readings(), args.as_of, args.folder)
@@ -87,9 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    actions = (_load, _poll, _ingest, _metrics, _retire, _sql, _job)
-    load, poll, ingest, metrics, retire, sql, job = map(command, actions)
-    for sub in (load, poll, ingest, metrics, retire, sql):
+    actions = (_load, _poll, _ingest, _replay, _metrics, _retire, _sql, _job)
+    load, poll, ingest, replay, metrics, retire, sql, job = map(command, actions)
+    for sub in (load, poll, ingest, replay, metrics, retire, sql):
         sub.add_argument("store", help="the store's root folder")
     for sub in (load, poll, ingest):
         source = sub.add_mutually_exclusive_group(required=True)
@@ -100,12 +108,15 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load, poll):
         sub.add_argument("--stations", nargs="+", help="the ids to load")
         sub.add_argument("--default-stations", help="else: a bare id, JSON string or JSON array")
-    for sub in (load, metrics, retire):
+    for sub in (load, replay, metrics, retire):
         sub.add_argument("--as-of", type=datetime.fromisoformat, default=now())
     for sub in (poll, ingest):
         sub.add_argument("--every", default=POLL_INTERVAL)
         sub.add_argument("--once", dest="every", action="store_const", const=None)
-    load.add_argument("--run-id", help="give the id of a stopped run to finish it")
+    for sub in (load, replay):
+        sub.add_argument("--run-id", help="give the id of a stopped run to finish it")
+    replay.add_argument("earlier_run", help="the id of the run that set the responses aside")
+    replay.add_argument("--part", choices=("quarantine", "overtaken"), default="quarantine")
     ingest.add_argument("landing", help="the folder to follow")
     ingest.add_argument("--batch-bytes", type=int, help="take a backlog in parts, oldest first")
     metrics.add_argument("folder", help="where to create a folder for each metric")

@@ -9,6 +9,7 @@ from windvane.loading import merges
 from windvane.loading.imports import import_dump
 from windvane.loading.incremental import load_requests
 from windvane.loading.quarantine import BatchIntake
+from windvane.loading.replays import replay_responses
 from windvane.operators.metrics import station_metrics
 from windvane.operators.worklist import high_water_marks
 from windvane.plans.workspace import empty_store, load_of_landed, new_run, restored_store
@@ -171,6 +172,17 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.replay("replay")
 
 
+def response_replay(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Load, merge all station documents, and tell what the load's quarantine can then fill in."""
+    snapshot = Snapshot(spark, data_dir)
+    load = load_of_landed(snapshot, restored_store(snapshot), as_of)
+    load.execute()
+    merges.merge_stations(load.store, "stations", snapshot.station_responses())
+    return replay_responses(load.store, "replay", load.run.read("quarantine"), as_of)
+
+
 def retire_old_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -73,9 +73,9 @@ class Store:
         """The observations as they are now; see `DailyTable.read`."""
         return self._readings.read(days)
 
-    def history(self) -> DataFrame:
-        """The observations that `retire` has moved out."""
-        return self._history.read()
+    def history(self, days: set[int] | None = None) -> DataFrame:
+        """The observations that `retire` has moved out; see `DailyTable.read`."""
+        return self._history.read(days)
 
     def marks(self, station_ids: str | Sequence[str] | None = None) -> DataFrame:
         """The ``latest_observation`` of some stations or of all, from which the next load starts.
