@@ -89,6 +89,26 @@ def test_stock_phrases_flag_nothing_and_widely_leaked_items_are_still_found(spar
     assert found == [(False, None)] * 40 + [(True, 0)] * 40 + [(True, 1)] * 40 + [(True, 0)]
 
 
+@pytest.mark.parametrize("copies", [21, 3_000])
+def test_an_edited_copy_is_found_however_many_documents_hold_it(spark, copies):
+    item, other = prose(900, 40, "de"), prose(901, 39, "de")
+    # The edits are made up for the test. The second copy keeps a single run of three words.
+    one_seed = " ".join(other.split()[:3] + edited(other, 3).split()[3:])
+    passages = [edited(item, 4, seed=3), one_seed]
+    texts = documents(spark, [inside(2 * n, passages[n % 2]) for n in range(2 * copies)])
+    leaks = find_leaks(texts, benchmark(spark, enumerate([item, other])))
+    expected = [(0, (2 * 30 - 9) / 80, 50, 39), (1, (2 * 27 - 12) / 78, 50, 39)]
+    assert sorted(leaks.collect()) == [(n, *expected[n % 2]) for n in range(2 * copies)]
+
+
+def test_a_copy_exactly_on_the_limit_is_a_leak_wherever_it_lies(spark):
+    words = prose(900, 40, "de").split()
+    enough, too_few = " ".join(words[5:18]), " ".join(words[5:17])
+    texts = [enough, too_few, f"{prose(0)} {enough}", f"{enough} {prose(1)}", inside(2, too_few)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(7, " ".join(words))]))
+    assert sorted(leaks.select("doc_id", "score").collect()) == [(n, 26 / 80) for n in (0, 2, 3)]
+
+
 def test_a_repetitive_item_is_found_in_a_long_repetitive_text(spark):
     tests = benchmark(spark, [(1, "la " * 1_500)])
     leaks = find_leaks(documents(spark, [inside(0, "la " * 100_000), prose(2)]), tests)

@@ -1,11 +1,11 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-Short word n-grams of the items are *seeds*. A first scan counts the documents that hold each one,
-so that stock phrases can be told from rare seeds. A second joins the rare seeds to the documents,
-cuts out the passage in which the item would lie, and aligns the two by Smith-Waterman. Case,
-punctuation and spacing are ignored.
+Short word n-grams of the items are *seeds*. A scan joins them to the documents, cuts out the
+passage in which the item would lie, and aligns the two by Smith-Waterman. Case, punctuation and
+spacing are ignored. A seed counts however many documents hold it. To keep stock phrases cheap, a
+passage is not aligned if it has too few of the item's words to be a leak in any order.
 
-Both scans join on the map side, so no text is shuffled. For that the benchmark is taken in blocks
+The scan joins on the map side, so no text is shuffled. For that the benchmark is taken in blocks
 of bounded size; a larger one costs more scans and no more memory. Items with the same text are one
 *wording*, which is aligned once however many they are.
 """
@@ -21,9 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.llm.alignment import MATCH, align
+from windvane.llm.alignment import GAP, MATCH, MISMATCH, Spans, align
 from windvane.llm.frames import pin, row_key, whole_text, without
-from windvane.llm.words import HashIndex, Words, ngrams, owners_of, portions, ranges, utf8_bytes
+from windvane.llm.words import (
+    HashIndex,
+    Words,
+    bounds_of,
+    mix,
+    ngrams,
+    owners_of,
+    portions,
+    ranges,
+    utf8_bytes,
+)
 from windvane.operators.keyed import lookup
 
 _SCAN_BYTES, _ALIGNED_WORDS = 1 << 20, 1 << 16
@@ -33,14 +43,9 @@ _SCAN_BYTES, _ALIGNED_WORDS = 1 << 20, 1 << 16
 class Screening:
     """Which n-grams are seeds, and which alignments are leaks."""
 
-    # A short seed is used if it is rare. A long one is rare by its length, and so finds an item
-    # however many documents have the same edited copy of it.
+    # The words in a seed.
     short_seed: int = 3
     long_seed: int = 6
-    # A rare seed is in at most this share of the documents, or so many of them, beyond twice the
-    # number for its item's median seed. An item that has leaked everywhere thus keeps its seeds.
-    rare_share: float = 1e-4
-    rare_documents: int = 20
     # An n-gram in more items than this is a template, and no seed unless its item has no better.
     template_items: int = 16
     # A leak scores as much as a verbatim copy of this share of the item would, but at least as
@@ -52,6 +57,24 @@ class Screening:
     block_bytes: int = 8 << 20
 
 
+class _Vocabularies:
+    """The words of many sequences, as a filter that may admit others but never misses one."""
+
+    def __init__(self, words: np.ndarray, sizes: np.ndarray):
+        bits = min(len(words).bit_length() + 6, 25)
+        self._shift = np.uint64(64 - bits)
+        self._present = np.zeros(1 << bits, bool)
+        self._present[self._cells(np.arange(len(sizes)), words, sizes)] = True
+
+    def _cells(self, owners: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        salts = np.repeat(mix(owners.astype(np.uint64)), sizes)
+        return ((words ^ salts) >> self._shift).view(np.int64)
+
+    def admit(self, owners: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For runs of words with these sizes, which words the owner of each run may have."""
+        return self._present[self._cells(owners, words, sizes)]
+
+
 class _Items:
     """A block of the benchmark: its words, and its seeds by hash."""
 
@@ -59,7 +82,7 @@ class _Items:
         self.wordings = table["wording"].combine_chunks()
         words = Words(table["text"].combine_chunks())
         self.words, self.starts, self.sizes = words.hashes(), words.bounds, np.diff(words.bounds)
-        self._screening = screening
+        self._screening, self._vocabularies = screening, _Vocabularies(self.words, self.sizes)
         enough = np.maximum(np.ceil(self.sizes * screening.min_share), screening.min_words)
         self.needed = MATCH * np.minimum(enough, np.minimum(self.sizes, screening.sure_words))
 
@@ -70,7 +93,10 @@ class _Items:
 
         # One entry per item and n-gram, or a repetitive text and item would pair all their places.
         offsets = pd.concat(map(seeds, self._seed_sizes())).groupby(["gram", "item", "long"])
-        self._use(offsets["offset"].agg(earliest="min", latest="max").reset_index())
+        entries = offsets["offset"].agg(earliest="min", latest="max").reset_index()
+        holders = entries.groupby("gram")["item"].transform("nunique")
+        fewest = holders.groupby([entries["item"], entries["long"]]).transform("min")
+        self._use(entries[holders <= fewest.clip(screening.template_items)])
 
     def _seed_sizes(self) -> set[int]:
         return {self._screening.short_seed, self._screening.long_seed}
@@ -80,19 +106,6 @@ class _Items:
         self.index = HashIndex(seeds["gram"].to_numpy())
         self._entries = np.append(np.searchsorted(seeds["gram"], self.index.keys), len(seeds))
 
-    def keep_rare_seeds(self, frequencies: np.ndarray, documents: int) -> None:
-        """Drop the other seeds, given how many of the documents hold each key of the index."""
-        rules = self._screening
-        seeds = self._seeds.assign(
-            documents=frequencies[owners_of(self._entries)],
-            holders=self._seeds.groupby("gram")["item"].transform("nunique"),
-        )
-        of_item = seeds.groupby(["item", "long"])
-        by_chance = max(rules.rare_documents, rules.rare_share * documents)
-        rare = seeds["documents"] <= by_chance + 2 * of_item["documents"].transform("median")
-        own = seeds["holders"] <= of_item["holders"].transform("min").clip(rules.template_items)
-        self._use(self._seeds[(rare | seeds["long"]) & own])
-
     def hits(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each seed found in a batch of texts: the text, the word it starts at, its key's slot."""
         found = []
@@ -125,6 +138,21 @@ class _Items:
         opens, closes = new[:-1], new[1:]
         return text[opens], item[opens], first[opens], end[closes] - first[opens]
 
+    def within_reach(self, item: np.ndarray, passages: Spans) -> np.ndarray:
+        """Which passages would be leaks if each word that their item has anywhere were a match.
+
+        Any other word costs an alignment a mismatch or a gap, so the rest cannot be leaks.
+        """
+        words, starts, sizes = passages
+        known = self._vocabularies.admit(item, words[ranges(starts, sizes)], sizes)
+        gains = np.where(known, MATCH, -min(MISMATCH, GAP))
+        # Each passage starts below all earlier totals, so that no stretch reaches back into them.
+        steps, firsts = gains.copy(), bounds_of(sizes)[:-1]
+        steps[firsts[1:]] -= MATCH * sizes[:-1]
+        totals = np.cumsum(steps)
+        stretches = totals - np.minimum.accumulate(totals - gains)
+        return np.maximum.reduceat(stretches, firsts) >= self.needed[item]
+
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Runs of rows, each with the hashes of its words and their bounds."""
@@ -134,23 +162,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield batch[run], words.hashes(), words.bounds
 
 
-def _frequencies(texts: DataFrame, items: _Items) -> np.ndarray:
-    """How many of all texts hold each key of the items' index."""
-    shared, keys = texts.sparkSession.sparkContext.broadcast(items), len(items.index.keys)
-
-    def count_seeds(batches: Iterator[pa.RecordBatch]):
-        counts = np.zeros(keys, np.int64)
-        for _, words, bounds in _scan(batches):
-            text, _, slot = shared.value.hits(words, bounds)
-            np.add.at(counts, np.unique(text * keys + slot) % keys, 1)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "texts": counts[counts > 0]})
-
-    partial = texts.select("text").mapInArrow(count_seeds, "slot long, texts long")
-    totals = partial.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
-    shared.unpersist()
-    frequencies = np.zeros(keys, np.int64)
-    frequencies[totals["slot"].to_numpy()] = totals["texts"].to_numpy()
-    return frequencies
+def _candidates(items: _Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    """The passages of a batch of texts that may be leaks, in runs that are aligned together."""
+    text, item, first, size = passages = items.passages(words, bounds)
+    possible = np.zeros(len(text), bool)
+    for run in portions(size, _ALIGNED_WORDS):
+        spans = words, bounds[text[run]] + first[run], size[run]
+        possible[run] = items.within_reach(item[run], spans)
+    kept = np.flatnonzero(possible)
+    for run in portions(size[kept], _ALIGNED_WORDS):
+        yield tuple(column[kept[run]] for column in passages)
 
 
 def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
@@ -159,9 +180,7 @@ def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
     def align_passages(batches: Iterator[pa.RecordBatch]):
         known = shared.value
         for rows, words, bounds in _scan(batches):
-            candidates = known.passages(words, bounds)
-            for run in portions(candidates[-1], _ALIGNED_WORDS):
-                text, item, first, size = (column[run] for column in candidates)
+            for text, item, first, size in _candidates(known, words, bounds):
                 points, start, end = align(
                     (known.words, known.starts[item], known.sizes[item]),
                     (words, bounds[text] + first, size),
@@ -193,13 +212,11 @@ def _all_leaks(documents: DataFrame, benchmark: DataFrame, screening: Screening)
     tests = benchmark.select(whole_text().alias("text")).distinct()
     tests = tests.withColumn("wording", F.xxhash64("text"))
     size = tests.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks, n_documents = math.ceil(size / screening.block_bytes), documents.count()
+    blocks = math.ceil(size / screening.block_bytes)
 
     def screen(block: int) -> DataFrame:
         own = F.pmod("wording", F.lit(blocks)) == block
-        items = _Items(tests.where(own).toArrow(), screening)
-        items.keep_rare_seeds(_frequencies(texts, items), n_documents)
-        return _leaks(texts, items)
+        return _leaks(texts, _Items(tests.where(own).toArrow(), screening))
 
     return reduce(DataFrame.unionByName, map(screen, range(blocks)))
 
