@@ -109,6 +109,38 @@ def test_a_copy_exactly_on_the_limit_is_a_leak_wherever_it_lies(spark):
     assert sorted(leaks.select("doc_id", "score").collect()) == [(n, 26 / 80) for n in (0, 2, 3)]
 
 
+@pytest.mark.parametrize("n_items, block_bytes", [(17, 1 << 20), (90, 16_000), (900, 1 << 20)])
+def test_a_passage_is_found_however_many_items_share_it(spark, n_items, block_bytes):
+    passage = prose(900, 50, "de")
+    items = [f"{passage} {prose(n, 5, 'el')}" for n in range(n_items)]
+    texts = [prose(0), inside(2, items[5]), *(inside(2 * n, passage) for n in range(2, 40))]
+    tables = documents(spark, texts), benchmark(spark, enumerate(items))
+    screening = Screening(block_bytes=block_bytes)
+    assert sorted(screen_documents(*tables, screening).collect()) == [
+        (0, False, 0, None, 0.0),
+        (1, True, n_items, 5, 1.0),
+        *((n, True, n_items, 0, 100 / 110) for n in range(2, 40)),
+    ]
+    assert ids_of(drop_contaminated(*tables, screening)) == [0]
+
+
+def test_variants_of_a_problem_each_get_the_textbooks_score(spark):
+    def problem(number):
+        return f"{prose(900, 9, 'de')} {number} {prose(901, 9, 'de')}".replace(".", "")
+
+    items = [f"{problem(n)} {prose(n, n % 4, 'el')}" for n in range(30)]
+    # The copies and their edits are made up for the test.
+    texts = [problem(77), *(edited(items[n], 4 + n % 5, seed=n) for n in range(30))]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(map(str.split, items)):
+            points = smith_waterman(item, text.split())
+            if points >= len(item) + len(item) % 2:
+                expected.append((doc_id, item_id, points / (2 * len(item))))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert sorted(leaks.select("doc_id", "item_id", "score").collect()) == expected != []
+
+
 def test_a_repetitive_item_is_found_in_a_long_repetitive_text(spark):
     tests = benchmark(spark, [(1, "la " * 1_500)])
     leaks = find_leaks(documents(spark, [inside(0, "la " * 100_000), prose(2)]), tests)

@@ -2,12 +2,13 @@
 
 Short word n-grams of the items are *seeds*. A scan joins them to the documents, cuts out the
 passage in which the item would lie, and aligns the two by Smith-Waterman. Case, punctuation and
-spacing are ignored. A seed counts however many documents hold it. To keep stock phrases cheap, a
-passage is not aligned if it has too few of the item's words to be a leak in any order.
+spacing are ignored. A seed counts however many documents or items hold it. To keep stock phrases
+cheap, a passage is not aligned if it has too few of the item's words to be a leak in any order.
 
 The scan joins on the map side, so no text is shuffled. For that the benchmark is taken in blocks
 of bounded size; a larger one costs more scans and no more memory. Items with the same text are one
-*wording*, which is aligned once however many they are.
+*wording*, which is aligned once however many they are. Wordings share an alignment too if they
+differ only in words that the passage lacks, such as the questions that follow one reading text.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from windvane.llm.alignment import GAP, MATCH, MISMATCH, Spans, align
 from windvane.llm.frames import pin, row_key, whole_text, without
 from windvane.llm.words import (
+    STEP,
     HashIndex,
     Words,
     bounds_of,
@@ -36,7 +38,7 @@ from windvane.llm.words import (
 )
 from windvane.operators.keyed import lookup
 
-_SCAN_BYTES, _ALIGNED_WORDS = 1 << 20, 1 << 16
+_SCAN_BYTES, _PAIRED_HITS, _ALIGNED_WORDS = 1 << 20, 1 << 19, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,6 @@ class Screening:
 
     # The words in a seed.
     short_seed: int = 3
-    long_seed: int = 6
-    # An n-gram in more items than this is a template, and no seed unless its item has no better.
-    template_items: int = 16
     # A leak scores as much as a verbatim copy of this share of the item would, but at least as
     # much as min_words, or the whole of a shorter item, and need not score more than sure_words.
     min_share: float = 0.5
@@ -57,6 +56,12 @@ class Screening:
     block_bytes: int = 8 << 20
 
 
+def _whole_groups(pairs: np.ndarray, bounds: np.ndarray) -> Iterator[slice]:
+    """Runs of values that make a bounded number of pairs, cut only at the given bounds."""
+    for run in portions(np.diff(bounds_of(pairs)[bounds]), _PAIRED_HITS):
+        yield slice(bounds[run.start], bounds[run.stop])
+
+
 class _Vocabularies:
     """The words of many sequences, as a filter that may admit others but never misses one."""
 
@@ -86,57 +91,63 @@ class _Items:
         enough = np.maximum(np.ceil(self.sizes * screening.min_share), screening.min_words)
         self.needed = MATCH * np.minimum(enough, np.minimum(self.sizes, screening.sure_words))
 
-        def seeds(size: int) -> pd.DataFrame:
-            grams, bounds = ngrams(self.words, self.starts, size)
-            places = {"item": owners_of(bounds), "offset": ranges(0, np.diff(bounds))}
-            return pd.DataFrame({"gram": grams, **places, "long": size == screening.long_seed})
-
+        grams, bounds = ngrams(self.words, self.starts, screening.short_seed)
+        places = {"gram": grams, "item": owners_of(bounds), "offset": ranges(0, np.diff(bounds))}
         # One entry per item and n-gram, or a repetitive text and item would pair all their places.
-        offsets = pd.concat(map(seeds, self._seed_sizes())).groupby(["gram", "item", "long"])
-        entries = offsets["offset"].agg(earliest="min", latest="max").reset_index()
-        holders = entries.groupby("gram")["item"].transform("nunique")
-        fewest = holders.groupby([entries["item"], entries["long"]]).transform("min")
-        self._use(entries[holders <= fewest.clip(screening.template_items)])
-
-    def _seed_sizes(self) -> set[int]:
-        return {self._screening.short_seed, self._screening.long_seed}
-
-    def _use(self, seeds: pd.DataFrame) -> None:
-        self._seeds = seeds.reset_index(drop=True)
+        offsets = pd.DataFrame(places).groupby(["gram", "item"])["offset"]
+        self._seeds = seeds = offsets.agg(earliest="min", latest="max").reset_index()
         self.index = HashIndex(seeds["gram"].to_numpy())
         self._entries = np.append(np.searchsorted(seeds["gram"], self.index.keys), len(seeds))
 
-    def hits(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each seed found in a batch of texts: the text, the word it starts at, its key's slot."""
-        found = []
-        for size in self._seed_sizes():
-            grams, limits = ngrams(words, bounds, size)
-            places, slots = self.index.find(grams)
-            texts = np.searchsorted(limits, places, "right") - 1
-            found.append((texts, places - limits[texts], slots))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def passages(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _holders(self, slots: np.ndarray) -> np.ndarray:
+        return self._entries[slots + 1] - self._entries[slots]
+
+    def _pairs(self, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each place in ``slots`` with each entry of its key, in runs of whole items."""
+        places, (slots, counts) = np.argsort(slots), np.unique(slots, return_counts=True)
+        holders = self._holders(slots)
+        entries = ranges(self._entries[slots], holders)
+        items = self._seeds["item"].to_numpy()[entries]
+        order = np.argsort(items)
+        firsts, counts = (np.repeat(of, holders)[order] for of in (bounds_of(counts)[:-1], counts))
+        for run in _whole_groups(counts, bounds_of(np.unique(items, return_counts=True)[1])):
+            paired = places[ranges(firsts[run], counts[run])]
+            yield paired, np.repeat(entries[order[run]], counts[run])
+
+    def hits(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each seed found in a batch of texts: the text, the word it starts at, an item's entry.
+
+        A seed is paired with every item that holds it. To bound memory the pairs come in runs,
+        which never part those of one text and item.
+        """
+        grams, limits = ngrams(words, bounds, self._screening.short_seed)
+        places, slots = self.index.find(grams)
+        by_text = np.searchsorted(places, limits)
+        texts = owners_of(by_text)
+        places -= limits[texts]
+        for run in _whole_groups(self._holders(slots), by_text):
+            for hit, entry in self._pairs(slots[run]):
+                yield texts[run][hit], places[run][hit], entry
+
+    def passages(self, hits: tuple[np.ndarray, ...], bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where items may lie: the text, the item, and the passage's first word and size.
 
         A passage leaves room for half the item's length on both sides. Overlapping ones are one.
         """
-        text, place, slot = self.hits(words, bounds)
-        repeats = self._entries[slot + 1] - self._entries[slot]
-        entry = ranges(self._entries[slot], repeats)
-        text, item = np.repeat(text, repeats), self._seeds["item"].to_numpy()[entry]
-        place, size = np.repeat(place, repeats), self.sizes[item]
-        earliest, latest = (self._seeds[name].to_numpy()[entry] for name in ("earliest", "latest"))
+        text, place, entry = hits
+        names = "item", "earliest", "latest"
+        item, earliest, latest = (self._seeds[name].to_numpy()[entry] for name in names)
+        size, lengths = self.sizes[item], np.diff(bounds)
         first = np.maximum(place - latest - size // 2, 0)
-        end = np.minimum(place - earliest + size + size // 2, np.diff(bounds)[text])
+        end = np.minimum(place - earliest + size + size // 2, lengths[text])
 
         # Starts and ends are sorted apart. A gap lies where as many passages have ended as begun.
-        end, order = end[np.lexsort((end, item, text))], np.lexsort((first, item, text))
-        text, item, first = text[order], item[order], first[order]
+        shape = len(lengths), len(self.sizes), lengths.max() + 1
+        first, end = (np.sort(np.ravel_multi_index((text, item, at), shape)) for at in (first, end))
         new = np.ones(len(text) + 1, bool)
-        new[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (first[1:] > end[:-1])
+        new[1:-1] = first[1:] > end[:-1]
         opens, closes = new[:-1], new[1:]
-        return text[opens], item[opens], first[opens], end[closes] - first[opens]
+        return *np.unravel_index(first[opens], shape), end[closes] - first[opens]
 
     def within_reach(self, item: np.ndarray, passages: Spans) -> np.ndarray:
         """Which passages would be leaks if each word that their item has anywhere were a match.
@@ -153,6 +164,25 @@ class _Items:
         stretches = totals - np.minimum.accumulate(totals - gains)
         return np.maximum.reduceat(stretches, firsts) >= self.needed[item]
 
+    def align(self, item: np.ndarray, passages: Spans) -> tuple[np.ndarray, ...]:
+        """Each item's points, start and end in its passage.
+
+        Only the words that the passage has too, and their places in the item, bear on these. The
+        items that agree in them are a family, of which one is aligned.
+        """
+        words, starts, sizes = passages
+        _, distinct, passage, _ = np.unique_all(starts << 32 | sizes)
+        copied = _Vocabularies(words[ranges(starts[distinct], sizes[distinct])], sizes[distinct])
+        lengths = self.sizes[item]
+        own = self.words[ranges(self.starts[item], lengths)]
+        placed = mix(own + ranges(0, lengths).view(np.uint64)) * copied.admit(passage, own, lengths)
+        shared = np.add.reduceat(placed, bounds_of(lengths)[:-1]) + passage.view(np.uint64) * STEP
+        _, one, family, _ = np.unique_all(shared)
+        found = align(
+            (self.words, self.starts[item[one]], lengths[one]), (words, starts[one], sizes[one])
+        )
+        return tuple(column[family] for column in found)
+
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Runs of rows, each with the hashes of its words and their bounds."""
@@ -164,14 +194,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _candidates(items: _Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
     """The passages of a batch of texts that may be leaks, in runs that are aligned together."""
-    text, item, first, size = passages = items.passages(words, bounds)
-    possible = np.zeros(len(text), bool)
-    for run in portions(size, _ALIGNED_WORDS):
-        spans = words, bounds[text[run]] + first[run], size[run]
-        possible[run] = items.within_reach(item[run], spans)
-    kept = np.flatnonzero(possible)
-    for run in portions(size[kept], _ALIGNED_WORDS):
-        yield tuple(column[kept[run]] for column in passages)
+    for hits in items.hits(words, bounds):
+        text, item, first, size = passages = items.passages(hits, bounds)
+        possible = np.zeros(len(text), bool)
+        for run in portions(size, _ALIGNED_WORDS):
+            spans = words, bounds[text[run]] + first[run], size[run]
+            possible[run] = items.within_reach(item[run], spans)
+        kept = np.flatnonzero(possible)
+        for run in portions(np.maximum(size, items.sizes[item])[kept], _ALIGNED_WORDS):
+            yield tuple(column[kept[run]] for column in passages)
 
 
 def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
@@ -181,10 +212,7 @@ def _leaks(texts: DataFrame, items: _Items) -> DataFrame:
         known = shared.value
         for rows, words, bounds in _scan(batches):
             for text, item, first, size in _candidates(known, words, bounds):
-                points, start, end = align(
-                    (known.words, known.starts[item], known.sizes[item]),
-                    (words, bounds[text] + first, size),
-                )
+                points, start, end = known.align(item, (words, bounds[text] + first, size))
                 columns = {
                     "key": rows["key"].take(text),
                     "wording": known.wordings.take(item),
