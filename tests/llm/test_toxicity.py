@@ -44,6 +44,23 @@ def test_long_texts_are_read_to_their_end_and_stems_carry_over(spark, model):
     assert [score > 0.3 for score in scores(model, documents(spark, texts))] == [False, True, True]
 
 
+def test_a_small_languages_cues_count_beside_hundreds_of_stronger_ones(spark):
+    def text(n):
+        if n % 5:
+            return prose(n, lang="el" if n % 50 < 5 else "en")
+        # Made up for the test: 600 insults of a large language, and five of a small one.
+        if n % 50:
+            drawn = random.Random(n).sample(range(600), 200)
+            return " ".join([prose(n), *(f"q{number}" for number in drawn)])
+        return " ".join([prose(n, lang="el"), *INSULTS])
+
+    corpus = documents(spark, map(text, range(1_000)))
+    model = fit_toxicity(corpus, corpus.where("doc_id % 15 = 0"), prior=0.2)
+    unseen = range(1_000, 1_500)
+    found = scores(model, documents(spark, map(text, unseen)))
+    assert [n for n, score in zip(unseen, found) if score > 0.3] == list(unseen[::5])
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     odd, nothing = odd_documents(spark), no_documents(spark)
     found = scores(model, odd)

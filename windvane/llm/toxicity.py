@@ -5,8 +5,8 @@ on harmless documents can therefore be estimated without any: it is the loss on
 less ``prior`` times that on the confirmed ones. A model that overfits drives this estimate below
 zero, and is then pushed back (Kiryo, Niu, du Plessis and Sugiyama, NeurIPS 2017).
 
-The model is linear in the square roots of the frequencies of *cues*: the words and word stems that
-are most typical of the confirmed documents, measured against the whole corpus.
+The model is linear in the square roots of the frequencies of *cues*: all words and word stems that
+are typical of the confirmed documents, measured against the whole corpus.
 """
 
 from collections.abc import Iterator
@@ -125,16 +125,18 @@ def _term_counts(texts: DataFrame, name: str) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("texts").alias(name))
 
 
-def _choose_cues(toxic: DataFrame, corpus: DataFrame, prior: float, max_cues: int) -> HashIndex:
-    """The terms that most surely mark a toxic text, by the likelihood ratio of their counts."""
+def _choose_cues(toxic: DataFrame, corpus: DataFrame, prior: float) -> HashIndex:
+    """All terms that surely mark a toxic text, by the likelihood ratio of their counts.
+
+    Each is in at least two of the sampled toxic texts, which bounds their number in any corpus.
+    """
     confirmed, total = F.col("confirmed"), F.col("total")
     by_chance = total * (toxic.count() / max(corpus.count(), 1))
     surprise = confirmed * F.ln(confirmed / by_chance) - (confirmed - by_chance)
     typical = (confirmed > 1) & (confirmed / by_chance >= (1 + 1 / prior) / 2)
     counts = _term_counts(toxic, "confirmed").join(_term_counts(corpus, "total"), "term")
     cues = counts.where(typical & (surprise >= _MIN_SURPRISE))
-    best = cues.orderBy(surprise.desc(), "term").limit(max_cues)
-    return HashIndex(best.toArrow()["term"].to_numpy().view(np.uint64))
+    return HashIndex(cues.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _collect_cells(texts: DataFrame, cues: HashIndex, max_rows: int) -> Cells:
@@ -157,7 +159,6 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_rows: int = 20_000,
-    max_cues: int = 512,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from documents, and a table with the ``doc_id`` of those confirmed as toxic.
@@ -177,7 +178,7 @@ def fit_toxicity(
         nothing = HashIndex(np.empty(0, np.uint64))
         return ToxicityModel(nothing, np.empty(0), np.log(safe_prior / (1 - safe_prior)))
 
-    cues = _choose_cues(toxic, documents.select(text), prior, max_cues)
+    cues = _choose_cues(toxic, documents.select(text), prior)
     mixed = sample_texts(documents, documents.select("doc_id"), max_rows, seed).select(text)
     samples = (_collect_cells(texts, cues, max_rows) for texts in (toxic, mixed))
     return ToxicityModel(cues, *minimise_risk(*samples, prior, len(cues.keys)))
