@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward import write_awkward_snapshot
 from tests.builders import values, write_snapshot
+from tests.traffic import recorded
 from windvane.operators.ordered import BUSY_ROWS_SETTING
 from windvane.plans.catalogue import JOBS
 from windvane.session import build_session
@@ -55,6 +56,21 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def traffic(spark, settings, tmp_path_factory):
+    """A context manager that records what tasks move when no table is small enough to broadcast."""
+
+    @contextmanager
+    def watched(changed: dict | None = None):
+        with (
+            settings({"spark.sql.autoBroadcastJoinThreshold": "-1"} | (changed or {})),
+            recorded(spark, tmp_path_factory.mktemp("events")) as moved,
+        ):
+            yield moved
+
+    return watched
+
+
 @pytest.fixture
 def job(spark, tmp_path_factory):
     """Runs a job by name on tables given as lists of rows, and returns its sorted rows."""

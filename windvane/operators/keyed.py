@@ -49,6 +49,11 @@ def sifted(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     a Bloom filter, with three bits for each in one word, whose size is bounded however many they
     are. The key columns must have the same types on both sides.
     """
+    return sift(rows, wanted, *key)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `sifted`, and all the others, whose key is certain not to be wanted."""
     hashed = F.xxhash64(*key)
     word = F.pmod(F.shiftright(hashed, 18), _FILTER_WORDS)
     one = F.lit(1).cast("long")
@@ -57,7 +62,8 @@ def sifted(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    words = F.broadcast(words)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def count_differences(pairs: Iterable[tuple[Column, Column]]) -> Column:

@@ -3,14 +3,19 @@
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windvane.loading import merges
+from windvane.operators.keyed import sift, sifted
+from windvane.operators.periods import with_date
 from windvane.plans.drills.faults import BreakingFiles, FixedClock, PlannedFailure, UnreliableFeed
 from windvane.plans.workspace import load_of_landed, restored_store
-from windvane.schemas import MEASURES, READING_KEY, STATION, STATION_ATTRIBUTES, TIME
+from windvane.schemas import DATE, MEASURES, READING_KEY, STATION, STATION_ATTRIBUTES, TIME
+from windvane.session import tasks_for
+from windvane.sources.runs import RunFolder
 from windvane.sources.service import RecordedTransport, Service
 from windvane.sources.snapshot import SNAPSHOT_TIME, Snapshot
 from windvane.sources.store import Store
@@ -70,18 +75,22 @@ def load_retry_after_stop(
     return stations.join(before, STATION, "left").join(after, STATION, "left").fillna(0)
 
 
+def _stacked(versions: dict[str, DataFrame], key: Sequence[str], value: Column) -> DataFrame:
+    """The rows of all versions of a table, each with a value in its version's own column."""
+    parts = (rows.select(*key, value.alias(name)) for name, rows in versions.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _fates(
-    given: DataFrame, seen: DataFrame, final: DataFrame, key: Sequence[str], values: Sequence[str]
+    versions: dict[str, DataFrame], key: Sequence[str], values: Sequence[str], size: int
 ) -> DataFrame:
     """Per key, its ``given`` and ``final`` values, and whether a given row ``survived``.
 
-    It did if its key was seen exactly once between the break and the retry, with either values.
+    It did if its key was ``seen`` exactly once between the break and the retry, with either
+    values. The three versions have about ``size`` rows in all.
     """
-    versions = {"given": given, "seen": seen, "final": final}
-    first, second, third = (
-        rows.select(*key, F.struct(*values).alias(name)) for name, rows in versions.items()
-    )
-    stacked = first.unionByName(second, True).unionByName(third, True)
+    stacked = _stacked(versions, key, F.struct(*values))
+    stacked = stacked.repartition(tasks_for(stacked.sparkSession, size), *key)
     by_key = stacked.groupBy(*key).agg(
         F.count("seen").alias("times_seen"), *(F.max(name).alias(name) for name in versions)
     )
@@ -89,6 +98,42 @@ def _fates(
     return by_key.withColumn("survived", F.when(F.isnotnull("given"), intact))
 
 
+def _reading_counts(run: RunFolder, versions: dict[str, DataFrame]) -> DataFrame:
+    """Per station, how many readings were given, survived, changed, and are there in the end.
+
+    Every row is read, but only station-days on which the versions differ in their number of rows
+    or in their 64-bit checksum need comparing key by key.
+    """
+    day = [STATION, DATE]
+    versions = {name: with_date(rows) for name, rows in versions.items()}
+    # A hash skips nulls, so it must also be told which measures are there.
+    digest = F.xxhash64(TIME, *MEASURES, *map(F.isnull, MEASURES))
+    summaries = {
+        name: F.struct(F.count(name).alias("rows"), F.bit_xor(name).alias("checksum"))
+        for name in versions
+    }
+    days = _stacked(versions, day, digest).groupBy(*day)
+    days = days.agg(*(summary.alias(name) for name, summary in summaries.items()))
+    alike = (F.col("given") == F.col("seen")) & (F.col("given") == F.col("final"))
+    size = sum(F.col(name)["rows"] for name in versions)
+    days = days.select(*day, "given.rows", size.alias("size"), alike.alias("alike"))
+    days = run.pin("days", days)
+
+    # Days and their rows pass the same filter, so each day is counted in exactly one of two ways.
+    differing = days.where("NOT alike")
+    doubtful, untouched = sift(days, differing, *day)
+    close = {name: sifted(rows, differing, *day) for name, rows in versions.items()}
+    fates = _fates(close, READING_KEY, MEASURES, doubtful.agg(F.sum("size")).first()[0] or 0)
+    compared = fates.groupBy(STATION).agg(
+        F.count("given").alias("rows_before"),
+        F.count_if("survived").alias("rows_survived"),
+        F.count_if(F.col("given") != F.col("final")).alias("rows_changed"),
+        F.count("final").alias("rows_after"),
+    )
+    both = compared.union(untouched.select(STATION, "rows", "rows", F.lit(0), "rows"))
+    return both.groupBy(STATION).agg(*(F.sum(name).alias(name) for name in compared.columns[1:]))
+
+
 def interrupted_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break off both upserts in mid-swap, read the store as it is left, and retry them.
 
@@ -110,16 +155,10 @@ def interrupted_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     readings_seen = interrupt(merges.merge_batches, "readings", batches, Store.readings)
 
     store = Store(spark, root)
-    stations = _fates(
-        snapshot.stations(), stations_seen, store.stations(), [STATION], STATION_ATTRIBUTES
-    )
-    readings = _fates(snapshot.readings(), readings_seen, store.readings(), READING_KEY, MEASURES)
-    counts = readings.groupBy(STATION).agg(
-        F.count("given").alias("rows_before"),
-        F.count_if("survived").alias("rows_survived"),
-        F.count_if(F.col("given") != F.col("final")).alias("rows_changed"),
-        F.count("final").alias("rows_after"),
-    )
+    versions = {"given": snapshot.stations(), "seen": stations_seen, "final": store.stations()}
+    stations = _fates(versions, [STATION], STATION_ATTRIBUTES, 3 * store.stations().count())
+    versions = {"given": snapshot.readings(), "seen": readings_seen, "final": store.readings()}
+    counts = _reading_counts(store.run("readings"), versions)
     survived = F.col("survived").alias("station_survived")
     described = stations.where(F.isnotnull("final")).select(STATION, "final.station_name", survived)
     return described.join(counts, STATION, "left").fillna(0)

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -9,6 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.windvane.rowsPerTask"
+# So many readings are sorted in about 250 MB.
+DEFAULT_TASK_ROWS = 2_000_000
+_ROWS_WORTH_A_CORE = 100_000
 
 REQUIRED_SETTINGS = {
     # A JSON object may repeat a member; the last one counts.
@@ -19,6 +24,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stored rows are copied from date to date as they are read, without being sorted again.
+    "spark.sql.maxConcurrentOutputFileWriters": "40",
 }
 
 
@@ -49,6 +56,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to sort or group some rows in memory, however many they are."""
+    most = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_CORE)
+    return max(math.ceil(row_count / most), cores, 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

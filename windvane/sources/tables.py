@@ -2,6 +2,7 @@
 
 Partitions are replaced by a *swap*, for which a table has a folder beside it::
 
+    <table>.swaps/<id>/changes/    the rows of an upsert that are new or differ from the stored ones
     <table>.swaps/<id>/new/        replacement partitions while they are being written
     <table>.swaps/pending/new/     the same once they are complete, until each is moved in
     <table>.swaps/<id>/old/        afterwards, the partitions that were replaced
@@ -13,21 +14,25 @@ neither place has been lost, and reading it is an error.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from windvane.operators.periods import days_of, with_date
+from windvane.operators.keyed import sift, sifted
+from windvane.operators.periods import with_date
 from windvane.schemas import DATE
-from windvane.session import side_by_side
+from windvane.session import side_by_side, tasks_for
 from windvane.sources.files import Files
 
+_BAD_KEY = "A key is null or repeated"
+
 
 class LostDataError(OSError):
     """Rows that were once stored are gone."""
@@ -42,16 +47,12 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
-def check_keys(rows: DataFrame, key: Sequence[str], partition: Column | None = None) -> set:
-    """Refuse rows with a null or repeated key. Return the values that ``partition`` takes."""
+def check_keys(rows: DataFrame, key: Sequence[str]) -> None:
+    """Refuse rows with a null or repeated key."""
     is_bad = reduce(or_, map(F.isnull, key), F.col("count") > 1)
-    part = F.lit(True) if partition is None else partition
-    keys = rows.groupBy(part.alias("part"), *key).count()
-    has_bad = dict(keys.groupBy("part").agg(F.bool_or(is_bad)).collect())
-    if any(has_bad.values()):
-        example = keys.where(is_bad).select(F.struct(*key).cast("string")).first()[0]
+    bad = rows.groupBy(*key).count().where(is_bad)
+    if example := bad.agg(F.min(F.struct(*key)).cast("string")).first()[0]:
         raise BadKeyError(f"The key {example} is null or repeated; the table is unchanged")
-    return set(has_bad)
 
 
 def _on_days(days: Collection[int]) -> Column:
@@ -87,7 +88,7 @@ class _SwappedTable:
             self._files.move(f"{self._pending}/new/{name}", f"{self.path}/{name}")
         self._files.move(self._pending, f"{self._swaps}/{uuid.uuid4().hex}")
 
-    def _swap(self, write: Callable[[str], None], check: Callable | None) -> None:
+    def _swap(self, write: Callable[[str], None], check: Callable | None = None) -> None:
         """Swap in the partitions that ``write`` puts in a folder, unless it or ``check`` fails."""
         staged = f"{self._swaps}/{uuid.uuid4().hex}"
         side_by_side(self.spark, lambda: write(f"{staged}/new"), *filter(None, [check]))
@@ -185,7 +186,7 @@ class MergedTable(WholeTable):
 
 
 class DailyTable(_SwappedTable):
-    """A keyed table with one partition per UTC date, and files sorted by key."""
+    """A keyed table with one partition per UTC date, whose files hold runs sorted by key."""
 
     def __init__(
         self,
@@ -219,67 +220,101 @@ class DailyTable(_SwappedTable):
     def append(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
         """Add rows without looking at those already there. ``days``, if given, are all theirs."""
         self.create()
-        self._append(rows, days)
-
-    def replace_dates(
-        self, rows: DataFrame, days: Collection[int] = (), check: Callable | None = None
-    ) -> None:
-        """Make these the only rows of the dates that they fall on, and of ``days``.
+        self._append(self._laid_out(rows), days)
 
-        Nothing changes if ``check``, which runs meanwhile, raises an error.
-        """
-
-        def write(folder: str) -> None:
-            self._laid_out(rows).write.partitionBy(DATE).parquet(folder)
-            for name in self._partitions(days):
-                self._files.make(f"{folder}/{name}")
-
-        self._swap(write, check)
+    def replace_dates(self, rows: DataFrame, days: Collection[int] = ()) -> None:
+        """Make these the only rows of the dates that they fall on, and of ``days``."""
+        self._replace(self._laid_out(rows), days)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, or replace the stored ones with the same key. Repeating it writes nothing.
+        """Insert rows, or replace the stored ones with the same key. Repeating it changes no file.
 
         ``rows`` is read several times, so it should be stored already. If it has a null or a
-        repeated key, nothing is written.
+        repeated key, the table stays as it is.
 
         Only dates on which a stored row changes are rewritten. Elsewhere the new rows are
-        appended, so a load of new readings writes no more than it brings.
+        appended. Stored rows are shuffled only if their key may be among ``rows``.
         """
         rows = with_date(rows).select(*self.schema.names)
-
-        def checked_days() -> set[int]:
-            return check_keys(rows, self.key, F.unix_date(DATE))
-
-        def find_changes() -> dict[int, bool]:
-            by_day = self._matches(self.read(days_of(rows)), rows).groupBy(F.unix_date(DATE))
-            return dict(by_day.agg(F.bool_or("differs")).collect())
-
         self.settle()
         if self._is_new():
-            self.replace_dates(rows, check=checked_days)
+            place = F.row_number().over(Window.partitionBy(DATE, *self.key).orderBy(DATE))
+            placed = self._in_ranges(rows, rows.count()).withColumn("place", place)
+            with self._naming_bad_keys(rows):
+                self._replace(self._checked(placed, F.col("place") > 1).drop("place"))
             return
 
-        days, has_changes = side_by_side(self.spark, checked_days, find_changes)
-        changed = {day for day in has_changes if has_changes[day]}
-        new = rows.where(_on_days(days - changed))
-        if repeated := has_changes.keys() - changed:
-            new = new.join(self._matches(self.read(repeated), new), self.key, "left_anti")
+        changes = self._changes(rows)
+        by_day = changes.groupBy(F.unix_date(DATE)).agg(F.count("*"), F.bool_or("replaces"))
+        extended, corrected = {}, {}
+        for day, size, replaces in by_day.collect():
+            (corrected if replaces else extended)[day] = size
 
         def append_new_rows() -> None:
-            self._append(new, days - changed)
+            new = changes.where(_on_days(extended))
+            self._append(self._in_ranges(new, sum(extended.values())), extended)
 
-        def rewrite_changed_dates() -> None:
-            kept = self.read(changed).join(rows, self.key, "left_anti")
-            self.replace_dates(kept.unionByName(rows.where(_on_days(changed))))
+        def rewrite_corrected_dates() -> None:
+            replaced = changes.where("replaces")
+            doubtful, untouched = sift(self.read(corrected), replaced, *self.key)
+            kept = doubtful.join(replaced, self.key, "left_anti")
+            others = kept.unionByName(changes.where(_on_days(corrected)).drop("replaces"))
+            self._replace(untouched.unionByName(self._in_ranges(others, sum(corrected.values()))))
 
-        work = {append_new_rows: days - changed, rewrite_changed_dates: changed}
+        work = {append_new_rows: extended, rewrite_corrected_dates: corrected}
         side_by_side(self.spark, *(write for write, its_days in work.items() if its_days))
 
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """Write down the rows that are new or differ, and whether each ``replaces`` another."""
+        sizes = dict(rows.groupBy(F.unix_date(DATE)).count().collect())
+        stored = sifted(self.read(sizes.keys() - {None}), rows, *self.key)
+        both = stored.withColumn("offered", F.lit(False)).unionByName(
+            rows.withColumn("offered", F.lit(True))
+        )
+        values = F.struct(*(name for name in self.schema.names if name not in (*self.key, DATE)))
+        version = F.struct("offered", values.alias("values"))
+        compared = both.repartition(tasks_for(self.spark, 2 * sum(sizes.values())), *self.key)
+        compared = compared.withColumn(
+            "before", F.lag(version).over(Window.partitionBy(*self.key).orderBy("offered"))
+        )
+        is_repeat = F.col("before.offered")
+        differs = ~values.eqNullSafe(F.col("before.values"))
+        changes = self._checked(compared.where(F.col("offered") & (differs | is_repeat)), is_repeat)
+        changes = changes.select(*self.schema.names, F.isnotnull("before").alias("replaces"))
+
+        folder = f"{self._swaps}/{uuid.uuid4().hex}/changes"
+        with self._naming_bad_keys(rows):
+            changes.write.parquet(folder)
+        return self.spark.read.schema(changes.schema).parquet(folder)
+
+    def _checked(self, rows: DataFrame, is_repeat: Column) -> DataFrame:
+        """The same rows, which stop their write at a bad key. That spares the check a shuffle."""
+        is_bad = reduce(or_, map(F.isnull, self.key), is_repeat)
+        return rows.where(F.when(is_bad, F.raise_error(_BAD_KEY)).otherwise(True))
+
+    @contextmanager
+    def _naming_bad_keys(self, rows: DataFrame) -> Iterator[None]:
+        """Turn the failure of a write of `_checked` rows into a `BadKeyError`."""
+        try:
+            yield
+        except Exception as error:
+            if _BAD_KEY in str(error):
+                check_keys(rows, self.key)
+            raise
+
     def _is_new(self) -> bool:
         return not self._files.exists(self.path) and not self._locate(None)
 
+    def _replace(self, rows: DataFrame, days: Collection[int] = ()) -> None:
+        def write(folder: str) -> None:
+            rows.write.partitionBy(DATE).parquet(folder)
+            for name in self._partitions(days):
+                self._files.make(f"{folder}/{name}")
+
+        self._swap(write)
+
     def _append(self, rows: DataFrame, days: Collection[int] | None) -> None:
-        self._laid_out(rows).write.mode("append").partitionBy(DATE).parquet(self.path)
+        rows.write.mode("append").partitionBy(DATE).parquet(self.path)
         self._remember(self._present(self.path, self._partitions(days)))
 
     @staticmethod
@@ -290,13 +325,13 @@ class DailyTable(_SwappedTable):
         last = day_number(date.max)
         return {f"{DATE}={'+' * (day > last)}{np.datetime64(day, 'D')}" for day in days}
 
-    def _matches(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key is among ``rows``, and whether that row ``differs``."""
-        values = F.struct(*(name for name in self.schema.names if name not in (*self.key, DATE)))
-        offered = rows.select(*self.key, values.alias("offered"))
-        return stored.join(offered, self.key).withColumn("differs", values != F.col("offered"))
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet date one file, and splits a large one over many tasks."""
         rows = with_date(rows).select(*self.schema.names)
         return rows.hint("rebalance", DATE).sortWithinPartitions(DATE, *self.key)
+
+    def _in_ranges(self, rows: DataFrame, size: int) -> DataFrame:
+        """Lay out about ``size`` rows in even ranges of date and key, so that equal keys meet."""
+        order = [DATE, *self.key]
+        ranged = rows.repartitionByRange(tasks_for(self.spark, size), *order)
+        return ranged.sortWithinPartitions(*order)
