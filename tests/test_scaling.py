@@ -5,6 +5,7 @@ import pytest
 from tests import builders
 from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane import schemas
+from windvane.loading.imports import import_dump
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
 from windvane.sources.store import Store
@@ -69,3 +70,17 @@ def test_the_recovery_drill_notices_lost_doubled_and_altered_rows(spark, tmp_pat
     versions = {name: frame(spark, schemas.OBSERVATIONS, rows) for name, rows in versions.items()}
     counts = drills._reading_counts(Store(spark, tmp_path).run("drill"), versions)
     assert values(counts) == [(name, 1, name == "A", 0, 1) for name in "ABCD"]
+
+
+def test_an_import_shuffles_its_dump_once_to_judge_it_and_once_to_store_it(
+    spark, stations, readings, traffic, tmp_path
+):
+    store = Store(spark, tmp_path / "new")
+    store.upsert_stations(stations)
+    odd = [READINGS[0], READINGS[1] | {"temperature": None}, reading("X", NOW), reading("X", None)]
+    with traffic({"spark.sql.autoBroadcastJoinThreshold": "2KB"}) as moved:
+        aside = import_dump(store, "run", readings.union(frame(spark, schemas.OBSERVATIONS, odd)))
+    reasons = ["conflict", "conflict", "copy", "null_key", "unknown_station"]
+    assert values(aside, "reason") == [(reason,) for reason in reasons]
+    assert store.readings().count() == SIZE - 1
+    assert moved.rows < 2.1 * SIZE

@@ -1,14 +1,30 @@
 """Taking over a dump of readings that no database has checked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.operators.batches import check_rows
-from windvane.operators.keyed import lookup
+from windvane.operators.batches import check_rows, unknown_stations
 from windvane.schemas import MEASURES, OBSERVATIONS, READING_KEY
+from windvane.session import tasks_for
 from windvane.sources.store import Store
 
 
+def _with_repeats_marked(checked: DataFrame, size: int) -> DataFrame:
+    """Give the ``reason`` to conflicts and copies too, in one shuffle of at most ``size`` rows."""
+    key = Window.partitionBy(*READING_KEY).orderBy(*MEASURES)
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*MEASURES)
+    agreed = F.first(values).over(whole) == F.last(values).over(whole)
+    reason = F.when(~agreed, "conflict").when(F.row_number().over(key) > 1, "copy")
+    return (
+        checked.where(F.isnull("reason"))
+        .drop("reason")
+        .repartitionByRange(tasks_for(checked.sparkSession, size), *READING_KEY)
+        .withColumn("reason", reason)
+        .union(checked.where(F.isnotnull("reason")))
+    )
+
+
 def import_dump(store: Store, run_id: str, dump: DataFrame) -> DataFrame:
     """Upsert the rows that have a sound key; return the run's quarantine with all the others.
 
@@ -17,31 +33,12 @@ def import_dump(store: Store, run_id: str, dump: DataFrame) -> DataFrame:
     one of equal rows. Importing the same dump again changes nothing.
     """
     run = store.run(run_id)
-    numbered = dump.select(*OBSERVATIONS.names, F.monotonically_increasing_id().alias("line"))
-    checked = run.pin("checked", check_rows(numbered, store.stations()))
-    keyed = checked.where(F.isnull("reason"))
-
-    # A measure is agreed on if all rows lack it, or all have it alike.
-    agreed = (
-        (F.count(name) == 0) | ((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)))
-        for name in MEASURES
-    )
-    keys = keyed.groupBy(*READING_KEY).agg(
-        *(F.min(name).alias(name) for name in MEASURES),
-        F.least(*agreed).alias("agreed"),
-        F.count("*").alias("rows"),
-        F.min("line").alias("first_line"),
-    )
-    keys = run.pin("keys", keys)
-    if not run.has("quarantine"):
-        store.upsert_readings(keys.where("agreed"))
-
-    repeated = keys.where(F.col("rows") > 1).drop(*MEASURES)
-    surplus = (
-        lookup(keyed, repeated, *READING_KEY, how="inner")
-        .where(~F.col("agreed") | (F.col("line") != F.col("first_line")))
-        .withColumn("reason", F.when(F.col("agreed"), "copy").otherwise("conflict"))
-    )
-    set_aside = checked.where(F.isnotnull("reason")).union(surplus.select(*checked.columns))
+    if run.has("quarantine"):
+        return run.read("quarantine")
+
+    unknown = run.pin("unknown_stations", unknown_stations(dump, store.stations()))
+    checked = check_rows(dump.select(*OBSERVATIONS.names), unknown=unknown)
+    judged = run.pin("judged", lambda: _with_repeats_marked(checked, dump.count()))
+    store.upsert_readings(judged.where(F.isnull("reason")))
     # The quarantine is written last, and so marks the run as finished.
-    return run.pin("quarantine", set_aside.drop("line"))
+    return run.pin("quarantine", judged.where(F.isnotnull("reason")))

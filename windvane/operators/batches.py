@@ -22,11 +22,19 @@ def _distinct_keys(batches: DataFrame) -> DataFrame:
     return batches.select(*DELIVERY_ORDER, *READING_KEY).distinct()
 
 
-def check_rows(batches: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a row cannot be stored, null if it can."""
-    reason = F.when(~has_key(), "null_key").when(~F.col("known"), "unknown_station")
-    flagged = flag_members(batches, stations, STATION, "known")
-    return flagged.withColumn("reason", reason).drop("known")
+def unknown_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station id that the rows name and the stations table lacks."""
+    return rows.select(STATION).dropna().distinct().join(stations, STATION, "left_anti")
+
+
+def check_rows(rows: DataFrame, *, unknown: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a row cannot be stored, null if it can, given its `unknown_stations`.
+
+    If those are stored and few, Spark broadcasts them, however large the network is.
+    """
+    reason = F.when(~has_key(), "null_key").when(F.col("unknown"), "unknown_station")
+    flagged = flag_members(rows, unknown, STATION, "unknown")
+    return flagged.withColumn("reason", reason).drop("unknown")
 
 
 def check_batches(batches: DataFrame, stations: DataFrame) -> DataFrame:

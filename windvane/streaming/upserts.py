@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windvane.operators.batches import DELIVERY_ORDER, check_rows, latest_deliveries
+from windvane.operators.batches import (
+    DELIVERY_ORDER,
+    check_rows,
+    latest_deliveries,
+    unknown_stations,
+)
 from windvane.session import side_by_side
 from windvane.sources.store import Store
 from windvane.streaming.job import StreamJob
@@ -20,7 +25,8 @@ class UpsertStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run = self.store.run(f"{self.name}-{batch_id}")
-        checked = check_rows(batch, self.store.stations())
+        unknown = unknown_stations(batch, self.store.stations())
+        checked = check_rows(batch, unknown=unknown)
         delivered, _ = side_by_side(
             self.spark,
             lambda: run.pin("delivered", latest_deliveries(checked.where(F.isnull("reason")))),
