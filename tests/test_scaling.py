@@ -10,6 +10,7 @@ from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
 from windvane.sources.store import Store
 from windvane.sources.tables import BadKeyError
+from windvane.streaming.upserts import UpsertStream
 
 NAMES = [f"S{number}" for number in range(50)]
 STATIONS = [station(name, 40.0, number / 100) for number, name in enumerate(NAMES)]
@@ -84,3 +85,16 @@ def test_an_import_shuffles_its_dump_once_to_judge_it_and_once_to_store_it(
     assert values(aside, "reason") == [(reason,) for reason in reasons]
     assert store.readings().count() == SIZE - 1
     assert moved.rows < 2.1 * SIZE
+
+
+def test_a_delivery_is_checked_against_a_large_network_without_a_shuffle(spark, traffic, tmp_path):
+    store = Store(spark, tmp_path)
+    network = [station(f"S{number}") for number in range(20_000)]
+    store.upsert_stations(frame(spark, schemas.STATIONS, network))
+    rows = [builders.delivery(1, pos, "X", NOW) for pos in range(SIZE)]
+    stream = UpsertStream(store)
+    with traffic({"spark.sql.autoBroadcastJoinThreshold": "2KB"}) as moved:
+        stream.apply(frame(spark, schemas.BATCHES, rows), 0)
+    aside = store.run("deliveries-0").read("quarantine")
+    assert values(aside.groupBy("reason").count()) == [("unknown_station", SIZE)]
+    assert moved.rows < len(network) + SIZE / 10

@@ -25,7 +25,7 @@ class UpsertStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run = self.store.run(f"{self.name}-{batch_id}")
-        unknown = unknown_stations(batch, self.store.stations())
+        unknown = run.pin("unknown_stations", unknown_stations(batch, self.store.stations()))
         checked = check_rows(batch, unknown=unknown)
         delivered, _ = side_by_side(
             self.spark,
