@@ -5,6 +5,7 @@ import pytest
 from tests import builders
 from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane import schemas
+from windvane.loading import merges
 from windvane.loading.imports import import_dump
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
@@ -98,3 +99,12 @@ def test_a_delivery_is_checked_against_a_large_network_without_a_shuffle(spark,
     aside = store.run("deliveries-0").read("quarantine")
     assert values(aside.groupBy("reason").count()) == [("unknown_station", SIZE)]
     assert moved.rows < len(network) + SIZE / 10
+
+
+def test_a_backfill_shuffles_only_the_stored_rows_that_were_fetched_again(spark, store, traffic):
+    features = [builders.feature("S1", NOW - age * DAY, temperature=2.0) for age in range(1, 9)]
+    documents = frame(spark, schemas.DOCUMENTS, [{"document_id": 1, "features": features}])
+    with traffic() as moved:
+        report = merges.backfill(store, "run", documents)
+    assert values(report, "updated_rows") == [(1,)] * 8 and store.readings().count() == SIZE
+    assert moved.rows < SIZE / 10

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from windvane.operators import batches as batch_checks
 from windvane.operators import features
 from windvane.operators.batches import accepted_rows, failed_rows
-from windvane.operators.keyed import flag_members
+from windvane.operators.keyed import flag_members, sifted
 from windvane.operators.periods import days_of, with_date
 from windvane.operators.stations import flatten_stations, latest_attributes
-from windvane.schemas import DATE, STATION, STATION_ATTRIBUTES
+from windvane.schemas import DATE, READING_KEY, STATION, STATION_ATTRIBUTES
 from windvane.session import side_by_side
 from windvane.sources.runs import RunFolder
 from windvane.sources.store import Store
@@ -84,7 +84,8 @@ def backfill(store: Store, run_id: str, documents: DataFrame) -> DataFrame:
     )
 
     days, changed = days_of(winners), F.col("changed_measures")
-    changes = run.pin("changes", batch_checks.compare_with_stored(winners, store.readings(days)))
+    stored = sifted(store.readings(days), winners, *READING_KEY)
+    changes = run.pin("changes", batch_checks.compare_with_stored(winners, stored))
     store.upsert_readings(changes.where(changed.isNull() | (changed > 0)))
     counts = with_date(changes).groupBy(DATE)
     return run.pin(
