@@ -7,6 +7,7 @@ from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane import schemas
 from windvane.loading import merges
 from windvane.loading.imports import import_dump
+from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
 from windvane.sources.store import Store
@@ -108,3 +109,9 @@ def test_a_backfill_shuffles_only_the_stored_rows_that_were_fetched_again(spark,
         report = merges.backfill(store, "run", documents)
     assert values(report, "updated_rows") == [(1,)] * 8 and store.readings().count() == SIZE
     assert moved.rows < SIZE / 10
+
+
+def test_sensors_are_scored_in_tasks_of_bounded_size(stations, readings, traffic):
+    with traffic({TASK_ROWS_SETTING: "5000"}) as moved:
+        assert len(score_sensors(readings, stations, NOW).collect()) == 2 * len(NAMES)
+    assert moved.largest_task < SIZE / 4

@@ -20,7 +20,7 @@ from windvane.operators import periods
 from windvane.operators.keyed import lookup
 from windvane.operators.neighbours import nearest_neighbours
 from windvane.schemas import DATE, STATION, TIME
-from windvane.session import checkpoint
+from windvane.session import checkpoint, tasks_for
 
 RAIN = "precipitation_last_hour"
 
@@ -49,8 +49,14 @@ def _resolution() -> Column:
 
 
 def _station_days(readings: DataFrame) -> DataFrame:
-    """Per station and date, each sensor's ``level`` and log ``variation`` over its hourly means."""
-    hours = readings.groupBy(STATION, utc_date(TIME).alias(DATE), period_number(TIME, HOUR)).agg(
+    """Per station and date, each sensor's ``level`` and log ``variation`` over its hourly means.
+
+    Most hours have a single reading, so grouping before the shuffle would hold nearly all of a
+    scan in memory. Readings are dealt out first; a task then holds each in up to four forms.
+    """
+    tasks = tasks_for(readings.sparkSession, 4 * readings.count())
+    dealt = readings.withColumn(DATE, utc_date(TIME)).repartition(tasks, STATION, DATE)
+    hours = dealt.groupBy(STATION, DATE, period_number(TIME, HOUR)).agg(
         *(F.avg(name).alias(name) for name in RESOLUTIONS)
     )
     days = hours.groupBy(STATION, DATE).agg(
@@ -77,15 +83,20 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """
 
     def level_around(name: str) -> Column:
-        level = F.col(name)["level"]
-        return F.when(F.count(level) >= 2, F.median(level)).alias(f"{name}_around")
+        return F.when(F.count(name) >= 2, F.median(name)).alias(f"{name}_around")
 
     def offset(name: str) -> Column:
         own, theirs = F.col(name)["level"], F.col(f"{name}_around")
         return F.when(own + theirs > 0, own - theirs) if name == RAIN else own - theirs
 
+    # Each day is held once per neighbour, or once per sensor, in two sorts at a time.
+    tasks = tasks_for(days.sparkSession, 2 * len(RESOLUTIONS) * days.count())
+    levels = days.withColumns({name: F.col(name)["level"] for name in RESOLUTIONS})
+    levels = levels.withColumnRenamed(STATION, "neighbour_id").repartition(tasks, "neighbour_id")
     around = (
-        neighbours.join(days.withColumnRenamed(STATION, "neighbour_id"), "neighbour_id")
+        neighbours.repartition(tasks, "neighbour_id")
+        .join(levels.hint("merge"), "neighbour_id")
+        .repartition(tasks, STATION, DATE)
         .groupBy(STATION, DATE)
         .agg(*map(level_around, RESOLUTIONS))
     )
@@ -98,7 +109,9 @@ def _against_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
         for name in RESOLUTIONS
     }
     return (
-        days.join(around, [STATION, DATE], "left")
+        days.repartition(tasks, STATION, DATE)
+        .join(around.hint("merge"), [STATION, DATE], "left")
+        .repartition(tasks, STATION)
         .select(STATION, DATE, one_row_each("measure", sensors))
         .where(F.isnotnull("level"))
     )
