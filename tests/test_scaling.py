@@ -10,8 +10,10 @@ from windvane.loading.imports import import_dump
 from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
+from windvane.sources.service import LandedFeed
 from windvane.sources.store import Store
 from windvane.sources.tables import BadKeyError
+from windvane.streaming.ingest import IngestStream
 from windvane.streaming.upserts import UpsertStream
 
 NAMES = [f"S{number}" for number in range(50)]
@@ -89,6 +91,18 @@ def test_an_import_shuffles_its_dump_once_to_judge_it_and_once_to_store_it(
     assert moved.rows < 2.1 * SIZE
 
 
+def test_the_ingest_stream_shuffles_only_the_stored_rows_that_it_loads(spark, store, traffic):
+    moments = [NOW - age * DAY for age in range(6, 0, -1)]
+    polls = [builders.poll(1, "new", *(builders.feature("new", moment) for moment in moments))]
+    polls = frame(spark, schemas.RESPONSES, polls)
+    lookups = frame(spark, schemas.RESPONSES, [builders.description(1, "new")])
+    stream = IngestStream(store, LandedFeed(polls, lookups))
+    with traffic() as moved:
+        stream.apply(polls, 0)
+        assert values(stream.result(), schemas.TIME) == [(moment,) for moment in moments]
+    assert moved.rows < SIZE / 10
+
+
 def test_a_delivery_is_checked_against_a_large_network_without_a_shuffle(spark, traffic, tmp_path):
     store = Store(spark, tmp_path)
     network = [station(f"S{number}") for number in range(20_000)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from windvane.operators.keyed import last_write, lookup
+from windvane.operators.keyed import last_write, lookup, sifted
 from windvane.operators.periods import days_of, with_date
 from windvane.schemas import DATE, OBSERVATIONS, READING_KEY
 from windvane.session import checkpoint, side_by_side
@@ -68,4 +68,5 @@ class DeliveryLog(DailyTable):
         """The stored readings whose key was delivered, each with its winning version."""
         logged = self.read()
         winners = last_write(logged.select(*READING_KEY, *self.version), READING_KEY, self.version)
-        return store.readings(days_of(logged)).drop(DATE).join(winners, READING_KEY)
+        stored = sifted(store.readings(days_of(logged)), logged, *READING_KEY)
+        return stored.drop(DATE).join(winners, READING_KEY)
