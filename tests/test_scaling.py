@@ -7,6 +7,7 @@ from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane import schemas
 from windvane.loading import merges
 from windvane.loading.imports import import_dump
+from windvane.loading.quarantine import BatchIntake
 from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
@@ -125,6 +126,17 @@ def test_a_backfill_shuffles_only_the_stored_rows_that_were_fetched_again(spark,
     assert moved.rows < SIZE / 10
 
 
+def test_a_release_shuffles_neither_the_store_nor_the_log(spark, store, traffic):
+    sound = [row | {"load_seq": 1, "pos": pos} for pos, row in enumerate(READINGS)]
+    held = [builders.delivery(2, age, "new", NOW - age * DAY) for age in range(1, 9)]
+    intake = BatchIntake(store)
+    intake.offer("offer", frame(spark, schemas.BATCHES, sound + held))
+    store.upsert_stations(frame(spark, schemas.STATIONS, [station("new")]))
+    with traffic() as moved:
+        assert values(intake.replay("replay")) == [(2, "released", 8, 8)]
+    assert moved.rows < SIZE / 10
+
+
 def test_sensors_are_scored_in_tasks_of_bounded_size(stations, readings, traffic):
     with traffic({TASK_ROWS_SETTING: "5000"}) as moved:
         assert len(score_sensors(readings, stations, NOW).collect()) == 2 * len(NAMES)

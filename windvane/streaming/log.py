@@ -30,6 +30,7 @@ class DeliveryLog(DailyTable):
         """The current version of the readings on some days, or of those that match ``among``."""
         versions = self.read(days)
         if among is not None:
+            versions = sifted(versions, among, *among.columns)
             versions = lookup(versions, among, *among.columns, how="left_semi")
         return last_write(versions, READING_KEY, self.version)
 
