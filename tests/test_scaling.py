@@ -141,3 +141,20 @@ def test_sensors_are_scored_in_tasks_of_bounded_size(stations, readings, traffic
     with traffic({TASK_ROWS_SETTING: "5000"}) as moved:
         assert len(score_sensors(readings, stations, NOW).collect()) == 2 * len(NAMES)
     assert moved.largest_task < SIZE / 4
+
+
+def loaded(job, name: str) -> list[tuple]:
+    """The result of a job that finds one new reading for the station S0."""
+    return job(
+        name,
+        stations=STATIONS,
+        weather_observations=READINGS,
+        observation_responses=[builders.poll(1, "S0", builders.feature("S0", NOW - HOUR))],
+        station_responses=[builders.description(1, "S0")],
+    )
+
+
+def test_retrying_a_load_does_not_shuffle_the_store_again(job, traffic):
+    with traffic() as moved:
+        assert loaded(job, "load_retry_after_stop")[0] == ("S0", 200, 201, NOW - HOUR)
+    assert moved.rows < 1.2 * SIZE
