@@ -8,6 +8,7 @@ from windvane import schemas
 from windvane.loading import merges
 from windvane.loading.imports import import_dump
 from windvane.loading.quarantine import BatchIntake
+from windvane.models.forecasts import forecast_rain, forecast_temperature
 from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
@@ -158,3 +159,10 @@ def test_retrying_a_load_does_not_shuffle_the_store_again(job, traffic):
     with traffic() as moved:
         assert loaded(job, "load_retry_after_stop")[0] == ("S0", 200, 201, NOW - HOUR)
     assert moved.rows < 1.2 * SIZE
+
+
+def test_forecasts_are_made_in_tasks_of_bounded_size(stations, readings, traffic):
+    with traffic({TASK_ROWS_SETTING: "1000"}) as moved:
+        assert forecast_rain(readings, NOW - DAY).count() == 23 * len(NAMES)
+        assert forecast_temperature(readings, stations, NOW - DAY).count() == 23 * len(NAMES)
+    assert moved.largest_task < SIZE / 4

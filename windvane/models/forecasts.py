@@ -11,18 +11,36 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windvane.functions.clock import HOUR, instant, period_number
+from windvane.functions.clock import DAY, HOUR, instant, period_number
 from windvane.functions.geo import has_position
 from windvane.functions.rounding import exact_mean
 from windvane.models.linear import clipped, fit_linear, fit_logistic
 from windvane.operators.periods import measure_series
 from windvane.schemas import STATION, TIME
-from windvane.session import checkpoint
+from windvane.session import checkpoint, tasks_for
 
 # A change of more degrees than this within an hour is taken for a sensor's spike.
 SPIKE_DEGREES = 8.0
 
 
+def _hourly(readings: DataFrame, *summaries: Column) -> DataFrame:
+    """One row per station and ``hour``, with each station's hours together in a task.
+
+    Most hours have a single reading, so grouping before the shuffle would hold nearly all of a
+    scan in memory. Readings are dealt out first, by day so that a frequent reporter is spread.
+    """
+    tasks = tasks_for(readings.sparkSession, readings.count())
+    return (
+        readings.withColumn("hour", period_number(TIME, HOUR))
+        .withColumn("day", period_number(TIME, DAY))
+        .repartition(tasks, STATION, "day")
+        .groupBy(STATION, "day", "hour")
+        .agg(*summaries)
+        .drop("day")
+        .repartition(tasks, STATION)
+    )
+
+
 def _hours_ago(column: str, hours: int) -> Column:
     """The station's value exactly so many hours earlier, null if it has no row then."""
     window = Window.partitionBy(STATION).orderBy("hour").rangeBetween(-hours, -hours)
@@ -48,15 +66,11 @@ def forecast_temperature(
     A regression learns the hour's change from the recent changes, from yesterday's change at
     this hour and from the sun's position. After a spike it starts from the hour before that.
     """
-    hours = (
-        measure_series(readings, "temperature")
-        .groupBy(STATION, period_number(TIME, HOUR).alias("hour"))
-        .agg(
-            exact_mean("temperature").alias("actual"),
-            F.max_by("temperature", TIME).alias("closing"),
-        )
-        .join(stations.where(has_position()).select(STATION, "longitude"), STATION, "left")
-    )
+    hours = _hourly(
+        measure_series(readings, "temperature"),
+        exact_mean("temperature").alias("actual"),
+        F.max_by("temperature", TIME).alias("closing"),
+    ).join(stations.where(has_position()).select(STATION, "longitude"), STATION, "left")
     history = hours.withColumns(
         {f"back_{age}": _hours_ago("actual", age) for age in (1, 2, 3, 24, 25)}
         | {"closing": _hours_ago("closing", 1)}
@@ -100,7 +114,8 @@ def forecast_rain(readings: DataFrame, test_from: datetime) -> DataFrame:
     An hour is known if it has a precipitation value, and wet if one is above 0. Only known hours
     that follow a known hour are forecast. Without any history, the previous hour is the forecast.
     """
-    hours = readings.groupBy(STATION, period_number(TIME, HOUR).alias("hour")).agg(
+    hours = _hourly(
+        readings,
         F.max("precipitation_last_hour").alias("amount"),
         F.max("relative_humidity").alias("humidity"),
         F.min("barometric_pressure").alias("pressure"),
