@@ -166,3 +166,10 @@ def test_forecasts_are_made_in_tasks_of_bounded_size(stations, readings, traffic
         assert forecast_rain(readings, NOW - DAY).count() == 23 * len(NAMES)
         assert forecast_temperature(readings, stations, NOW - DAY).count() == 23 * len(NAMES)
     assert moved.largest_task < SIZE / 4
+
+
+def test_a_second_load_does_not_shuffle_the_store_again(job, traffic):
+    cursors = NOW - 2 * HOUR, NOW - HOUR, NOW - HOUR
+    with traffic() as moved:
+        assert loaded(job, "second_load") == [("S0", *cursors, 1, 0)]
+    assert moved.rows < 1.2 * SIZE
