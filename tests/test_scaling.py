@@ -173,3 +173,10 @@ def test_a_second_load_does_not_shuffle_the_store_again(job, traffic):
     with traffic() as moved:
         assert loaded(job, "second_load") == [("S0", *cursors, 1, 0)]
     assert moved.rows < 1.2 * SIZE
+
+
+def test_filling_a_store_and_loading_into_it_shuffles_each_reading_once(job, traffic):
+    with traffic() as moved:
+        assert len(loaded(job, "incremental_load")) == SIZE + 1
+    # The result is shuffled too, as this test sorts it.
+    assert moved.rows - SIZE < 1.2 * SIZE
