@@ -146,3 +146,17 @@ def test_the_job_finds_the_groups_of_all_pairs(spark, small):
     texts = pq.read_table(small / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
     found = sorted(jobs.duplicate_groups(spark, str(small)).collect())
     assert [row.group_id for row in found] == [found[n].doc_id for n in plain_groups(texts)]
+
+
+def test_only_nodes_with_untried_pairs_are_tiled_again(spark, monkeypatch):
+    tile, passes = near_duplicates._Linker._tiled, []
+
+    def watched(linker, members):
+        passes.append(members.select("node").distinct().count())
+        return tile(linker, members)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_tiled", watched)
+    # Bitmaps cannot always tell that the shorter forms just miss each other, but rule out the rest.
+    found = find_groups(documents(spark, filled_in_forms([16] * 150 + [40] * 200)))
+    assert found.where("group_size = 1").count() == 350
+    assert passes == [350, 150]

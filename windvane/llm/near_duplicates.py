@@ -8,7 +8,8 @@
    in a few rounds.
 4. Where a bucket still holds several groups, every pair across them is ruled out by its bitmaps or
    checked exactly, tile by tile. So no bucket is capped, and no link inside one is lost. A tile
-   with many such pairs first offers two per node, which mostly makes the others needless.
+   with many such pairs first offers two per node, which mostly makes the others needless. Only
+   nodes that were left with untried pairs in a bucket take part in its next pass.
 
 Documents that merely share a passage can crowd a bucket without being linked. Before step 4, such
 buckets lose the members with too many shingles of their own to have any partner there. Those with
@@ -32,7 +33,9 @@ from windvane.operators.components import connected_components
 from windvane.operators.keyed import lookup
 
 _END = pa.struct({"label": pa.int64(), "node": pa.int64()})
-_OFFERS = pa.schema({"a": _END, "b": _END, "promise": pa.float64(), "partial": pa.bool_()})
+_OFFERS = pa.schema(
+    {"a": _END, "b": _END, "promise": pa.float64(), "partial": pa.bool_(), "bucket": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,7 @@ def _lowest_of_each(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     return places[np.unique(owners[places], return_index=True)[1]]
 
 
-def _tile_offers(tile: pa.StructArray, least: float, sparing: bool) -> pa.RecordBatch:
+def _tile_offers(bucket: int, tile: pa.StructArray, least: float, sparing: bool) -> pa.RecordBatch:
     """A tile's possible links, as ``_OFFERS``.
 
     If it is ``sparing`` and has more than two per node, each node offers only those to its most
@@ -128,7 +131,8 @@ def _tile_offers(tile: pa.StructArray, least: float, sparing: bool) -> pa.Record
         chosen = np.union1d(_lowest_of_each(a, -promise), _lowest_of_each(a, labels[b]))
         a, b, promise = a[chosen], b[chosen], promise[chosen]
     ends = (pa.StructArray.from_arrays([labels[n], nodes[n]], ["label", "node"]) for n in (a, b))
-    return pa.record_batch([*ends, promise, np.full(len(a), partial)], _OFFERS)
+    origin = np.full(len(a), partial), np.full(len(a), bucket, np.int64)
+    return pa.record_batch([*ends, promise, *origin], _OFFERS)
 
 
 class _Linker:
@@ -137,19 +141,31 @@ class _Linker:
     def __init__(self, texts: DataFrame, matching: Matching):
         self._texts, self._matching = texts, matching
         self.labels = texts.select("node", F.col("node").alias("label"))
+        self._moves = None
+
+    def _described(self, members: DataFrame) -> DataFrame:
+        """Add ``size`` and ``bitmap``. It is done before tiling, which copies the members."""
+        return members.join(self._texts.drop("text"), "node")
+
+    def relabelled(self, rows: DataFrame) -> DataFrame:
+        """Bring each ``label`` from before the latest merge up to date."""
+        if self._moves is None:
+            return rows
+        moved = lookup(rows, self._moves, "label")
+        return moved.withColumn("label", F.coalesce("target", "label")).drop("target")
 
     def _offers(self, tiled: DataFrame, sparing: bool) -> DataFrame:
         least = self._matching.threshold
 
         def compare(batches: Iterator[pa.RecordBatch]):
             for batch in batches:
-                offers = [_tile_offers(tile.values, least, sparing) for tile in batch["tile"]]
+                tiles = zip(batch["bucket"].to_pylist(), batch["tile"])
+                offers = [_tile_offers(key, tile.values, least, sparing) for key, tile in tiles]
                 yield pa.concat_batches(offers)
 
-        described = tiled.join(self._texts.drop("text"), "node")
         members = F.sort_array(F.collect_list(F.struct("size", "label", "node", "bitmap")))
-        tiles = described.groupBy("bucket", "place").agg(members.alias("tile"))
-        return tiles.select("tile").mapInArrow(compare, from_arrow_schema(_OFFERS))
+        tiles = tiled.groupBy("bucket", "place").agg(members.alias("tile"))
+        return tiles.drop("place").mapInArrow(compare, from_arrow_schema(_OFFERS))
 
     def _merge(self, pairs: DataFrame) -> bool:
         """Check pairs of nodes exactly, merge the groups of those that pass, and say if any did."""
@@ -168,10 +184,10 @@ class _Linker:
             rows = rows.join(texts, f"node_{side}")
         links = pin(rows.mapInArrow(verify, "a long, b long"), "links")
         if links.isEmpty():
+            self._moves = None
             return False
-        moved = lookup(self.labels, connected_components(links).toDF("label", "target"), "label")
-        label = F.coalesce("target", "label").alias("label")
-        self.labels = pin(moved.select("node", label), "labels")
+        self._moves = pin(connected_components(links).toDF("label", "target"), "moves")
+        self.labels = pin(self.relabelled(self.labels), "labels")
         return True
 
     def _blocks(self, nodes: Column) -> Column:
@@ -180,7 +196,7 @@ class _Linker:
     def link_best(self, members: DataFrame, seed: int) -> bool:
         """Try two links per node, and say if any held."""
         place = F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), self._blocks(F.col("members")))
-        offers = self._offers(members.withColumn("place", place), sparing=True)
+        offers = self._offers(self._described(members).withColumn("place", place), sparing=True)
         partners = F.array(F.min_by("b", F.struct(-F.col("promise"), "b")), F.min("b"))
         chosen = offers.groupBy("a").agg(partners.alias("partners"))
         return self._merge(chosen.withColumn("b", F.explode("partners")))
@@ -189,11 +205,14 @@ class _Linker:
         """Try all pairs across groups. Offers are sparing for as long as that merges any."""
         sparing = True
         while not members.isEmpty():
-            offers = pin(self._offers(self._tiled(members), sparing), "offers")
+            offers = pin(self._offers(self._tiled(self._described(members)), sparing), "offers")
             sparing = self._merge(offers)
-            if offers.where("partial").isEmpty():
+            # Both nodes of an untried pair have made some offer in its tile.
+            waiting = offers.where("partial").select("bucket", "a.node")
+            if waiting.isEmpty():
                 return
-            members = self.unsettled(members)
+            members = members.join(waiting, ["bucket", "node"], "left_semi")
+            members = self.unsettled(self.relabelled(members))
 
     def _tiled(self, members: DataFrame) -> DataFrame:
         """A ``place`` for each pair of a bucket's blocks, but those within its core."""
@@ -213,7 +232,7 @@ class _Linker:
         A bucket's *core* is a set of nodes that need no comparing with each other: its largest
         group, or its aloof nodes if they are more.
         """
-        labelled = members.select("bucket", "node", "aloof").join(self.labels, "node")
+        labelled = members.select("bucket", "node", "aloof", "label")
         groups = labelled.groupBy("bucket", "label").agg(
             F.count("*").alias("count"), F.count_if("aloof").alias("n_aloof")
         )
@@ -270,7 +289,7 @@ def _labels(documents: DataFrame, nodes: DataFrame, matching: Matching) -> DataF
 
     for seed in count():
         merged = linker.link_best(members, seed)
-        members = linker.unsettled(members)
+        members = linker.unsettled(linker.relabelled(members))
         if seed == 0 and not members.where(matching.is_crowded()).isEmpty():
             members = linker.without_loners(members)
         if not merged or members.where(matching.is_crowded()).isEmpty():
