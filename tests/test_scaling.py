@@ -1,5 +1,7 @@
 """How much the jobs shuffle, and how much one task takes. All stations and readings are made up."""
 
+import random
+
 import pytest
 
 from tests import builders
@@ -12,7 +14,7 @@ from windvane.models.forecasts import forecast_rain, forecast_temperature
 from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
-from windvane.sources.service import LandedFeed
+from windvane.sources.service import LandedFeed, latest_responses
 from windvane.sources.store import Store
 from windvane.sources.tables import BadKeyError
 from windvane.streaming.ingest import IngestStream
@@ -105,6 +107,16 @@ def test_the_ingest_stream_shuffles_only_the_stored_rows_that_it_loads(spark, st
     assert moved.rows < SIZE / 10
 
 
+def test_choosing_the_latest_responses_shuffles_no_older_body(spark, traffic):
+    bodies = [random.Random(number).randbytes(5_000).hex() for number in range(200)]
+    polls = [builders.response(number, "S1", body) for number, body in enumerate(bodies)]
+    polls = frame(spark, schemas.RESPONSES, polls)
+    with traffic() as moved:
+        latest = latest_responses(polls, polls.select("requested_id"))
+        assert [row.body for row in latest.collect()] == bodies[-1:]
+    assert moved.bytes < sum(map(len, bodies)) / 20
+
+
 def test_a_delivery_is_checked_against_a_large_network_without_a_shuffle(spark, traffic, tmp_path):
     store = Store(spark, tmp_path)
     network = [station(f"S{number}") for number in range(20_000)]

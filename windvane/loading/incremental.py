@@ -122,7 +122,7 @@ def load_requests(
     run's ``refused_requests``.
     """
     run = store.run(run_id)
-    resolved = run.pin("requests", worklist.resolve_requests(requests))
+    resolved = run.pin("requests", lambda: worklist.resolve_requests(spread(requests)))
     refused = resolved.where(F.col("outcome").isin(worklist.REFUSED_OUTCOMES))
     run.pin("refused_requests", refused.select("request_id", "outcome"))
 

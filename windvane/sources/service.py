@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions.clock import format_instant, instant, now
 from windvane.functions.responses import NOT_FOUND
+from windvane.operators.keyed import sifted
 from windvane.schemas import RESPONSES
 from windvane.sources.runs import RunFolder
 
@@ -62,13 +63,14 @@ class Feed(Protocol):
 
 
 def latest_responses(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    """The highest-numbered response of each given id. It is chosen before any body is read."""
+    """The highest-numbered response of each given id. Other bodies are sifted out unshuffled."""
     chosen = (
         responses.groupBy("requested_id")
         .agg(F.max("response_id").alias("response_id"))
         .join(ids, "requested_id", "left_semi")
+        .select("response_id")
     )
-    return responses.join(chosen.select("response_id"), "response_id", "left_semi")
+    return sifted(responses, chosen, "response_id").join(chosen, "response_id", "left_semi")
 
 
 @dataclass(frozen=True)
