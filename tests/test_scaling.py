@@ -192,3 +192,25 @@ def test_filling_a_store_and_loading_into_it_shuffles_each_reading_once(job, tra
         assert len(loaded(job, "incremental_load")) == SIZE + 1
     # The result is shuffled too, as this test sorts it.
     assert moved.rows - SIZE < 1.2 * SIZE
+
+
+def test_filling_a_store_shuffles_no_measures(spark, stations, traffic, tmp_path):
+    draw = random.Random(0).random
+    rows = [row | {name: draw() for name in schemas.MEASURES} for row in READINGS]
+    given = frame(spark, schemas.OBSERVATIONS, rows)
+    with traffic() as moved:
+        store = Store(spark, tmp_path).fill(stations, given)
+    assert values(store.readings().drop(schemas.DATE)) == values(given)
+    # The six random measures of a reading take 48 bytes, and hardly compress.
+    assert moved.bytes < 16 * SIZE
+
+
+def test_a_long_history_is_gathered_by_date_and_its_keys_are_checked(spark, tmp_path):
+    rows = [reading(name, NOW - age * DAY) for name in NAMES[:4] for age in range(60)]
+    store = Store(spark, tmp_path)
+    with pytest.raises(BadKeyError, match="S0"):
+        store.upsert_readings(frame(spark, schemas.OBSERVATIONS, rows + rows[:1]))
+    given = frame(spark, schemas.OBSERVATIONS, rows).repartitionByRange(4, schemas.STATION)
+    store.upsert_readings(given)
+    assert values(store.readings().drop(schemas.DATE)) == values(given)
+    assert len(list(tmp_path.glob("weather_observations/*/*.parquet"))) == 60

@@ -14,6 +14,8 @@ TASK_ROWS_SETTING = "spark.windvane.rowsPerTask"
 # So many readings are sorted in about 250 MB.
 DEFAULT_TASK_ROWS = 2_000_000
 _ROWS_WORTH_A_CORE = 100_000
+# A task that writes to fewer dates than this keeps a file open for each, and need not sort.
+OPEN_FILES = 40
 
 REQUIRED_SETTINGS = {
     # A JSON object may repeat a member; the last one counts.
@@ -25,7 +27,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stored rows are copied from date to date as they are read, without being sorted again.
-    "spark.sql.maxConcurrentOutputFileWriters": "40",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES),
 }
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from windvane.operators.keyed import sift, sifted
 from windvane.operators.periods import with_date
 from windvane.schemas import DATE
-from windvane.session import side_by_side, tasks_for
+from windvane.session import OPEN_FILES, side_by_side, tasks_for
 from windvane.sources.files import Files
 
 _BAD_KEY = "A key is null or repeated"
@@ -186,7 +186,7 @@ class MergedTable(WholeTable):
 
 
 class DailyTable(_SwappedTable):
-    """A keyed table with one partition per UTC date, whose files hold runs sorted by key."""
+    """A keyed table with one partition per UTC date."""
 
     def __init__(
         self,
@@ -238,10 +238,8 @@ class DailyTable(_SwappedTable):
         rows = with_date(rows).select(*self.schema.names)
         self.settle()
         if self._is_new():
-            place = F.row_number().over(Window.partitionBy(DATE, *self.key).orderBy(DATE))
-            placed = self._in_ranges(rows, rows.count()).withColumn("place", place)
             with self._naming_bad_keys(rows):
-                self._replace(self._checked(placed, F.col("place") > 1).drop("place"))
+                self._fill(rows)
             return
 
         changes = self._changes(rows)
@@ -264,6 +262,27 @@ class DailyTable(_SwappedTable):
         work = {append_new_rows: extended, rewrite_corrected_dates: corrected}
         side_by_side(self.spark, *(write for write, its_days in work.items() if its_days))
 
+    def _fill(self, rows: DataFrame) -> None:
+        """Write the first rows as they are read, and shuffle only their keys, to check them.
+
+        If a task holds too many dates to write them all at once, that would leave very many small
+        files. The rows are then gathered by date, and checked in the same shuffle.
+        """
+        shares = rows.groupBy(F.spark_partition_id().alias("task"), DATE).count()
+        tasks = shares.groupBy("task").agg(F.count("*").alias("days"), F.sum("count").alias("size"))
+        most_days, size = tasks.agg(F.max("days"), F.sum("size")).fillna(0).first()
+
+        def checked(ranged: DataFrame, *order: str) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy(*order).orderBy(order[0]))
+            placed = ranged.withColumn("place", place)
+            return self._checked(placed, F.col("place") > 1).drop("place")
+
+        if most_days >= OPEN_FILES:
+            self._replace(checked(self._in_ranges(rows, size), DATE, *self.key))
+        else:
+            keys = rows.select(*self.key).repartitionByRange(tasks_for(self.spark, size), *self.key)
+            self._replace(rows, check=checked(keys, *self.key).count)
+
     def _changes(self, rows: DataFrame) -> DataFrame:
         """Write down the rows that are new or differ, and whether each ``replaces`` another."""
         sizes = dict(rows.groupBy(F.unix_date(DATE)).count().collect())
@@ -305,13 +324,15 @@ class DailyTable(_SwappedTable):
     def _is_new(self) -> bool:
         return not self._files.exists(self.path) and not self._locate(None)
 
-    def _replace(self, rows: DataFrame, days: Collection[int] = ()) -> None:
+    def _replace(
+        self, rows: DataFrame, days: Collection[int] = (), check: Callable | None = None
+    ) -> None:
         def write(folder: str) -> None:
             rows.write.partitionBy(DATE).parquet(folder)
             for name in self._partitions(days):
                 self._files.make(f"{folder}/{name}")
 
-        self._swap(write)
+        self._swap(write, check)
 
     def _append(self, rows: DataFrame, days: Collection[int] | None) -> None:
         rows.write.mode("append").partitionBy(DATE).parquet(self.path)
