@@ -7,8 +7,9 @@ import pytest
 from tests import builders
 from tests.builders import DAY, HOUR, NOW, frame, reading, station, values
 from windvane import schemas
-from windvane.loading import merges
+from windvane.loading import merges, outcomes
 from windvane.loading.imports import import_dump
+from windvane.loading.incremental import Load
 from windvane.loading.quarantine import BatchIntake
 from windvane.models.forecasts import forecast_rain, forecast_temperature
 from windvane.models.sensors import score_sensors
@@ -214,3 +215,19 @@ def test_a_long_history_is_gathered_by_date_and_its_keys_are_checked(spark, tmp_
     store.upsert_readings(given)
     assert values(store.readings().drop(schemas.DATE)) == values(given)
     assert len(list(tmp_path.glob("weather_observations/*/*.parquet"))) == 60
+
+
+def test_sound_features_are_not_shuffled_to_meet_their_verdicts(spark, traffic, tmp_path):
+    moments = [NOW - age * HOUR for age in range(150, 0, -1)]
+    polls = [
+        builders.poll(1, "new", *(builders.feature("new", moment) for moment in moments)),
+        builders.poll(2, "new", builders.feature("new", NOW), builders.feature("unknown", NOW)),
+    ]
+    lookups = [builders.description(1, "new")]
+    feed = LandedFeed(*(frame(spark, schemas.RESPONSES, rows) for rows in (polls, lookups)))
+    load = Load(Store(spark, tmp_path), "run", feed, feed.requested_ids(), NOW)
+    assert values(load.verdicts, "outcome") == [("loaded",), ("unknown_station",)]
+    with traffic() as moved:
+        found = outcomes.loaded_readings(load.features, load.verdicts).collect()
+    assert sorted((row.response_id, row.pos) for row in found) == [(1, pos) for pos in range(150)]
+    assert moved.rows < 1.2 * len(moments)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windvane.functions.responses import is_readable
 from windvane.operators.features import flatten_responses, is_valid
-from windvane.operators.keyed import last_write, lookup, sifted
+from windvane.operators.keyed import last_write, lookup, sift, sifted
 from windvane.schemas import MEASURES, READING_KEY, STATION, TIME
 
 RESPONSE_ORDER = ["response_id", "pos"]
@@ -84,10 +84,16 @@ def decide_outcomes(tallies: DataFrame) -> DataFrame:
 
 
 def loaded_readings(features: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The kept features of loaded responses; per key, the last one of the latest response."""
+    """The kept features of loaded responses; per key, the last one of the latest response.
+
+    Every response must have a verdict, and ``features`` is read twice. Only the features of
+    responses that may have failed are shuffled to meet their verdict.
+    """
     loaded = verdicts.where(F.col("outcome") == "loaded").select("response_id")
-    accepted = lookup(features.where("kept"), loaded, "response_id", how="left_semi")
-    rows = accepted.select(*READING_KEY, *MEASURES, *RESPONSE_ORDER)
+    failures = verdicts.where(~F.col("outcome").isin(HARMLESS_OUTCOMES))
+    kept = features.where("kept").select(*READING_KEY, *MEASURES, *RESPONSE_ORDER)
+    doubtful, sound = sift(kept, failures, "response_id")
+    rows = sound.unionByName(lookup(doubtful, loaded, "response_id", how="left_semi"))
     return last_write(rows, READING_KEY, RESPONSE_ORDER)
 
 
