@@ -15,6 +15,7 @@ from windvane.models.forecasts import forecast_rain, forecast_temperature
 from windvane.models.sensors import score_sensors
 from windvane.plans import drills
 from windvane.session import TASK_ROWS_SETTING
+from windvane.sources import tables
 from windvane.sources.service import LandedFeed, latest_responses
 from windvane.sources.store import Store
 from windvane.sources.tables import BadKeyError
@@ -231,3 +232,21 @@ def test_sound_features_are_not_shuffled_to_meet_their_verdicts(spark, traffic,
         found = outcomes.loaded_readings(load.features, load.verdicts).collect()
     assert sorted((row.response_id, row.pos) for row in found) == [(1, pos) for pos in range(150)]
     assert moved.rows < 1.2 * len(moments)
+
+
+@pytest.mark.parametrize("first_age", [0, 2 * 3600], ids=["appended", "corrected"])
+def test_an_upsert_shuffles_a_busy_date_once_and_gathers_a_quiet_one(
+    spark, store, traffic, monkeypatch, tmp_path, first_age
+):
+    monkeypatch.setattr(tables, "_ROWS_WORTH_A_FILE", 100, raising=False)
+    busy = [NOW - (first_age + age) * HOUR / 3600 for age in range(-1, 2000)]
+    quiet = [reading(name, NOW + 2 * DAY) for name in NAMES]
+    rows = [reading("S0", moment, temperature=2.0) for moment in busy] + quiet
+    with traffic({TASK_ROWS_SETTING: "1000"}) as moved:
+        store.upsert_readings(frame(spark, schemas.OBSERVATIONS, rows))
+    final = {tuple(row[name] for name in schemas.READING_KEY): row for row in READINGS + rows}
+    expected = frame(spark, schemas.OBSERVATIONS, list(final.values()))
+    assert values(store.readings().drop(schemas.DATE)) == values(expected)
+    assert len(list(tmp_path.glob("store/weather_observations/*-03-15/*.parquet"))) == 1
+    # The Bloom filter of their keys takes about as many rows again.
+    assert moved.rows < 2.2 * len(rows)

@@ -32,6 +32,7 @@ from windvane.session import OPEN_FILES, side_by_side, tasks_for
 from windvane.sources.files import Files
 
 _BAD_KEY = "A key is null or repeated"
+_ROWS_WORTH_A_FILE = 25_000
 
 
 class LostDataError(OSError):
@@ -249,15 +250,14 @@ class DailyTable(_SwappedTable):
             (corrected if replaces else extended)[day] = size
 
         def append_new_rows() -> None:
-            new = changes.where(_on_days(extended))
-            self._append(self._in_ranges(new, sum(extended.values())), extended)
+            self._append(self._to_write(changes, extended), extended)
 
         def rewrite_corrected_dates() -> None:
             replaced = changes.where("replaces")
             doubtful, untouched = sift(self.read(corrected), replaced, *self.key)
-            kept = doubtful.join(replaced, self.key, "left_anti")
-            others = kept.unionByName(changes.where(_on_days(corrected)).drop("replaces"))
-            self._replace(untouched.unionByName(self._in_ranges(others, sum(corrected.values()))))
+            kept = self._laid_out(doubtful.join(replaced, self.key, "left_anti"))
+            changed = self._to_write(changes, corrected)
+            self._replace(untouched.unionByName(kept).unionByName(changed))
 
         work = {append_new_rows: extended, rewrite_corrected_dates: corrected}
         side_by_side(self.spark, *(write for write, its_days in work.items() if its_days))
@@ -306,6 +306,19 @@ class DailyTable(_SwappedTable):
             changes.write.parquet(folder)
         return self.spark.read.schema(changes.schema).parquet(folder)
 
+    def _to_write(self, changes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """The `_changes` of some days, given with their sizes, as the table's files will hold them.
+
+        A busy day is copied as it lies. Only a day that is spread thinly over files is gathered.
+        """
+        enough = (len(changes.inputFiles()) - 1) * _ROWS_WORTH_A_FILE
+        quiet = {day: size for day, size in sizes.items() if size < enough}
+        rows = changes.drop("replaces")
+        busy = rows.where(_on_days(sizes.keys() - quiet.keys()))
+        if not quiet:
+            return busy
+        return busy.union(self._in_ranges(rows.where(_on_days(quiet)), sum(quiet.values())))
+
     def _checked(self, rows: DataFrame, is_repeat: Column) -> DataFrame:
         """The same rows, which stop their write at a bad key. That spares the check a shuffle."""
         is_bad = reduce(or_, map(F.isnull, self.key), is_repeat)
